@@ -4,7 +4,6 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from importlib.resources import files
-from types import ModuleType
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -19,12 +18,6 @@ OPEN_COLUMNS = ("ingestion_timestamp", "file_count")
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
 
-def queries_of(module: ModuleType) -> list[Callable]:
-    """The public functions that a ``queries`` module defines."""
-    own = (value for value in vars(module).values() if getattr(value, "__module__", None) == module.__name__)
-    return [query for query in own if not query.__name__.startswith("_")]
-
-
 def _package(query: Callable) -> str:
     return query.__module__.rpartition(".")[0]
 

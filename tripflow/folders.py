@@ -6,6 +6,10 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Writer options that leave out Hadoop's ``.crc`` side files on ``file:`` paths. Parquet pages carry
+# their own checksums, and without native libraries Hadoop starts a process for every file it creates.
+NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class FileEntry(NamedTuple):
     """A file below some root folder."""

@@ -10,18 +10,12 @@ from tripflow.operators.cleaning import clean_trips, quarantined_trips, rows_per
 from tripflow.rules import DEFAULT_RULES, Rules
 from tripflow.session import concurrently
 from tripflow.sinks.ledger import FINISHED, MISSING, STARTED, Entry
-from tripflow.sinks.partitioned import PartitionedTable
 from tripflow.sinks.store import CuratedStore
 from tripflow.sources.trip_files import Delivery
 
 log = logging.getLogger(__name__)
 
 
-def _replace_and_count(table: PartitionedTable, rows: DataFrame, months: tuple[int, ...]) -> dict[int, int]:
-    table.replace(rows, months)
-    return table.row_counts(months)
-
-
 def _missing_entries(store: CuratedStore, months: set[int]) -> list[Entry]:
     if not months:
         return []
@@ -40,7 +34,7 @@ def curate(
     """Replace the clean and quarantine folders of every delivered month, and return the ledger entries.
 
     All months go through Spark together, but none influences another, and other months' folders
-    are not touched. A month counts as finished only once both outputs are written and counted.
+    are not touched. A month counts as finished only once both outputs are written.
     ``expected`` months without a file are logged and recorded as missing.
     """
     raw, months = delivery.trips, delivery.months
@@ -51,8 +45,8 @@ def curate(
             store.spark,
             [
                 lambda: dict(rows_per_month(raw).collect()),
-                partial(_replace_and_count, store.clean, clean_trips(raw, zones, rules), months),
-                partial(_replace_and_count, store.quarantine, quarantined_trips(raw, zones, rules), months),
+                partial(store.clean.replace, clean_trips(raw, zones, rules), months),
+                partial(store.quarantine.replace, quarantined_trips(raw, zones, rules), months),
             ],
         )
         entries += [Entry(month, FINISHED, *(count.get(month, 0) for count in counts)) for month in months]

@@ -46,7 +46,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**folders.NO_SIDE_FILES).partitionBy(*partition_by).parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     return stored.select(*rows.columns) if partition_by else stored
 

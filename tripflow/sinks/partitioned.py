@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import folders
@@ -74,32 +74,31 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._write(rows, "append")
+        self._write(self._balanced(rows), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They must not be read from it."""
-        self._write(rows, "overwrite")
+        self._write(self._balanced(rows), "overwrite")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the innermost partitions in which ``rows`` occur, and leave all others.
 
         Old files stay until the job commits, so ``rows`` may be read from this table.
         """
-        self._write(rows, "overwrite", overwrite_mode="dynamic")
+        self._write(self._balanced(rows), "overwrite", overwrite_mode="dynamic")
 
-    def replace(self, rows: DataFrame, parts: Iterable[int]) -> None:
-        """Make each of these parts hold exactly its share of ``rows``, even if that is nothing.
+    def replace(self, rows: DataFrame, parts: Iterable[int]) -> dict[int, int]:
+        """Make each of these parts hold exactly its share of ``rows``, and return how many rows that is.
 
         Parts without a folder are written together in one job. Each existing folder is overwritten
         by a job of its own, because only that also drops the inner partitions that became empty.
         ``rows`` must not be read from these parts.
         """
         parts, stored = set(parts), set(self.parts())
-        column = F.col(self.partition_by[0])
-        writes = [partial(self._write, rows.where(column == part), "overwrite", part) for part in parts & stored]
+        writes = [partial(self._write_counted, rows, [part], "overwrite", part) for part in sorted(parts & stored)]
         if parts - stored:
-            writes.append(partial(self.append, rows.where(column.isin(sorted(parts - stored)))))
-        concurrently(self.spark, writes)
+            writes.append(partial(self._write_counted, rows, sorted(parts - stored), "append"))
+        return {part: count for counts in concurrently(self.spark, writes) for part, count in counts.items()}
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[int]:
         """Insert rows, displacing stored rows with the same key, and return the parts they touched.
@@ -112,16 +111,25 @@ class PartitionedTable:
             self.overwrite_partitions(kept.unionByName(rows))
         return parts
 
-    def _write(self, rows: DataFrame, mode: str, part: int | None = None, overwrite_mode: str = "static") -> None:
-        arranged = rows.selectExpr(*self.layout).hint("rebalance", *self.partition_by)
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.layout).hint("rebalance", *self.partition_by)
+
+    def _write_counted(self, rows: DataFrame, parts: list[int], mode: str, into: int | None = None) -> dict[int, int]:
+        column, written = self.partition_by[0], Observation()
+        # Counting after the last shuffle keeps the counts exact when tasks are repeated.
+        counts = [F.expr(f"count_if({column} = {part:d}) AS `{part:d}`") for part in parts]
+        self._write(self._balanced(rows.where(F.col(column).isin(parts))).observe(written, *counts), mode, into)
+        return {int(part): count for part, count in written.get.items()}
+
+    def _write(self, rows: DataFrame, mode: str, into: int | None = None, overwrite_mode: str = "static") -> None:
         folder, levels = self.root, self.partition_by
-        if part is not None:
-            arranged, folder, levels = arranged.drop(levels[0]), self._folder(part), levels[1:]
+        if into is not None:
+            rows, folder, levels = rows.drop(levels[0]), self._folder(into), levels[1:]
         if levels or self.sort_by:
-            arranged = arranged.sortWithinPartitions(*levels, *self.sort_by)
+            rows = rows.sortWithinPartitions(*levels, *self.sort_by)
         settings = {**_WRITE_SETTINGS, "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self.task_bytes)}
         with overridden(rows.sparkSession, settings):
-            writer = arranged.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
+            writer = rows.write.mode(mode).options(partitionOverwriteMode=overwrite_mode, **folders.NO_SIDE_FILES)
             writer.partitionBy(*levels).parquet(folder)
 
 
