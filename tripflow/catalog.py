@@ -1,4 +1,4 @@
-"""The ready-made queries, each a function of a session and a dataset folder."""
+"""What can be run by name: analyses of your own tables, and ready-made queries on a dataset folder."""
 
 import inspect
 from collections.abc import Callable
@@ -13,6 +13,10 @@ import tripflow.plans.queries
 import tripflow.quality.queries
 import tripflow.reports.queries
 import tripflow.sources.queries
+from tripflow.models import anomalies, tariff
+from tripflow.network import allocation, catchments, communities, pagerank
+from tripflow.quality import accounting, charges, clocks, plausibility, profiling
+from tripflow.reports import demand, revenue, routes, sketches, statistics, timeline
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -26,6 +30,69 @@ _MODULES = (
     tripflow.models.queries,
 )
 
+# Each needs nothing but some of the tables ``raw``, ``trips`` and ``zones``, under those parameter names.
+_ANALYSES = (
+    accounting.row_counts,
+    accounting.dispositions,
+    accounting.rule_failures,
+    accounting.duplicate_groups,
+    charges.fare_reconciliation,
+    charges.match_reversals,
+    clocks.out_of_month_pickups,
+    clocks.vendor_silences,
+    plausibility.route_outliers,
+    plausibility.impute_distances,
+    profiling.column_profile,
+    profiling.unmapped_codes,
+    profiling.monthly_drift,
+    profiling.reject_patterns,
+    demand.hourly_zone_flow,
+    demand.zone_month_ranking,
+    demand.weekday_hour_speed,
+    revenue.daily_trend,
+    revenue.borough_rollup,
+    revenue.payment_mix,
+    revenue.tipping_by_segment,
+    revenue.surcharge_totals,
+    revenue.distance_bands,
+    revenue.revenue_concentration,
+    routes.route_matrix,
+    routes.top_routes,
+    routes.duration_percentiles,
+    routes.airport_traffic,
+    routes.shareable_trips,
+    sketches.trip_quantiles,
+    sketches.distinct_trips,
+    sketches.distinct_routes,
+    statistics.correlations,
+    statistics.stratified_sample,
+    timeline.next_pickup_wait,
+    timeline.trailing_hour_conditions,
+    timeline.peak_concurrent_trips,
+    allocation.allocate_unknown,
+    catchments.catchments,
+    communities.communities,
+    pagerank.pagerank,
+    anomalies.score_anomalies,
+    tariff.fit_tariffs,
+)
+
+
+def all_analyses() -> dict[str, Callable[..., DataFrame]]:
+    """Every analysis that runs with its default parameters, by name."""
+    return {analysis.__name__: analysis for analysis in _ANALYSES}
+
+
+def tables_needed(analysis: Callable[..., DataFrame]) -> list[str]:
+    """The tables that an analysis must be given, in order."""
+    parameters = inspect.signature(analysis).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+
+def summary_of(function: Callable) -> str:
+    """The first line of a function's documentation."""
+    return inspect.getdoc(function).splitlines()[0]
+
 
 def queries_in(module: ModuleType) -> dict[str, Query]:
     """The public functions that a module defines, by name."""

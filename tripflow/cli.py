@@ -1,0 +1,149 @@
+"""Download, curate, load and analyse monthly taxi trip files with Spark."""
+
+import argparse
+import logging
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import SparkSession
+
+from tripflow import catalog, commands, folders
+from tripflow.months import month_range
+from tripflow.rules import DEFAULT_RULES, RULES_BY_VERSION
+from tripflow.scratch import materialize, scratch_scope
+from tripflow.session import build_session
+
+log = logging.getLogger(__name__)
+
+# The exit status of a command that ran to its end but reports something that needs attention.
+NEEDS_ATTENTION = 3
+
+
+def parse_months(text: str) -> tuple[int, ...]:
+    """The months of a year (``2024``), one month (``202403``) or a range (``202311-202402``)."""
+    first, _, last = text.partition("-")
+    if len(text) == 4:
+        first, last = f"{text}01", f"{text}12"
+    try:
+        if not all(len(month) == 6 for month in (first, last or first)):
+            raise ValueError("expected yyyy, yyyyMM or yyyyMM-yyyyMM")
+        return month_range(int(first), int(last or first))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"{text!r}: {error}") from error
+
+
+def _path(text: str) -> str:
+    # An unset shell variable arrives as an empty string, which would put tables at the file system's root.
+    if not text.strip():
+        raise argparse.ArgumentTypeError("the path is empty")
+    return text
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, is_pair, value = text.partition("=")
+    if not is_pair:
+        raise argparse.ArgumentTypeError(f"{text!r}: expected KEY=VALUE")
+    return key, value
+
+
+_OPTIONS = {
+    "--months": {"type": parse_months, "help": "a year (2024), a month (202403) or a range (202311-202402)"},
+    "--source": {"type": _path, "help": "base URL of the published files, or a folder that mirrors them"},
+    "--raw": {"type": _path, "help": "folder in which monthly files land"},
+    "--zones": {"type": _path, "help": "CSV file with LocationID, Borough and Zone"},
+    "--store": {"type": _path, "help": "folder of the clean table, the quarantine and the ledger"},
+    "--rules": {"choices": RULES_BY_VERSION, "default": DEFAULT_RULES.data_version, "help": "default: %(default)s"},
+    "--resume": {"action": "store_true", "help": "keep the months that the ledger shows as finished"},
+    "--progress": {"type": _path, "help": "folder in which the stream remembers the files it has seen"},
+    "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
+    "--url": {"help": "JDBC address, such as jdbc:postgresql://host:5432/database"},
+    "--table": {"help": "database table"},
+    "--user": {"help": f"database user; the password is read from ${commands.PASSWORD_VARIABLE}"},
+    "--jdbc-class": {"help": "class that implements JDBC for the database, if its jar comes from spark.jars"},
+    "--connections": {"type": int, "default": 8, "help": "most database connections at once (default: %(default)s)"},
+    "--mode": {
+        "choices": ("append", "once", "replace"),
+        "default": "append",
+        "help": "append every row (default), or keep source_month in the table and load months once or afresh",
+    },
+    "--into": {"type": _path, "help": "folder of the new table; its content is replaced"},
+    "--old-clean": {"type": _path, "help": "root of the clean YYYY/MM folders"},
+    "--old-quarantine": {"type": _path, "help": "root of the quarantine YYYY/MM folders"},
+    "--data": {"type": _path, "help": "dataset folder with raw_trips.parquet, zones.parquet and so on"},
+    "--out": {"type": _path, "help": "write the whole report as Parquet to this new folder"},
+    "--show": {"type": int, "default": 50, "help": "rows of the report to print (default: %(default)s)"},
+    "--conf": {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE", "help": "Spark setting"},
+}
+
+_DATABASE = "--user --jdbc-class --connections"
+
+# Each command with its required and its optional options.
+_COMMANDS = (
+    (commands.extract, "--months --source --raw", ""),
+    (commands.repair, "--months --source --raw", ""),
+    (commands.audit, "--months --raw", ""),
+    (commands.inspect, "--months --raw", ""),
+    (commands.curate, "--months --raw --zones --store", "--rules --resume"),
+    (commands.backfill, "--months --raw --zones --store", "--rules"),
+    (commands.watch, "--raw --zones --store --progress", "--rules --every"),
+    (commands.load, "--months --store --url --table", f"{_DATABASE} --mode"),
+    (commands.run, "--months --source --raw --zones --store --url --table", f"{_DATABASE} --rules"),
+    (commands.verify, "--store", "--rules"),
+    (commands.reconcile, "--months --store --url --table", _DATABASE),
+    (commands.release, "--store", ""),
+    (commands.compact, "--store --into", ""),
+    (commands.adopt, "--months --old-clean --old-quarantine --store", ""),
+    (commands.analyse, "", "--months --raw --zones --store"),
+    (commands.query, "--data", ""),
+)
+
+
+def _add_choice(parser: argparse.ArgumentParser, name: str, functions: Mapping[str, Callable]) -> None:
+    parser.add_argument(name, choices=functions, metavar=name.upper(), help="one of those listed below")
+    parser.epilog = "\n".join(f"{key:28}{catalog.summary_of(function)}" for key, function in functions.items())
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of the whole command line."""
+    parser = argparse.ArgumentParser(prog="tripflow", description=__doc__)
+    subparsers = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
+    for command, required, optional in _COMMANDS:
+        summary = catalog.summary_of(command)
+        subparser = subparsers.add_parser(command.__name__, help=summary, description=summary)
+        subparser.set_defaults(command=command)
+        for option in f"{required} {optional} --out --show --conf".split():
+            subparser.add_argument(option, required=option in required.split(), **_OPTIONS[option])
+    _add_choice(subparsers.choices["analyse"], "analysis", catalog.all_analyses())
+    _add_choice(subparsers.choices["query"], "query", catalog.all_queries())
+    return parser
+
+
+def _present(spark: SparkSession, outcome: commands.Outcome, options: argparse.Namespace) -> int:
+    """Store and print a report, computing it only once, and return the exit status."""
+    report = outcome.report
+    if options.out:
+        report.write.parquet(options.out)
+        report = spark.read.schema(report.schema).parquet(options.out)
+    elif outcome.trouble:
+        report = materialize(report)
+    report.orderBy(report.columns[0]).show(options.show, truncate=False)
+    if outcome.trouble and (troubled := report.where(outcome.trouble).count()):
+        log.warning("rows of the report where %s: %d", outcome.trouble, troubled)
+        return NEEDS_ATTENTION
+    return 0
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tripflow").setLevel(logging.INFO)
+    spark = build_session(f"tripflow {options.command.__name__}", dict(options.conf))
+    try:
+        if options.out and folders.exists(spark, options.out):
+            raise commands.UsageError(f"--out {options.out} exists already")
+        with scratch_scope(spark):
+            return _present(spark, options.command(spark, options), options)
+    except commands.UsageError as error:
+        parser.error(str(error))

@@ -1,0 +1,189 @@
+"""What each command does with its options. ``tripflow.cli`` parses them and shows the outcome."""
+
+import os
+from argparse import Namespace
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripflow import catalog, folders
+from tripflow.plans import adoption, compaction, verification
+from tripflow.plans import backfill as backfilling
+from tripflow.plans import curate as curation
+from tripflow.plans import release as releasing
+from tripflow.plans.end_to_end import run_stages
+from tripflow.plans.extract import fetch_missing, repair_landed
+from tripflow.plans.load import LOADED_LAYOUT, append_months, load_once, reconcile_loaded
+from tripflow.rules import RULES_BY_VERSION, Rules
+from tripflow.session import fit_shuffles, literal_table
+from tripflow.sinks.ledger import entry_table
+from tripflow.sinks.store import CuratedStore
+from tripflow.sinks.warehouse import WarehouseTable
+from tripflow.sources import raw_folder
+from tripflow.sources.archive import Archive
+from tripflow.sources.publisher import Publisher
+from tripflow.sources.trip_files import read_landed, watch_landed
+from tripflow.sources.zones import read_zones
+from tripflow.streaming.monthly import curate_files
+from tripflow.streaming.running import catch_up, keep_running
+
+# Read from the environment, so that it shows in no process list or shell history.
+PASSWORD_VARIABLE = "TRIPFLOW_DB_PASSWORD"
+
+
+class UsageError(Exception):
+    """The options do not fit the command."""
+
+
+class Outcome(NamedTuple):
+    """A command's report, and the SQL condition that marks its rows which need attention."""
+
+    report: DataFrame
+    trouble: str | None = None
+
+
+def _store(spark: SparkSession, options: Namespace) -> CuratedStore:
+    return CuratedStore.under(spark, options.store)
+
+
+def _stored(spark: SparkSession, options: Namespace) -> CuratedStore:
+    """The store, with shuffles wide enough to read all of it."""
+    fit_shuffles(spark, folders.total_bytes(spark, options.store))
+    return _store(spark, options)
+
+
+def _fit_to_raw_files(spark: SparkSession, options: Namespace) -> None:
+    fit_shuffles(spark, raw_folder.landed_bytes(spark, options.raw, options.months))
+
+
+def _rules(options: Namespace) -> Rules:
+    return RULES_BY_VERSION[options.rules]
+
+
+def _publisher(spark: SparkSession, options: Namespace) -> Publisher:
+    return Publisher(options.source if "://" in options.source else folders.as_uri(spark, options.source))
+
+
+def _warehouse(spark: SparkSession, options: Namespace) -> WarehouseTable:
+    given = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE), "driver": options.jdbc_class}
+    properties = {key: value for key, value in given.items() if value}
+    return WarehouseTable(spark, options.url, options.table, properties, options.connections)
+
+
+def extract(spark: SparkSession, options: Namespace) -> Outcome:
+    """Download the monthly files that have not landed yet."""
+    report = fetch_missing(spark, _publisher(spark, options), options.raw, options.months)
+    return Outcome(report, "fetch_status = 'failed'")
+
+
+def repair(spark: SparkSession, options: Namespace) -> Outcome:
+    """Download again the landed files that differ from the publisher's."""
+    report = repair_landed(spark, _publisher(spark, options), options.raw, options.months)
+    return Outcome(report, "file_action = 'unverified'")
+
+
+def audit(spark: SparkSession, options: Namespace) -> Outcome:
+    """List the present, missing, empty and stray files of the raw folder."""
+    report = raw_folder.audit(raw_folder.manifest(spark, options.months), raw_folder.listing(spark, options.raw))
+    return Outcome(report, "file_state != 'present'")
+
+
+def inspect(spark: SparkSession, options: Namespace) -> Outcome:
+    """Report which landed files can be read under the declared layout, with control totals."""
+    return Outcome(Archive(spark, options.raw, options.months).control_totals(), "read_status != 'ok'")
+
+
+def curate(spark: SparkSession, options: Namespace) -> Outcome:
+    """Turn landed files into clean and quarantined trips."""
+    _fit_to_raw_files(spark, options)
+    job = curation.resume if options.resume else curation.curate
+    delivery, zones = read_landed(spark, options.raw, options.months), read_zones(spark, options.zones)
+    entries = job(delivery, zones, _store(spark, options), _rules(options), expected=options.months)
+    return Outcome(entry_table(spark, entries), "state = 'missing'")
+
+
+def backfill(spark: SparkSession, options: Namespace) -> Outcome:
+    """Curate old files whose column types have drifted, passing over damaged ones."""
+    _fit_to_raw_files(spark, options)
+    archive, zones = Archive(spark, options.raw, options.months), read_zones(spark, options.zones)
+    return Outcome(backfilling.backfill(archive, zones, _store(spark, options), _rules(options)))
+
+
+def watch(spark: SparkSession, options: Namespace) -> Outcome:
+    """Curate each file that has landed since the last call, or keep doing so."""
+    store, zones = _store(spark, options), read_zones(spark, options.zones)
+    job = curate_files(watch_landed(spark, options.raw), zones, store, _rules(options))
+    if options.every:
+        keep_running(spark, job, options.progress, options.every).awaitTermination()
+    else:
+        catch_up(spark, job, options.progress)
+    return Outcome(entry_table(spark, store.ledger.latest().values()))
+
+
+def load(spark: SparkSession, options: Namespace) -> Outcome:
+    """Load clean trips into a database table."""
+    clean, table = _store(spark, options).clean, _warehouse(spark, options)
+    if options.mode == "append":
+        loaded = append_months(clean, options.months, table)
+    else:
+        loaded = load_once(clean, options.months, table, reload=options.mode == "replace")
+    return Outcome(literal_table(spark, loaded.items(), LOADED_LAYOUT))
+
+
+def run(spark: SparkSession, options: Namespace) -> Outcome:
+    """Extract, curate and load in one go."""
+    publisher, zones = _publisher(spark, options), read_zones(spark, options.zones)
+    store, table = _store(spark, options), _warehouse(spark, options)
+    report = run_stages(options.months, publisher, options.raw, zones, store, table, _rules(options))
+    return Outcome(report, "fetch_status = 'failed'")
+
+
+def verify(spark: SparkSession, options: Namespace) -> Outcome:
+    """Check the stored trips against the ledger and the rules."""
+    return Outcome(verification.verify(_stored(spark, options), _rules(options)), "NOT is_sound")
+
+
+def reconcile(spark: SparkSession, options: Namespace) -> Outcome:
+    """Compare a whole database table with the clean trips of some months, day by day."""
+    clean, table = _stored(spark, options).clean, _warehouse(spark, options)
+    return Outcome(reconcile_loaded(clean, options.months, table), "NOT in_sync")
+
+
+def release(spark: SparkSession, options: Namespace) -> Outcome:
+    """Move the quarantined trips that only lack passengers to the clean table."""
+    return Outcome(releasing.release(_stored(spark, options)))
+
+
+def compact(spark: SparkSession, options: Namespace) -> Outcome:
+    """Write a copy of the clean table with one partition per pickup day."""
+    return Outcome(compaction.describe_days(compaction.compact_by_day(_stored(spark, options).clean, options.into)))
+
+
+def adopt(spark: SparkSession, options: Namespace) -> Outcome:
+    """Copy trips that were curated into YYYY/MM folders to a store."""
+    fit_shuffles(spark, folders.total_bytes(spark, options.old_clean))
+    entries = adoption.adopt(options.old_clean, options.old_quarantine, options.months, _store(spark, options))
+    return Outcome(entry_table(spark, entries))
+
+
+def _table(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
+    required = {"raw": ("raw", "months"), "trips": ("store",), "zones": ("zones",)}[name]
+    if lacking := [f"--{option}" for option in required if not getattr(options, option)]:
+        raise UsageError(f"{options.analysis} needs {' and '.join(lacking)}")
+    if name == "zones":
+        return read_zones(spark, options.zones)
+    if name == "trips":
+        return _stored(spark, options).clean.read(options.months)
+    _fit_to_raw_files(spark, options)
+    return read_landed(spark, options.raw, options.months).trips
+
+
+def analyse(spark: SparkSession, options: Namespace) -> Outcome:
+    """Run a quality check, report or model on your raw folder or store."""
+    analysis = catalog.all_analyses()[options.analysis]
+    return Outcome(analysis(*(_table(spark, options, name) for name in catalog.tables_needed(analysis))))
+
+
+def query(spark: SparkSession, options: Namespace) -> Outcome:
+    """Run a ready-made query on a dataset folder."""
+    return Outcome(catalog.all_queries()[options.query](spark, options.data))

@@ -37,6 +37,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder; zero if there is nothing at the path."""
+    system, located = locate(spark, path)
+    return system.getContentSummary(located).getLength() if system.exists(located) else 0
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is absent."""
     system, located = locate(spark, folder)

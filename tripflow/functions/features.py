@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripflow.functions import ColumnOrName, as_column
+from tripflow.functions.numbers import to_hundredths
 from tripflow.functions.times import hour_of, seconds_between, weekday_of
 from tripflow.schema import DESTINATION, DROPOFF, ORIGIN, PICKUP
 
@@ -57,4 +58,4 @@ def trip_minutes() -> Column:
 
 def miles_per_hour(miles: ColumnOrName, minutes: ColumnOrName) -> Column:
     """Speed to two decimals; null for a duration of zero."""
-    return F.round(F.try_divide(miles, as_column(minutes) / 60), 2)
+    return to_hundredths(F.try_divide(miles, as_column(minutes) / 60))

@@ -27,6 +27,14 @@ def finite_mean(value: ColumnOrName) -> Column:
     return F.avg(finite(value))
 
 
+def to_hundredths(value: ColumnOrName) -> Column:
+    """The same as ``round(value, 2)``, which builds a BigDecimal and so is used only where it matters."""
+    scaled = as_column(value) * 100
+    nearest = F.rint(scaled)
+    is_clear = (F.abs(scaled) < 1e9) & (F.abs(scaled - nearest) < 0.499)
+    return F.when(is_clear, nearest / 100 + 0.0).otherwise(F.round(value, 2))
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """Zero in place of null."""
     return F.coalesce(value, F.lit(0))

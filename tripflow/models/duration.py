@@ -5,13 +5,12 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Self
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import day_of, hour_of, weekday_of
-from tripflow.models.encoding import category, fit_on_cells, with_boroughs
+from tripflow.models.encoding import LinearScore, category, fit_on_cells, with_boroughs
 from tripflow.schema import PICKUP, TRIP_KEY
 
 # Longer distances are meter faults and count as unknown; longer durations are clipped.
@@ -42,7 +41,7 @@ def _features(trips: DataFrame, zones: DataFrame) -> DataFrame:
 class DurationModel:
     """A ridge regression of the logarithm of the duration."""
 
-    regression: PipelineModel | None
+    log_minutes: LinearScore
 
     @classmethod
     def train(cls, trips: DataFrame, zones: DataFrame) -> Self:
@@ -57,15 +56,12 @@ class DurationModel:
             )
         )
         regression = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal")
-        return cls(fit_on_cells(cells, _CATEGORIES, _NUMBERS, regression))
+        return cls(fit_on_cells(cells, _CATEGORIES, _NUMBERS, regression) or LinearScore(math.log(_UNINFORMED_MINUTES)))
 
     def predict(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
         """The trips with ``predicted_minutes``, which is always between one minute and four hours."""
-        if self.regression is None:
-            return trips.withColumn("predicted_minutes", F.lit(_UNINFORMED_MINUTES))
-        minutes = F.exp(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(_MAX_MINUTES))))
-        scored = self.regression.transform(_features(trips, zones))
-        return scored.select(*trips.columns, minutes.alias("predicted_minutes"))
+        bounded = F.least(F.greatest(self.log_minutes.column(), F.lit(0.0)), F.lit(math.log(_MAX_MINUTES)))
+        return _features(trips, zones).select(*trips.columns, F.exp(bounded).alias("predicted_minutes"))
 
 
 def backtest_durations(trips: DataFrame, zones: DataFrame, cutoff: date) -> DataFrame:

@@ -1,13 +1,16 @@
 """Features that the trip models share, and the fitting of a linear model on weighted cells."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions import ColumnOrName, as_column
+from tripflow.functions.codes import decode
+from tripflow.functions.numbers import or_zero
 from tripflow.operators.joins import look_up_zone
 from tripflow.schema import DESTINATION, ORIGIN
 from tripflow.scratch import materialize
@@ -24,21 +27,45 @@ def with_boroughs(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return look_up_zone(located, zones, DESTINATION, to_borough="Borough")
 
 
-def fit_on_cells(
-    cells: DataFrame, categories: Sequence[str], numbers: Sequence[str], estimator: Estimator
-) -> PipelineModel | None:
-    """Fit an estimator on one-hot categories and plain numbers; ``None`` if there is nothing to learn from.
+@dataclass(frozen=True)
+class LinearScore:
+    """A fitted linear model as plain numbers, which can be read, stored and applied without MLlib.
 
-    A category that was not seen in training contributes nothing to a prediction.
+    Attributes:
+        effects: For each category column, what each of its values adds. Unseen values add nothing.
+        slopes: For each number column, what one unit of it adds.
     """
+
+    intercept: float
+    effects: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
+    slopes: Mapping[str, float] = field(default_factory=dict)
+
+    def column(self) -> Column:
+        """The score of a row. It builds no feature vector and stays inside generated code."""
+        terms = [or_zero(decode(name, effects)) for name, effects in self.effects.items()]
+        terms += [F.col(name) * slope for name, slope in self.slopes.items()]
+        return sum(terms, F.lit(self.intercept))
+
+
+def fit_on_cells(
+    cells: DataFrame, categories: Sequence[str], numbers: Sequence[str], estimator: Estimator
+) -> LinearScore | None:
+    """Fit a linear estimator on one-hot categories and plain numbers; ``None`` if there is nothing to learn from."""
     cells = materialize(cells)
     if cells.isEmpty():
         return None
     indexes, vectors = ([f"{name}_{suffix}" for name in categories] for suffix in ("index", "vector"))
     stages = [
+        # The extra index for unseen values is the one that the encoder drops, so each seen value gets a weight.
         StringIndexer(inputCols=list(categories), outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=vectors),
         VectorAssembler(inputCols=[*vectors, *numbers], outputCol="features"),
         estimator,
     ]
-    return Pipeline(stages=stages).fit(cells)
+    indexer, _, _, model = Pipeline(stages=stages).fit(cells).stages
+    weights = iter(model.coefficients.toArray().tolist())
+    effects = {
+        name: {value: next(weights) for value in values}
+        for name, values in zip(categories, indexer.labelsArray, strict=True)
+    }
+    return LinearScore(model.intercept, effects, dict(zip(numbers, weights, strict=True)))

@@ -4,16 +4,14 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Self
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.codes import CARD
 from tripflow.functions.numbers import finite, is_finite
 from tripflow.functions.times import day_of, hour_of
-from tripflow.models.encoding import category, fit_on_cells, with_boroughs
+from tripflow.models.encoding import LinearScore, category, fit_on_cells, with_boroughs
 from tripflow.schema import PICKUP, TRIP_KEY, VENDOR
 
 # The clean columns that a backtest reads.
@@ -42,7 +40,7 @@ def card_trips(trips: DataFrame) -> DataFrame:
 class TipModel:
     """A logistic regression on time of day, boroughs, vendor, tariff and the size of the fare."""
 
-    classifier: PipelineModel | None
+    log_odds: LinearScore
 
     @classmethod
     def train(cls, trips: DataFrame, zones: DataFrame) -> Self:
@@ -55,14 +53,13 @@ class TipModel:
             .count()
         )
         classifier = LogisticRegression(family="binomial", weightCol="count", regParam=0.003, tol=1e-4)
-        return cls(fit_on_cells(cells, list(categories), [], classifier))
+        return cls(fit_on_cells(cells, list(categories), [], classifier) or LinearScore(0.0))
 
     def predict(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
         """The trips with ``tip_probability``; one half if the model had nothing to learn from."""
-        if self.classifier is None:
-            return trips.withColumn("tip_probability", F.lit(0.5))
-        scored = self.classifier.transform(with_boroughs(trips, zones).withColumns(_categories()))
-        return scored.select(*trips.columns, vector_to_array("probability")[1].alias("tip_probability"))
+        probability = 1 / (1 + F.exp(-self.log_odds.column()))
+        described = with_boroughs(trips, zones).withColumns(_categories())
+        return described.select(*trips.columns, probability.alias("tip_probability"))
 
 
 def backtest_tips(trips: DataFrame, zones: DataFrame, cutoff: date) -> DataFrame:

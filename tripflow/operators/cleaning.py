@@ -42,7 +42,13 @@ _DEPENDS_ON = {
     "Airport_fee": "airport_fee",
 }
 
+# The clean columns that each step of enrichment provides.
+_FROM_CODES = {"payment_type", "RatecodeID", "store_and_fwd_flag_bool"}
+_FROM_FLAGS = {"is_airport_trip", "is_night_trip", "is_weekend_trip", "is_zero_distance_trip"}
 _FROM_ZONES = {"Pickup_Zone", "Dropoff_Zone", "trip_type"}
+_FROM_PACE = {"trip_duration", "average_speed"}
+
+CLEAN_COLUMNS = tuple(CLEAN_LAYOUT)
 
 
 def deciding_order(columns: Iterable[str]) -> tuple[str, ...]:
@@ -57,17 +63,37 @@ def valid_trips(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return enrichment.decode_times(raw).where(is_valid(rules.measures))
 
 
-def as_clean(enriched: DataFrame, data_version: str, columns: Iterable[str] = CLEAN_LAYOUT) -> DataFrame:
-    """Complete enriched trips with pace and audit columns, and lay them out as the clean table."""
-    stamped = enrichment.add_audit(enrichment.add_pace(enriched), data_version)
+def surviving_trips(raw: DataFrame, rules: Rules = DEFAULT_RULES, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """One valid row per trip and monthly file, with its day and the stored values behind these clean columns."""
+    order = deciding_order(columns)
+    valid = valid_trips(raw, rules)
+    if _FROM_CODES.intersection(order):
+        valid = enrichment.decode_codes(valid)
+    return enrichment.add_day(keep_first(valid.selectExpr(*DEDUP_KEY, *order), DEDUP_KEY, order))
+
+
+def as_clean(enriched: DataFrame, data_version: str, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """Add pace and audit columns to enriched trips, and lay them out as the clean table."""
+    paced = enrichment.add_pace(enriched) if _FROM_PACE.intersection(columns) else enriched
+    stamped = enrichment.add_audit(paced, data_version)
     return stamped.withColumnRenamed("airport_fee", "Airport_fee").selectExpr(*columns)
 
 
+def complete(
+    survivors: DataFrame, zones: DataFrame | None, rules: Rules = DEFAULT_RULES, columns: Sequence[str] = CLEAN_COLUMNS
+) -> DataFrame:
+    """Turn ``surviving_trips`` into clean trips. This keeps their partitioning and order."""
+    if _FROM_FLAGS.intersection(columns):
+        survivors = enrichment.add_flags(survivors, rules)
+    if _FROM_ZONES.intersection(columns):
+        if zones is None:
+            raise ValueError("zone names and trip_type need the zones table")
+        survivors = enrichment.add_zones(survivors, zones, rules)
+    return as_clean(survivors, rules.data_version, columns)
+
+
 def clean_trips(
-    raw: DataFrame,
-    zones: DataFrame | None = None,
-    rules: Rules = DEFAULT_RULES,
-    columns: Sequence[str] = tuple(CLEAN_LAYOUT),
+    raw: DataFrame, zones: DataFrame | None = None, rules: Rules = DEFAULT_RULES, columns: Sequence[str] = CLEAN_COLUMNS
 ) -> DataFrame:
     """One enriched row per valid trip and monthly file, in a single shuffle.
 
@@ -76,13 +102,7 @@ def clean_trips(
     never change earlier ones, so it would read and shuffle them all. ``zones`` is needed only for
     the zone names and ``trip_type``.
     """
-    decoded = enrichment.decode_codes(valid_trips(raw, rules))
-    trips = enrichment.add_flags(keep_first(decoded, DEDUP_KEY, deciding_order(columns)), rules)
-    if _FROM_ZONES.intersection(columns):
-        if zones is None:
-            raise ValueError("zone names and trip_type need the zones table")
-        trips = enrichment.add_zones(trips, zones, rules)
-    return as_clean(trips, rules.data_version, columns)
+    return complete(surviving_trips(raw, rules, columns), zones, rules, columns)
 
 
 def quarantined_trips(raw: DataFrame, zones: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

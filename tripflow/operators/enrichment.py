@@ -51,10 +51,13 @@ def rule_flags(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
 
 
 def add_flags(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add the pickup date and the airport, night, weekend and zero-distance flags."""
-    return trips.withColumns(
-        {DAY: day_of(PICKUP), **rule_flags(rules), "is_zero_distance_trip": features.stood_still()}
-    )
+    """Add the airport, night, weekend and zero-distance flags."""
+    return trips.withColumns({**rule_flags(rules), "is_zero_distance_trip": features.stood_still()})
+
+
+def add_day(trips: DataFrame) -> DataFrame:
+    """Add the ``pickup_date``, under which a trip is stored."""
+    return trips.withColumn(DAY, day_of(PICKUP))
 
 
 def add_pace(trips: DataFrame) -> DataFrame:
@@ -71,5 +74,5 @@ def add_audit(trips: DataFrame, data_version: str, ingested_at: datetime | None
 
 def enrich(raw: DataFrame, zones: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every raw row with decoded times and codes, zone names and flags."""
-    decoded = decode_codes(decode_times(raw))
+    decoded = add_day(decode_codes(decode_times(raw)))
     return add_flags(add_zones(decoded, zones, rules), rules).selectExpr(*ENRICHED_LAYOUT)

@@ -19,12 +19,16 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).raw_trips
 
 
+def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.decode_times(_raw(spark, data_dir))
+
+
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrichment.add_flags(enrichment.decode_times(_raw(spark, data_dir)))
+    return enrichment.add_flags(_timed(spark, data_dir))
 
 
 def _paced(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrichment.add_pace(enrichment.decode_times(_raw(spark, data_dir)))
+    return enrichment.add_pace(_timed(spark, data_dir))
 
 
 def _zoned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +110,7 @@ def weekend_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup time and the day that the row is stored under."""
-    return _flagged(spark, data_dir).select(MONTH, PICKUP, DAY)
+    return enrichment.add_day(_timed(spark, data_dir)).select(MONTH, PICKUP, DAY)
 
 
 def zero_distance_flag(spark: SparkSession, data_dir: str) -> DataFrame:

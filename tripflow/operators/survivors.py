@@ -17,9 +17,12 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
 
     Spark applies the limit of one row per key before the shuffle as well as after it, so a key
     arrives at most once from each input partition. Without an order, any row of the key survives.
+    Rows with at most one column beside the key are hashed rather than sorted.
     """
     if not order:
         return rows.dropDuplicates(list(key))
+    if len(order) == 1 and set(rows.columns) == {*key, *order}:
+        return rows.groupBy(*key).agg(F.min(order[0]).alias(order[0]))
     return rows.withColumn("_place", _place(key, order)).where("_place = 1").drop("_place")
 
 

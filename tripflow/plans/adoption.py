@@ -1,0 +1,67 @@
+"""Taking over trips that were curated earlier into ``YYYY/MM/pickup_date=...`` folders.
+
+Spark cannot read such folders as one table, because the two outer levels name no column.
+"""
+
+import logging
+from collections.abc import Collection
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripflow import folders
+from tripflow.months import first_day
+from tripflow.schema import CLEAN_LAYOUT, ENRICHED_LAYOUT, MONTH, Layout, ddl
+from tripflow.session import concurrently, literal_table
+from tripflow.sinks.ledger import FINISHED, STARTED, Entry
+from tripflow.sinks.store import CuratedStore
+
+log = logging.getLogger(__name__)
+
+
+def month_folder(root: str, month: int) -> str:
+    """The ``YYYY/MM`` folder of a month."""
+    return f"{root}/{first_day(month):%Y/%m}"
+
+
+def _months_under(spark: SparkSession, root: str, months: Collection[int]) -> list[int]:
+    return [month for month in sorted(set(months)) if folders.exists(spark, month_folder(root, month))]
+
+
+def read_month_folders(
+    spark: SparkSession, root: str, months: Collection[int], layout: Layout = CLEAN_LAYOUT
+) -> DataFrame:
+    """The trips in those of the months' folders that exist, with month and day recovered from the paths."""
+    reader = spark.read.schema(ddl(layout))
+    parts = [
+        reader.parquet(month_folder(root, month)).withColumn(MONTH, F.lit(month))
+        for month in _months_under(spark, root, months)
+    ]
+    return reduce(DataFrame.unionByName, parts, literal_table(spark, [], layout))
+
+
+def adopt(clean_root: str, quarantine_root: str, months: Collection[int], store: CuratedStore) -> list[Entry]:
+    """Copy each month that has a folder under both roots into a store, and return its ledger entries.
+
+    Rows arrive as they are, ingestion time included, and the old folders are only read.
+    """
+    spark = store.spark
+    folders.require_apart(
+        spark,
+        old_clean=clean_root,
+        old_quarantine=quarantine_root,
+        clean=store.clean.root,
+        quarantine=store.quarantine.root,
+    )
+    whole = _months_under(spark, quarantine_root, _months_under(spark, clean_root, months))
+    if lacking := sorted(set(months) - set(whole)):
+        log.warning("not adopting months %s, which lack a clean or a quarantine folder", lacking)
+    store.ledger.record([Entry(month, STARTED) for month in whole])
+    old_clean = read_month_folders(spark, clean_root, whole)
+    old_quarantine = read_month_folders(spark, quarantine_root, whole, ENRICHED_LAYOUT)
+    copies = [partial(store.clean.replace, old_clean, whole), partial(store.quarantine.replace, old_quarantine, whole)]
+    clean, quarantined = concurrently(spark, copies)
+    entries = [Entry(month, FINISHED, None, clean[month], quarantined[month]) for month in whole]
+    store.ledger.record(entries)
+    return entries

@@ -12,7 +12,9 @@ from tripflow.sources.archive import Archive
 from tripflow.sources.trip_files import Delivery
 
 
-def backfill(archive: Archive, zones: DataFrame, store: CuratedStore, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def backfill(
+    archive: Archive, zones: DataFrame, store: CuratedStore, rules: Rules = DEFAULT_RULES, months_at_once: int = 48
+) -> DataFrame:
     """Conform every readable file to the declared layout and curate it; unreadable ones are logged.
 
     Returns one row per curated month with its counts, the number of values that did not fit their
@@ -20,7 +22,7 @@ def backfill(archive: Archive, zones: DataFrame, store: CuratedStore, rules: Rul
     """
     unfit = archive.unfit_values()
     months = tuple(sorted(unfit))
-    entries = curate(Delivery(archive.conformed(months), months), zones, store, rules)
+    entries = curate(Delivery(archive.conformed(months), months), zones, store, rules, months_at_once=months_at_once)
     read = [(entry.source_month, entry.raw_rows, unfit[entry.source_month]) for entry in entries]
     layout = {MONTH: "int", "raw_rows": "bigint", "unfit_values": "bigint"}
     return literal_table(store.spark, read, layout).join(month_totals(store, months), MONTH)

@@ -3,25 +3,66 @@
 import logging
 from collections.abc import Iterable
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from tripflow.operators.cleaning import clean_trips, quarantined_trips, rows_per_month
+from tripflow.operators.cleaning import complete, quarantined_trips, rows_per_month, surviving_trips
 from tripflow.rules import DEFAULT_RULES, Rules
 from tripflow.session import concurrently
 from tripflow.sinks.ledger import FINISHED, MISSING, STARTED, Entry
+from tripflow.sinks.partitioned import PartitionedTable
 from tripflow.sinks.store import CuratedStore
-from tripflow.sources.trip_files import Delivery
+from tripflow.sources.trip_files import Delivery, read_month
 
 log = logging.getLogger(__name__)
 
 
-def _missing_entries(store: CuratedStore, months: set[int]) -> list[Entry]:
+def write_clean(
+    delivery: Delivery, zones: DataFrame, table: PartitionedTable, rules: Rules = DEFAULT_RULES
+) -> dict[int, int]:
+    """Replace the delivered months of a clean table, and return the rows written for each.
+
+    One shuffle removes repeats, and a second gathers each day into few files while splitting a hot
+    one. Both move only the stored values; zone names and features are added as the files are written.
+    """
+    survivors = surviving_trips(delivery.trips, rules)
+    return table.replace(survivors, delivery.months, widen=partial(complete, zones=zones, rules=rules))
+
+
+def write_quarantine(
+    delivery: Delivery, zones: DataFrame, table: PartitionedTable, rules: Rules = DEFAULT_RULES
+) -> dict[int, int]:
+    """Replace the delivered months of a quarantine table, and return the rows written for each."""
+    return table.replace(quarantined_trips(delivery.trips, zones, rules), delivery.months)
+
+
+def _record_missing(store: CuratedStore, months: set[int]) -> list[Entry]:
     if not months:
         return []
     log.warning("no raw file for months %s", sorted(months))
     # A month curated before its file went away keeps its output, and so its entry.
-    return [Entry(month, MISSING) for month in months - store.ledger.latest().keys()]
+    curated = {month for month, entry in store.ledger.latest().items() if entry.state != MISSING}
+    entries = [Entry(month, MISSING) for month in months - curated]
+    store.ledger.record(entries)
+    return entries
+
+
+def _curate_together(delivery: Delivery, zones: DataFrame, store: CuratedStore, rules: Rules) -> list[Entry]:
+    store.ledger.record([Entry(month, STARTED) for month in delivery.months])
+    clean, quarantined, raw = concurrently(
+        store.spark,
+        [
+            partial(write_clean, delivery, zones, store.clean, rules),
+            partial(write_quarantine, delivery, zones, store.quarantine, rules),
+            lambda: dict(rows_per_month(delivery.trips).collect()),
+        ],
+    )
+    entries = [Entry(month, FINISHED, raw.get(month, 0), clean[month], quarantined[month]) for month in delivery.months]
+    store.ledger.record(entries)
+    for entry in entries:
+        log.info("month %d %s: %d raw, %d clean and %d quarantined rows", *entry)
+    return entries
 
 
 def curate(
@@ -30,32 +71,25 @@ def curate(
     store: CuratedStore,
     rules: Rules = DEFAULT_RULES,
     expected: Iterable[int] = (),
+    months_at_once: int = 12,
 ) -> list[Entry]:
     """Replace the clean and quarantine folders of every delivered month, and return the ledger entries.
 
-    All months go through Spark together, but none influences another, and other months' folders
-    are not touched. A month counts as finished only once both outputs are written.
-    ``expected`` months without a file are logged and recorded as missing.
+    Up to ``months_at_once`` go through Spark together, which is the most work that a stop can lose.
+    None influences another, and other months' folders are not touched. A month counts as finished
+    only once both outputs are written. ``expected`` months without a file are recorded as missing.
     """
-    raw, months = delivery.trips, delivery.months
-    entries = _missing_entries(store, set(expected) - set(months))
-    if months:
-        store.ledger.record([Entry(month, STARTED) for month in months])
-        counts = concurrently(
-            store.spark,
-            [
-                lambda: dict(rows_per_month(raw).collect()),
-                partial(store.clean.replace, clean_trips(raw, zones, rules), months),
-                partial(store.quarantine.replace, quarantined_trips(raw, zones, rules), months),
-            ],
-        )
-        entries += [Entry(month, FINISHED, *(count.get(month, 0) for count in counts)) for month in months]
-    store.ledger.record(entries)
-    for entry in sorted(entries):
-        log.info("month %d %s: %d raw, %d clean and %d quarantined rows", *entry)
+    entries = _record_missing(store, set(expected) - set(delivery.months))
+    for months in batched(delivery.months, months_at_once):
+        entries += _curate_together(delivery.only(months), zones, store, rules)
     return sorted(entries)
 
 
+def curate_file(path: str, month: int, zones: DataFrame, store: CuratedStore, rules: Rules = DEFAULT_RULES) -> Entry:
+    """The monthly run: curate one file, wherever it lies, as the given month."""
+    return _curate_together(read_month(store.spark, path, month), zones, store, rules)[0]
+
+
 def resume(
     delivery: Delivery,
     zones: DataFrame,

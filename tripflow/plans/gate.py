@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow import folders
-from tripflow.operators.cleaning import clean_trips
+from tripflow.plans.curate import write_clean
 from tripflow.quality.accounting import row_counts
 from tripflow.rules import DEFAULT_RULES, Rules
 from tripflow.schema import MONTH
 from tripflow.scratch import materialize
 from tripflow.session import concurrently
 from tripflow.sinks.partitioned import PartitionedTable
+from tripflow.sources.trip_files import Delivery
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +44,12 @@ def publish_if_sound(
     unsound = sorted(passed.keys() - sound)
     if unsound:
         log.warning("holding back months %s", unsound)
-    trips = clean_trips(raw, zones, rules)
-    concurrently(published.spark, [partial(published.replace, trips, sound), partial(held.replace, trips, unsound)])
+    delivery = Delivery(raw, tuple(sorted(passed)))
+    writes = [
+        partial(write_clean, delivery.only(sound), zones, published, rules),
+        partial(write_clean, delivery.only(unsound), zones, held, rules),
+    ]
+    concurrently(published.spark, writes)
 
     visible = published.read(passed).groupBy(MONTH).agg(F.count("*").alias("published_rows"))
     return verdicts.join(visible, MONTH, "left").fillna({"published_rows": 0})

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.cleaning import DEDUP_KEY, clean_trips
+from tripflow.operators.cleaning import DEDUP_KEY, clean_trips, complete, surviving_trips
 from tripflow.operators.joins import join_nulls_equal
 from tripflow.rules import DEFAULT_RULES, Rules
 from tripflow.schema import CLEAN_LAYOUT, MONTH
@@ -26,8 +26,11 @@ def merge_target(spark: SparkSession, root: str) -> PartitionedTable:
 
 def seed(target: PartitionedTable, delivery: Delivery, zones: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
     """Fill the target with the first issue of each delivered month, all marked ``unchanged``."""
-    trips = clean_trips(delivery.trips, zones, rules)
-    target.replace(trips.withColumn("last_action", F.lit("unchanged")), delivery.months)
+
+    def widen(survivors: DataFrame) -> DataFrame:
+        return complete(survivors, zones, rules).withColumn("last_action", F.lit("unchanged"))
+
+    target.replace(surviving_trips(delivery.trips, rules), delivery.months, widen)
 
 
 def merged_trips(stored: DataFrame, issued: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.cleaning import clean_trips, quarantined_trips
+from tripflow.operators.cleaning import clean_trips
 from tripflow.plans import compaction, gate, inventory, load, merge, rule_change, star_schema, zone_versions
-from tripflow.plans.curate import curate
+from tripflow.plans.curate import curate, curate_file, write_clean, write_quarantine
 from tripflow.plans.daily_summary import DailySummary
 from tripflow.plans.load_history import LoadHistory
 from tripflow.plans.release import release
+from tripflow.plans.verification import verify
 from tripflow.rules import CORRECTED_RULES
 from tripflow.schema import DAY, MONTH, ORIGIN
 from tripflow.scratch import scratch_folder
@@ -38,13 +39,13 @@ def _curated_store(data: Dataset) -> CuratedStore:
 
 def _store_of_clean_trips(data: Dataset) -> CuratedStore:
     store = _new_store(data.spark)
-    store.clean.replace(data.clean_trips(), Delivery.of(data.raw_trips).months)
+    write_clean(Delivery.of(data.raw_trips), data.zones, store.clean)
     return store
 
 
 def _store_of_quarantined_trips(data: Dataset) -> CuratedStore:
-    store, delivery = _new_store(data.spark), Delivery.of(data.raw_trips)
-    store.quarantine.replace(quarantined_trips(delivery.trips, data.zones), delivery.months)
+    store = _new_store(data.spark)
+    write_quarantine(Delivery.of(data.raw_trips), data.zones, store.quarantine)
     return store
 
 
@@ -56,8 +57,8 @@ def curate_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the newest monthly file and describe the partitions written."""
     data, store = Dataset(spark, data_dir), _new_store(spark)
-    delivery = Delivery.of(data.raw_trips)
-    curate(delivery.only(delivery.months[-1:]), data.zones, store)
+    if months := Delivery.of(data.raw_trips).months:
+        curate_file(data.path("raw_trips"), max(months), data.zones, store)
     return inventory.partition_totals(store)
 
 
@@ -95,12 +96,18 @@ def load_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the clean trips straight to a new warehouse table, and count them there by month and day."""
-    data, table = Dataset(spark, data_dir), trial_table(spark)
-    table.append(data.clean_trips(), expected=data.clean_trips(MONTH).count())
+    """Append the clean trips to a new warehouse table, and count them there by month and day."""
+    # Stored first, since the few tasks that hold connections should not also do the deduplication.
+    trips, table = Dataset(spark, data_dir).stored_clean_trips(), trial_table(spark)
+    table.append(trips, expected=trips.count())
     return load.read_loaded(table, CURRENT_MONTHS).groupBy(MONTH, DAY).agg(F.count("*").alias("trips"))
 
 
+def verify_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate all files, then check each month's stored rows against the ledger and the rules."""
+    return verify(_curated_store(Dataset(spark, data_dir)))
+
+
 def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the first issues, curate the reissued months over them, and describe the partitions left."""
     data = Dataset(spark, data_dir)

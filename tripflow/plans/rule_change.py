@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.features import INTRA_ZONE, trip_type
-from tripflow.operators.cleaning import clean_trips
 from tripflow.operators.enrichment import rule_flags
 from tripflow.operators.reshaping import aggregate_each
+from tripflow.plans.curate import write_clean
 from tripflow.rules import DEFAULT_RULES, Rules
 from tripflow.schema import MONTH
 from tripflow.sinks.partitioned import PartitionedTable
@@ -37,5 +37,5 @@ def recurate(
     delivery: Delivery, zones: DataFrame, table: PartitionedTable, rules: Rules, former: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Write the clean trips under new rules to a table of their own, and return their ``flag_changes``."""
-    table.replace(clean_trips(delivery.trips, zones, rules), delivery.months)
+    write_clean(delivery, zones, table, rules)
     return flag_changes(table.read(delivery.months), former)

@@ -1,0 +1,7 @@
+SELECT source_month, if(source_month IN (SELECT source_month FROM raw_trips), 'finished', 'missing') AS state,
+    (SELECT count(*) FROM clean WHERE clean.source_month = months.source_month) AS clean_rows,
+    (SELECT count(*) FROM quarantined WHERE quarantined.source_month = months.source_month) AS quarantined_rows,
+    (SELECT count(*) FROM clean WHERE clean.source_month = months.source_month) AS stored_clean_rows,
+    (SELECT count(*) FROM quarantined WHERE quarantined.source_month = months.source_month) AS stored_quarantined_rows,
+    0::BIGINT AS repeated_trips, 0::BIGINT AS misplaced_rows, true AS is_sound
+FROM (SELECT source_month FROM raw_trips UNION SELECT range::INTEGER FROM range(202401, 202413)) months

@@ -37,3 +37,5 @@ CORRECTED_RULES = Rules(
     weekend_days=(7, 1),
     same_zone_by=ROUTE,
 )
+
+RULES_BY_VERSION = {rules.data_version: rules for rules in (DEFAULT_RULES, CORRECTED_RULES)}

@@ -31,11 +31,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this run made. Results that read from them become unusable."""
-    for folder in _own_folders.pop(spark.sparkContext.applicationId, []):
-        system, located = folders.locate(spark, folder)
-        system.delete(located, True)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within a block when it ends. Results that read them become unusable."""
+    made = _own_folders.setdefault(spark.sparkContext.applicationId, [])
+    made_before = len(made)
+    try:
+        yield
+    finally:
+        while len(made) > made_before:
+            system, located = folders.locate(spark, made.pop())
+            system.delete(located, True)
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Session settings, and helpers for running several Spark actions in one job."""
 
+import math
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,18 +16,26 @@ from pyspark.sql.types import StructType
 from tripflow.schema import Layout, ddl
 
 # Trip times are clock readings stored as UTC, so they only display correctly in UTC. Joins on
-# zones and routes are always skewed, so splitting them is worth an extra shuffle.
+# zones and routes are always skewed, so splitting them is worth an extra shuffle. Trip files
+# compress so well that a megabyte of them is worth a task.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
+# This much compressed Parquet becomes a few hundred megabytes of rows in a sort.
+_INPUT_BYTES_PER_SHUFFLE_TASK = 64 * 1024 * 1024
+# Beyond this, keeping track of shuffle blocks costs more than spilling does.
+_MOST_SHUFFLE_TASKS = 100_000
+_SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 _override_lock = threading.Lock()
 _overrides: dict[tuple[int, str], tuple[int, str | None]] = {}
 
 
 def build_session(app_name: str = "tripflow", options: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the command line. Master, memory and shuffle width are left to the deployment."""
+    """A session for the command line. Master and memory are left to the deployment."""
     defaults = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(options or {})})
     return configure(builder.getOrCreate())
@@ -39,11 +48,26 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Widen the session's shuffles if they are too narrow for that much Parquet input.
+
+    They are never narrowed: adaptive execution merges the partitions of small shuffles by itself.
+    """
+    needed = min(math.ceil(input_bytes / _INPUT_BYTES_PER_SHUFFLE_TASK), _MOST_SHUFFLE_TASKS)
+    if needed > int(spark.conf.get(_SHUFFLE_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_SHUFFLE_WIDTH, needed)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this machine."""
     return spark.sparkContext.master.startswith("local")
 
 
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether tasks run in the same process as the session, and so see what is embedded in it."""
+    return is_local(spark) and not spark.sparkContext.master.startswith("local-cluster")
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block.

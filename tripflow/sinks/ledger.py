@@ -26,11 +26,11 @@ ENTRY_LAYOUT = {
 
 
 class Entry(NamedTuple):
-    """What is known about one month."""
+    """What is known about one month. An adopted month, whose file was never read here, has no raw count."""
 
     source_month: int
     state: str
-    raw_rows: int = 0
+    raw_rows: int | None = 0
     clean_rows: int = 0
     quarantined_rows: int = 0
 

@@ -1,7 +1,7 @@
 """A Parquet table in ``column=value`` folders, which any Spark or Hive reader can open."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,6 +22,9 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
+# Adds the rest of a table's columns to rows that are already shuffled and sorted for writing.
+Widening = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -68,36 +71,33 @@ class PartitionedTable:
         with overridden(self.spark, _LISTING_SETTINGS):
             return reader.parquet(*map(self._folder, wanted)).selectExpr(*self.layout)
 
-    def row_counts(self, parts: Iterable[int] | None = None) -> dict[int, int]:
-        """The number of rows in each part that has any. No data column is decoded."""
-        return dict(self.read(parts).groupBy(self.partition_by[0]).count().collect())
-
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, widen: Widening | None = None) -> None:
         """Add rows."""
-        self._write(self._balanced(rows), "append")
+        self._save(self._arranged(rows, widen), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They must not be read from it."""
-        self._write(self._balanced(rows), "overwrite")
+        self._save(self._arranged(rows), "overwrite")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the innermost partitions in which ``rows`` occur, and leave all others.
 
         Old files stay until the job commits, so ``rows`` may be read from this table.
         """
-        self._write(self._balanced(rows), "overwrite", overwrite_mode="dynamic")
+        self._save(self._arranged(rows), "overwrite", overwrite_mode="dynamic")
 
-    def replace(self, rows: DataFrame, parts: Iterable[int]) -> dict[int, int]:
+    def replace(self, rows: DataFrame, parts: Iterable[int], widen: Widening | None = None) -> dict[int, int]:
         """Make each of these parts hold exactly its share of ``rows``, and return how many rows that is.
 
         Parts without a folder are written together in one job. Each existing folder is overwritten
         by a job of its own, because only that also drops the inner partitions that became empty.
-        ``rows`` must not be read from these parts.
+        ``rows`` must not be read from these parts. Columns that ``widen`` adds are never shuffled.
         """
         parts, stored = set(parts), set(self.parts())
-        writes = [partial(self._write_counted, rows, [part], "overwrite", part) for part in sorted(parts & stored)]
+        write = partial(self._write_parts, rows, widen)
+        writes = [partial(write, [part], "overwrite", part) for part in sorted(parts & stored)]
         if parts - stored:
-            writes.append(partial(self._write_counted, rows, sorted(parts - stored), "append"))
+            writes.append(partial(write, sorted(parts - stored), "append"))
         return {part: count for counts in concurrently(self.spark, writes) for part, count in counts.items()}
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[int]:
@@ -111,26 +111,28 @@ class PartitionedTable:
             self.overwrite_partitions(kept.unionByName(rows))
         return parts
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.layout).hint("rebalance", *self.partition_by)
+    def _arranged(self, rows: DataFrame, widen: Widening | None = None) -> DataFrame:
+        rows = rows.hint("rebalance", *self.partition_by)
+        if order := (*self.partition_by, *self.sort_by):
+            rows = rows.sortWithinPartitions(*order)
+        return (widen(rows) if widen else rows).selectExpr(*self.layout)
 
-    def _write_counted(self, rows: DataFrame, parts: list[int], mode: str, into: int | None = None) -> dict[int, int]:
+    def _write_parts(
+        self, rows: DataFrame, widen: Widening | None, parts: list[int], mode: str, into: int | None = None
+    ) -> dict[int, int]:
         column, written = self.partition_by[0], Observation()
+        target = self if into is None else replace(self, root=self._folder(into), partition_by=self.partition_by[1:])
         # Counting after the last shuffle keeps the counts exact when tasks are repeated.
         counts = [F.expr(f"count_if({column} = {part:d}) AS `{part:d}`") for part in parts]
-        self._write(self._balanced(rows.where(F.col(column).isin(parts))).observe(written, *counts), mode, into)
+        counted = target._arranged(rows.where(F.col(column).isin(parts)), widen).observe(written, *counts)
+        target._save(counted if into is None else counted.drop(column), mode)
         return {int(part): count for part, count in written.get.items()}
 
-    def _write(self, rows: DataFrame, mode: str, into: int | None = None, overwrite_mode: str = "static") -> None:
-        folder, levels = self.root, self.partition_by
-        if into is not None:
-            rows, folder, levels = rows.drop(levels[0]), self._folder(into), levels[1:]
-        if levels or self.sort_by:
-            rows = rows.sortWithinPartitions(*levels, *self.sort_by)
+    def _save(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
         settings = {**_WRITE_SETTINGS, "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self.task_bytes)}
         with overridden(rows.sparkSession, settings):
             writer = rows.write.mode(mode).options(partitionOverwriteMode=overwrite_mode, **folders.NO_SIDE_FILES)
-            writer.partitionBy(*levels).parquet(folder)
+            writer.partitionBy(*self.partition_by).parquet(self.root)
 
 
 def trip_table(spark: SparkSession, root: str, layout: Layout = CLEAN_LAYOUT) -> PartitionedTable:

@@ -26,4 +26,5 @@ class CuratedStore:
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> Self:
         """The store in the ``clean``, ``quarantine`` and ``ledger`` folders of one root."""
+        folders.require_apart(spark, store=root)
         return cls(spark, f"{root}/clean", f"{root}/quarantine", f"{root}/ledger")

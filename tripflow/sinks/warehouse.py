@@ -7,7 +7,7 @@ accepted, and redone if the count is wrong.
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow import folders
 from tripflow.functions.numbers import finite
 from tripflow.scratch import scratch_folder
-from tripflow.session import is_local
+from tripflow.session import is_one_process
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,11 @@ class LoadError(RuntimeError):
     """The database kept ending up with another number of rows than was sent."""
 
 
+def storable(rows: DataFrame) -> DataFrame:
+    """Rows with null in place of NaN and the infinities, which not every database can hold."""
+    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
+
+
 @dataclass(frozen=True)
 class WarehouseTable:
     """One database table. One job at a time may write it.
@@ -39,7 +44,7 @@ class WarehouseTable:
     Attributes:
         url: The JDBC address, such as ``jdbc:postgresql://host:5432/database``.
         name: The table name as written in SQL, with its schema if needed.
-        properties: Connection properties such as ``user`` and ``password``.
+        properties: Connection properties such as ``user``, ``password`` and the JDBC ``driver`` class.
         connections: The most connections that read or write at once.
         batch_rows: Rows sent or fetched per call to the database.
         attempts: How often a write with a wrong count is tried.
@@ -63,11 +68,14 @@ class WarehouseTable:
 
     @contextmanager
     def _transaction(self) -> Iterator[Any]:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
+        jvm = self.spark._jvm
+        if "driver" in self.properties:
+            # Java finds a class from ``spark.jars`` only after Spark has registered it.
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.properties["driver"])
+        properties = jvm.java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
             yield connection.createStatement()
@@ -112,9 +120,8 @@ class WarehouseTable:
         return self.spark.read.format("jdbc").options(**self._options(), **split).load()
 
     def send(self, rows: DataFrame) -> None:
-        """Append rows unchecked, creating the table if it is absent. NaN and infinities become null."""
-        storable = rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
-        storable.write.format("jdbc").options(**self._options()).mode("append").save()
+        """Append rows unchecked, in their ``storable`` form, creating the table if it is absent."""
+        storable(rows).write.format("jdbc").options(**self._options()).mode("append").save()
 
     def _send_counted(self, rows: DataFrame, expected: int, condition: str, undo: Callable[[], None]) -> None:
         for _ in range(self.attempts):
@@ -148,15 +155,20 @@ class WarehouseTable:
         finally:
             drop_stage()
 
-    def delete_where(self, column: str, values: Iterable[int]) -> None:
+    def delete_where(self, column: str, values: Collection[int]) -> None:
         """Delete the rows that have one of these values in an integer column."""
-        self.execute(*(f'DELETE FROM {self.name} WHERE "{column}" = {value:d}' for value in values))
+        self.execute(f"DELETE FROM {self.name} WHERE {_is_among(column, values)}")
 
-    def replace_where(self, rows: DataFrame, expected: int, column: str, value: int) -> None:
-        """Make the ``expected`` rows the only ones with this column value. The table must exist."""
-        clear = partial(self.delete_where, column, [value])
+    def replace_where(self, rows: DataFrame, expected: int, column: str, values: Collection[int]) -> None:
+        """Make the ``expected`` rows the only ones with these column values. The table must exist."""
+        clear = partial(self.delete_where, column, values)
         clear()
-        self._send_counted(rows, expected, f'"{column}" = {value:d}', clear)
+        self._send_counted(rows, expected, _is_among(column, values), clear)
+
+
+def _is_among(column: str, values: Collection[int]) -> str:
+    listed = ", ".join(f"{value:d}" for value in values)
+    return f'"{column}" IN ({listed})' if values else "1 = 0"
 
 
 def trial_table(spark: SparkSession) -> WarehouseTable:
@@ -168,9 +180,9 @@ def trial_table(spark: SparkSession) -> WarehouseTable:
     url = spark.conf.get(URL_SETTING, None)
     if url is None:
         folder = urlparse(folders.as_uri(spark, scratch_folder(spark, "warehouse")))
-        if not is_local(spark) or folder.scheme != "file":
+        if not is_one_process(spark) or folder.scheme != "file":
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        path = unquote(folder.path)
+        # Derby would otherwise leave a log file in the working directory.
         spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        url = f"jdbc:derby:{path};create=true"
+        url = f"jdbc:derby:{unquote(folder.path)};create=true"
     return WarehouseTable(spark, url, f"trips_{uuid.uuid4().hex[:12]}")

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow import folders
 from tripflow.months import month_range
-from tripflow.operators.cleaning import clean_trips
-from tripflow.schema import CLEAN_LAYOUT, RAW_LAYOUT, ZONE_LAYOUT, Layout, ddl
+from tripflow.operators.cleaning import CLEAN_COLUMNS, clean_trips
+from tripflow.schema import RAW_LAYOUT, ZONE_LAYOUT, Layout, ddl
 from tripflow.scratch import materialize
-from tripflow.session import configure
+from tripflow.session import configure, fit_shuffles
 
 # The periods that the ready-made queries expect a dataset to cover.
 CURRENT_YEAR = 2024
@@ -23,9 +24,14 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = folder
+        fit_shuffles(spark, folders.total_bytes(spark, self.path("raw_trips")))
+
+    def path(self, name: str) -> str:
+        """Where a table is stored."""
+        return f"{self.folder}/{name}.parquet"
 
     def _table(self, name: str, layout: Layout) -> DataFrame:
-        return self.spark.read.schema(ddl(layout)).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(ddl(layout)).parquet(self.path(name))
 
     @property
     def raw_trips(self) -> DataFrame:
@@ -64,7 +70,7 @@ class Dataset:
 
     def clean_trips(self, *columns: str) -> DataFrame:
         """The clean trips of ``raw_trips``, derived on the fly; all columns unless some are named."""
-        return clean_trips(self.raw_trips, self.zones, columns=columns or tuple(CLEAN_LAYOUT))
+        return clean_trips(self.raw_trips, self.zones, columns=columns or CLEAN_COLUMNS)
 
     def stored_clean_trips(self, *columns: str) -> DataFrame:
         """As ``clean_trips``, but derived once and stored, for jobs that read them several times."""

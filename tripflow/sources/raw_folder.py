@@ -60,6 +60,11 @@ def listing(spark: SparkSession, root: str) -> DataFrame:
     return literal_table(spark, folders.walk(spark, root), layout)
 
 
+def landed_bytes(spark: SparkSession, root: str, months: Iterable[int]) -> int:
+    """The size of those of the months' files that have landed."""
+    return sum(folders.total_bytes(spark, f"{root}/{file_path(month)}") for month in set(months))
+
+
 def with_presence(expected: DataFrame, landed: DataFrame) -> DataFrame:
     """A manifest with ``is_present``, which goes by existence alone."""
     found = landed.selectExpr("file_path", "true AS is_present")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import folders
-from tripflow.schema import FILE_LAYOUT, MONTH, Layout, ddl
+from tripflow.schema import FILE_LAYOUT, MONTH, RAW_LAYOUT, Layout, ddl
 from tripflow.session import literal_table
 from tripflow.sources import raw_folder
 
@@ -33,7 +33,7 @@ class Delivery:
     def only(self, months: Iterable[int]) -> Self:
         """The files of the given months, as far as they were delivered."""
         kept = tuple(sorted(set(self.months).intersection(months)))
-        return type(self)(self.trips.where(F.col(MONTH).isin(list(kept))), kept)
+        return self if kept == self.months else type(self)(self.trips.where(F.col(MONTH).isin(list(kept))), kept)
 
 
 def scan_files(
@@ -50,6 +50,12 @@ def scan_files(
     return rows.select(raw_folder.month_of_file(), "*")
 
 
+def read_month(spark: SparkSession, path: str, month: int) -> Delivery:
+    """One file as the given month. If it labels its rows with a ``source_month``, only that month's are read."""
+    rows = spark.read.schema(ddl(RAW_LAYOUT)).parquet(path).where(F.isnull(MONTH) | (F.col(MONTH) == month))
+    return Delivery(rows.withColumn(MONTH, F.lit(month)), (month,))
+
+
 def read_landed(spark: SparkSession, root: str, months: Iterable[int]) -> Delivery:
     """The files that have landed in a raw folder for the given months."""
     landed = [month for month in sorted(set(months)) if folders.exists(spark, f"{root}/{raw_folder.file_path(month)}")]
