@@ -44,9 +44,9 @@ _DEPENDS_ON = {
 
 # The clean columns that each step of enrichment provides.
 _FROM_CODES = {"payment_type", "RatecodeID", "store_and_fwd_flag_bool"}
-_FROM_FLAGS = {"is_airport_trip", "is_night_trip", "is_weekend_trip", "is_zero_distance_trip"}
+_FROM_FLAGS = {"is_airport_trip", "is_night_trip", "is_weekend_trip"}
 _FROM_ZONES = {"Pickup_Zone", "Dropoff_Zone", "trip_type"}
-_FROM_PACE = {"trip_duration", "average_speed"}
+_FROM_DURATION = {"trip_duration", "average_speed"}
 
 CLEAN_COLUMNS = tuple(CLEAN_LAYOUT)
 
@@ -73,9 +73,12 @@ def surviving_trips(raw: DataFrame, rules: Rules = DEFAULT_RULES, columns: Seque
 
 
 def as_clean(enriched: DataFrame, data_version: str, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
-    """Add pace and audit columns to enriched trips, and lay them out as the clean table."""
-    paced = enrichment.add_pace(enriched) if _FROM_PACE.intersection(columns) else enriched
-    stamped = enrichment.add_audit(paced, data_version)
+    """Add duration, speed and audit columns to enriched trips, and lay them out as the clean table."""
+    if _FROM_DURATION.intersection(columns):
+        enriched = enrichment.add_duration(enriched)
+    if "average_speed" in columns:
+        enriched = enrichment.add_speed(enriched)
+    stamped = enrichment.add_audit(enriched, data_version)
     return stamped.withColumnRenamed("airport_fee", "Airport_fee").selectExpr(*columns)
 
 
@@ -85,6 +88,8 @@ def complete(
     """Turn ``surviving_trips`` into clean trips. This keeps their partitioning and order."""
     if _FROM_FLAGS.intersection(columns):
         survivors = enrichment.add_flags(survivors, rules)
+    if "is_zero_distance_trip" in columns:
+        survivors = enrichment.add_zero_distance_flag(survivors)
     if _FROM_ZONES.intersection(columns):
         if zones is None:
             raise ValueError("zone names and trip_type need the zones table")

@@ -51,8 +51,13 @@ def rule_flags(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
 
 
 def add_flags(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add the airport, night, weekend and zero-distance flags."""
-    return trips.withColumns({**rule_flags(rules), "is_zero_distance_trip": features.stood_still()})
+    """Add the airport, night and weekend flags."""
+    return trips.withColumns(rule_flags(rules))
+
+
+def add_zero_distance_flag(trips: DataFrame) -> DataFrame:
+    """Add ``is_zero_distance_trip``."""
+    return trips.withColumn("is_zero_distance_trip", features.stood_still())
 
 
 def add_day(trips: DataFrame) -> DataFrame:
@@ -60,10 +65,14 @@ def add_day(trips: DataFrame) -> DataFrame:
     return trips.withColumn(DAY, day_of(PICKUP))
 
 
-def add_pace(trips: DataFrame) -> DataFrame:
-    """Add ``trip_duration`` in whole minutes, and ``average_speed`` over that duration."""
-    timed = trips.withColumn("trip_duration", features.trip_minutes())
-    return timed.withColumn("average_speed", features.miles_per_hour("trip_distance", "trip_duration"))
+def add_duration(trips: DataFrame) -> DataFrame:
+    """Add the ``trip_duration`` in whole minutes."""
+    return trips.withColumn("trip_duration", features.trip_minutes())
+
+
+def add_speed(trips: DataFrame) -> DataFrame:
+    """Add the ``average_speed`` in miles per hour, taken over the ``trip_duration``."""
+    return trips.withColumn("average_speed", features.miles_per_hour("trip_distance", "trip_duration"))
 
 
 def add_audit(trips: DataFrame, data_version: str, ingested_at: datetime | None = None) -> DataFrame:
@@ -74,5 +83,5 @@ def add_audit(trips: DataFrame, data_version: str, ingested_at: datetime | None
 
 def enrich(raw: DataFrame, zones: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every raw row with decoded times and codes, zone names and flags."""
-    decoded = add_day(decode_codes(decode_times(raw)))
+    decoded = add_zero_distance_flag(add_day(decode_codes(decode_times(raw))))
     return add_flags(add_zones(decoded, zones, rules), rules).selectExpr(*ENRICHED_LAYOUT)

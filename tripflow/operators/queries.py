@@ -28,7 +28,7 @@ def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _paced(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrichment.add_pace(_timed(spark, data_dir))
+    return enrichment.add_speed(enrichment.add_duration(_timed(spark, data_dir)))
 
 
 def _zoned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,8 @@ def pickup_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_distance_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance and whether it is exactly zero."""
-    return _flagged(spark, data_dir).select(MONTH, "trip_distance", "is_zero_distance_trip")
+    flagged = enrichment.add_zero_distance_flag(_raw(spark, data_dir))
+    return flagged.select(MONTH, "trip_distance", "is_zero_distance_trip")
 
 
 def trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
