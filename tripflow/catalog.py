@@ -15,7 +15,7 @@ import tripflow.reports.queries
 import tripflow.sources.queries
 from tripflow.models import anomalies, tariff
 from tripflow.network import allocation, catchments, communities, pagerank
-from tripflow.quality import accounting, charges, clocks, plausibility, profiling
+from tripflow.quality import accounting, charges, clocks, overcounting, plausibility, profiling
 from tripflow.reports import demand, revenue, routes, sketches, statistics, timeline
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -40,6 +40,8 @@ _ANALYSES = (
     charges.match_reversals,
     clocks.out_of_month_pickups,
     clocks.vendor_silences,
+    overcounting.refunded_revenue,
+    overcounting.cross_month_repeats,
     plausibility.route_outliers,
     plausibility.impute_distances,
     profiling.column_profile,

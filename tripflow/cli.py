@@ -48,6 +48,7 @@ def _setting(text: str) -> tuple[str, str]:
 _OPTIONS = {
     "--months": {"type": parse_months, "help": "a year (2024), a month (202403) or a range (202311-202402)"},
     "--source": {"type": _path, "help": "base URL of the published files, or a folder that mirrors them"},
+    "--downloads": {"type": int, "default": 8, "help": "most downloads at once (default: %(default)s)"},
     "--raw": {"type": _path, "help": "folder in which monthly files land"},
     "--zones": {"type": _path, "help": "CSV file with LocationID, Borough and Zone"},
     "--store": {"type": _path, "help": "folder of the clean table, the quarantine and the ledger"},
@@ -60,14 +61,10 @@ _OPTIONS = {
     "--user": {"help": f"database user; the password is read from ${commands.PASSWORD_VARIABLE}"},
     "--jdbc-class": {"help": "class that implements JDBC for the database, if its jar comes from spark.jars"},
     "--connections": {"type": int, "default": 8, "help": "most database connections at once (default: %(default)s)"},
-    "--mode": {
-        "choices": ("append", "once", "replace"),
-        "default": "append",
-        "help": "append every row (default), or keep source_month in the table and load months once or afresh",
-    },
+    "--sync": {"action": "store_true", "help": "keep source_month in the table and load only new or changed months"},
     "--into": {"type": _path, "help": "folder of the new table; its content is replaced"},
-    "--old-clean": {"type": _path, "help": "root of the clean YYYY/MM folders"},
-    "--old-quarantine": {"type": _path, "help": "root of the quarantine YYYY/MM folders"},
+    "--clean": {"type": _path, "help": "root of the clean YYYY/MM folders"},
+    "--quarantine": {"type": _path, "help": "root of the quarantine YYYY/MM folders"},
     "--data": {"type": _path, "help": "dataset folder with raw_trips.parquet, zones.parquet and so on"},
     "--out": {"type": _path, "help": "write the whole report as Parquet to this new folder"},
     "--show": {"type": int, "default": 50, "help": "rows of the report to print (default: %(default)s)"},
@@ -78,20 +75,22 @@ _DATABASE = "--user --jdbc-class --connections"
 
 # Each command with its required and its optional options.
 _COMMANDS = (
-    (commands.extract, "--months --source --raw", ""),
-    (commands.repair, "--months --source --raw", ""),
+    (commands.extract, "--months --source --raw", "--downloads"),
+    (commands.repair, "--months --source --raw", "--downloads"),
     (commands.audit, "--months --raw", ""),
     (commands.inspect, "--months --raw", ""),
+    (commands.drift, "--raw", ""),
     (commands.curate, "--months --raw --zones --store", "--rules --resume"),
     (commands.backfill, "--months --raw --zones --store", "--rules"),
     (commands.watch, "--raw --zones --store --progress", "--rules --every"),
-    (commands.load, "--months --store --url --table", f"{_DATABASE} --mode"),
-    (commands.run, "--months --source --raw --zones --store --url --table", f"{_DATABASE} --rules"),
+    (commands.load, "--months --store --url --table", f"{_DATABASE} --sync"),
+    (commands.run, "--months --source --raw --zones --store --url --table", f"{_DATABASE} --rules --downloads"),
     (commands.verify, "--store", "--rules"),
     (commands.reconcile, "--months --store --url --table", _DATABASE),
     (commands.release, "--store", ""),
     (commands.compact, "--store --into", ""),
-    (commands.adopt, "--months --old-clean --old-quarantine --store", ""),
+    (commands.adopt, "--months --clean --quarantine --store", ""),
+    (commands.export, "--months --clean --quarantine --store", ""),
     (commands.analyse, "", "--months --raw --zones --store"),
     (commands.query, "--data", ""),
 )
@@ -105,7 +104,12 @@ def _add_choice(parser: argparse.ArgumentParser, name: str, functions: Mapping[s
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of the whole command line."""
-    parser = argparse.ArgumentParser(prog="tripflow", description=__doc__)
+    parser = argparse.ArgumentParser(
+        prog="tripflow",
+        description=__doc__,
+        epilog="An argument @FILE stands for the arguments in that file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     subparsers = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     for command, required, optional in _COMMANDS:
         summary = catalog.summary_of(command)

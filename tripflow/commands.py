@@ -7,20 +7,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import catalog, folders
-from tripflow.plans import adoption, compaction, verification
 from tripflow.plans import backfill as backfilling
+from tripflow.plans import compaction, month_folders, verification
 from tripflow.plans import curate as curation
 from tripflow.plans import release as releasing
 from tripflow.plans.end_to_end import run_stages
 from tripflow.plans.extract import fetch_missing, repair_landed
-from tripflow.plans.load import LOADED_LAYOUT, append_months, load_once, reconcile_loaded
+from tripflow.plans.load import LOADED_LAYOUT, append_months, reconcile_loaded, sync_months
 from tripflow.rules import RULES_BY_VERSION, Rules
 from tripflow.session import fit_shuffles, literal_table
 from tripflow.sinks.ledger import entry_table
 from tripflow.sinks.store import CuratedStore
 from tripflow.sinks.warehouse import WarehouseTable
 from tripflow.sources import raw_folder
-from tripflow.sources.archive import Archive
+from tripflow.sources.archive import Archive, schema_drift
 from tripflow.sources.publisher import Publisher
 from tripflow.sources.trip_files import read_landed, watch_landed
 from tripflow.sources.zones import read_zones
@@ -61,7 +61,8 @@ def _rules(options: Namespace) -> Rules:
 
 
 def _publisher(spark: SparkSession, options: Namespace) -> Publisher:
-    return Publisher(options.source if "://" in options.source else folders.as_uri(spark, options.source))
+    base_url = options.source if "://" in options.source else folders.as_uri(spark, options.source)
+    return Publisher(base_url, connections=options.downloads)
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> WarehouseTable:
@@ -84,8 +85,8 @@ def repair(spark: SparkSession, options: Namespace) -> Outcome:
 
 def audit(spark: SparkSession, options: Namespace) -> Outcome:
     """List the present, missing, empty and stray files of the raw folder."""
-    report = raw_folder.audit(raw_folder.manifest(spark, options.months), raw_folder.listing(spark, options.raw))
-    return Outcome(report, "file_state != 'present'")
+    landed = raw_folder.with_parts_joined(raw_folder.listing(spark, options.raw))
+    return Outcome(raw_folder.audit(raw_folder.manifest(spark, options.months), landed), "file_state != 'present'")
 
 
 def inspect(spark: SparkSession, options: Namespace) -> Outcome:
@@ -93,6 +94,11 @@ def inspect(spark: SparkSession, options: Namespace) -> Outcome:
     return Outcome(Archive(spark, options.raw, options.months).control_totals(), "read_status != 'ok'")
 
 
+def drift(spark: SparkSession, options: Namespace) -> Outcome:
+    """List how the columns of the landed files depart from the declared layout."""
+    return Outcome(schema_drift(spark, options.raw))
+
+
 def curate(spark: SparkSession, options: Namespace) -> Outcome:
     """Turn landed files into clean and quarantined trips."""
     _fit_to_raw_files(spark, options)
@@ -122,11 +128,8 @@ def watch(spark: SparkSession, options: Namespace) -> Outcome:
 
 def load(spark: SparkSession, options: Namespace) -> Outcome:
     """Load clean trips into a database table."""
-    clean, table = _store(spark, options).clean, _warehouse(spark, options)
-    if options.mode == "append":
-        loaded = append_months(clean, options.months, table)
-    else:
-        loaded = load_once(clean, options.months, table, reload=options.mode == "replace")
+    store, job = _store(spark, options), sync_months if options.sync else append_months
+    loaded = job(store.clean, store.without_unfinished(options.months), _warehouse(spark, options))
     return Outcome(literal_table(spark, loaded.items(), LOADED_LAYOUT))
 
 
@@ -161,8 +164,14 @@ def compact(spark: SparkSession, options: Namespace) -> Outcome:
 
 def adopt(spark: SparkSession, options: Namespace) -> Outcome:
     """Copy trips that were curated into YYYY/MM folders to a store."""
-    fit_shuffles(spark, folders.total_bytes(spark, options.old_clean))
-    entries = adoption.adopt(options.old_clean, options.old_quarantine, options.months, _store(spark, options))
+    fit_shuffles(spark, folders.total_bytes(spark, options.clean))
+    entries = month_folders.adopt(options.clean, options.quarantine, options.months, _store(spark, options))
+    return Outcome(entry_table(spark, entries))
+
+
+def export(spark: SparkSession, options: Namespace) -> Outcome:
+    """Copy the trips of a store to YYYY/MM folders."""
+    entries = month_folders.export(_stored(spark, options), options.months, options.clean, options.quarantine)
     return Outcome(entry_table(spark, entries))
 
 

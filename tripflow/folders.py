@@ -1,6 +1,8 @@
 """Folder metadata on any file system that Spark itself can reach."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -10,6 +12,9 @@ from pyspark.sql import SparkSession
 # their own checksums, and without native libraries Hadoop starts a process for every file it creates.
 NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+# The only one of the ``pieces`` of a plain file.
+WHOLE_FILE = ""
+
 
 class FileEntry(NamedTuple):
     """A file below some root folder."""
@@ -51,6 +56,34 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(located)]
 
 
+def pieces(spark: SparkSession, path: str) -> list[str]:
+    """What to append to a path to reach its data: nothing for a file, ``/name`` for each part in a folder."""
+    system, located = locate(spark, path)
+    if not system.isDirectory(located):
+        return [WHOLE_FILE]
+    return sorted(f"/{name}" for name in child_names(spark, path) if not name.startswith((".", "_")))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Make a file or folder appear under a name that is not taken yet."""
+    system, destination = locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(locate(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The name of a new hidden folder inside ``parent``, which is removed when the block ends."""
+    name = f".partial-{uuid.uuid4().hex}"
+    system, located = locate(spark, f"{parent}/{name}")
+    system.mkdirs(located)
+    try:
+        yield name
+    finally:
+        system.delete(located, True)
+
+
 def walk(spark: SparkSession, root: str) -> Iterator[FileEntry]:
     """Every file below a folder, including the empty and hidden ones that Spark's readers skip."""
     system, located = locate(spark, root)

@@ -1,6 +1,7 @@
-"""Taking over trips that were curated earlier into ``YYYY/MM/pickup_date=...`` folders.
+"""Exchanging trips with tools that keep them in ``YYYY/MM/pickup_date=...`` folders.
 
-Spark cannot read such folders as one table, because the two outer levels name no column.
+Spark cannot read such folders as one table, because the two outer levels name no column. A store
+can ``adopt`` the ones that exist, and ``export`` new ones for the consumers that expect them.
 """
 
 import logging
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tripflow import folders
 from tripflow.months import first_day
-from tripflow.schema import CLEAN_LAYOUT, ENRICHED_LAYOUT, MONTH, Layout, ddl
+from tripflow.schema import CLEAN_LAYOUT, DAY, ENRICHED_LAYOUT, MONTH, PICKUP, Layout, ddl
 from tripflow.session import concurrently, literal_table
 from tripflow.sinks.ledger import FINISHED, STARTED, Entry
+from tripflow.sinks.partitioned import PartitionedTable
 from tripflow.sinks.store import CuratedStore
 
 log = logging.getLogger(__name__)
@@ -41,19 +43,47 @@ def read_month_folders(
     return reduce(DataFrame.unionByName, parts, literal_table(spark, [], layout))
 
 
+def write_month_folders(trips: DataFrame, root: str, months: Collection[int]) -> None:
+    """Replace each month's folder by its share of the trips, which are read once per month."""
+    layout = {name: kind for name, kind in trips.dtypes if name != MONTH}
+
+    def write(month: int) -> None:
+        table = PartitionedTable(trips.sparkSession, month_folder(root, month), layout, (DAY,), (PICKUP,))
+        table.overwrite(trips.where(F.col(MONTH) == month))
+
+    concurrently(trips.sparkSession, [partial(write, month) for month in months])
+
+
+def _require_outside(store: CuratedStore, clean_root: str, quarantine_root: str) -> None:
+    folders.require_apart(
+        store.spark,
+        monthly_clean=clean_root,
+        monthly_quarantine=quarantine_root,
+        clean=store.clean.root,
+        quarantine=store.quarantine.root,
+        ledger=store.ledger.root,
+    )
+
+
+def export(store: CuratedStore, months: Collection[int], clean_root: str, quarantine_root: str) -> list[Entry]:
+    """Copy those of the months that are finished out of a store, and return their ledger entries."""
+    _require_outside(store, clean_root, quarantine_root)
+    entries = sorted(entry for entry in store.ledger.latest().values() if entry.source_month in months)
+    finished = [entry.source_month for entry in entries if entry.state == FINISHED]
+    if lacking := sorted(set(months) - set(finished)):
+        log.warning("not exporting months %s, which are not finished", lacking)
+    write_month_folders(store.clean.read(finished), clean_root, finished)
+    write_month_folders(store.quarantine.read(finished), quarantine_root, finished)
+    return [entry for entry in entries if entry.state == FINISHED]
+
+
 def adopt(clean_root: str, quarantine_root: str, months: Collection[int], store: CuratedStore) -> list[Entry]:
     """Copy each month that has a folder under both roots into a store, and return its ledger entries.
 
     Rows arrive as they are, ingestion time included, and the old folders are only read.
     """
     spark = store.spark
-    folders.require_apart(
-        spark,
-        old_clean=clean_root,
-        old_quarantine=quarantine_root,
-        clean=store.clean.root,
-        quarantine=store.quarantine.root,
-    )
+    _require_outside(store, clean_root, quarantine_root)
     whole = _months_under(spark, quarantine_root, _months_under(spark, clean_root, months))
     if lacking := sorted(set(months) - set(whole)):
         log.warning("not adopting months %s, which lack a clean or a quarantine folder", lacking)

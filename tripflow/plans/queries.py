@@ -10,8 +10,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.numbers import finite_sum
 from tripflow.operators.cleaning import clean_trips
-from tripflow.plans import compaction, gate, inventory, load, merge, rule_change, star_schema, zone_versions
+from tripflow.plans import (
+    compaction,
+    gate,
+    inventory,
+    load,
+    merge,
+    month_folders,
+    rule_change,
+    star_schema,
+    zone_versions,
+)
 from tripflow.plans.curate import curate, curate_file, write_clean, write_quarantine
 from tripflow.plans.daily_summary import DailySummary
 from tripflow.plans.load_history import LoadHistory
@@ -103,6 +114,28 @@ def append_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.read_loaded(table, CURRENT_MONTHS).groupBy(MONTH, DAY).agg(F.count("*").alias("trips"))
 
 
+def sync_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the first issues, curate the reissued months, reload only those and total the warehouse by month."""
+    data, table = Dataset(spark, data_dir), trial_table(spark)
+    clean = _store_of_clean_trips(data).clean
+    load.sync_months(clean, clean.parts(), table)
+    write_clean(Delivery.of(data.reissued_trips), data.zones, clean)
+    synced = load.sync_months(clean, clean.parts(), table)
+    return (
+        load.read_loaded(table, CURRENT_MONTHS)
+        .groupBy(MONTH, F.col(MONTH).isin(*synced).alias("is_reloaded"))
+        .agg(F.count("*").alias("trips"), finite_sum("total_amount").alias("total_amount"))
+    )
+
+
+def export_month_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate all files, export both outputs as YYYY/MM folders and return the clean trips read from there."""
+    store, root = _curated_store(Dataset(spark, data_dir)), scratch_folder(spark, "exported")
+    months = store.clean.parts()
+    month_folders.export(store, months, f"{root}/clean", f"{root}/quarantine")
+    return month_folders.read_month_folders(spark, f"{root}/clean", months)
+
+
 def verify_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate all files, then check each month's stored rows against the ledger and the rules."""
     return verify(_curated_store(Dataset(spark, data_dir)))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.cleaning import clean_trips
-from tripflow.quality import accounting, charges, clocks, comparison, plausibility, profiling
-from tripflow.schema import MONTH, ROUTE, TRIP_KEY
+from tripflow.quality import accounting, charges, clocks, comparison, overcounting, plausibility, profiling
+from tripflow.schema import DROPOFF, MONTH, ROUTE, TRIP_KEY, VENDOR
 from tripflow.sources.dataset import CURRENT_MONTHS, Dataset
 from tripflow.sources.trip_files import Delivery
 
@@ -76,6 +76,17 @@ def match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     return charges.match_reversals(Dataset(spark, data_dir).raw_trips)
 
 
+def refunded_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross and net revenue of the clean trips, once the charges that were reversed are taken out."""
+    data = Dataset(spark, data_dir)
+    return overcounting.refunded_revenue(data.raw_trips, data.clean_trips(*TRIP_KEY, VENDOR, DROPOFF, "total_amount"))
+
+
+def cross_month_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips and revenue that count twice because they are clean in two monthly files."""
+    return overcounting.cross_month_repeats(Dataset(spark, data_dir).clean_trips(*TRIP_KEY, "total_amount"))
+
+
 def route_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips whose duration is extreme for their route."""
     return plausibility.route_outliers(Dataset(spark, data_dir).stored_clean_trips(*TRIP_KEY, "trip_duration"))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tripflow.functions.numbers import finite
 from tripflow.operators.joins import with_pickup_borough
 from tripflow.operators.positions import number_rows, number_values
-from tripflow.operators.reshaping import aggregate_each
+from tripflow.operators.reshaping import aggregate_each, fan_out
 from tripflow.schema import MONTH, PICKUP, ROUTE, TRIP_KEY
 from tripflow.scratch import materialize
+from tripflow.session import literal_table
 
 CORRELATED = ("passenger_count", "trip_distance", "trip_duration", "fare_amount", "tip_amount")
 SAMPLED = ("trip_distance", "trip_duration", "total_amount")
@@ -37,17 +38,23 @@ def correlations(trips: DataFrame, measures: Sequence[str] = CORRELATED) -> Data
     for name in measures:
         own = mean_ranks.where(F.col("measure") == name).selectExpr(f"value AS {name}", f"rank AS {name}_rank")
         values = values.join(own, name)
-    pairs = {
-        f"{a},{b}": {
-            "measure_a": F.lit(a),
-            "measure_b": F.lit(b),
-            "trips": F.count("*"),
-            "pearson": _correlation(a, b),
-            "spearman": _correlation(f"{a}_rank", f"{b}_rank"),
-        }
-        for a, b in combinations(measures, 2)
-    }
-    return aggregate_each(values, [], "pair", pairs).drop("pair")
+    # Values and ranks take turns in one set of aggregates. Two sets would be too many for generated code.
+    suffixes = {"pearson": "", "spearman": "_rank"}
+    scales = fan_out(
+        values,
+        [],
+        [{"method": F.lit(method), **{name: name + end for name in measures}} for method, end in suffixes.items()],
+    )
+    pairs = [(f"{a},{b}", a, b) for a, b in combinations(measures, 2)]
+    aggregates = {pair: {"trips": F.count("*"), "r": _correlation(a, b)} for pair, a, b in pairs}
+    found = (
+        aggregate_each(scales, ["method"], "pair", aggregates)
+        .groupBy("pair", "trips")
+        .pivot("method", list(suffixes))
+        .max("r")
+    )
+    listed = literal_table(trips.sparkSession, pairs, dict.fromkeys(("pair", "measure_a", "measure_b"), "string"))
+    return listed.join(found, "pair", "left").fillna({"trips": 0}).drop("pair")
 
 
 def stratified_sample(trips: DataFrame, zones: DataFrame, step: int = 100) -> DataFrame:

@@ -17,11 +17,11 @@ from tripflow.schema import Layout, ddl
 
 # Trip times are clock readings stored as UTC, so they only display correctly in UTC. Joins on
 # zones and routes are always skewed, so splitting them is worth an extra shuffle. Trip files
-# compress so well that a megabyte of them is worth a task.
+# compress so well that opening one costs little beside decoding it.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
 # This much compressed Parquet becomes a few hundred megabytes of rows in a sort.

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,13 @@ _WRITE_SETTINGS = {
 Widening = Callable[[DataFrame], DataFrame]
 
 
+class Revision(NamedTuple):
+    """What tells one state of a part from another: its rows, and when its newest file was written."""
+
+    row_count: int = 0
+    written_ms: int = 0
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table under one root folder. Old rows only ever go through the overwrite modes of Spark's writer.
@@ -71,6 +79,15 @@ class PartitionedTable:
         with overridden(self.spark, _LISTING_SETTINGS):
             return reader.parquet(*map(self._folder, wanted)).selectExpr(*self.layout)
 
+    def revisions(self, parts: Iterable[int]) -> dict[int, Revision]:
+        """The revision of those of the parts that have a folder. No column is read."""
+        stored = sorted(set(parts).intersection(self.parts()))
+        if not stored:
+            return {}
+        newest = F.unix_millis(F.max("_metadata.file_modification_time"))
+        found = self.read(stored).groupBy(self.partition_by[0]).agg(F.count("*"), newest).collect()
+        return dict.fromkeys(stored, Revision()) | {part: Revision(*revision) for part, *revision in found}
+
     def append(self, rows: DataFrame, widen: Widening | None = None) -> None:
         """Add rows."""
         self._save(self._arranged(rows, widen), "append")

@@ -1,14 +1,18 @@
 """The outputs of curation, kept together."""
 
+import logging
+from collections.abc import Iterable
 from typing import Self
 
 from pyspark.sql import SparkSession
 
 from tripflow import folders
 from tripflow.schema import ENRICHED_LAYOUT
-from tripflow.sinks.ledger import Ledger
+from tripflow.sinks.ledger import STARTED, Ledger
 from tripflow.sinks.partitioned import trip_table
 
+log = logging.getLogger(__name__)
+
 
 class CuratedStore:
     """A clean table, a quarantine table and the ledger that says which of their months are complete.
@@ -28,3 +32,10 @@ class CuratedStore:
         """The store in the ``clean``, ``quarantine`` and ``ledger`` folders of one root."""
         folders.require_apart(spark, store=root)
         return cls(spark, f"{root}/clean", f"{root}/quarantine", f"{root}/ledger")
+
+    def without_unfinished(self, months: Iterable[int]) -> list[int]:
+        """The months, except those that a stopped or running job has only half written."""
+        months = set(months)
+        if unfinished := months & self.ledger.months(STARTED):
+            log.warning("passing over months %s, whose curation has not finished", sorted(unfinished))
+        return sorted(months - unfinished)

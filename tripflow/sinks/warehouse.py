@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import folders
 from tripflow.functions.numbers import finite
+from tripflow.schema import Layout
 from tripflow.scratch import scratch_folder
-from tripflow.session import is_one_process
+from tripflow.session import is_one_process, literal_table
 
 log = logging.getLogger(__name__)
 
@@ -123,6 +124,10 @@ class WarehouseTable:
         """Append rows unchecked, in their ``storable`` form, creating the table if it is absent."""
         storable(rows).write.format("jdbc").options(**self._options()).mode("append").save()
 
+    def create(self, layout: Layout) -> None:
+        """Create the table if it is absent, with the column types that Spark chooses for the database."""
+        self.send(literal_table(self.spark, [], layout))
+
     def _send_counted(self, rows: DataFrame, expected: int, condition: str, undo: Callable[[], None]) -> None:
         for _ in range(self.attempts):
             self.send(rows)

@@ -20,7 +20,7 @@ def month_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URL and landing path of every month from the first to the last one of the raw trips."""
     delivered = Delivery.of(Dataset(spark, data_dir).raw_trips).months
     months = month_range(delivered[0], delivered[-1]) if delivered else ()
-    return Publisher(PUBLISHER_URL).requests(raw_folder.manifest(spark, months)).select(MONTH, "url", "file_path")
+    return Publisher(PUBLISHER_URL).with_urls(raw_folder.manifest(spark, months)).select(MONTH, "url", "file_path")
 
 
 def available_months(spark: SparkSession, data_dir: str) -> DataFrame:

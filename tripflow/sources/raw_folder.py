@@ -1,4 +1,7 @@
-"""The raw folder: where each month's file belongs, and what has actually landed there."""
+"""The raw folder: where each month's file belongs, and what has actually landed there.
+
+A month that is too large for one file may be a folder of part files under the same name.
+"""
 
 from collections.abc import Iterable
 
@@ -60,11 +63,27 @@ def listing(spark: SparkSession, root: str) -> DataFrame:
     return literal_table(spark, folders.walk(spark, root), layout)
 
 
+def landed_months(spark: SparkSession, root: str, months: Iterable[int]) -> list[int]:
+    """Those of the months that have landed, which goes by existence alone."""
+    return [month for month in sorted(set(months)) if folders.exists(spark, f"{root}/{file_path(month)}")]
+
+
+def landed_pieces(spark: SparkSession, root: str, months: Iterable[int]) -> dict[int, list[str]]:
+    """The ``folders.pieces`` of each of the months that has landed."""
+    return {month: folders.pieces(spark, f"{root}/{file_path(month)}") for month in landed_months(spark, root, months)}
+
+
 def landed_bytes(spark: SparkSession, root: str, months: Iterable[int]) -> int:
     """The size of those of the months' files that have landed."""
     return sum(folders.total_bytes(spark, f"{root}/{file_path(month)}") for month in set(months))
 
 
+def with_parts_joined(files: DataFrame) -> DataFrame:
+    """A listing in which the parts of a month count as its one file."""
+    owner = F.regexp_replace("file_path", f"^({ANY_MONTH_GLOB})/.*", "$1").alias("file_path")
+    return files.groupBy(owner).agg(F.sum("file_bytes").alias("file_bytes"), F.max("modified_at").alias("modified_at"))
+
+
 def with_presence(expected: DataFrame, landed: DataFrame) -> DataFrame:
     """A manifest with ``is_present``, which goes by existence alone."""
     found = landed.selectExpr("file_path", "true AS is_present")

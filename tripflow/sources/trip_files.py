@@ -12,7 +12,6 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow import folders
 from tripflow.schema import FILE_LAYOUT, MONTH, RAW_LAYOUT, Layout, ddl
 from tripflow.session import literal_table
 from tripflow.sources import raw_folder
@@ -58,7 +57,7 @@ def read_month(spark: SparkSession, path: str, month: int) -> Delivery:
 
 def read_landed(spark: SparkSession, root: str, months: Iterable[int]) -> Delivery:
     """The files that have landed in a raw folder for the given months."""
-    landed = [month for month in sorted(set(months)) if folders.exists(spark, f"{root}/{raw_folder.file_path(month)}")]
+    landed = raw_folder.landed_months(spark, root, months)
     return Delivery(scan_files(spark, root, landed), tuple(landed))
 
 
