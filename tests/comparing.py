@@ -41,6 +41,17 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*naive, strict=True))
 
 
+def records_of(result: DataFrame) -> list[dict]:
+    """As ``rows_of``, by column name."""
+    return [dict(zip(result.columns, row, strict=True)) for row in rows_of(result)]
+
+
+def values_of(result: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or the sorted tuples of several, with nulls first."""
+    rows = sorted(rows_of(result.select(*columns)), key=lambda row: [(value is not None, value) for value in row])
+    return rows if len(columns) > 1 else [value for (value,) in rows]
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
     inexact = [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
@@ -62,6 +73,12 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"\n     got {got}\nexpected {wanted}"
 
 
+def assert_same_trips(actual: DataFrame, expected: DataFrame) -> None:
+    """Equal as multisets, apart from the time of ingestion."""
+    columns = expected.drop(*OPEN_COLUMNS).columns
+    assert_same_rows(rows_of(actual.select(*columns)), rows_of(expected.select(*columns)))
+
+
 def assert_matches_sql(query: Callable, result: DataFrame, data_dir: str) -> None:
     """The result has the columns, types and rows that the query's SQL gives."""
     expected = connect(data_dir).sql(load_sql(_package(query), query.__name__))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.schema import DROPOFF, FILE_LAYOUT, PICKUP, RAW_LAYOUT, ZONE_LAYOUT, Layout
 from tripflow.sources import raw_folder
+from tripflow.sources.trip_files import Delivery
 
 NAN, INFINITY = float("nan"), float("inf")
 SECOND = 1_000_000
@@ -30,7 +31,10 @@ ZONES = [
 ZONE_FILES = [
     (date(2024, 5, 31), 'LocationID,Borough,Zone\r4,Centre,"Market, Old"\r7,Centre,Mill Lane\r56,Hills,Twin Oaks'),
     (date(2024, 6, 1), "LocationID,Borough,Zone\n"),
-    (date(2024, 6, 16), "LocationID,Borough,Zone\r\n4,Centre,Old Market\r\n\r\n7,Hills,B\r\n7,Hills,A\r\nx,,\r\n56,Hills,\r\n"),
+    (
+        date(2024, 6, 16),
+        "LocationID,Borough,Zone\r\n4,Centre,Old Market\r\n\r\n7,Hills,B\r\n7,Hills,A\r\nx,,\r\n56,Hills,\r\n",
+    ),
 ]
 
 _ARROW_TYPES = {
@@ -79,14 +83,23 @@ def raw_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows))
 
 
+def delivery(spark: SparkSession, rows: Sequence[dict], *empty_months: int) -> Delivery:
+    """The rows as whole monthly files, together with files that hold no trips."""
+    return Delivery(raw_frame(spark, rows), tuple(sorted({row["source_month"] for row in rows}.union(empty_months))))
+
+
+def parquet_bytes(content: Iterable[dict] | pa.Table, **options) -> bytes:
+    """A monthly file with these trips."""
+    buffer = pa.BufferOutputStream()
+    pq.write_table(content if isinstance(content, pa.Table) else arrow_table(content, FILE_LAYOUT), buffer, **options)
+    return buffer.getvalue().to_pybytes()
+
+
 def land_file(root: Path, month: int, content: Iterable[dict] | pa.Table | bytes) -> Path:
     """Put a monthly file into a raw folder."""
     path = root / raw_folder.file_path(month)
     path.parent.mkdir(parents=True, exist_ok=True)
-    if isinstance(content, bytes):
-        path.write_bytes(content)
-    else:
-        pq.write_table(content if isinstance(content, pa.Table) else arrow_table(content, FILE_LAYOUT), path)
+    path.write_bytes(content if isinstance(content, bytes) else parquet_bytes(content))
     return path
 
 

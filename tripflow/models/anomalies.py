@@ -78,7 +78,9 @@ def score_anomalies(trips: DataFrame, zones: DataFrame, min_trips: int = 12, lim
     judged = signals.join(norms.where("NOT is_overall"), list(ROUTE), "left").withColumns(
         {name: _deviation(name, overall) for name in _SIGNALS}
     )
-    reasons = ", ".join(f"struct(abs({name}) AS size, if({name} < 0, 'low_{name}', 'high_{name}') AS reason)" for name in _SIGNALS)
+    reasons = ", ".join(
+        f"struct(abs({name}) AS size, if({name} < 0, 'low_{name}', 'high_{name}') AS reason)" for name in _SIGNALS
+    )
     is_unreadable = F.array_contains(F.array(*_SIGNALS), _UNREADABLE)
     score = F.expr(f"sqrt({' + '.join(f'{name} * {name}' for name in _SIGNALS)})")
     return with_zone_names(judged, zones).select(

@@ -57,9 +57,11 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 8) ->
     """
     assigned = materialize(_assign(materialize(profiles), clusters, starts).drop("features"))
     centres = assigned.groupBy("prediction").agg(
-        F.min(ORIGIN).alias("cluster_id"), F.array(*(F.expr(f"avg(profile[{hour}])") for hour in _HOURS)).alias("centre")
+        F.min(ORIGIN).alias("cluster_id"),
+        F.array(*(F.expr(f"avg(profile[{hour}])") for hour in _HOURS)).alias("centre"),
     )
-    distance = "sqrt(aggregate(zip_with(profile, centre, (p, c) -> (p - c) * (p - c)), 0d, (sum, square) -> sum + square))"
-    return assigned.join(centres, "prediction").selectExpr(
-        ORIGIN, "trips", "peak_hour", "cluster_id", f"{distance} AS centre_distance"
+    squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return assigned.join(centres, "prediction").select(
+        ORIGIN, "trips", "peak_hour", "cluster_id", distance.alias("centre_distance")
     )

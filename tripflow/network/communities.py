@@ -60,7 +60,8 @@ def _assess(links: DataFrame, members: DataFrame, total: float, min_gain: float)
 
 def _with_best_moves(division: _Division, moves: int) -> DataFrame:
     chosen = division.nodes.orderBy(F.desc("gain"), "node").limit(moves).selectExpr("node", "target AS moved_to")
-    return division.nodes.join(chosen, "node", "left").selectExpr("node", "degree", "ifnull(moved_to, community) AS community")
+    nodes = division.nodes.join(chosen, "node", "left")
+    return nodes.selectExpr("node", "degree", "ifnull(moved_to, community) AS community")
 
 
 def _named_by_least(members: DataFrame, group: str) -> DataFrame:

@@ -40,9 +40,10 @@ def fastest_paths(edges: DataFrame) -> DataFrame:
             .groupBy(*ROUTE)
             .agg(F.expr("min(minutes + leg_minutes) AS candidate"))
         )
+        is_faster = "minutes IS NULL OR candidate < minutes"
         best = materialize(
             best.join(longer, list(ROUTE), "full").selectExpr(
-                *ROUTE, "least(minutes, candidate) AS minutes", f"if(ifnull(minutes <= candidate, candidate IS NULL), legs, {legs + 1}) AS legs"
+                *ROUTE, "least(minutes, candidate) AS minutes", f"if({is_faster}, {legs + 1}, legs) AS legs"
             )
         )
     direct = edges.withColumnRenamed("minutes", "direct_minutes")

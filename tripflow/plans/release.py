@@ -23,7 +23,8 @@ def mark_releases(quarantine: DataFrame, clean: DataFrame, zero_allowed: str = "
     """
     others = [measure for measure in MEASURES if measure != zero_allowed]
     is_candidate = holds((F.col(zero_allowed) == 0) & is_valid(others))
-    candidates = flag_first(quarantine.where(is_candidate), DEDUP_KEY, [*SURVIVOR_ORDER, "store_and_fwd_flag"], "_first")
+    order = [*SURVIVOR_ORDER, "store_and_fwd_flag"]
+    candidates = flag_first(quarantine.where(is_candidate), DEDUP_KEY, order, "_first")
     taken = clean.select(*DEDUP_KEY, F.lit(True).alias("_taken"))
     return (
         join_nulls_equal(candidates, taken, DEDUP_KEY, "left")

@@ -29,16 +29,15 @@ def impute_distances(raw: DataFrame, trips: DataFrame) -> DataFrame:
     The ``basis`` is the first that has such donors of the same ``route``, the same ``pickup``
     location and all trips ``overall``.
     """
+    miles = "trip_distance"
     histogram = (
-        trips.where(is_finite("trip_distance"))
-        .groupBy(*ROUTE, "trip_distance")
+        trips.where(is_finite(miles))
+        .groupBy(*ROUTE, miles)
         .count()
-        .groupingSets([(*ROUTE, "trip_distance"), (ORIGIN, "trip_distance"), ("trip_distance",)], *ROUTE, "trip_distance")
+        .groupingSets([(*ROUTE, miles), (ORIGIN, miles), (miles,)], *ROUTE, miles)
         .agg(F.expr(f"grouping({ORIGIN}) + grouping({DESTINATION}) AS ends_ignored"), F.sum("count").alias("count"))
     )
-    medians = materialize(
-        histogram_quantiles(histogram, "trip_distance", ["ends_ignored", *ROUTE], median=nearest_rank(50))
-    )
+    medians = materialize(histogram_quantiles(histogram, miles, ["ends_ignored", *ROUTE], median=nearest_rank(50)))
 
     def proposals(basis: str, *key: str) -> DataFrame:
         proposal = f"struct(median AS imputed_distance, '{basis}' AS basis, group_size AS donor_trips) AS {basis}"

@@ -60,9 +60,10 @@ def unmapped_codes(raw: DataFrame, zones: DataFrame) -> DataFrame:
     code_lists = {"payment_type": PAYMENT_LABELS, "RatecodeID": RATE_LABELS, "store_and_fwd_flag": STORED_FLAGS}
     unmapped = {name: ~F.col(name).isin(*codes) for name, codes in code_lists.items()}
     unmapped |= {ORIGIN: F.isnull("known_origin"), DESTINATION: F.isnull("known_destination")}
-    codes = located.select(MONTH, *(F.when(test, F.col(name).cast("string")).alias(name) for name, test in unmapped.items()))
+    codes = [F.when(test, F.col(name).cast("string")).alias(name) for name, test in unmapped.items()]
     return (
-        codes.unpivot(MONTH, list(unmapped), "column_name", "code")
+        located.select(MONTH, *codes)
+        .unpivot(MONTH, list(unmapped), "column_name", "code")
         .where("code IS NOT NULL")
         .groupBy("column_name", "code")
         .agg(F.count("*").alias("row_count"), F.min(MONTH).alias("first_month"), F.max(MONTH).alias("last_month"))
@@ -118,7 +119,9 @@ def reject_patterns(
     )
     all_rows, all_rejects = cells.agg(or_zero(F.sum("rows")), or_zero(F.sum("rejects"))).first()
     sets = [chosen for size in range(1, max_conditions + 1) for chosen in combinations(columns, size)]
-    conditions = [F.expr(f"if(grouping({name}) = 0, '{name}=' || ifnull(string({name}), 'null'), NULL)") for name in columns]
+    conditions = [
+        F.expr(f"if(grouping({name}) = 0, '{name}=' || ifnull(string({name}), 'null'), NULL)") for name in columns
+    ]
     patterns = cells.groupingSets(sets, *columns).agg(
         F.array_compact(F.array(*conditions)).alias("conditions"),
         F.sum("rows").alias("row_count"),

@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT source_month, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, total_amount,
+    SELECT source_month, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID,
+        total_amount,
         row_number() OVER (
             PARTITION BY VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, total_amount
             ORDER BY source_month) AS place

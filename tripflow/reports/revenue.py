@@ -123,7 +123,8 @@ def surcharge_totals(raw: DataFrame, trips: DataFrame) -> DataFrame:
             "refunded": or_zero(F.sum(refunded)),
         }
 
-    return aggregate_each(clean.union(read), [MONTH, VENDOR], "charge", {name: totals(finite(name)) for name in SURCHARGES})
+    charges = {name: totals(finite(name)) for name in SURCHARGES}
+    return aggregate_each(clean.union(read), [MONTH, VENDOR], "charge", charges)
 
 
 def distance_bands(trips: DataFrame, band_starts: Sequence[int] = (0, 1, 2, 5, 10, 20)) -> DataFrame:
@@ -156,10 +157,11 @@ def revenue_concentration(trips: DataFrame, groups: int = 100) -> DataFrame:
         return f"({group}) * group_size div {groups}"
 
     straddled = f"explode(sequence({group_at('first_position')}, {group_at('last_position')}))"
-    inside = f"least(last_position, {end_of('percentile_no')}) - greatest(first_position - 1, {end_of('percentile_no - 1')})"
+    last_inside = f"least(last_position, {end_of('percentile_no')})"
+    last_before = f"greatest(first_position - 1, {end_of('percentile_no - 1')})"
     shares = (
         amounts.withColumn("percentile_no", F.expr(straddled))
-        .withColumn("inside", F.expr(inside))
+        .withColumn("inside", F.expr(f"{last_inside} - {last_before}"))
         .where("inside > 0")
         .groupBy("percentile_no")
         .agg(
@@ -170,4 +172,5 @@ def revenue_concentration(trips: DataFrame, groups: int = 100) -> DataFrame:
         )
     )
     # One row per group.
-    return shares.selectExpr("*", "sum(revenue) OVER (ORDER BY percentile_no) / sum(revenue) OVER () AS cumulative_share")
+    share_so_far = F.expr("sum(revenue) OVER (ORDER BY percentile_no) / sum(revenue) OVER ()")
+    return shares.withColumn("cumulative_share", share_so_far)

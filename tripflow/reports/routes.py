@@ -53,7 +53,9 @@ def duration_percentiles(trips: DataFrame) -> DataFrame:
     return percentiles.withColumnRenamed("group_size", "trips").withColumn("planning_index", F.expr("p95 / p50"))
 
 
-def airport_traffic(trips: DataFrame, zones: DataFrame, airport_ids: Sequence[int] = DEFAULT_RULES.airport_ids) -> DataFrame:
+def airport_traffic(
+    trips: DataFrame, zones: DataFrame, airport_ids: Sequence[int] = DEFAULT_RULES.airport_ids
+) -> DataFrame:
     """Daily trips ``from`` and ``to`` each airport. A trip between two airports counts for both."""
     # This filter is on the trip key, so Spark applies it in the scan, before any deduplication.
     flights = trips.where(F.col(ORIGIN).isin(*airport_ids) | F.col(DESTINATION).isin(*airport_ids))

@@ -31,7 +31,9 @@ def trip_quantiles(
     sketches = per_file.groupingSets([("measure_name", MONTH), ("measure_name",)], "measure_name", MONTH).agg(
         F.kll_merge_agg_double("sketch", _QUANTILE_K).alias("sketch")
     )
-    quantiles = ", ".join(f"{percent}, kll_sketch_get_quantile_double(sketch, {percent / 100}d)" for percent in percents)
+    quantiles = ", ".join(
+        f"{percent}, kll_sketch_get_quantile_double(sketch, {percent / 100}d)" for percent in percents
+    )
     return sketches.selectExpr(
         "*",
         "kll_sketch_get_n_double(sketch) AS value_count",

@@ -6,6 +6,7 @@ WITH days AS (
 SELECT *,
     (SELECT sum(revenue) / 7 FROM days WHERE today.pickup_date - pickup_date BETWEEN 0 AND 6) AS revenue_avg_7d,
     (SELECT revenue FROM days WHERE today.pickup_date - pickup_date = 7) AS revenue_week_before,
-    (SELECT sum(revenue) FROM days WHERE pickup_date BETWEEN date_trunc('month', today.pickup_date) AND today.pickup_date)
+    (SELECT sum(revenue) FROM days
+        WHERE pickup_date BETWEEN date_trunc('month', today.pickup_date) AND today.pickup_date)
         AS revenue_month_to_date
 FROM days today

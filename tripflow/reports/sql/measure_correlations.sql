@@ -1,12 +1,14 @@
 WITH counted AS (
-    SELECT row_number() OVER () AS trip, [passenger_count, trip_distance, trip_duration, fare_amount, tip_amount] AS readings
+    SELECT row_number() OVER () AS trip,
+        [passenger_count, trip_distance, trip_duration, fare_amount, tip_amount] AS readings
     FROM clean
     WHERE isfinite(trip_distance) AND isfinite(fare_amount) AND isfinite(tip_amount)),
 measures(place, measure) AS (
     VALUES (1, 'passenger_count'), (2, 'trip_distance'), (3, 'trip_duration'), (4, 'fare_amount'), (5, 'tip_amount')),
 ranked AS MATERIALIZED (
     SELECT trip, place, readings[place] AS reading,
-        rank() OVER (PARTITION BY place ORDER BY reading) + (count(*) OVER (PARTITION BY place, reading) - 1) / 2 AS mean_rank
+        rank() OVER (PARTITION BY place ORDER BY reading)
+            + (count(*) OVER (PARTITION BY place, reading) - 1) / 2 AS mean_rank
     FROM counted, measures),
 pairs AS (
     SELECT x.place AS place_a, y.place AS place_b, count(*) AS trips,

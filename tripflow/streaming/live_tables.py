@@ -56,7 +56,9 @@ class ZoneDemand:
         }
         self.table = table_by_month(spark, root, layout)
 
-    def follow(self, raw: DataFrame, zones: DataFrame, length: str = "60 minutes", slide: str = "15 minutes") -> DataStreamWriter:
+    def follow(
+        self, raw: DataFrame, zones: DataFrame, length: str = "60 minutes", slide: str = "15 minutes"
+    ) -> DataStreamWriter:
         """Keep the table current. Late rows update the windows they belong to."""
         windows = (
             valid_trips(raw)

@@ -19,7 +19,9 @@ from tripflow.sources.trip_files import Delivery
 BY_BOROUGH = {"Borough": "string"}
 
 
-def curate_files(raw: DataFrame, zones: DataFrame, store: CuratedStore, rules: Rules = DEFAULT_RULES) -> DataStreamWriter:
+def curate_files(
+    raw: DataFrame, zones: DataFrame, store: CuratedStore, rules: Rules = DEFAULT_RULES
+) -> DataStreamWriter:
     """Curate each file into the store as it lands."""
 
     def on_batch(batch: DataFrame, _: int) -> None:

@@ -24,6 +24,8 @@ def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> Non
     _start(spark, job.trigger(availableNow=True), checkpoint).awaitTermination()
 
 
-def keep_running(spark: SparkSession, job: DataStreamWriter, checkpoint: str, every: str = "1 minute") -> StreamingQuery:
+def keep_running(
+    spark: SparkSession, job: DataStreamWriter, checkpoint: str, every: str = "1 minute"
+) -> StreamingQuery:
     """Start looking for new input at an interval, and return the running query."""
     return _start(spark, job.trigger(processingTime=every), checkpoint)
