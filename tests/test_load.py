@@ -105,5 +105,5 @@ def test_an_unreachable_database_is_not_taken_for_a_missing_table(table):
 
 def test_credentials_are_not_shown(spark):
     # The password is made up for this test.
-    table = WarehouseTable(spark, "jdbc:postgresql://host.invalid/db?password=made-up", "trips", {"password": "made-up"})
-    assert "made-up" not in repr(table)
+    url = "jdbc:postgresql://host.invalid/db?password=made-up"
+    assert "made-up" not in repr(WarehouseTable(spark, url, "trips", {"password": "made-up"}))

@@ -59,8 +59,8 @@ def archive_root(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("ending", ["\r", "\n", "\r\n"])
 def test_zone_lookup_with_any_line_ending(spark, tmp_path, ending):
-    records = ["LocationID,Borough,Zone", '"1",Hills,"Oak, ""Upper"""', "", "2,Côte, Mill ,more", "2,Dale,B", "x,A,B", "3,"]
-    (tmp_path / "zones.csv").write_bytes(ending.join(records).encode())
+    records = ['"1",Hills,"Oak, ""Upper"""', "", "2,Côte, Mill ,more", "2,Dale,B", "x,A,B", "3,"]
+    (tmp_path / "zones.csv").write_bytes(ending.join(["LocationID,Borough,Zone", *records]).encode())
     expected = [(1, "Hills", 'Oak, "Upper"'), (2, "Côte", " Mill "), (3, None, None)]
     assert_same_rows(rows_of(read_zones(spark, str(tmp_path / "zones.csv"))), expected)
 
