@@ -11,7 +11,6 @@ from tripflow.functions.times import seconds_between
 from tripflow.functions.validity import any_missing, any_violation, is_valid
 from tripflow.operators.cleaning import DEDUP_KEY, clean_trips, deciding_order, valid_trips
 from tripflow.operators.enrichment import decode_codes, decode_times
-from tripflow.operators.joins import join_nulls_equal
 from tripflow.operators.reshaping import aggregate_each
 from tripflow.operators.survivors import flag_first
 from tripflow.rules import DEFAULT_RULES, Rules
@@ -100,12 +99,12 @@ def duplicate_groups(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     deduplication merges trips which are really different.
     """
     valid = valid_trips(raw.withColumns({"pickup_micros": F.col(PICKUP), "dropoff_micros": F.col(DROPOFF)}), rules)
-    # Few keys repeat, so they are found on the key alone before whole rows are compared.
-    repeated = valid.groupBy(*DEDUP_KEY).count().where("count > 1")
-    variants = join_nulls_equal(valid, repeated, DEDUP_KEY, "left_semi").groupBy(*valid.columns).count()
-    return variants.groupBy(*TRIP_KEY).agg(
+    # Counting whole rows first spreads a hot key by its other columns; only its partial counts meet later.
+    variants = valid.groupBy(*valid.columns).count()
+    groups = variants.groupBy(*TRIP_KEY).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("distinct_rows"),
         F.count_distinct(VENDOR).alias("vendor_count"),
         seconds_between(F.min(DROPOFF), F.max(DROPOFF)).alias("dropoff_spread_seconds"),
     )
+    return groups.where("row_count > 1")

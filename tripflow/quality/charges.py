@@ -58,10 +58,10 @@ def match_reversals(raw: DataFrame) -> DataFrame:
     in the windows than one that occurs once in every file.
     """
     moving = postings(raw)
-    reversals = moving.where("is_reversal")
-    reversed_keys = reversals.select(*REVERSAL_KEY).distinct()
-    charges = moving.where("NOT is_reversal").join(reversed_keys, list(REVERSAL_KEY), "left_semi")
-    files = reversals.unionByName(charges).groupBy(*REVERSAL_KEY, "is_reversal", MONTH).count()
+    reversed_keys = moving.where("is_reversal").select(*REVERSAL_KEY).distinct()
+    counted = moving.groupBy(*REVERSAL_KEY, "is_reversal", MONTH).count()
+    charges = counted.where("NOT is_reversal").join(reversed_keys, list(REVERSAL_KEY), "left_semi")
+    files = counted.where("is_reversal").unionByName(charges)
 
     # Line up each side's rows. A file's rows end at place "upto"; between two such ends, of either
     # side, all reversals come from one file and all their charges from one file.

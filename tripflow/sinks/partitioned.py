@@ -44,7 +44,8 @@ class PartitionedTable:
             are the *parts* in which the table is read and replaced.
         sort_by: The order of rows within a file, which makes its statistics selective.
         task_bytes: How much shuffled data one task writes. A partition gets one file per such
-            amount: a small one a single file, and a hot one many, written in parallel.
+            amount: a small one a single file, and a hot one many, written in parallel. By default
+            it is the session's ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
     """
 
     spark: SparkSession
@@ -52,7 +53,7 @@ class PartitionedTable:
     layout: Layout
     partition_by: tuple[str, ...]
     sort_by: tuple[str, ...] = ()
-    task_bytes: int = 128 * 1024 * 1024
+    task_bytes: int | None = None
 
     def _folder(self, part: int) -> str:
         return f"{self.root}/{self.partition_by[0]}={part}"
@@ -146,8 +147,8 @@ class PartitionedTable:
         return {int(part): count for part, count in written.get.items()}
 
     def _save(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
-        settings = {**_WRITE_SETTINGS, "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self.task_bytes)}
-        with overridden(rows.sparkSession, settings):
+        size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self.task_bytes)} if self.task_bytes else {}
+        with overridden(rows.sparkSession, _WRITE_SETTINGS | size):
             writer = rows.write.mode(mode).options(partitionOverwriteMode=overwrite_mode, **folders.NO_SIDE_FILES)
             writer.partitionBy(*self.partition_by).parquet(self.root)
 
