@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.samples import ZONES, parquet_bytes, trip
+from tests.samples import ZONES, data_files, parquet_bytes, trip
 from tripflow import catalog
 from tripflow.cli import NEEDS_ATTENTION, main
 from tripflow.sinks.warehouse import trial_table
@@ -70,6 +70,16 @@ def test_one_run_carries_a_missing_month_through(spark, tripflow, warehouse, tmp
     assert warehouse.count() == 2
 
 
+def test_incremental_runs_add_only_new_months(tripflow, warehouse, tmp_path):
+    options = "months source raw zones store url table"
+    assert tripflow("run --incremental", options, months="202401") == 0
+    january = data_files(tmp_path / "store" / "clean")
+    for _ in range(2):
+        assert tripflow("run --incremental", options) == 0
+        assert warehouse.count() == 2
+    assert january.items() < data_files(tmp_path / "store" / "clean").items()
+
+
 @pytest.mark.parametrize(("command", "options"), [("watch", "progress"), ("backfill", "months")])
 def test_other_ways_to_curate_feed_an_analysis(tripflow, capsys, command, options):
     tripflow("extract", "months source raw")

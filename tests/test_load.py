@@ -65,6 +65,23 @@ def test_appending_again_doubles_every_row_and_reconciling_shows_it(clean, table
     assert tables_beside(table) == 0
 
 
+@pytest.mark.parametrize(
+    ("change", "differences"),
+    [
+        ('"extra" = "mta_tax", "mta_tax" = "extra"', [(1, 1, False)]),
+        ('"pickup_date" = NULL', [(0, 1, False), (1, 0, False)]),
+        ('"ingestion_timestamp" = NULL', [(0, 0, True)]),
+    ],
+    ids=["null-moved", "day-lost", "not-compared"],
+)
+def test_reconciling_notices_an_edited_row(spark, zones, store, table, change, differences):
+    write_clean(delivery(spark, [trip(extra=None)]), zones, store.clean)
+    append_months(store.clean, MONTHS, table)
+    table.execute(f"UPDATE {table.name} SET {change}")
+    report = reconcile_loaded(store.clean, MONTHS, table)
+    assert values_of(report, "missing_rows", "surplus_rows", "in_sync") == differences
+
+
 @pytest.mark.parametrize("load", [append_months, sync_months])
 def test_a_repeated_task_adds_no_row_twice(clean, table, repeat_writes, load):
     repeat_writes(1)

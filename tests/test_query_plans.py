@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.comparing import assert_same_trips
-from tests.samples import land_file, trip
+from tests.samples import ZONES, land_file, trip
 from tripflow.operators.cleaning import quarantined_trips
 from tripflow.operators.enrichment import enrich
-from tripflow.schema import ROUTE
+from tripflow.schema import ROUTE, ZONE_LAYOUT, ddl
 from tripflow.scratch import materialize
 from tripflow.session import overridden
 from tripflow.sources.dataset import Dataset
@@ -57,8 +57,13 @@ def test_trips_wanted_only_by_key_are_hashed_from_few_columns(data, plan_of):
     assert not re.search("Sort|Join|tip_amount", plan)
 
 
-def test_a_lookup_too_large_to_broadcast_is_shuffled_instead(spark, data, plan_of):
+def test_a_small_lookup_is_broadcast_even_if_spark_cannot_estimate_it(spark, data, plan_of):
+    assert shuffles(plan_of(enrich(data.raw_trips, spark.createDataFrame(ZONES, ddl(ZONE_LAYOUT))))) == 0
+
+
+def test_a_lookup_too_large_to_broadcast_is_shuffled_instead(spark, data, plan_of, monkeypatch):
     expected = materialize(data.clean_trips())
+    monkeypatch.setattr("tripflow.operators.joins.MAX_BROADCAST_BYTES", 100)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
         assert "Broadcast" not in plan_of(data.clean_trips())
         assert_same_trips(data.clean_trips(), expected)

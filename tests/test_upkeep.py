@@ -79,6 +79,17 @@ def test_compaction_puts_late_trips_with_their_day(spark, zones, store, tmp_path
         compact_by_day(store.clean, str(tmp_path))
 
 
+def test_compaction_replaces_its_own_output_but_nothing_else(spark, zones, store, tmp_path):
+    write_clean(delivery(spark, [trip()]), zones, store.clean)
+    target = tmp_path / "by_day"
+    for _ in range(2):
+        assert compact_by_day(store.clean, str(target)).read().count() == 1
+    (target / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="holds notes.txt"):
+        compact_by_day(store.clean, str(target))
+    assert (target / "notes.txt").read_text() == "keep"
+
+
 def test_gate_passes_the_limit_itself_and_holds_what_exceeds_it(spark, zones, tmp_path):
     def month_losing(month: int, lost: int) -> list[dict]:
         return [at(hour, source_month=month, passenger_count=int(hour >= lost)) for hour in range(20)]

@@ -62,6 +62,7 @@ _OPTIONS = {
     "--jdbc-class": {"help": "class that implements JDBC for the database, if its jar comes from spark.jars"},
     "--connections": {"type": int, "default": 8, "help": "most database connections at once (default: %(default)s)"},
     "--sync": {"action": "store_true", "help": "keep source_month in the table and load only new or changed months"},
+    "--incremental": {"action": "store_true", "help": "do only what is new: curate --resume, then load --sync"},
     "--into": {"type": _path, "help": "folder of the new table; its content is replaced"},
     "--clean": {"type": _path, "help": "root of the clean YYYY/MM folders"},
     "--quarantine": {"type": _path, "help": "root of the quarantine YYYY/MM folders"},
@@ -84,7 +85,11 @@ _COMMANDS = (
     (commands.backfill, "--months --raw --zones --store", "--rules"),
     (commands.watch, "--raw --zones --store --progress", "--rules --every"),
     (commands.load, "--months --store --url --table", f"{_DATABASE} --sync"),
-    (commands.run, "--months --source --raw --zones --store --url --table", f"{_DATABASE} --rules --downloads"),
+    (
+        commands.run,
+        "--months --source --raw --zones --store --url --table",
+        f"{_DATABASE} --rules --downloads --incremental",
+    ),
     (commands.verify, "--store", "--rules"),
     (commands.reconcile, "--months --store --url --table", _DATABASE),
     (commands.release, "--store", ""),

@@ -136,8 +136,8 @@ def load(spark: SparkSession, options: Namespace) -> Outcome:
 def run(spark: SparkSession, options: Namespace) -> Outcome:
     """Extract, curate and load in one go."""
     publisher, zones = _publisher(spark, options), read_zones(spark, options.zones)
-    store, table = _store(spark, options), _warehouse(spark, options)
-    report = run_stages(options.months, publisher, options.raw, zones, store, table, _rules(options))
+    store, table, rules = _store(spark, options), _warehouse(spark, options), _rules(options)
+    report = run_stages(options.months, publisher, options.raw, zones, store, table, rules, options.incremental)
     return Outcome(report, "fetch_status = 'failed'")
 
 

@@ -1,16 +1,35 @@
 """Joins used throughout the library.
 
-None carries a broadcast hint. Spark broadcasts a side while its file size or measured shuffle size
-is below ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles and splits hot keys.
+Only ``broadcast_if_small`` hints a join. Otherwise Spark broadcasts a side while its file size or
+measured shuffle size is below ``spark.sql.autoBroadcastJoinThreshold``. Beyond either limit both
+sides are shuffled, and adaptive execution splits the hot keys.
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.schema import DESTINATION, ORIGIN
 
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+
+
+@lru_cache(maxsize=8)
+def _bytes_as_text(rows: DataFrame) -> int:
+    as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return rows.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure a lookup table, and mark it for broadcasting if it is within ``MAX_BROADCAST_BYTES``.
+
+    Spark cannot estimate a table that comes from a database or from Python. It would shuffle all
+    trips by their most skewed key before it found out that this was needless.
+    """
+    return F.broadcast(rows) if _bytes_as_text(rows) <= MAX_BROADCAST_BYTES else rows
+
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left-sided equi-join in which null matches null. The key appears once."""
@@ -21,7 +40,7 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how:
 
 def look_up_zone(rows: DataFrame, zones: DataFrame, location: str, **attributes: str) -> DataFrame:
     """Add zone attributes for a location column, as ``new_name="zone column"``; null if unmatched."""
-    wanted = zones.selectExpr(
+    wanted = broadcast_if_small(zones).selectExpr(
         "LocationID AS _zone_id", *(f"`{source}` AS `{name}`" for name, source in attributes.items())
     )
     return rows.join(wanted, F.expr(f"`{location}` = _zone_id"), "left").drop("_zone_id")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import join_nulls_equal
+from tripflow.operators.joins import broadcast_if_small, join_nulls_equal
 from tripflow.scratch import materialize
 
 LANE_ROWS = 250_000
@@ -19,7 +19,7 @@ def interleave(probes: DataFrame, events: DataFrame, bucket: Sequence[str], lane
     bounded, for instance to one per second.
     """
     crowded = probes.groupBy(*bucket).agg(F.ceil(F.count("*") / lane_rows).alias("_lanes")).where("_lanes > 1")
-    crowded = materialize(crowded)
+    crowded = broadcast_if_small(materialize(crowded))
     lanes = F.coalesce("_lanes", F.lit(1))
     dealt = join_nulls_equal(probes, crowded, bucket, "left").withColumns(
         {"lane": F.pmod(F.xxhash64(*probes.columns), lanes), "is_probe": F.lit(True)}

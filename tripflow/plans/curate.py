@@ -7,7 +7,7 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from tripflow.operators.cleaning import complete, quarantined_trips, rows_per_month, surviving_trips
+from tripflow.operators.cleaning import complete, quarantined_trips, surviving_trips
 from tripflow.rules import DEFAULT_RULES, Rules
 from tripflow.session import concurrently
 from tripflow.sinks.ledger import FINISHED, MISSING, STARTED, Entry
@@ -55,10 +55,10 @@ def _curate_together(delivery: Delivery, zones: DataFrame, store: CuratedStore,
         [
             partial(write_clean, delivery, zones, store.clean, rules),
             partial(write_quarantine, delivery, zones, store.quarantine, rules),
-            lambda: dict(rows_per_month(delivery.trips).collect()),
+            delivery.row_counts,
         ],
     )
-    entries = [Entry(month, FINISHED, raw.get(month, 0), clean[month], quarantined[month]) for month in delivery.months]
+    entries = [Entry(month, FINISHED, raw[month], clean[month], quarantined[month]) for month in delivery.months]
     store.ledger.record(entries)
     for entry in entries:
         log.info("month %d %s: %d raw, %d clean and %d quarantined rows", *entry)

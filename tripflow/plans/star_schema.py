@@ -51,7 +51,8 @@ def _date_dimension(trips: DataFrame) -> DataFrame:
     )
 
 
-def _publish(root: str, name: str, rows: DataFrame) -> DataFrame:
+def publish_table(root: str, name: str, rows: DataFrame) -> DataFrame:
+    """Replace one table of the star schema under a root, and return it as stored."""
     rows.write.mode("overwrite").parquet(f"{root}/{name}")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{root}/{name}")
 
@@ -71,7 +72,7 @@ def publish_star(trips: DataFrame, zones: DataFrame, root: str) -> dict[str, Dat
     )
     numbered = number_rows(keyed, [PICKUP, *ROUTE, MONTH]).withColumnRenamed("position", "trip_id")
     routes = number_rows(numbered.select(*ROUTE).distinct(), ROUTE).selectExpr("position AS route_id", *ROUTE)
-    routes = _publish(root, "dim_route", with_zone_names(routes, zones))
+    routes = publish_table(root, "dim_route", with_zone_names(routes, zones))
     facts = join_nulls_equal(numbered, routes, ROUTE).select(
         "trip_id", MONTH, PICKUP, _date_key(day_of(PICKUP)), "route_id", "payment_key", "rate_key", *_FACTS
     )
@@ -81,5 +82,5 @@ def publish_star(trips: DataFrame, zones: DataFrame, root: str) -> dict[str, Dat
         "dim_payment": code_dimension(spark, PAYMENT_LABELS, "payment_key").coalesce(1),
         "dim_rate": code_dimension(spark, RATE_LABELS, "rate_key").coalesce(1),
     }
-    stored = concurrently(spark, [partial(_publish, root, name, rows) for name, rows in tables.items()])
+    stored = concurrently(spark, [partial(publish_table, root, name, rows) for name, rows in tables.items()])
     return {**dict(zip(tables, stored, strict=True)), "dim_route": routes}

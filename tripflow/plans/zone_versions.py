@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.features import trip_type
 from tripflow.functions.times import day_of
+from tripflow.plans.star_schema import publish_table
 from tripflow.rules import DEFAULT_RULES, Rules
 from tripflow.schema import DAY, DESTINATION, MONTH, ORIGIN, PICKUP, TRIP_KEY
 from tripflow.scratch import materialize
@@ -41,9 +42,8 @@ def zone_versions(zones: DataFrame, zone_files: DataFrame) -> DataFrame:
 
 
 def publish_versions(versions: DataFrame, root: str) -> DataFrame:
-    """Store the versioned zone dimension and return it as stored."""
-    versions.write.mode("overwrite").parquet(root)
-    return versions.sparkSession.read.schema(versions.schema).parquet(root)
+    """Store the versioned zone dimension as ``dim_zone`` beside the other dimensions, and return it as stored."""
+    return publish_table(root, "dim_zone", versions)
 
 
 def _name_in_force(trips: DataFrame, versions: DataFrame, location: str, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact comparison of two copies of the data, in which null equals null and NaN equals NaN."""
+"""Comparison of two copies of the data, in which null equals null and NaN equals NaN."""
 
 from collections.abc import Sequence
 
@@ -24,14 +24,22 @@ def reissue_diff(first: Delivery, reissued: Delivery) -> DataFrame:
     return changed.withColumnsRenamed({"left_copies": "old_copies", "right_copies": "new_copies"})
 
 
+def _digests(trips: DataFrame) -> DataFrame:
+    compared = [name for name in CLEAN_LAYOUT if name not in (MONTH, "ingestion_timestamp")]
+    # The hash skips nulls, so it is also told where they are.
+    nulls = F.expr(" | ".join(f"if({name} IS NULL, {1 << place}L, 0L)" for place, name in enumerate(compared)))
+    return trips.select(DAY, *(F.xxhash64(F.lit(half), nulls, *compared).alias(f"digest_{half}") for half in (1, 2)))
+
+
 def reconcile(folder_trips: DataFrame, warehouse_trips: DataFrame) -> DataFrame:
     """Per pickup day, the clean trips that the warehouse lacks and those it has beyond the folders.
 
-    The month of the file and the ingestion time are not compared.
+    Each side is read once, and only a 128-bit digest of each trip is shuffled. The month of the file
+    and the ingestion time are not compared.
     """
-    compared = [name for name in CLEAN_LAYOUT if name not in (MONTH, "ingestion_timestamp")]
+    in_folders, in_warehouse = _digests(folder_trips), _digests(warehouse_trips)
     return (
-        count_copies(folder_trips, warehouse_trips, compared)
+        count_copies(in_folders, in_warehouse, in_folders.columns)
         .groupBy(DAY)
         .agg(
             F.expr("sum(left_copies) AS folder_rows"),

@@ -23,6 +23,9 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
+# What Spark's writer leaves in a table's root beside the partitions.
+_WRITER_NAMES = ("_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
+
 # Adds the rest of a table's columns to rows that are already shuffled and sorted for writing.
 Widening = Callable[[DataFrame], DataFrame]
 
@@ -94,7 +97,13 @@ class PartitionedTable:
         self._save(self._arranged(rows, widen), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They must not be read from it."""
+        """Make ``rows`` the whole table. They must not be read from it.
+
+        A root that holds anything but this table's partitions is refused, as it is probably mistyped.
+        """
+        names = folders.child_names(self.spark, self.root)
+        if foreign := [name for name in names if not name.startswith((f"{self.partition_by[0]}=", *_WRITER_NAMES))]:
+            raise ValueError(f"not overwriting {self.root}, which holds {foreign[0]}")
         self._save(self._arranged(rows), "overwrite")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:

@@ -1,5 +1,7 @@
 """A dataset: a folder of Parquet tables that the ready-made queries run on."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import folders
@@ -33,37 +35,37 @@ class Dataset:
     def _table(self, name: str, layout: Layout) -> DataFrame:
         return self.spark.read.schema(ddl(layout)).parquet(self.path(name))
 
-    @property
+    @cached_property
     def raw_trips(self) -> DataFrame:
         """The rows of the monthly files as first published."""
         return self._table("raw_trips", RAW_LAYOUT)
 
-    @property
+    @cached_property
     def reissued_trips(self) -> DataFrame:
         """The rows of monthly files published later; each replaces its month."""
         return self._table("reissued_trips", RAW_LAYOUT)
 
-    @property
+    @cached_property
     def zones(self) -> DataFrame:
         """The zone lookup, one row per ``LocationID``."""
         return self._table("zones", ZONE_LAYOUT)
 
-    @property
+    @cached_property
     def zone_files(self) -> DataFrame:
         """Later editions of the lookup, each the text of a CSV file."""
         return self._table("zone_files", {"edition_date": "date", "content": "string"})
 
-    @property
+    @cached_property
     def published_files(self) -> DataFrame:
         """Recorded answers of the publisher's host."""
         return self._table("published_files", {"url": "string", "http_status": "int", "body": "binary"})
 
-    @property
+    @cached_property
     def landed_files(self) -> DataFrame:
         """A snapshot of a raw folder, with the content of each file."""
         return self._table("landed_files", {"file_path": "string", "modified_at": "timestamp", "content": "binary"})
 
-    @property
+    @cached_property
     def landed_listing(self) -> DataFrame:
         """That snapshot in the form of a folder listing."""
         return self.landed_files.selectExpr("file_path", "bigint(length(content)) AS file_bytes", "modified_at")

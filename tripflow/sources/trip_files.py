@@ -5,13 +5,14 @@ ignores extra ones, widens int to bigint and reads microsecond timestamps as epo
 column of any other type fails the read; ``tripflow.sources.archive`` deals with such files.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.operators.cleaning import rows_per_month
 from tripflow.schema import FILE_LAYOUT, MONTH, RAW_LAYOUT, Layout, ddl
 from tripflow.session import literal_table
 from tripflow.sources import raw_folder
@@ -23,16 +24,25 @@ class Delivery:
 
     trips: DataFrame
     months: tuple[int, ...]
+    known_row_counts: Mapping[int, int] | None = None
 
     @classmethod
     def of(cls, trips: DataFrame) -> Self:
         """Treat each ``source_month`` of a table as one complete file."""
-        return cls(trips, tuple(sorted(row[MONTH] for row in trips.select(MONTH).distinct().collect())))
+        row_counts = dict(rows_per_month(trips).collect())
+        return cls(trips, tuple(sorted(row_counts)), row_counts)
 
     def only(self, months: Iterable[int]) -> Self:
         """The files of the given months, as far as they were delivered."""
         kept = tuple(sorted(set(self.months).intersection(months)))
-        return self if kept == self.months else type(self)(self.trips.where(F.col(MONTH).isin(list(kept))), kept)
+        if kept == self.months:
+            return self
+        return replace(self, trips=self.trips.where(F.col(MONTH).isin(*kept)), months=kept)
+
+    def row_counts(self) -> dict[int, int]:
+        """The rows of each file."""
+        found = self.known_row_counts or dict(rows_per_month(self.trips).collect())
+        return {month: found.get(month, 0) for month in self.months}
 
 
 def scan_files(

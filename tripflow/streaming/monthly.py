@@ -11,7 +11,7 @@ from tripflow.operators.joins import with_pickup_borough
 from tripflow.plans.curate import curate
 from tripflow.plans.daily_summary import DailySummary
 from tripflow.rules import DEFAULT_RULES, Rules
-from tripflow.schema import ORIGIN
+from tripflow.schema import DROPOFF, MEASURES, ORIGIN, TRIP_KEY, VENDOR
 from tripflow.sinks.store import CuratedStore
 from tripflow.sources.trip_files import Delivery
 
@@ -37,4 +37,5 @@ def total_files(raw: DataFrame, zones: DataFrame, summary: DailySummary) -> Data
         trips = clean_trips(batch, columns=(*DailySummary.NEEDS, ORIGIN))
         summary.refresh(with_pickup_borough(trips, zones), Delivery.of(batch).months)
 
-    return raw.writeStream.foreachBatch(on_batch)
+    # Spark prunes no column on behalf of what happens inside a batch.
+    return raw.select(*TRIP_KEY, DROPOFF, VENDOR, *MEASURES).writeStream.foreachBatch(on_batch)
