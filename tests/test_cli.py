@@ -4,9 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.comparing import values_of
 from tests.samples import ZONES, data_files, parquet_bytes, trip
-from tripflow import catalog
-from tripflow.cli import NEEDS_ATTENTION, main
+from tripflow.cli import COMMANDS, NEEDS_ATTENTION, main
 from tripflow.sinks.warehouse import trial_table
 from tripflow.sources.raw_folder import file_name
 
@@ -88,6 +88,60 @@ def test_other_ways_to_curate_feed_an_analysis(tripflow, capsys, command, option
     assert "|Old Market |Mill Lane   |2    |" in capsys.readouterr().out
 
 
+@pytest.fixture
+def curated(tripflow):
+    tripflow("extract", "months source raw")
+    tripflow("curate", "months raw zones store")
+
+
+@pytest.mark.usefixtures("curated")
+def test_derived_tables(spark, tripflow, tmp_path):
+    for command, options, table, rows in [
+        ("merge", "months raw zones", "", 2),
+        ("gate --max-loss 0.7", "months raw zones", "published", 2),
+        ("summarise", "months store", "totals", 1),
+        ("star", "store zones", "fact_trip", 2),
+        ("follow zone_demand", "raw zones progress", "", 4),
+    ]:
+        into = tmp_path / command.split()[0]
+        assert tripflow(command, options, into=into) == 0, command
+        assert spark.read.parquet(str(into / table)).count() == rows, command
+
+
+@pytest.mark.usefixtures("curated")
+def test_restating_from_a_folder_of_editions(tripflow, store, tmp_path):
+    (tmp_path / "editions").mkdir()
+    (tmp_path / "editions" / "2024-01-01.csv").write_text("LocationID,Borough,Zone\n4,Centre,New Market\n")
+    assert tripflow("restate", "store zones editions") == 0
+    assert values_of(store.clean.read(), "Pickup_Zone", "Dropoff_Zone") == [("New Market", None)] * 2
+
+
+def test_rules_can_come_from_a_file(tripflow, store, tmp_path):
+    (tmp_path / "rules").write_text('data_version = "v2"\nairport_ids = [4]\n')
+    tripflow("extract", "months source raw")
+    assert tripflow("curate", "months raw zones store rules") == 0
+    assert values_of(store.clean.read(), "data_version", "is_airport_trip") == [("v2", True)] * 2
+
+
+@pytest.mark.parametrize("text", ["airport_ids = [4]", 'data_version = "v1.0"', 'data_version = "v2"\nairports = []'])
+def test_unversioned_and_misspelt_rules_are_refused(tripflow, tmp_path, text):
+    (tmp_path / "rules").write_text(text)
+    with pytest.raises(SystemExit, match="2"):
+        tripflow("verify", "store rules")
+
+
+@pytest.mark.usefixtures("curated")
+def test_analyses_take_numbers_dates_lists_and_text(tripflow, capsys):
+    for analysis, shown in [
+        ("occupied_time_by_hour --set year=2024", "|2024-01-03 12:00:00|2    |1200 "),
+        ("backtest_durations --set cutoff=2024-01-01", "|10.0         |15.0"),
+        ("airport_traffic --set airport_ids=[7]", "|7         |to "),
+        ("clock_change_trips --set time_zone=Europe/Paris", "|is_recovered|"),
+    ]:
+        assert tripflow(f"analyse {analysis}", "months raw zones store") == 0
+        assert shown in capsys.readouterr().out
+
+
 def test_arguments_can_come_from_a_file(spark, small_dir, tmp_path, capsys):
     Path(tmp_path, "arguments").write_text(f"--data\n{small_dir}\n")
     assert main(["query", "available_months", f"@{tmp_path}/arguments"]) == 0
@@ -101,6 +155,10 @@ def test_arguments_can_come_from_a_file(spark, small_dir, tmp_path, capsys):
         ("extract", "months source", {"raw": ""}, "the path is empty"),
         ("audit", "raw", {"months": "202413"}, "202413"),
         ("analyse route_matrix", "store", {}, "needs --zones"),
+        ("analyse occupied_time_by_hour", "store", {}, "needs --set year=VALUE"),
+        ("analyse top_routes --set size=3", "store zones", {}, "are: places"),
+        ("follow zone_demand", "raw into progress", {}, "needs --zones"),
+        ("verify", "store", {"rules": "v9"}, "'v9'"),
         ("verify", "store", {"out": "/"}, "exists already"),
     ],
 )
@@ -110,6 +168,8 @@ def test_unusable_options_are_refused(tripflow, capsys, command, options, given,
     assert message in capsys.readouterr().err
 
 
-def test_every_analysis_asks_only_for_tables_that_the_command_can_supply():
-    for analysis in catalog.all_analyses().values():
-        assert set(catalog.tables_needed(analysis)) <= {"raw", "trips", "zones"}
+@pytest.mark.parametrize("name", [command.run.__name__ for command in COMMANDS])
+def test_every_command_explains_itself(name, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main([name, "--help"])
+    assert f"tripflow {name}" in capsys.readouterr().out

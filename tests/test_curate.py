@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_trips, values_of
-from tests.samples import data_files, delivery, land_file, trip
+from tests.samples import data_files, delivery, land_file, parquet_bytes, trip
 from tripflow.operators.cleaning import clean_trips, quarantined_trips
 from tripflow.plans.curate import curate, curate_file, resume, write_clean
 from tripflow.plans.inventory import read_days
@@ -71,6 +71,16 @@ def test_a_month_whose_file_went_away_keeps_its_output(spark, both_months, zones
     assert store.clean.read([202401]).count() == 2
 
 
+def test_a_truncated_reissue_leaves_the_month_as_it_was(both_months, zones, store, tmp_path):
+    curate(both_months, zones, store)
+    before = data_files(tmp_path / "store")
+    # The damage is made up for this test.
+    truncated = land_file(tmp_path, 202401, parquet_bytes(JANUARY)[:-20])
+    with pytest.raises(Exception, match=truncated.name):
+        curate_file(str(truncated), 202401, zones, store)
+    assert data_files(tmp_path / "store") == before
+
+
 def test_a_stopped_run_is_resumed_at_the_month_it_broke_off_in(both_months, zones, store):
     fails_in_february = F.when(F.col("source_month") == 202402, F.raise_error("stop")).otherwise(F.col("extra"))
     doomed = replace(both_months, trips=both_months.trips.repartition(2).withColumn("extra", fails_in_february))

@@ -12,7 +12,7 @@ from tripflow.models import queries
 from tripflow.models.anomalies import score_anomalies
 from tripflow.models.duration import backtest_durations
 from tripflow.models.forecast import forecast_month
-from tripflow.models.rhythms import cluster_profiles, hourly_profiles
+from tripflow.models.rhythms import cluster_locations
 from tripflow.models.tariff import fit_tariffs
 from tripflow.models.tipping import backtest_tips
 from tripflow.operators.cleaning import clean_trips
@@ -105,7 +105,7 @@ def test_each_profile_is_nearest_to_its_own_cluster(spark, medium_dir, trips):
 
 def test_fewer_different_profiles_give_fewer_clusters(spark, zones):
     rows = [trip(PULocationID=4), trip(PULocationID=7), trip("2024-01-03 22:00:00", PULocationID=8)]
-    clusters = cluster_profiles(hourly_profiles(clean_trips(raw_frame(spark, rows), zones), min_trips=1))
+    clusters = cluster_locations(clean_trips(raw_frame(spark, rows), zones), min_trips=1)
     assert values_of(clusters, "cluster_id", "centre_distance") == [(4, 0.0), (4, 0.0), (8, 0.0)]
 
 

@@ -16,11 +16,10 @@ from tests.samples import awkward_trips, land_file, parquet_bytes, raw_frame, tr
 from tripflow.functions.numbers import finite_sum
 from tripflow.operators.cleaning import clean_trips, quarantined_trips, valid_trips
 from tripflow.operators.joins import with_pickup_borough
-from tripflow.plans.daily_summary import DailySummary
 from tripflow.schema import DROPOFF, ORIGIN, PICKUP, ROUTE, VENDOR
 from tripflow.sources.trip_files import watch_landed
 from tripflow.streaming.live_tables import RejectRates, ZoneDemand
-from tripflow.streaming.monthly import BY_BOROUGH, curate_files, total_files
+from tripflow.streaming.monthly import DailyTotals, curate_files
 from tripflow.streaming.once import ReversalPairs, UniqueTrips
 from tripflow.streaming.running import catch_up, keep_running
 from tripflow.streaming.spells import BusySpells
@@ -90,8 +89,8 @@ def test_a_running_stream_ignores_stray_files(spark, zones, store, tmp_path):
 
 
 def test_daily_totals(spark, replay, raw, zones, tmp_path):
-    summary = DailySummary(spark, str(tmp_path / "totals"), BY_BOROUGH)
-    replay(lambda arriving: total_files(arriving, zones, summary))
+    summary = DailyTotals(spark, str(tmp_path / "totals"))
+    replay(lambda arriving: summary.follow(arriving, zones))
     totals = F.count("*"), F.sum("passenger_count"), finite_sum("total_amount"), F.count_distinct("source_month")
     expected = with_pickup_borough(clean_trips(raw, zones), zones).groupBy("pickup_date", "Borough").agg(*totals)
     assert_same_rows(rows_of(summary.read()), rows_of(expected))

@@ -100,6 +100,9 @@ def test_gate_passes_the_limit_itself_and_holds_what_exceeds_it(spark, zones, tm
     assert values_of(verdicts, "source_month", "published_rows") == [(202401, 17), (202402, 0)]
     assert (published.parts(), held.parts(), held.read().count()) == ([202401], [202402], 16)
 
+    publish_if_sound(raw_frame(spark, month_losing(202402, 0)), zones, published, held, max_loss=0.15)
+    assert (published.read().count(), held.read().count()) == (37, 0)
+
 
 def test_summary_keeps_other_files_shares_and_drops_emptied_days(spark, zones, tmp_path):
     summary = DailySummary(spark, str(tmp_path), {"PULocationID": "int"})

@@ -1,4 +1,4 @@
-"""What can be run by name: analyses of your own tables, and ready-made queries on a dataset folder."""
+"""What can be run by name: analyses of your own tables, live tables, and ready-made queries on a dataset folder."""
 
 import inspect
 from collections.abc import Callable
@@ -13,10 +13,11 @@ import tripflow.plans.queries
 import tripflow.quality.queries
 import tripflow.reports.queries
 import tripflow.sources.queries
-from tripflow.models import anomalies, tariff
-from tripflow.network import allocation, catchments, communities, pagerank
+from tripflow.models import anomalies, duration, forecast, rhythms, tariff, tipping
+from tripflow.network import allocation, catchments, communities, pagerank, paths
 from tripflow.quality import accounting, charges, clocks, overcounting, plausibility, profiling
 from tripflow.reports import demand, revenue, routes, sketches, statistics, timeline
+from tripflow.streaming import live_tables, monthly, once, spells
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -30,7 +31,7 @@ _MODULES = (
     tripflow.models.queries,
 )
 
-# Each needs nothing but some of the tables ``raw``, ``trips`` and ``zones``, under those parameter names.
+# Each takes its tables under the names ``raw``, ``trips`` and ``zones``.
 _ANALYSES = (
     accounting.row_counts,
     accounting.dispositions,
@@ -40,6 +41,7 @@ _ANALYSES = (
     charges.match_reversals,
     clocks.out_of_month_pickups,
     clocks.vendor_silences,
+    clocks.clock_change_trips,
     overcounting.refunded_revenue,
     overcounting.cross_month_repeats,
     plausibility.route_outliers,
@@ -50,6 +52,7 @@ _ANALYSES = (
     profiling.reject_patterns,
     demand.hourly_zone_flow,
     demand.zone_month_ranking,
+    demand.demand_anomalies,
     demand.weekday_hour_speed,
     revenue.daily_trend,
     revenue.borough_rollup,
@@ -71,23 +74,39 @@ _ANALYSES = (
     timeline.next_pickup_wait,
     timeline.trailing_hour_conditions,
     timeline.peak_concurrent_trips,
+    timeline.occupied_time_by_hour,
     allocation.allocate_unknown,
     catchments.catchments,
     communities.communities,
     pagerank.pagerank,
+    paths.travel_times,
     anomalies.score_anomalies,
+    duration.backtest_durations,
+    forecast.forecast_month,
+    rhythms.cluster_locations,
     tariff.fit_tariffs,
+    tipping.backtest_tips,
 )
 
+# Each is made from a session and a folder, is kept current by ``follow`` and is returned by ``read``.
+LIVE_TABLES = {
+    "daily_totals": monthly.DailyTotals,
+    "unique_trips": once.UniqueTrips,
+    "reversal_pairs": once.ReversalPairs,
+    "zone_demand": live_tables.ZoneDemand,
+    "reject_rates": live_tables.RejectRates,
+    "busy_spells": spells.BusySpells,
+}
+
 
 def all_analyses() -> dict[str, Callable[..., DataFrame]]:
-    """Every analysis that runs with its default parameters, by name."""
+    """Every analysis, by name."""
     return {analysis.__name__: analysis for analysis in _ANALYSES}
 
 
-def tables_needed(analysis: Callable[..., DataFrame]) -> list[str]:
-    """The tables that an analysis must be given, in order."""
-    parameters = inspect.signature(analysis).parameters.values()
+def required_arguments(function: Callable) -> list[str]:
+    """The parameters of a function that have no default, in order."""
+    parameters = inspect.signature(function).parameters.values()
     return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
 
 

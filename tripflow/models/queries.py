@@ -33,7 +33,7 @@ def fit_fare_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_zone_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup zones in four clusters by their daily rhythm."""
-    return rhythms.cluster_profiles(rhythms.hourly_profiles(Dataset(spark, data_dir).clean_trips(ORIGIN, PICKUP)))
+    return rhythms.cluster_locations(Dataset(spark, data_dir).clean_trips(ORIGIN, PICKUP))
 
 
 def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,12 +50,14 @@ def _assign(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
     return min(concurrently(profiles.sparkSession, fits, at_once=starts), key=_shortcomings).transform(points)
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 8) -> DataFrame:
-    """Divide ``hourly_profiles`` by k-means, run to convergence from several starts of which the best counts.
+def cluster_locations(trips: DataFrame, clusters: int = 4, min_trips: int = 20, starts: int = 8) -> DataFrame:
+    """Divide the pickup locations by their ``hourly_profiles``.
 
-    A cluster is named by its least location, and ``centre_distance`` is the distance to its mean.
+    K-means is run to convergence from several starts, of which the best counts. A cluster is named
+    by its least location, and ``centre_distance`` is the distance to its mean.
     """
-    assigned = materialize(_assign(materialize(profiles), clusters, starts).drop("features"))
+    profiles = materialize(hourly_profiles(trips, min_trips))
+    assigned = materialize(_assign(profiles, clusters, starts).drop("features"))
     centres = assigned.groupBy("prediction").agg(
         F.min(ORIGIN).alias("cluster_id"),
         F.array(*(F.expr(f"avg(profile[{hour}])") for hour in _HOURS)).alias("centre"),

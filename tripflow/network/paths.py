@@ -48,3 +48,8 @@ def fastest_paths(edges: DataFrame) -> DataFrame:
         )
     direct = edges.withColumnRenamed("minutes", "direct_minutes")
     return best.withColumnRenamed("minutes", "path_minutes").join(direct, list(ROUTE), "left")
+
+
+def travel_times(trips: DataFrame, min_trips: int = 3) -> DataFrame:
+    """The fastest way between each two locations over the routes that have enough trips."""
+    return fastest_paths(route_minutes(trips, min_trips))

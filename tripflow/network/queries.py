@@ -6,7 +6,7 @@ from tripflow.network.allocation import allocate_unknown
 from tripflow.network.catchments import catchments
 from tripflow.network.communities import communities
 from tripflow.network.pagerank import pagerank
-from tripflow.network.paths import fastest_paths, route_minutes
+from tripflow.network.paths import travel_times
 from tripflow.schema import ROUTE
 from tripflow.sources.dataset import Dataset
 
@@ -18,7 +18,7 @@ def zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fastest_zone_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The travel-time matrix, completed by chaining routes with at least three trips."""
-    return fastest_paths(route_minutes(Dataset(spark, data_dir).clean_trips(*ROUTE, "trip_duration")))
+    return travel_times(Dataset(spark, data_dir).clean_trips(*ROUTE, "trip_duration"))
 
 
 def zone_catchments(spark: SparkSession, data_dir: str) -> DataFrame:

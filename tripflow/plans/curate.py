@@ -49,15 +49,14 @@ def _record_missing(store: CuratedStore, months: set[int]) -> list[Entry]:
 
 
 def _curate_together(delivery: Delivery, zones: DataFrame, store: CuratedStore, rules: Rules) -> list[Entry]:
+    # Counting opens every file, so a truncated one fails here, before anything is changed.
+    raw = delivery.row_counts()
     store.ledger.record([Entry(month, STARTED) for month in delivery.months])
-    clean, quarantined, raw = concurrently(
-        store.spark,
-        [
-            partial(write_clean, delivery, zones, store.clean, rules),
-            partial(write_quarantine, delivery, zones, store.quarantine, rules),
-            delivery.row_counts,
-        ],
-    )
+    writes = [
+        partial(write_clean, delivery, zones, store.clean, rules),
+        partial(write_quarantine, delivery, zones, store.quarantine, rules),
+    ]
+    clean, quarantined = concurrently(store.spark, writes)
     entries = [Entry(month, FINISHED, raw[month], clean[month], quarantined[month]) for month in delivery.months]
     store.ledger.record(entries)
     for entry in entries:

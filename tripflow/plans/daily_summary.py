@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import finite_sum
 from tripflow.functions.times import month_of
-from tripflow.schema import DAY, MONTH, Layout
+from tripflow.schema import DAY, MONTH, ORIGIN, Layout
 from tripflow.scratch import cached
 from tripflow.sinks.partitioned import PartitionedTable
 
+# The place columns of a summary by pickup location.
+BY_LOCATION = {ORIGIN: "int"}
+
 _SUMS = {"trips": "bigint", "passengers": "bigint", "revenue": "double"}
 
 
@@ -58,7 +61,7 @@ class DailySummary:
         )
         with cached(totals):
             self.totals.overwrite_partitions(totals)
-            self.totals.replace(totals, set(touched) - set(self.totals.parts_of(totals)))
+            self.totals.clear(set(touched) - set(self.totals.parts_of(totals)))
 
     def read(self) -> DataFrame:
         """The totals, with the number of ``source_months`` that each draws on."""

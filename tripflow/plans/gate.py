@@ -30,8 +30,8 @@ def publish_if_sound(
     """Write each month's clean trips to ``published`` if it loses at most that share of rows, else to ``held``.
 
     Every month is judged before anything is written, so no row of a held month is ever visible in
-    the published table; an issue of it that was published earlier stays. Returns the verdicts with
-    the ``published_rows`` read back.
+    the published table; an issue of it that was published earlier stays. A month that passes is no
+    longer held. Returns the verdicts with the ``published_rows`` read back.
     """
     folders.require_apart(published.spark, published=published.root, held=held.root)
     verdicts = materialize(
@@ -50,6 +50,7 @@ def publish_if_sound(
         partial(write_clean, delivery.only(unsound), zones, held, rules),
     ]
     concurrently(published.spark, writes)
+    held.clear(sound)
 
     visible = published.read(passed).groupBy(MONTH).agg(F.count("*").alias("published_rows"))
     return verdicts.join(visible, MONTH, "left").fillna({"published_rows": 0})

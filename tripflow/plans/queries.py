@@ -24,7 +24,7 @@ from tripflow.plans import (
     zone_versions,
 )
 from tripflow.plans.curate import curate, curate_file, write_clean, write_quarantine
-from tripflow.plans.daily_summary import DailySummary
+from tripflow.plans.daily_summary import BY_LOCATION, DailySummary
 from tripflow.plans.load_history import LoadHistory
 from tripflow.plans.release import release
 from tripflow.plans.verification import verify
@@ -175,7 +175,7 @@ def dedup_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a day-by-zone summary of the first issues, refresh it with the reissued months and return it."""
-    data, summary = Dataset(spark, data_dir), DailySummary(spark, scratch_folder(spark, "summary"), {ORIGIN: "int"})
+    data, summary = Dataset(spark, data_dir), DailySummary(spark, scratch_folder(spark, "summary"), BY_LOCATION)
     summarised = partial(clean_trips, columns=(*DailySummary.NEEDS, ORIGIN))
     for delivery in (Delivery.of(data.raw_trips), Delivery.of(data.reissued_trips)):
         summary.refresh(summarised(delivery.trips), delivery.months)

@@ -1,6 +1,8 @@
 """The business constants of curation, versioned together."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, fields
+from pathlib import Path
 
 from tripflow.schema import MEASURES, ROUTE
 
@@ -39,3 +41,13 @@ CORRECTED_RULES = Rules(
 )
 
 RULES_BY_VERSION = {rules.data_version: rules for rules in (DEFAULT_RULES, CORRECTED_RULES)}
+
+
+def read_rules(path: str) -> Rules:
+    """The rules in a TOML file, which names its ``data_version`` and whatever differs from the defaults."""
+    values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    if unknown := values.keys() - {field.name for field in fields(Rules)}:
+        raise ValueError(f"unknown rules {sorted(unknown)}")
+    if values.get("data_version") in (None, *RULES_BY_VERSION):
+        raise ValueError("changed rules need a data_version of their own")
+    return Rules(**{name: tuple(value) if isinstance(value, list) else value for name, value in values.items()})

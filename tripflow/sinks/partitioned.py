@@ -127,6 +127,11 @@ class PartitionedTable:
             writes.append(partial(write, sorted(parts - stored), "append"))
         return {part: count for counts in concurrently(self.spark, writes) for part, count in counts.items()}
 
+    def clear(self, parts: Iterable[int]) -> None:
+        """Leave no rows in these parts."""
+        if stored := set(parts).intersection(self.parts()):
+            self.replace(literal_table(self.spark, [], self.layout), stored)
+
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[int]:
         """Insert rows, displacing stored rows with the same key, and return the parts they touched.
 

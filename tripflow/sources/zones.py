@@ -39,3 +39,9 @@ def one_per_location(records: DataFrame, *scope: str) -> DataFrame:
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
     """The lookup in a CSV file, with unique ids so that joining it never repeats a trip."""
     return one_per_location(parse_zone_files(spark.read.text(path, wholetext=True), "value"))
+
+
+def read_zone_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``edition_date`` and ``content`` of each lookup in a folder that is named ``yyyy-MM-dd.csv``."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="????-??-??.csv")
+    return files.selectExpr("date(left(_metadata.file_name, 10)) AS edition_date", "value AS content")

@@ -3,7 +3,7 @@
 A batch replaces the output of its months instead of adding to it, so a replay changes nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripflow.operators.cleaning import clean_trips
@@ -15,9 +15,6 @@ from tripflow.schema import DROPOFF, MEASURES, ORIGIN, TRIP_KEY, VENDOR
 from tripflow.sinks.store import CuratedStore
 from tripflow.sources.trip_files import Delivery
 
-# The place columns of the summary that ``total_files`` maintains.
-BY_BOROUGH = {"Borough": "string"}
-
 
 def curate_files(
     raw: DataFrame, zones: DataFrame, store: CuratedStore, rules: Rules = DEFAULT_RULES
@@ -30,12 +27,22 @@ def curate_files(
     return raw.writeStream.foreachBatch(on_batch)
 
 
-def total_files(raw: DataFrame, zones: DataFrame, summary: DailySummary) -> DataStreamWriter:
-    """Fold the clean trips of each file into daily totals per pickup borough, late trips included."""
+class DailyTotals:
+    """Clean trips, passengers and revenue per pickup day and borough, late trips included."""
 
-    def on_batch(batch: DataFrame, _: int) -> None:
-        trips = clean_trips(batch, columns=(*DailySummary.NEEDS, ORIGIN))
-        summary.refresh(with_pickup_borough(trips, zones), Delivery.of(batch).months)
+    def __init__(self, spark: SparkSession, root: str):
+        self.summary = DailySummary(spark, root, {"Borough": "string"})
+
+    def follow(self, raw: DataFrame, zones: DataFrame) -> DataStreamWriter:
+        """Fold each file into the totals as it lands."""
+
+        def on_batch(batch: DataFrame, _: int) -> None:
+            trips = clean_trips(batch, columns=(*DailySummary.NEEDS, ORIGIN))
+            self.summary.refresh(with_pickup_borough(trips, zones), Delivery.of(batch).months)
+
+        # Spark prunes no column on behalf of what happens inside a batch.
+        return raw.select(*TRIP_KEY, DROPOFF, VENDOR, *MEASURES).writeStream.foreachBatch(on_batch)
 
-    # Spark prunes no column on behalf of what happens inside a batch.
-    return raw.select(*TRIP_KEY, DROPOFF, VENDOR, *MEASURES).writeStream.foreachBatch(on_batch)
+    def read(self) -> DataFrame:
+        """The totals as of the last batch."""
+        return self.summary.read()
