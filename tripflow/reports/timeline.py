@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import finite, or_zero
-from tripflow.functions.times import DAY_SECONDS, HOUR_SECONDS, day_of, midnight, seconds_between
+from tripflow.functions.times import HOUR_SECONDS, day_of, midnight, seconds_between
 from tripflow.operators.lanes import LANE_ROWS, interleave
 from tripflow.operators.reshaping import fan_out
 from tripflow.schema import DAY, DESTINATION, DROPOFF, ORIGIN, PICKUP, TRIP_KEY

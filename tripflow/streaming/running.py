@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripflow.session import overridden
+from tripflow.session import is_local, overridden
 
 # State lives off the heap, and only its changes are uploaded after each batch.
 _STATE_SETTINGS = {
@@ -15,7 +15,11 @@ _STATE_SETTINGS = {
 
 
 def _start(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    with overridden(spark, _STATE_SETTINGS):
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition opens a state store, and one machine gains nothing from more of them than it has cores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with overridden(spark, settings):
         return job.option("checkpointLocation", checkpoint).start()
 
 
