@@ -1,30 +1,44 @@
-"""Every query that has SQL returns what its SQL states."""
+"""Every query that has SQL returns what its SQL states, and every query copes with having no usable trip."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_matches_sql, has_sql, rows_of
 from tripflow.catalog import all_queries
 
-QUERIES = list(all_queries().values())
-WITH_SQL = pytest.mark.parametrize("query", [q for q in QUERIES if has_sql(q)], ids=lambda query: query.__name__)
-
-
-@WITH_SQL
-def test_on_a_year_of_trips(spark, small_dir, query):
-    assert_matches_sql(query, query(spark, small_dir), small_dir)
+QUERIES = all_queries()
+CASES = [
+    (name, dataset)
+    for dataset in ("small_dir", "awkward_dir", "barren_dir")
+    for name, query in QUERIES.items()
+    if has_sql(query) or dataset == "barren_dir"
+]
 
 
-@WITH_SQL
-def test_on_awkward_trips(spark, awkward_dir, query):
-    assert_matches_sql(query, query(spark, awkward_dir), awkward_dir)
-
-
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_without_usable_trips(spark, barren_dir, query):
-    result = query(spark, barren_dir)
+def check(spark, query, data_dir: str) -> None:
+    result = query(spark, data_dir)
     if has_sql(query):
-        assert_matches_sql(query, result, barren_dir)
+        assert_matches_sql(query, result, data_dir)
     elif "forecast_pickups" in result.columns:
         assert rows_of(result.select("actual_pickups", "forecast_pickups").distinct()) == [(0, 0.0)]
     else:
         assert rows_of(result) == []
+
+
+@pytest.fixture(scope="module")
+def running_checks(request, spark):
+    """The selected cases, started a few at a time in sessions of their own, as one leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+
+    def start(name: str, dataset: str):
+        return pool.submit(check, spark.newSession(), QUERIES[name], request.getfixturevalue(dataset))
+
+    yield {(case["name"], case["dataset"]): start(**case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "dataset"), CASES)
+def test_query(running_checks, name, dataset):
+    running_checks[name, dataset].result()

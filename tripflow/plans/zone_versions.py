@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.features import trip_type
 from tripflow.functions.times import day_of
+from tripflow.operators.joins import broadcast_if_small
 from tripflow.plans.star_schema import publish_table
 from tripflow.rules import DEFAULT_RULES, Rules
 from tripflow.schema import DAY, DESTINATION, MONTH, ORIGIN, PICKUP, TRIP_KEY
@@ -47,7 +48,7 @@ def publish_versions(versions: DataFrame, root: str) -> DataFrame:
 
 
 def _name_in_force(trips: DataFrame, versions: DataFrame, location: str, name: str) -> DataFrame:
-    periods = versions.select("LocationID", "valid_from", "valid_to", F.col("Zone").alias(name))
+    periods = broadcast_if_small(versions).select("LocationID", "valid_from", "valid_to", F.col("Zone").alias(name))
     in_force = F.expr(
         f"{location} = LocationID AND ifnull({DAY} >= valid_from, true) AND ifnull({DAY} < valid_to, true)"
     )
@@ -70,5 +71,5 @@ def restate_names(clean: PartitionedTable, versions: DataFrame, rules: Rules = D
     differs = "NOT (Pickup_Zone <=> old_pickup_zone AND Dropoff_Zone <=> old_dropoff_zone)"
     changes = materialize(restated.where(differs).select(*TRIP_KEY, *_OLD_NAMES, *_OLD_NAMES.values()))
     partitions = materialize(changes.select(MONTH, day_of(PICKUP).alias(DAY)).distinct())
-    clean.overwrite_partitions(restated.join(partitions, [MONTH, DAY], "left_semi"))
+    clean.overwrite_partitions(restated.join(broadcast_if_small(partitions), [MONTH, DAY], "left_semi"))
     return changes
