@@ -53,13 +53,15 @@ class UniqueTrips:
 
     def follow(self, raw: DataFrame) -> DataStreamWriter:
         """Append the first row of each new key. The output itself is the memory of keys seen."""
-        return valid_trips(raw).select(*self.passed.columns).writeStream.foreachBatch(self._on_batch)
+        valid = valid_trips(raw).select(*self.passed.columns, month_of(day_of(PICKUP)).alias(PICKUP_MONTH))
+        return valid.writeStream.foreachBatch(self._on_batch)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = keep_first(batch, self._KEY, self._VALUES).withColumn(PICKUP_MONTH, month_of(day_of(PICKUP)))
-        with cached(firsts):
-            seen = self.passed.before(batch_id, firsts).select(*self._KEY)
-            self.passed.write(join_nulls_equal(firsts, seen, self._KEY, "left_anti"), batch_id)
+        # Keys seen before compete with the batch's rows and always win, so one shuffle settles all repeats.
+        seen = self.passed.before(batch_id, batch).select(*self._KEY, F.lit(False).alias("is_new"))
+        contenders = batch.withColumn("is_new", F.lit(True)).unionByName(seen, allowMissingColumns=True)
+        firsts = keep_first(contenders, self._KEY, ["is_new", *self._VALUES])
+        self.passed.write(firsts.where("is_new"), batch_id)
 
     def read(self) -> DataFrame:
         """The trips passed on so far."""
