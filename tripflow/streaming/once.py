@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tripflow.functions.times import day_of, month_of
 from tripflow.operators.cleaning import valid_trips
-from tripflow.operators.joins import join_nulls_equal
 from tripflow.operators.survivors import keep_first
 from tripflow.quality.charges import REVERSAL_KEY, postings
 from tripflow.schema import CLEAN_LAYOUT, DROPOFF, FILE_LAYOUT, MONTH, PICKUP, ROUTE, VENDOR, Layout
