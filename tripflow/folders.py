@@ -36,6 +36,12 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """As ``as_uri``, but unescaped, which is how Spark's readers, writers and catalog take a path."""
+    system, located = locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, located = locate(spark, path)
