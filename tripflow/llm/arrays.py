@@ -15,7 +15,7 @@ CHUNK_BYTES = 512 * 1024
 # Empty texts take up room too, so each row counts as this much longer than it is.
 ROW_BYTES = 256
 
-_ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -118,7 +118,7 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each whole string."""
     data, offsets = bytes_of(strings)
     starts, lengths = offsets[:-1], np.diff(offsets)
-    hashes = mix(packed_bytes(data, starts, lengths)) + lengths.astype(np.uint64) * np.uint64(_ODD_MULTIPLIER)
+    hashes = mix(packed_bytes(data, starts, lengths)) + lengths.astype(np.uint64) * np.uint64(ODD_MULTIPLIER)
     longer = np.flatnonzero(lengths > 8)
     pieces = (lengths[longer] - 1) // 8
     owners, places = np.repeat(longer, pieces), 8 * ranges(1, pieces)
@@ -129,7 +129,7 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 
 def window_hashes(hashes: np.ndarray, starts: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
     """A 64-bit rolling hash of ``hashes[start:start + width]`` for each start."""
-    powers = np.cumprod(np.full(len(hashes), _ODD_MULTIPLIER, np.uint64))
-    inverses = np.cumprod(np.full(len(hashes) + 1, pow(_ODD_MULTIPLIER, -1, 1 << 64), np.uint64))
+    powers = np.cumprod(np.full(len(hashes), ODD_MULTIPLIER, np.uint64))
+    inverses = np.cumprod(np.full(len(hashes) + 1, pow(ODD_MULTIPLIER, -1, 1 << 64), np.uint64))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
     return mix((sums[starts + widths] - sums[starts]) * inverses[starts])
