@@ -5,11 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.corpus import Corpus
+from tripflow.llm.corpus import Corpus, in_fold, texts_of
+from tripflow.llm.decontamination import find_leaks
 from tripflow.llm.exact_dedup import exact_duplicates
+from tripflow.llm.jaccard_join import jaccard_classes
+from tripflow.llm.language_model import encode_documents, score_documents, train_language_model
 from tripflow.llm.line_dedup import repeated_lines, without_lines
+from tripflow.llm.packing import pack_documents
+from tripflow.llm.personal_data import find_personal_data
+from tripflow.llm.personal_formats import stock_model
+from tripflow.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from tripflow.llm.secret_scan import find_secrets
 from tripflow.llm.spans import spans_by_document
+from tripflow.llm.substring_dedup import remove_repeated_passages
+from tripflow.llm.subwords import Subwords
+from tripflow.llm.word_model import count_words, unigram_scores
+
+QUALITY_THRESHOLD = 0.7
+
+
+def _held_out_from_quality() -> Column:
+    return in_fold(2, 4)
+
+
+def _held_out_from_language() -> Column:
+    return in_fold(2, 7)
 
 
 def _listing(spans: Column) -> Column:
@@ -27,6 +47,40 @@ def _span_summary(kinds: Sequence[str]) -> list[Column]:
     return [*counts, F.sha2(_listing(certain), 256).alias("base_sha256"), _listing(F.col("spans")).alias("spans")]
 
 
+def corpus_quality_model(corpus: Corpus) -> QualityModel:
+    """The quality model of a corpus, fitted on its labels outside the held-out quarter."""
+    labels = corpus.labels.where(~_held_out_from_quality()).select("doc_id", F.col("quality").alias("label"))
+    return fit_quality_model(corpus.documents, labels)
+
+
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document contains a passage of the benchmark, and of which items."""
+    corpus = Corpus(spark, folder)
+    leaks = find_leaks(corpus.documents, corpus.benchmark).groupBy("doc_id")
+    found = leaks.agg(F.count("*").alias("n_leaks"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return (
+        texts_of(corpus.documents)
+        .join(found, "doc_id", "left")
+        .select(
+            "doc_id",
+            F.col("n_leaks").isNotNull().alias("contaminated"),
+            F.coalesce("n_leaks", F.lit(0)).alias("n_leaks"),
+            F.coalesce(F.array_join("item_ids", ","), F.lit("")).alias("items"),
+        )
+    )
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the runs of 50 words that an earlier document holds."""
+    cleaned = remove_repeated_passages(Corpus(spark, folder).documents)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of each document go in training sequences of 512 to 8,192 tokens."""
+    return pack_documents(Corpus(spark, folder).documents, Subwords())
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The credentials in each document. A source counts as an owner, and each document as one of its repositories."""
     docs = Corpus(spark, folder).documents
@@ -36,6 +90,21 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     return spans_by_document(docs, findings, "verdict").select("doc_id", *summary, *verdicts)
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The addresses, card numbers, phone numbers and other personal data in each document."""
+    docs = Corpus(spark, folder).documents
+    findings = find_personal_data(docs, stock_model(spark))
+    return spans_by_document(docs, findings).select("doc_id", *_span_summary(("email", "ip", "card", "phone")))
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of each document, and whether the labels of its fold were held out."""
+    corpus = Corpus(spark, folder)
+    scores = score_quality(corpus.documents, corpus_quality_model(corpus))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    return scores.select("doc_id", _held_out_from_quality().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document when lines that three documents share stay only in the last of them."""
     docs = Corpus(spark, folder).documents
@@ -46,3 +115,21 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the last one with the same text apart from the case of A to Z."""
     return exact_duplicates(Corpus(spark, folder).documents, keep="largest", fold_case=True)
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under word frequencies and under a self-attention model, both from six sevenths."""
+    docs, subwords, held_out = Corpus(spark, folder).documents, Subwords(), _held_out_from_language()
+    encoded = encode_documents(docs, subwords)
+    scores = score_documents(encoded, train_language_model(encoded.where(~held_out), subwords))
+    baseline = unigram_scores(docs, count_words(docs.where(~held_out)))
+    return baseline.join(scores, "doc_id").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        *("n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords", "perplexity"),
+    )
+
+
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies, and how many documents share 80% of their five-word shingles with it."""
+    return jaccard_classes(Corpus(spark, folder).documents)
