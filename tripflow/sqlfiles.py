@@ -12,11 +12,12 @@ SHARED_DEFINITIONS = (
 )
 
 
-def _text(package: str, name: str) -> str:
+def sql_text(package: str, name: str) -> str:
+    """The named file of a package as it stands, without the shared definitions."""
     return (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8").strip()
 
 
 def load_sql(package: str, name: str) -> str:
     """One self-contained statement for the named query of a package."""
-    shared = ",\n".join(_text(*definition) for definition in SHARED_DEFINITIONS)
-    return f"WITH\n{shared}\nSELECT * FROM (\n{_text(package, name)}\n)"
+    shared = ",\n".join(sql_text(*definition) for definition in SHARED_DEFINITIONS)
+    return f"WITH\n{shared}\nSELECT * FROM (\n{sql_text(package, name)}\n)"
