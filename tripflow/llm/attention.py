@@ -15,7 +15,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tripflow.llm import arrays
 
-_BATCH_WINDOWS = 128
+_BATCH_WINDOWS = 64
+
+# Scores are clipped to this before a softmax, which keeps their exponentials finite.
 _LARGEST_SCORE = 30
 
 
@@ -24,9 +26,9 @@ class Architecture:
     """A window has ``context`` tokens and predicts the successors of its last ``stride``; the rest is overlap."""
 
     context: int = 32
-    stride: int = 24
+    stride: int = 28
     width: int = 16
-    hidden: int = 32
+    hidden: int = 16
     classes: int = 48
     embeddings: int = 2048
 
@@ -35,7 +37,7 @@ class Architecture:
             raise ValueError("stride must be between 1 and context")
 
     def shapes(self) -> dict[str, tuple[int, ...]]:
-        """The shape of each parameter."""
+        """The shape of each parameter. The last hidden unit is always 1, so its output weights are the biases."""
         return {
             "embedding": (self.embeddings, self.width),
             "query": (self.width, self.width),
@@ -44,7 +46,6 @@ class Architecture:
             "from_context": (self.hidden, self.width),
             "hidden_bias": (self.hidden, 1),
             "output": (self.classes, self.hidden),
-            "class_bias": (self.classes, 1),
         }
 
     def named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -90,7 +91,8 @@ class AttentionModel:
         named = shape.named(self.weights)
         named["distance_bias"][:] = -np.log1p(np.arange(shape.context))
         named["hidden_bias"][:], named["output"][:] = 0.1, 0
-        named["class_bias"][:, 0] = np.log(np.maximum(class_shares, 1e-30))
+        named["output"][:, -1] = np.log(np.maximum(class_shares, 1e-30))
+        self._cells = np.arange(shape.embeddings * shape.width).reshape(-1, shape.width)
         self._distances = np.arange(shape.context - shape.stride, shape.context)[:, None] - np.arange(shape.context)
 
     @staticmethod
@@ -103,7 +105,7 @@ class AttentionModel:
             start = min(max(start + 1, end), len(classes))
         return classes
 
-    def _windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows of ``context + 1`` ids, how many targets each has, and the offsets of each text's rows.
 
         Every token and the end of each text is the target of exactly one row, and no row sees another text.
@@ -131,25 +133,26 @@ class AttentionModel:
         hidden = named["from_token"] @ tokens.T
         hidden += named["from_context"] @ contexts.T
         hidden += named["hidden_bias"]
+        hidden[-1] = 1
         logits = named["output"] @ hidden.clip(0, np.inf, out=hidden)
-        logits += named["class_bias"]
-        logits -= logits.max(axis=0)
+        logits.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=logits)
         return _Pass(embedded, tokens, queries, attention, sums, contexts, hidden, logits)
 
-    def gradient(self, weights: np.ndarray, windows: np.ndarray, n_targets: np.ndarray) -> np.ndarray:
-        """The gradient of the mean negative log probability of the windows' targets."""
-        shape, named, rows = self.shape, self.shape.named(weights), self.row_of.take(windows[:, :-1])
+    def gradient(self, named: dict[str, np.ndarray], windows: np.ndarray, n_targets: np.ndarray) -> np.ndarray:
+        """The flat gradient of the mean negative log probability of the windows' targets."""
+        shape, precision, rows = self.shape, named["query"].dtype, self.row_of.take(windows[:, :-1])
         stride, width, done = shape.stride, shape.width, self._forward(named, rows)
-        shares = ((np.arange(stride) < n_targets[:, None]).ravel() / n_targets.sum()).astype(weights.dtype)
+        shares = ((np.arange(stride) < n_targets[:, None]).ravel() / n_targets.sum()).astype(precision)
 
         d_logits = np.exp(done.logits, out=done.logits)
         d_logits *= shares / d_logits.sum(axis=0)
         d_logits[self.class_of.take(windows[:, -stride:]).ravel(), np.arange(len(shares))] -= shares
         d_hidden = named["output"].T @ d_logits
         d_hidden *= done.hidden > 0
+        d_hidden[-1] = 0
 
         d_mixed = d_hidden.T @ named["from_context"] / done.attention_sums
-        expected = (d_mixed * done.contexts) @ np.ones((width, shape.context), weights.dtype)
+        expected = (d_mixed * done.contexts) @ np.ones((width, shape.context), precision)
         d_mixed = d_mixed.reshape(-1, stride, width)
         d_scores = d_mixed @ done.embedded.transpose(0, 2, 1)
         d_scores -= expected.reshape(d_scores.shape)
@@ -160,28 +163,27 @@ class AttentionModel:
         d_tokens = d_hidden.T @ named["from_token"] + d_queries @ named["query"].T
         d_embedded[:, -stride:] += d_tokens.reshape(-1, stride, width)
 
-        cells = (rows.reshape(-1, 1) * width + np.arange(width)).ravel()
         parts = {
-            "embedding": np.bincount(cells, d_embedded.ravel(), shape.embeddings * width),
+            "embedding": np.bincount(self._cells.take(rows, axis=0).ravel(), d_embedded.ravel(), self._cells.size),
             "query": done.tokens.T @ d_queries,
             "distance_bias": np.bincount(self._distances.clip(0).ravel(), d_scores.sum(axis=0).ravel()),
             "from_token": d_hidden @ done.tokens,
             "from_context": d_hidden @ done.contexts,
             "hidden_bias": d_hidden @ np.ones_like(shares),
             "output": d_logits @ done.hidden.T,
-            "class_bias": d_logits @ np.ones_like(shares),
         }
-        return np.concatenate([parts[name].ravel() for name in named], dtype=weights.dtype)
+        return np.concatenate([parts[name].ravel() for name in named], dtype=precision)
 
     def trained_weights(self, ids: np.ndarray, offsets: np.ndarray, learning_rate: float) -> np.ndarray:
         """The weights after one pass of Adam over all tokens of these texts. The model itself stays as it is."""
-        windows, n_targets, _ = self._windows(ids, offsets)
+        windows, n_targets, _ = self.windows(ids, offsets)
         order = np.random.default_rng(0).permutation(len(windows))
         batches = np.array_split(order, math.ceil(len(order) / _BATCH_WINDOWS))
         weights, mean, square = self.weights.copy(), np.zeros_like(self.weights), np.zeros_like(self.weights)
+        named = self.shape.named(weights)
         for step, batch in enumerate(batches, 1):
             # The offset keeps the moments of unused embeddings from decaying into slow subnormal numbers.
-            gradient = self.gradient(weights, windows[batch], n_targets[batch]) + 1e-15
+            gradient = self.gradient(named, windows[batch], n_targets[batch]) + 1e-15
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
             rate = learning_rate * (1 - (step - 1) / len(batches)) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
@@ -190,7 +192,7 @@ class AttentionModel:
 
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each text, the decimal logarithm of the probability of its tokens and its end."""
-        windows, n_targets, by_text = self._windows(ids, offsets)
+        windows, n_targets, by_text = self.windows(ids, offsets)
         named, stride, totals = self.shape.named(self.weights), self.shape.stride, np.zeros(len(windows))
         for start in range(0, len(windows), _BATCH_WINDOWS):
             batch = slice(start, start + _BATCH_WINDOWS)
