@@ -54,7 +54,9 @@ class SortedRuns:
             self._write(self.unseen(hashes, batch), 0, batch)
             level, n_runs = 0, batch + 1
             while n_runs % self.fan_in == 0:
-                full_level = [self._read(level, number) for number in range(n_runs - self.fan_in, n_runs)]
+                # Spark unites filtered runs bucket by bucket, whereas bare scans would stay in separate tasks.
+                numbers = range(n_runs - self.fan_in, n_runs)
+                full_level = [self._read(level, number).where("line_hash IS NOT NULL") for number in numbers]
                 level, n_runs = level + 1, n_runs // self.fan_in
                 self._write(reduce(DataFrame.union, full_level), level, n_runs - 1)
         return self._read(0, batch)
