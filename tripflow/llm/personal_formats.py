@@ -39,7 +39,7 @@ LEAD_INS = {
 }
 OTHER_LEAD_INS = ("order ", "invoice no. ", "serial ", "tracking number ", "version ", "ID: ", "part ")
 NEUTRAL_LEAD_INS = ("", "and then ", "it was ", "see\n", "here: ", "in 2019, ")
-ENDINGS = ("", " and more", ". Next", ", or", "\nThanks", ")")
+ENDINGS = ("", " and more", ". Next", ", or", "\nThanks", ")", " 1234567 units")
 
 _RANDOM = "pmod(xxhash64(doc_id, place), {})"
 _FILLED = f"""array_join(transform(split(format, ''), (mark, place) -> CASE mark
