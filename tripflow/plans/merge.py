@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tripflow.operators.cleaning import DEDUP_KEY, clean_trips, complete, surviving_trips
 from tripflow.operators.joins import join_nulls_equal
 from tripflow.rules import DEFAULT_RULES, Rules
-from tripflow.schema import CLEAN_LAYOUT, MONTH
-from tripflow.scratch import materialize
+from tripflow.schema import CLEAN_LAYOUT
 from tripflow.sinks.partitioned import PartitionedTable, trip_table
 from tripflow.sources.trip_files import Delivery
 
@@ -54,8 +53,9 @@ def merged_trips(stored: DataFrame, issued: DataFrame) -> DataFrame:
 def merge_issues(target: PartitionedTable, delivery: Delivery, zones: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
     """Curate the delivered files and apply their inserts, updates and deletes to the target.
 
-    Only the delivered months are read and rewritten. If the job stops, run it again.
+    Only the delivered months are read and rewritten. Their old rows stay until all new ones are
+    written, so after a stop the job can be run again and unchanged trips keep their ingestion time.
     """
     merged = merged_trips(target.read(delivery.months), clean_trips(delivery.trips, zones, rules))
-    target.replace(materialize(merged, MONTH), delivery.months)
+    target.replace(merged, delivery.months)
     log.info("merged new issues of months %s", delivery.months)

@@ -1,4 +1,4 @@
-"""Exchanging trips with tools that keep them in ``YYYY/MM/pickup_date=...`` folders.
+"""Copying trips between a store and ``YYYY/MM/pickup_date=...`` folders.
 
 Spark cannot read such folders as one table, because the two outer levels name no column. A store
 can ``adopt`` the ones that exist, and ``export`` new ones for the consumers that expect them.
@@ -6,55 +6,17 @@ can ``adopt`` the ones that exist, and ``export`` new ones for the consumers tha
 
 import logging
 from collections.abc import Collection
-from functools import partial, reduce
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from functools import partial
 
 from tripflow import folders
-from tripflow.months import first_day
-from tripflow.schema import CLEAN_LAYOUT, DAY, ENRICHED_LAYOUT, MONTH, PICKUP, Layout, ddl
-from tripflow.session import concurrently, literal_table
+from tripflow.session import concurrently
 from tripflow.sinks.ledger import FINISHED, STARTED, Entry
-from tripflow.sinks.partitioned import PartitionedTable
 from tripflow.sinks.store import CuratedStore
 
 log = logging.getLogger(__name__)
 
 
-def month_folder(root: str, month: int) -> str:
-    """The ``YYYY/MM`` folder of a month."""
-    return f"{root}/{first_day(month):%Y/%m}"
-
-
-def _months_under(spark: SparkSession, root: str, months: Collection[int]) -> list[int]:
-    return [month for month in sorted(set(months)) if folders.exists(spark, month_folder(root, month))]
-
-
-def read_month_folders(
-    spark: SparkSession, root: str, months: Collection[int], layout: Layout = CLEAN_LAYOUT
-) -> DataFrame:
-    """The trips in those of the months' folders that exist, with month and day recovered from the paths."""
-    reader = spark.read.schema(ddl(layout))
-    parts = [
-        reader.parquet(month_folder(root, month)).withColumn(MONTH, F.lit(month))
-        for month in _months_under(spark, root, months)
-    ]
-    return reduce(DataFrame.unionByName, parts, literal_table(spark, [], layout))
-
-
-def write_month_folders(trips: DataFrame, root: str, months: Collection[int]) -> None:
-    """Replace each month's folder by its share of the trips, which are read once per month."""
-    layout = {name: kind for name, kind in trips.dtypes if name != MONTH}
-
-    def write(month: int) -> None:
-        table = PartitionedTable(trips.sparkSession, month_folder(root, month), layout, (DAY,), (PICKUP,))
-        table.overwrite(trips.where(F.col(MONTH) == month))
-
-    concurrently(trips.sparkSession, [partial(write, month) for month in months])
-
-
-def _require_outside(store: CuratedStore, clean_root: str, quarantine_root: str) -> None:
+def _beside(store: CuratedStore, clean_root: str, quarantine_root: str) -> CuratedStore:
     folders.require_apart(
         store.spark,
         monthly_clean=clean_root,
@@ -63,35 +25,36 @@ def _require_outside(store: CuratedStore, clean_root: str, quarantine_root: str)
         quarantine=store.quarantine.root,
         ledger=store.ledger.root,
     )
+    return CuratedStore.in_month_folders(store.spark, clean_root, quarantine_root)
+
+
+def _copy(source: CuratedStore, target: CuratedStore, months: Collection[int]) -> list[dict[int, int]]:
+    copies = [partial(table.replace, source.outputs[name].read(months), months) for name, table in target.outputs.items()]
+    return concurrently(target.spark, copies)
 
 
 def export(store: CuratedStore, months: Collection[int], clean_root: str, quarantine_root: str) -> list[Entry]:
     """Copy those of the months that are finished out of a store, and return their ledger entries."""
-    _require_outside(store, clean_root, quarantine_root)
-    entries = sorted(entry for entry in store.ledger.latest().values() if entry.source_month in months)
-    finished = [entry.source_month for entry in entries if entry.state == FINISHED]
-    if lacking := sorted(set(months) - set(finished)):
+    monthly, latest = _beside(store, clean_root, quarantine_root), store.ledger.latest()
+    finished = {month for month, entry in latest.items() if month in months and entry.state == FINISHED}
+    if lacking := sorted(set(months) - finished):
         log.warning("not exporting months %s, which are not finished", lacking)
-    write_month_folders(store.clean.read(finished), clean_root, finished)
-    write_month_folders(store.quarantine.read(finished), quarantine_root, finished)
-    return [entry for entry in entries if entry.state == FINISHED]
+    _copy(store, monthly, finished)
+    return sorted(latest[month] for month in finished)
 
 
 def adopt(clean_root: str, quarantine_root: str, months: Collection[int], store: CuratedStore) -> list[Entry]:
-    """Copy each month that has a folder under both roots into a store, and return its ledger entries.
+    """Copy each month that has a clean folder into a store, and return its ledger entries.
 
-    Rows arrive as they are, ingestion time included, and the old folders are only read.
+    Rows arrive as they are, ingestion time included, and the old folders are only read. A month without
+    a quarantine folder has no quarantined rows.
     """
-    spark = store.spark
-    _require_outside(store, clean_root, quarantine_root)
-    whole = _months_under(spark, quarantine_root, _months_under(spark, clean_root, months))
-    if lacking := sorted(set(months) - set(whole)):
-        log.warning("not adopting months %s, which lack a clean or a quarantine folder", lacking)
-    store.ledger.record([Entry(month, STARTED) for month in whole])
-    old_clean = read_month_folders(spark, clean_root, whole)
-    old_quarantine = read_month_folders(spark, quarantine_root, whole, ENRICHED_LAYOUT)
-    copies = [partial(store.clean.replace, old_clean, whole), partial(store.quarantine.replace, old_quarantine, whole)]
-    clean, quarantined = concurrently(spark, copies)
-    entries = [Entry(month, FINISHED, None, clean[month], quarantined[month]) for month in whole]
+    monthly = _beside(store, clean_root, quarantine_root)
+    found = sorted(set(months).intersection(monthly.clean.parts()))
+    if lacking := sorted(set(months) - set(found)):
+        log.warning("not adopting months %s, which have no clean folder", lacking)
+    store.ledger.record([Entry(month, STARTED) for month in found])
+    clean, quarantined = _copy(monthly, store, found)
+    entries = [Entry(month, FINISHED, None, clean[month], quarantined[month]) for month in found]
     store.ledger.record(entries)
     return entries

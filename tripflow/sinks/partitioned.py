@@ -1,7 +1,7 @@
 """A Parquet table in ``column=value`` folders, which any Spark or Hive reader can open."""
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -26,6 +26,9 @@ _WRITE_SETTINGS = {
 # What Spark's writer leaves in a table's root beside the partitions.
 _WRITER_NAMES = ("_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
 
+# The folder name that stands for a null partition value.
+_NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 # Adds the rest of a table's columns to rows that are already shuffled and sorted for writing.
 Widening = Callable[[DataFrame], DataFrame]
 
@@ -37,6 +40,13 @@ class Revision(NamedTuple):
     written_ms: int = 0
 
 
+class Written(NamedTuple):
+    """What a write put into one part: how many rows, and the names of the folders that hold them."""
+
+    row_count: int
+    inner_folders: list[str]
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table under one root folder. Old rows only ever go through the overwrite modes of Spark's writer.
@@ -58,7 +68,8 @@ class PartitionedTable:
     sort_by: tuple[str, ...] = ()
     task_bytes: int | None = None
 
-    def _folder(self, part: int) -> str:
+    def folder(self, part: int) -> str:
+        """Where a part is stored."""
         return f"{self.root}/{self.partition_by[0]}={part}"
 
     def _stored(self) -> list[str]:
@@ -70,41 +81,48 @@ class PartitionedTable:
         """The parts that have a folder, in ascending order."""
         return sorted(int(part) for part in self._stored())
 
+    def _with_folder(self, parts: Iterable[int]) -> list[int]:
+        return [part for part in sorted(set(parts)) if folders.exists(self.spark, self.folder(part))]
+
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that some rows belong to, in ascending order."""
         return sorted(row[0] for row in rows.select(self.partition_by[0]).distinct().collect())
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         """The stored rows, of all parts or only the given ones. Absent folders give no rows."""
-        wanted = self._stored() if parts is None else sorted(set(parts).intersection(self.parts()))
+        wanted = self._stored() if parts is None else self._with_folder(parts)
         if not wanted:
             return literal_table(self.spark, [], self.layout)
         reader = self.spark.read.schema(ddl(self.layout)).option("basePath", self.root)
         with overridden(self.spark, _LISTING_SETTINGS):
-            return reader.parquet(*map(self._folder, wanted)).selectExpr(*self.layout)
+            return reader.parquet(*map(self.folder, wanted)).selectExpr(*self.layout)
 
     def revisions(self, parts: Iterable[int]) -> dict[int, Revision]:
         """The revision of those of the parts that have a folder. No column is read."""
-        stored = sorted(set(parts).intersection(self.parts()))
+        stored = self._with_folder(parts)
         if not stored:
             return {}
-        newest = F.unix_millis(F.max("_metadata.file_modification_time"))
-        found = self.read(stored).groupBy(self.partition_by[0]).agg(F.count("*"), newest).collect()
+        newest = F.unix_millis(F.max("file_modification_time"))
+        found = self._file_times(stored).groupBy(self.partition_by[0]).agg(F.count("*"), newest).collect()
         return dict.fromkeys(stored, Revision()) | {part: Revision(*revision) for part, *revision in found}
 
+    def _file_times(self, parts: list[int]) -> DataFrame:
+        return self.read(parts).select(self.partition_by[0], "_metadata.file_modification_time")
+
     def append(self, rows: DataFrame, widen: Widening | None = None) -> None:
         """Add rows."""
         self._save(self._arranged(rows, widen), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They must not be read from it.
+        """Make ``rows`` the whole table. They must not be read from it."""
+        self._require_only_partitions()
+        self._save(self._arranged(rows), "overwrite")
 
-        A root that holds anything but this table's partitions is refused, as it is probably mistyped.
-        """
+    def _require_only_partitions(self) -> None:
+        """Refuse a root that holds anything but this table's partitions, as it is probably mistyped."""
         names = folders.child_names(self.spark, self.root)
         if foreign := [name for name in names if not name.startswith((f"{self.partition_by[0]}=", *_WRITER_NAMES))]:
             raise ValueError(f"not overwriting {self.root}, which holds {foreign[0]}")
-        self._save(self._arranged(rows), "overwrite")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the innermost partitions in which ``rows`` occur, and leave all others.
@@ -116,21 +134,37 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, parts: Iterable[int], widen: Widening | None = None) -> dict[int, int]:
         """Make each of these parts hold exactly its share of ``rows``, and return how many rows that is.
 
-        Parts without a folder are written together in one job. Each existing folder is overwritten
-        by a job of its own, because only that also drops the inner partitions that became empty.
-        ``rows`` must not be read from these parts. Columns that ``widen`` adds are never shuffled.
+        One job writes all parts beside their old files and swaps them in when it commits, so a failed
+        write changes nothing and ``rows`` may be read from this table. Inner partitions that got no rows
+        are emptied afterwards. Columns that ``widen`` adds are never shuffled.
         """
-        parts, stored = set(parts), set(self.parts())
-        write = partial(self._write_parts, rows, widen)
-        writes = [partial(write, [part], "overwrite", part) for part in sorted(parts & stored)]
-        if parts - stored:
-            writes.append(partial(write, sorted(parts - stored), "append"))
-        return {part: count for counts in concurrently(self.spark, writes) for part, count in counts.items()}
+        parts = sorted(set(parts))
+        stored = self._with_folder(parts)
+        written = self._write_parts(rows, parts, widen, "overwrite" if stored else "append") if parts else {}
+        self.empty_folders(folder for part in stored for folder in self._left_over(part, written[part]))
+        return {part: written[part].row_count for part in parts}
+
+    def _left_over(self, part: int, written: Written) -> list[str]:
+        if not written.row_count:
+            return [self.folder(part)]
+        prefixes = tuple(f"{column}=" for column in self.partition_by[1:2])
+        names = set(folders.child_names(self.spark, self.folder(part))).difference(written.inner_folders)
+        return [f"{self.folder(part)}/{name}" for name in names if name.startswith(prefixes)]
 
     def clear(self, parts: Iterable[int]) -> None:
         """Leave no rows in these parts."""
-        if stored := set(parts).intersection(self.parts()):
-            self.replace(literal_table(self.spark, [], self.layout), stored)
+        self.empty_folders(map(self.folder, self._with_folder(parts)))
+
+    def empty_folders(self, partition_folders: Iterable[str]) -> None:
+        """Overwrite some of the table's partition folders with no rows."""
+
+        def empty(folder: str) -> None:
+            # Unlike a plain write of no rows, a partitioned one makes no file.
+            nothing = literal_table(self.spark, [], self.layout).write.partitionBy(*self.partition_by)
+            nothing.options(partitionOverwriteMode="static", **folders.NO_SIDE_FILES).parquet(folder, "overwrite")
+
+        filled = [folder for folder in partition_folders if folders.pieces(self.spark, folder)]
+        concurrently(self.spark, [partial(empty, folder) for folder in filled])
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[int]:
         """Insert rows, displacing stored rows with the same key, and return the parts they touched.
@@ -149,16 +183,23 @@ class PartitionedTable:
             rows = rows.sortWithinPartitions(*order)
         return (widen(rows) if widen else rows).selectExpr(*self.layout)
 
-    def _write_parts(
-        self, rows: DataFrame, widen: Widening | None, parts: list[int], mode: str, into: int | None = None
-    ) -> dict[int, int]:
-        column, written = self.partition_by[0], Observation()
-        target = self if into is None else replace(self, root=self._folder(into), partition_by=self.partition_by[1:])
+    def _write_parts(self, rows: DataFrame, parts: list[int], widen: Widening | None, mode: str) -> dict[int, Written]:
+        return self._write_observed(rows, parts, widen, partial(self._save, mode=mode, overwrite_mode="dynamic"))
+
+    def _write_observed(
+        self, rows: DataFrame, parts: list[int], widen: Widening | None, save: Callable[[DataFrame], None]
+    ) -> dict[int, Written]:
+        column, inner, written = self.partition_by[0], self.partition_by[:2][-1], Observation()
         # Counting after the last shuffle keeps the counts exact when tasks are repeated.
         counts = [F.expr(f"count_if({column} = {part:d}) AS `{part:d}`") for part in parts]
-        counted = target._arranged(rows.where(F.col(column).isin(parts)), widen).observe(written, *counts)
-        target._save(counted if into is None else counted.drop(column), mode)
-        return {int(part): count for part, count in written.get.items()}
+        filled = F.expr(
+            f"transform(collect_set(struct({column} AS part, {inner} AS value)), "
+            f"it -> concat(it.part, '/{inner}=', coalesce(string(it.value), '{_NULL_VALUE}'))) AS folders"
+        )
+        save(self._arranged(rows.where(F.col(column).isin(parts)), widen).observe(written, filled, *counts))
+        seen = written.get
+        names = [folder.split("/") for folder in seen["folders"]]
+        return {part: Written(seen[str(part)], [name for own, name in names if int(own) == part]) for part in parts}
 
     def _save(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
         size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self.task_bytes)} if self.task_bytes else {}

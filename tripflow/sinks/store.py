@@ -1,7 +1,7 @@
 """The outputs of curation, kept together."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 from tripflow import folders
 from tripflow.schema import ENRICHED_LAYOUT
 from tripflow.sinks.ledger import STARTED, Ledger
-from tripflow.sinks.partitioned import trip_table
+from tripflow.sinks.month_folders import month_folders
+from tripflow.sinks.partitioned import PartitionedTable, trip_table
 
 log = logging.getLogger(__name__)
 
@@ -20,11 +21,18 @@ class CuratedStore:
     One job at a time may write a given month.
     """
 
-    def __init__(self, spark: SparkSession, clean_root: str, quarantine_root: str, ledger_root: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        clean_root: str,
+        quarantine_root: str,
+        ledger_root: str,
+        table: Callable[..., PartitionedTable] = trip_table,
+    ):
         folders.require_apart(spark, clean=clean_root, quarantine=quarantine_root, ledger=ledger_root)
         self.spark = spark
-        self.clean = trip_table(spark, clean_root)
-        self.quarantine = trip_table(spark, quarantine_root, ENRICHED_LAYOUT)
+        self.clean = table(spark, clean_root)
+        self.quarantine = table(spark, quarantine_root, ENRICHED_LAYOUT)
         self.ledger = Ledger(spark, ledger_root)
 
     @classmethod
@@ -33,6 +41,16 @@ class CuratedStore:
         folders.require_apart(spark, store=root)
         return cls(spark, f"{root}/clean", f"{root}/quarantine", f"{root}/ledger")
 
+    @classmethod
+    def in_month_folders(cls, spark: SparkSession, clean_root: str, quarantine_root: str) -> Self:
+        """The store in ``YYYY/MM`` folders under two unrelated roots. Its ledger is ``<clean_root>_ledger``."""
+        return cls(spark, clean_root, quarantine_root, f"{clean_root.rstrip('/')}_ledger", month_folders)
+
+    @property
+    def outputs(self) -> dict[str, PartitionedTable]:
+        """Both tables, by name."""
+        return {"clean": self.clean, "quarantine": self.quarantine}
+
     def without_unfinished(self, months: Iterable[int]) -> list[int]:
         """The months, except those that a stopped or running job has only half written."""
         months = set(months)
