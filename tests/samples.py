@@ -95,9 +95,9 @@ def parquet_bytes(content: Iterable[dict] | pa.Table, **options) -> bytes:
     return buffer.getvalue().to_pybytes()
 
 
-def land_file(root: Path, month: int, content: Iterable[dict] | pa.Table | bytes) -> Path:
-    """Put a monthly file into a raw folder."""
-    path = root / raw_folder.file_path(month)
+def land_file(root: Path, month: int, content: Iterable[dict] | pa.Table | bytes, part: str = "") -> Path:
+    """Put a monthly file, or one part of it, into a raw folder."""
+    path = root / raw_folder.file_path(month) / part
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(content if isinstance(content, bytes) else parquet_bytes(content))
     return path

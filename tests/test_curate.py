@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from tripflow.operators.cleaning import clean_trips, quarantined_trips
 from tripflow.plans.curate import curate, curate_file, resume, write_clean
 from tripflow.plans.inventory import read_days
 from tripflow.plans.verification import verify
-from tripflow.sinks.ledger import FINISHED, MISSING, STARTED, Entry
+from tripflow.sinks.ledger import FINISHED, MISSING, STARTED, UNREADABLE, Entry
 from tripflow.sinks.store import CuratedStore
+from tripflow.sources.archive import read_sound
 
 JANUARY = [trip(), trip(), trip("2023-12-31 23:00:00"), trip(None, fare_amount=0.0), trip(passenger_count=None)]
 FEBRUARY = [trip("2024-02-01 08:00:00", source_month=202402), trip(source_month=202402)]
@@ -81,6 +83,36 @@ def test_a_truncated_reissue_leaves_the_month_as_it_was(both_months, zones, stor
     assert data_files(tmp_path / "store") == before
 
 
+def test_a_web_page_among_the_files_stops_no_other_month(spark, zones, store, tmp_path):
+    # The bad download is made up for this test.
+    files = {202401: JANUARY, 202402: b"<html>Not found</html>", 202403: FEBRUARY}
+    for month, content in files.items():
+        land_file(tmp_path, month, content)
+    entries = curate(read_sound(spark, str(tmp_path), files), zones, store, expected=files)
+    assert entries == [Entry(202401, FINISHED, 5, 2, 1), Entry(202402, UNREADABLE), Entry(202403, FINISHED, 2, 2, 0)]
+    assert sorted(store.ledger.latest().values()) == entries
+
+
+def test_a_reissue_with_a_drifted_type_leaves_the_month_finished(spark, both_months, zones, store, tmp_path):
+    curate(both_months, zones, store)
+    before = data_files(tmp_path / "store")
+    drifted = land_file(tmp_path, 202401, pa.table({"passenger_count": [1.5]}))
+    assert curate(read_sound(spark, str(tmp_path), [202401]), zones, store) == [Entry(202401, UNREADABLE)]
+    with pytest.raises(Exception, match="passenger_count"):
+        curate_file(str(drifted), 202401, zones, store)
+    assert data_files(tmp_path / "store") == before
+
+
+def test_a_rerun_of_many_months_takes_no_more_jobs_than_the_first_run(spark, zones, store):
+    year, context, jobs = delivery(spark, [trip(source_month=202401 + n) for n in range(12)]), spark.sparkContext, []
+    for run in ("first", "second"):
+        context.setJobGroup(run, run)
+        write_clean(year, zones, store.clean)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(run)))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0] + 2 < 12
+
+
 def test_a_stopped_run_is_resumed_at_the_month_it_broke_off_in(both_months, zones, store):
     fails_in_february = F.when(F.col("source_month") == 202402, F.raise_error("stop")).otherwise(F.col("extra"))
     doomed = replace(both_months, trips=both_months.trips.repartition(2).withColumn("extra", fails_in_february))

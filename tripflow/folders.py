@@ -3,8 +3,6 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -16,14 +14,6 @@ NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.
 WHOLE_FILE = ""
 
 
-class FileEntry(NamedTuple):
-    """A file below some root folder."""
-
-    relative_path: str
-    size: int
-    modified_at: datetime
-
-
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for a path."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -70,6 +60,11 @@ def pieces(spark: SparkSession, path: str) -> list[str]:
     return sorted(f"/{name}" for name in child_names(spark, path) if not name.startswith((".", "_")))
 
 
+def on_one_system(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths lie on the same file system, so that ``move`` works between them."""
+    return locate(spark, path)[0].getUri() == locate(spark, other)[0].getUri()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Make a file or folder appear under a name that is not taken yet."""
     system, destination = locate(spark, target)
@@ -90,22 +85,6 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(located, True)
 
 
-def walk(spark: SparkSession, root: str) -> Iterator[FileEntry]:
-    """Every file below a folder, including the empty and hidden ones that Spark's readers skip."""
-    system, located = locate(spark, root)
-    pending = [(located, "")] if system.exists(located) else []
-    while pending:
-        folder, prefix = pending.pop()
-        for status in system.listStatus(folder):
-            path = status.getPath()
-            name = prefix + path.getName()
-            if status.isDirectory():
-                pending.append((path, f"{name}/"))
-            else:
-                modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
-                yield FileEntry(name, status.getLen(), modified_at)
-
-
 def require_apart(spark: SparkSession, **folders: str) -> None:
     """Raise ``ValueError`` unless all folders are given and none is, or lies inside, another."""
     for role, folder in folders.items():

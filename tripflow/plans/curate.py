@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tripflow.operators.cleaning import complete, quarantined_trips, surviving_trips
 from tripflow.rules import DEFAULT_RULES, Rules
 from tripflow.session import concurrently
-from tripflow.sinks.ledger import FINISHED, MISSING, STARTED, Entry
+from tripflow.sinks.ledger import FINISHED, MISSING, STARTED, UNREADABLE, Entry
 from tripflow.sinks.partitioned import PartitionedTable
 from tripflow.sinks.store import CuratedStore
 from tripflow.sources.trip_files import Delivery, read_month
@@ -37,15 +37,16 @@ def write_quarantine(
     return table.replace(quarantined_trips(delivery.trips, zones, rules), delivery.months)
 
 
-def _record_missing(store: CuratedStore, months: set[int]) -> list[Entry]:
-    if not months:
+def _record_passed_over(store: CuratedStore, missing: set[int], unreadable: set[int]) -> list[Entry]:
+    if missing:
+        log.warning("no raw file for months %s", sorted(missing))
+    states = dict.fromkeys(missing, MISSING) | dict.fromkeys(unreadable, UNREADABLE)
+    if not states:
         return []
-    log.warning("no raw file for months %s", sorted(months))
-    # A month curated before its file went away keeps its output, and so its entry.
-    curated = {month for month, entry in store.ledger.latest().items() if entry.state != MISSING}
-    entries = [Entry(month, MISSING) for month in months - curated]
-    store.ledger.record(entries)
-    return entries
+    # A month curated before its file went away or went bad keeps its output, and so its entry.
+    curated = {month for month, entry in store.ledger.latest().items() if entry.state in (STARTED, FINISHED)}
+    store.ledger.record([Entry(month, state) for month, state in states.items() if month not in curated])
+    return [Entry(month, states[month]) for month in (missing - curated) | unreadable]
 
 
 def _curate_together(delivery: Delivery, zones: DataFrame, store: CuratedStore, rules: Rules) -> list[Entry]:
@@ -77,8 +78,10 @@ def curate(
     Up to ``months_at_once`` go through Spark together, which is the most work that a stop can lose.
     None influences another, and other months' folders are not touched. A month counts as finished
     only once both outputs are written. ``expected`` months without a file are recorded as missing.
+    The delivery's unreadable months are reported as such, and keep whatever output they have.
     """
-    entries = _record_missing(store, set(expected) - set(delivery.months))
+    unreadable = set(delivery.unreadable)
+    entries = _record_passed_over(store, set(expected) - set(delivery.months) - unreadable, unreadable)
     for months in batched(delivery.months, months_at_once):
         entries += _curate_together(delivery.only(months), zones, store, rules)
     return sorted(entries)
@@ -86,7 +89,10 @@ def curate(
 
 def curate_file(path: str, month: int, zones: DataFrame, store: CuratedStore, rules: Rules = DEFAULT_RULES) -> Entry:
     """The monthly run: curate one file, wherever it lies, as the given month."""
-    return _curate_together(read_month(store.spark, path, month), zones, store, rules)[0]
+    delivery = read_month(store.spark, path, month)
+    # Decoding a row fails on a drifted column type, before the ledger gives the month up.
+    delivery.trips.first()
+    return _curate_together(delivery, zones, store, rules)[0]
 
 
 def resume(

@@ -15,6 +15,7 @@ from tripflow.session import literal_table
 STARTED = "started"
 FINISHED = "finished"
 MISSING = "missing"
+UNREADABLE = "unreadable"
 
 ENTRY_LAYOUT = {
     MONTH: "int",

@@ -2,35 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.months import month_range
 from tripflow.schema import MONTH
 from tripflow.sources import raw_folder
 from tripflow.sources.dataset import ARCHIVE_MONTHS, CURRENT_MONTHS, PUBLISHER_URL, Dataset
 from tripflow.sources.publisher import Publisher
-from tripflow.sources.trip_files import Delivery
 from tripflow.sources.zones import parse_zone_files
 
 
-def _current_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    delivered = raw_folder.manifest(spark, Delivery.of(Dataset(spark, data_dir).raw_trips).months)
-    return raw_folder.with_presence(raw_folder.manifest(spark, CURRENT_MONTHS), delivered)
-
-
 def month_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URL and landing path of every month from the first to the last one of the raw trips."""
-    delivered = Delivery.of(Dataset(spark, data_dir).raw_trips).months
-    months = month_range(delivered[0], delivered[-1]) if delivered else ()
-    return Publisher(PUBLISHER_URL).with_urls(raw_folder.manifest(spark, months)).select(MONTH, "url", "file_path")
+    manifest = raw_folder.spanning_manifest(Dataset(spark, data_dir).raw_trips)
+    return Publisher(PUBLISHER_URL).with_urls(manifest).select(MONTH, "url", "file_path")
 
 
 def available_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month of the current year, and whether the raw trips include its file."""
-    return _current_files(spark, data_dir).select(MONTH, "is_present")
+    delivered = raw_folder.with_files(Dataset(spark, data_dir).raw_trips.select(MONTH).distinct())
+    return raw_folder.with_presence(raw_folder.manifest(spark, CURRENT_MONTHS), delivered).select(MONTH, "is_present")
 
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files of the current year that the raw trips still lack."""
-    return _current_files(spark, data_dir).where("NOT is_present").select(MONTH, "file_path")
+    """The files of the archive that have not landed in its raw folder."""
+    expected, landed = raw_folder.manifest(spark, ARCHIVE_MONTHS), Dataset(spark, data_dir).landed_files
+    return expected.join(landed, "file_path", "left_anti").select(MONTH, "file_path")
 
 
 def scan_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,16 @@ A month that is too large for one file may be a folder of part files under the s
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import folders
+from tripflow.functions.times import month_of, month_start
 from tripflow.schema import MONTH
 from tripflow.session import literal_table
+from tripflow.sources.file_tasks import for_each_file, list_files
 
 # The publisher names each file by this prefix, its month as YYYY-MM and this suffix.
 FILE_PREFIX = "yellow_tripdata_"
@@ -35,14 +38,14 @@ def file_name(month: int) -> str:
     return file_path(month).rpartition("/")[2]
 
 
-def _named_year_and_month() -> tuple[Column, Column]:
-    after_prefix = F.substring_index("_metadata.file_path", FILE_PREFIX, -1)
+def _named_year_and_month(path: str = "_metadata.file_path") -> tuple[Column, Column]:
+    after_prefix = F.substring_index(path, FILE_PREFIX, -1)
     return F.substring(after_prefix, 1, 4), F.substring(after_prefix, 6, 2)
 
 
-def month_of_file() -> Column:
-    """In a scan of monthly files, the month in the name of the file that a row came from."""
-    return F.concat(*_named_year_and_month()).cast("int").alias(MONTH)
+def month_of_file(path: str = "_metadata.file_path") -> Column:
+    """The month in the name of a monthly file; by default of the file that a row is scanned from."""
+    return F.concat(*_named_year_and_month(path)).cast("int").alias(MONTH)
 
 
 def is_filed_correctly() -> Column:
@@ -51,16 +54,44 @@ def is_filed_correctly() -> Column:
     return F.contains("_metadata.file_path", F.concat_ws("/", year, month, F.lit(FILE_PREFIX)))
 
 
+def with_files(months: DataFrame) -> DataFrame:
+    """Each ``source_month`` with the ``file_name`` it is published under and the ``file_path`` it lands at."""
+    path = F.format_string(_path("%1$04d", "%2$02d"), F.expr(f"{MONTH} div 100"), F.col(MONTH) % 100)
+    return months.select(MONTH, F.substring_index(path, "/", -1).alias("file_name"), path.alias("file_path"))
+
+
 def manifest(spark: SparkSession, months: Iterable[int]) -> DataFrame:
-    """One row per month with the ``file_name`` it is published under and the ``file_path`` it lands at."""
-    rows = [(month, file_name(month), file_path(month)) for month in sorted(set(months))]
-    return literal_table(spark, rows, {MONTH: "int", "file_name": "string", "file_path": "string"})
+    """The given months ``with_files``."""
+    return with_files(literal_table(spark, zip(sorted(set(months))), {MONTH: "int"}))
+
+
+def spanning_manifest(rows: DataFrame) -> DataFrame:
+    """The manifest of every month from the first to the last ``source_month`` of a table."""
+    first_days = F.sequence(month_start(F.min(MONTH)), month_start(F.max(MONTH)), F.expr("INTERVAL 1 MONTH"))
+    months = rows.agg(first_days.alias("days")).select(F.explode("days").alias("day"))
+    return with_files(months.select(month_of("day").alias(MONTH)))
+
+
+def _files_below(spark: SparkSession, root: str, paths: Iterable[str]) -> DataFrame:
+    """The files at or below some paths of a raw folder. Executors list them, one path at a time."""
+    starts = literal_table(spark, zip(paths), {"file_path": "string"})
+    layout = {"files": "array<struct<file_path: string, file_bytes: bigint, modified_at: timestamp>>"}
+    work = partial(list_files, folders.as_uri(spark, root))
+    return for_each_file(starts, work, layout, spark.sparkContext.defaultParallelism).select(F.inline("files"))
 
 
 def listing(spark: SparkSession, root: str) -> DataFrame:
     """One row per file below a raw folder; no rows if the folder does not exist yet."""
-    layout = {"file_path": "string", "file_bytes": "bigint", "modified_at": "timestamp"}
-    return literal_table(spark, folders.walk(spark, root), layout)
+    paths = []
+    for name in folders.child_names(spark, root):
+        is_year = name.isdigit() and folders.pieces(spark, f"{root}/{name}") != [folders.WHOLE_FILE]
+        paths += [f"{name}/{inner}" for inner in folders.child_names(spark, f"{root}/{name}")] if is_year else [name]
+    return _files_below(spark, root, paths)
+
+
+def piece_listing(spark: SparkSession, root: str, months: Iterable[int]) -> DataFrame:
+    """As ``listing``, for just the files and parts that Spark's readers take for the given months."""
+    return _files_below(spark, root, map(file_path, set(months))).where(~F.col("file_path").rlike("/[._]"))
 
 
 def landed_months(spark: SparkSession, root: str, months: Iterable[int]) -> list[int]:

@@ -11,6 +11,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tripflow.operators.cleaning import rows_per_month
 from tripflow.schema import FILE_LAYOUT, MONTH, RAW_LAYOUT, Layout, ddl
@@ -20,11 +21,15 @@ from tripflow.sources import raw_folder
 
 @dataclass(frozen=True)
 class Delivery:
-    """Raw trips, and the months of the files they came in. A file may hold no trips."""
+    """Raw trips, and the months of the files they came in. A file may hold no trips.
+
+    ``unreadable`` names further months, whose files landed but cannot be read under the declared layout.
+    """
 
     trips: DataFrame
     months: tuple[int, ...]
     known_row_counts: Mapping[int, int] | None = None
+    unreadable: tuple[int, ...] = ()
 
     @classmethod
     def of(cls, trips: DataFrame) -> Self:
@@ -71,16 +76,25 @@ def read_landed(spark: SparkSession, root: str, months: Iterable[int]) -> Delive
     return Delivery(scan_files(spark, root, landed), tuple(landed))
 
 
-def watch_landed(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of raw trips from the files that land in a raw folder. Stray files are ignored.
-
-    A month may also land as a folder of part files that is renamed into place. Leave
-    ``files_per_batch`` unset in that case, so that the month still arrives in one batch.
-    """
-    reader = spark.readStream.schema(ddl(FILE_LAYOUT))
+def _arrivals(reader: DataStreamReader, root: str, files_per_batch: int | None) -> DataFrame:
     # Copied files can keep an old modification time; by default Spark would pass over them.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.parquet(f"{root}/{raw_folder.ANY_MONTH_GLOB}")
-    return rows.where(raw_folder.is_filed_correctly()).select(raw_folder.month_of_file(), "*")
+    return reader.load(f"{root}/{raw_folder.ANY_MONTH_GLOB}").where(raw_folder.is_filed_correctly())
+
+
+def watch_landed(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of raw trips from the files that land in a raw folder. Stray files are ignored.
+
+    The parts of a month can fall into different batches. Jobs that need whole months use ``watch_months``.
+    """
+    reader = spark.readStream.format("parquet").schema(ddl(FILE_LAYOUT))
+    return _arrivals(reader, root, files_per_batch).select(raw_folder.month_of_file(), "*")
+
+
+def watch_months(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream with the ``source_month`` of each file or part that lands in a raw folder. No file is opened."""
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(listing)
+    return _arrivals(reader, root, files_per_batch).select(raw_folder.month_of_file())
