@@ -17,7 +17,9 @@ from tripflow.functions.numbers import finite_sum
 from tripflow.operators.cleaning import clean_trips, quarantined_trips, valid_trips
 from tripflow.operators.joins import with_pickup_borough
 from tripflow.schema import DROPOFF, ORIGIN, PICKUP, ROUTE, VENDOR
+from tripflow.sinks.ledger import FINISHED, Entry
 from tripflow.sources.trip_files import watch_landed
+from tripflow.streaming.batch_log import BatchLog
 from tripflow.streaming.live_tables import RejectRates, ZoneDemand
 from tripflow.streaming.monthly import DailyTotals, curate_files
 from tripflow.streaming.once import ReversalPairs, UniqueTrips
@@ -71,8 +73,8 @@ def pickups(raw) -> list[tuple]:
     return values_of(valid_trips(raw).dropna(subset=[ORIGIN]), ORIGIN, PICKUP, "passenger_count")
 
 
-def test_curation(replay, raw, zones, store):
-    replay(lambda arriving: curate_files(arriving, zones, store))
+def test_curation(replay, raw, zones, store, tmp_path):
+    replay(lambda _: curate_files(str(tmp_path / "raw"), zones, store))
     assert_same_trips(store.clean.read(), clean_trips(raw, zones))
     assert_same_trips(store.quarantine.read(), quarantined_trips(raw, zones))
 
@@ -81,7 +83,7 @@ def test_a_running_stream_ignores_stray_files(spark, zones, store, tmp_path):
     january = land_file(tmp_path / "raw", 202401, [trip()])
     for stray in (january.name.replace("2024-01", "2024-02"), f"{january.name}.part"):
         Path(january.parent, stray).write_bytes(parquet_bytes([trip(PULocationID=1)]))
-    job = curate_files(watch_landed(spark, str(tmp_path / "raw")), zones, store)
+    job = curate_files(str(tmp_path / "raw"), zones, store)
     running = keep_running(spark, job, str(tmp_path / "progress"), every="1 second")
     running.processAllAvailable()
     running.stop()
@@ -90,12 +92,47 @@ def test_a_running_stream_ignores_stray_files(spark, zones, store, tmp_path):
 
 def test_daily_totals(spark, replay, raw, zones, tmp_path):
     summary = DailyTotals(spark, str(tmp_path / "totals"))
-    replay(lambda arriving: summary.follow(arriving, zones))
+    replay(lambda _: summary.follow(str(tmp_path / "raw"), zones))
     totals = F.count("*"), F.sum("passenger_count"), finite_sum("total_amount"), F.count_distinct("source_month")
     expected = with_pickup_borough(clean_trips(raw, zones), zones).groupBy("pickup_date", "Borough").agg(*totals)
     assert_same_rows(rows_of(summary.read()), rows_of(expected))
 
 
+@pytest.mark.parametrize(("waves", "files_per_batch"), [(["abc"], 1), (["ab", "c"], None)], ids=["one-by-one", "late"])
+def test_a_month_whose_parts_fall_into_several_batches_stays_whole(
+    spark, zones, store, tmp_path, waves, files_per_batch
+):
+    parts = {
+        "a": [trip(), trip(DOLocationID=1)],
+        "b": [trip(total_amount=14.0), trip(fare_amount=0.0)],
+        "c": [trip(DOLocationID=8)],
+    }
+    raw_root, totals = tmp_path / "raw", DailyTotals(spark, str(tmp_path / "totals"))
+    for wave in waves:
+        for part in wave:
+            land_file(raw_root, 202401, parts[part], part)
+        curation = curate_files(str(raw_root), zones, store, files_per_batch=files_per_batch)
+        catch_up(spark, curation, str(tmp_path / "curated"))
+        catch_up(spark, totals.follow(str(raw_root), zones, files_per_batch), str(tmp_path / "summed"))
+    assert values_of(store.clean.read(), "DOLocationID", "total_amount") == [(1, 15.0), (7, 14.0), (8, 15.0)]
+    assert store.ledger.latest() == {202401: Entry(202401, FINISHED, 5, 3, 1)}
+    assert values_of(totals.read(), "trips", "revenue") == [(3, 44.0)]
+
+
+def test_a_batch_meets_its_own_keys_rather_than_the_whole_history(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), {"id": "bigint"}, key=["id"])
+    for batch in range(20):
+        new, late = spark.range(1000 * batch, 1000 * batch + 1000, 1, 1), spark.range(7, 1000 * batch, 1000, 1)
+        log.write(new.selectExpr("id", "202401 AS pickup_month"), batch)
+        if batch in (3, 4, 15, 16, 19):
+            # The batch has been written already, so this is also what a replay of it would see.
+            earlier = log.before(batch, new.union(late).selectExpr("id", "202401 AS pickup_month"))
+            met = values_of(earlier, "id")
+            assert set(range(7, 1000 * batch, 1000)) <= set(met) and len(met) <= batch + 3 and max(met) < 1000 * batch
+            assert len({Path(file).parent for file in earlier.inputFiles()}) <= 6
+    assert log.read().count() == 20_000
+
+
 def test_each_trip_is_passed_on_once(spark, replay, raw, tmp_path):
     unique = UniqueTrips(spark, str(tmp_path / "unique"))
     replay(unique.follow)

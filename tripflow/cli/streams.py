@@ -24,17 +24,17 @@ def _run(context: Context, options: Namespace, job: DataStreamWriter) -> None:
 @command("--raw --zones --store --progress", optional="--rules --every")
 def watch(context: Context, options: Namespace) -> Outcome:
     """Curate each file that has landed since the last call, or keep doing so."""
-    arriving = watch_landed(context.spark, options.raw)
-    _run(context, options, curate_files(arriving, context.zones, context.store, options.rules))
-    return Outcome(entry_table(context.spark, context.store.ledger.latest().values()))
+    _run(context, options, curate_files(options.raw, context.zones, context.store, options.rules))
+    return Outcome(entry_table(context.spark, context.store.ledger.latest().values()), "state = 'unreadable'")
 
 
 @command("--raw --into --progress", optional="--zones --every", choices=catalog.LIVE_TABLES)
 def follow(context: Context, options: Namespace) -> Outcome:
     """Bring a live table up to date with the files that have landed, or keep doing so."""
     table = catalog.LIVE_TABLES[options.name](context.spark, options.into)
-    inputs = {"raw": watch_landed(context.spark, options.raw)}
-    if "zones" in catalog.required_arguments(table.follow):
+    needed = catalog.required_arguments(table.follow)
+    inputs = {"raw": watch_landed(context.spark, options.raw)} if "raw" in needed else {"raw_root": options.raw}
+    if "zones" in needed:
         if not options.zones:
             raise UsageError(f"{options.name} needs --zones")
         inputs["zones"] = context.zones

@@ -1,10 +1,11 @@
 """Joins used throughout the library.
 
-Only ``broadcast_if_small`` hints a join. Otherwise Spark broadcasts a side while its file size or
-measured shuffle size is below ``spark.sql.autoBroadcastJoinThreshold``. Beyond either limit both
-sides are shuffled, and adaptive execution splits the hot keys.
+A side is hinted only if its size is fixed or ``broadcast_if_small`` has measured it. Otherwise Spark
+broadcasts it while its file size or measured shuffle size is below ``spark.sql.autoBroadcastJoinThreshold``.
+Beyond either limit both sides are shuffled, and adaptive execution splits the hot keys.
 """
 
+import time
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -15,9 +16,12 @@ from tripflow.schema import DESTINATION, ORIGIN
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+# A lookup may grow under a long-running stream, so its measured size holds only this long.
+_MEASUREMENT_SECONDS = 60
+
 
 @lru_cache(maxsize=8)
-def _bytes_as_text(rows: DataFrame) -> int:
+def _bytes_as_text(rows: DataFrame, _period: float) -> int:
     as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     return rows.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
 
@@ -28,7 +32,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Spark cannot estimate a table that comes from a database or from Python. It would shuffle all
     trips by their most skewed key before it found out that this was needless.
     """
-    return F.broadcast(rows) if _bytes_as_text(rows) <= MAX_BROADCAST_BYTES else rows
+    size = _bytes_as_text(rows, time.monotonic() // _MEASUREMENT_SECONDS)
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,8 +1,12 @@
-"""Jobs for streams in which each monthly file arrives whole, within one batch.
+"""Jobs that need each month whole, however its files are spread over batches.
 
-A batch replaces the output of its months instead of adding to it, so a replay changes nothing.
+A batch only says which months have new files. Those months are then read whole from the raw folder and their
+output is replaced, so a late part adds to its month and a replay changes nothing. A month with a damaged or
+drifted file is passed over and keeps its output.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,37 +15,47 @@ from tripflow.operators.joins import with_pickup_borough
 from tripflow.plans.curate import curate
 from tripflow.plans.daily_summary import DailySummary
 from tripflow.rules import DEFAULT_RULES, Rules
-from tripflow.schema import DROPOFF, MEASURES, ORIGIN, TRIP_KEY, VENDOR
+from tripflow.schema import ORIGIN
 from tripflow.sinks.store import CuratedStore
-from tripflow.sources.trip_files import Delivery
+from tripflow.sources.archive import read_sound
+from tripflow.sources.trip_files import Delivery, watch_months
 
 
-def curate_files(
-    raw: DataFrame, zones: DataFrame, store: CuratedStore, rules: Rules = DEFAULT_RULES
+def _for_new_months(
+    spark: SparkSession, raw_root: str, files_per_batch: int | None, handle: Callable[[Delivery], object]
 ) -> DataStreamWriter:
-    """Curate each file into the store as it lands."""
+    def on_batch(arrivals: DataFrame, _: int) -> None:
+        handle(read_sound(spark, raw_root, [month for (month,) in arrivals.distinct().collect()]))
+
+    return watch_months(spark, raw_root, files_per_batch).writeStream.foreachBatch(on_batch)
 
-    def on_batch(batch: DataFrame, _: int) -> None:
-        curate(Delivery.of(batch), zones, store, rules)
 
-    return raw.writeStream.foreachBatch(on_batch)
+def curate_files(
+    raw_root: str,
+    zones: DataFrame,
+    store: CuratedStore,
+    rules: Rules = DEFAULT_RULES,
+    files_per_batch: int | None = None,
+) -> DataStreamWriter:
+    """Curate each month into the store as its files land."""
+    return _for_new_months(store.spark, raw_root, files_per_batch, lambda months: curate(months, zones, store, rules))
 
 
 class DailyTotals:
     """Clean trips, passengers and revenue per pickup day and borough, late trips included."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.summary = DailySummary(spark, root, {"Borough": "string"})
 
-    def follow(self, raw: DataFrame, zones: DataFrame) -> DataStreamWriter:
-        """Fold each file into the totals as it lands."""
+    def follow(self, raw_root: str, zones: DataFrame, files_per_batch: int | None = None) -> DataStreamWriter:
+        """Fold each month into the totals as its files land."""
 
-        def on_batch(batch: DataFrame, _: int) -> None:
-            trips = clean_trips(batch, columns=(*DailySummary.NEEDS, ORIGIN))
-            self.summary.refresh(with_pickup_borough(trips, zones), Delivery.of(batch).months)
+        def fold_in(delivery: Delivery) -> None:
+            trips = clean_trips(delivery.trips, columns=(*DailySummary.NEEDS, ORIGIN))
+            self.summary.refresh(with_pickup_borough(trips, zones), delivery.months)
 
-        # Spark prunes no column on behalf of what happens inside a batch.
-        return raw.select(*TRIP_KEY, DROPOFF, VENDOR, *MEASURES).writeStream.foreachBatch(on_batch)
+        return _for_new_months(self.spark, raw_root, files_per_batch, fold_in)
 
     def read(self) -> DataFrame:
         """The totals as of the last batch."""

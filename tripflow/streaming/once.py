@@ -1,7 +1,7 @@
 """Jobs that emit each key once, however late its rows arrive.
 
 They must remember every key for good, which is too much for executors' state stores. Keys are
-therefore kept in Parquet, and a batch reads only the pickup months in which it has rows itself.
+therefore kept in Parquet, and a batch shuffles only those that may be among its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,35 +12,12 @@ from tripflow.functions.times import day_of, month_of
 from tripflow.operators.cleaning import valid_trips
 from tripflow.operators.survivors import keep_first
 from tripflow.quality.charges import REVERSAL_KEY, postings
-from tripflow.schema import CLEAN_LAYOUT, DROPOFF, FILE_LAYOUT, MONTH, PICKUP, ROUTE, VENDOR, Layout
+from tripflow.schema import CLEAN_LAYOUT, DROPOFF, FILE_LAYOUT, MONTH, PICKUP, ROUTE, VENDOR
 from tripflow.scratch import cached
-from tripflow.sinks.partitioned import PartitionedTable
+from tripflow.streaming.batch_log import BatchLog
 from tripflow.streaming.live_tables import PICKUP_MONTH
 
 
-class BatchLog:
-    """An append-only table with folders per batch and pickup month. A replayed batch overwrites its own."""
-
-    def __init__(self, spark: SparkSession, root: str, layout: Layout):
-        self.columns = tuple(layout)
-        partitions = {"batch_id": "bigint", PICKUP_MONTH: "int"}
-        self.table = PartitionedTable(spark, root, {**layout, **partitions}, tuple(partitions))
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of a batch."""
-        self.table.replace(rows.withColumn("batch_id", F.lit(batch_id)), [batch_id])
-
-    def before(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """What earlier batches stored in the pickup months of some new rows."""
-        months = [row[0] for row in rows.select(PICKUP_MONTH).distinct().collect()]
-        earlier = self.table.read(part for part in self.table.parts() if part < batch_id)
-        return earlier.where(F.col(PICKUP_MONTH).isin(months)).drop("batch_id")
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self.table.read().select(*self.columns)
-
-
 class UniqueTrips:
     """One valid row for each pickup second and route, across all batches and monthly files."""
 
@@ -48,7 +25,8 @@ class UniqueTrips:
     _VALUES = (MONTH, VENDOR, DROPOFF, "total_amount")
 
     def __init__(self, spark: SparkSession, root: str):
-        self.passed = BatchLog(spark, root, {name: CLEAN_LAYOUT[name] for name in (*self._KEY, *self._VALUES)})
+        layout = {name: CLEAN_LAYOUT[name] for name in (*self._KEY, *self._VALUES)}
+        self.passed = BatchLog(spark, root, layout, self._KEY)
 
     def follow(self, raw: DataFrame) -> DataStreamWriter:
         """Append the first row of each new key. The output itself is the memory of keys seen."""
@@ -72,7 +50,8 @@ class ReversalPairs:
 
     def __init__(self, spark: SparkSession, root: str):
         key = {name: FILE_LAYOUT[name] for name in (VENDOR, PICKUP, DROPOFF, *ROUTE)} | {"amount": "double"}
-        self.seen = BatchLog(spark, f"{root}/postings", {**key, "is_reversal": "boolean"})
+        sided = {**key, "is_reversal": "boolean"}
+        self.seen = BatchLog(spark, f"{root}/postings", sided, REVERSAL_KEY, remembered=["is_reversal"])
         self.pairs = BatchLog(spark, f"{root}/pairs", key)
 
     def follow(self, raw: DataFrame) -> DataStreamWriter:
