@@ -7,7 +7,14 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of, values_of
 from tests.samples import INFINITY, NAN, delivery, trip
 from tripflow.plans.curate import write_clean
-from tripflow.plans.load import APPENDED_COLUMNS, append_months, read_loaded, reconcile_loaded, sync_months
+from tripflow.plans.load import (
+    APPENDED_COLUMNS,
+    append_months,
+    insert_months,
+    read_loaded,
+    reconcile_loaded,
+    sync_months,
+)
 from tripflow.sinks.warehouse import LoadError, WarehouseTable, storable, trial_table
 
 MONTHS = (202401, 202402, 202403)
@@ -31,17 +38,21 @@ def table(spark):
 
 @pytest.fixture
 def repeat_writes(monkeypatch):
-    """Makes that many writes arrive twice, as when an executor is lost just after its commit."""
-    send, repeats = WarehouseTable.send, []
+    """Makes that many writes arrive twice, as when an executor is lost just after its commit.
+
+    Returns the list in which the sizes of all writes are noted.
+    """
+    send, repeats, sizes = WarehouseTable.send, [], []
 
     def send_again(table, rows):
         send(table, rows)
+        sizes.append(rows.count())
         if repeats and not rows.isEmpty():
             repeats.pop()
             send(table, rows)
 
     monkeypatch.setattr(WarehouseTable, "send", send_again)
-    return lambda times: repeats.extend(range(times))
+    return lambda times: repeats.extend(range(times)) or sizes
 
 
 def tables_beside(table: WarehouseTable) -> int:
@@ -49,7 +60,7 @@ def tables_beside(table: WarehouseTable) -> int:
 
 
 def test_values_arrive_unchanged_except_those_that_are_not_finite(clean, table, caplog):
-    assert append_months(clean, MONTHS, table) == {202401: 2, 202402: 1}
+    assert append_months(clean, MONTHS, table) == {202401: (2, 30.0), 202402: (1, 15.0)}
     assert "[202403]" in caplog.text
     loaded = read_loaded(table, MONTHS)
     assert tuple(loaded.columns) == APPENDED_COLUMNS
@@ -58,7 +69,7 @@ def test_values_arrive_unchanged_except_those_that_are_not_finite(clean, table,
 
 
 def test_appending_again_doubles_every_row_and_reconciling_shows_it(clean, table):
-    append_months(clean, MONTHS, table, months_at_once=1)
+    append_months(clean, MONTHS, table)
     assert values_of(reconcile_loaded(clean, MONTHS, table), "in_sync") == [True] * 3
     append_months(clean, MONTHS, table)
     assert values_of(reconcile_loaded(clean, MONTHS, table), "missing_rows", "surplus_rows") == [(0, 1)] * 3
@@ -83,10 +94,39 @@ def test_reconciling_notices_an_edited_row(spark, zones, store, table, change, d
 
 
 @pytest.mark.parametrize("load", [append_months, sync_months])
-def test_a_repeated_task_adds_no_row_twice(clean, table, repeat_writes, load):
-    repeat_writes(1)
+def test_a_repeated_task_adds_no_row_twice_and_costs_only_its_month(clean, table, repeat_writes, load):
+    sizes = repeat_writes(1)
     load(clean, MONTHS, table)
-    assert table.count() == 3
+    assert table.count() == 3 and [size for size in sizes if size] == [2, 2, 1]
+
+
+def test_receipts_come_from_the_database(clean, table, monkeypatch):
+    monkeypatch.setattr("tripflow.sinks.warehouse.storable", lambda rows: storable(rows).replace(15.0, 1.0))
+    assert append_months(clean, MONTHS, table) == {202401: (2, 2.0), 202402: (1, 1.0)}
+
+
+def test_inserting_needs_no_other_statement_and_reports_a_repeated_task(clean, table, repeat_writes, monkeypatch):
+    with pytest.raises(LoadError, match="must exist"):
+        insert_months(clean, MONTHS, table)
+    table.create({name: clean.layout[name] for name in sorted(APPENDED_COLUMNS)})
+    monkeypatch.delattr(WarehouseTable, "execute")
+    assert insert_months(clean, MONTHS, table) == {202401: 2, 202402: 1}
+    assert values_of(reconcile_loaded(clean, MONTHS, table), "in_sync") == [True] * 3 and tables_beside(table) == 0
+    repeat_writes(1)
+    with pytest.raises(LoadError, match="5 rows instead of 3"):
+        insert_months(clean, MONTHS, table)
+
+
+@pytest.mark.parametrize("load", [append_months, sync_months])
+def test_a_quoted_name_can_be_loaded(clean, table, load):
+    quoted = replace(table, name='APP."Yellow. Trips"')
+    load(clean, MONTHS, quoted)
+    assert quoted.count() == 3
+
+
+def test_a_table_beside_one_with_a_long_name_gets_a_short_name_of_its_own(table):
+    names = {replace(table, name=f"taxi.{'t' * 62}{end}").sibling("months").name for end in "ab"}
+    assert len(names) == 2 and all(name.startswith("taxi.") and len(name) < 63 for name in names)
 
 
 def test_a_load_that_keeps_going_wrong_changes_nothing(clean, table, repeat_writes):
@@ -100,7 +140,7 @@ def test_a_load_that_keeps_going_wrong_changes_nothing(clean, table, repeat_writ
 def test_sync_completes_a_half_loaded_month(clean, table):
     sync_months(clean, [202402], table)
     table.send(clean.read([202401]).where("PULocationID = 132"))
-    assert sync_months(clean, MONTHS, table) == {202401: 2}
+    assert sync_months(clean, MONTHS, table) == {202401: (2, 30.0)}
     assert sync_months(clean, MONTHS, table) == {}
     assert_same_rows(rows_of(table.read()), rows_of(storable(clean.read())))
 
@@ -108,9 +148,9 @@ def test_sync_completes_a_half_loaded_month(clean, table):
 def test_sync_follows_months_that_were_curated_again(spark, zones, clean, table):
     sync_months(clean, MONTHS, table)
     write_clean(delivery(spark, [TRIPS[2] | {"total_amount": 99.0}]), zones, clean)
-    assert sync_months(clean, MONTHS, table) == {202402: 1}
+    assert sync_months(clean, MONTHS, table) == {202402: (1, 99.0)}
     write_clean(delivery(spark, [], 202401), zones, clean)
-    assert sync_months(clean, MONTHS, table) == {202401: 0}
+    assert sync_months(clean, MONTHS, table) == {202401: (0, None)}
     assert values_of(table.read(), "source_month", "total_amount") == [(202402, 99.0)]
 
 
@@ -118,6 +158,8 @@ def test_an_unreachable_database_is_not_taken_for_a_missing_table(table):
     assert not table.exists()
     with pytest.raises(Exception, match="not found"):
         replace(table, url="jdbc:derby:memory:absent").exists()
+    with pytest.raises(Exception, match="Syntax error"):
+        replace(table, name="not a name").exists()
 
 
 def test_credentials_are_not_shown(spark):

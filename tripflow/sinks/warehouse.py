@@ -6,13 +6,15 @@ accepted, and redone if the count is wrong.
 """
 
 import logging
+import re
 import uuid
+import zlib
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 from urllib.parse import unquote, urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -28,6 +30,23 @@ log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.tripflow.warehouse.url"
 
+# The SQL states for an unknown table or schema in PostgreSQL, Derby and ODBC-style databases.
+_ABSENT_STATES = ("42P01", "42X05", "42Y07", "42S02")
+
+# PostgreSQL silently cuts a name at this many bytes, which could make two tables one.
+_LONGEST_NAME = 63
+_NAME_PARTS = re.compile(r'(?P<schema>.*?)(?P<quote>"?)(?P<table>(?<=")(?:[^"]|"")+|[^."]+)(?P=quote)')
+
+# Databases add this column up beside the count, as a control total.
+_AMOUNT = "total_amount"
+
+
+class Receipt(NamedTuple):
+    """What the database itself counted and summed of a write."""
+
+    loaded_rows: int
+    loaded_amount: float | None
+
 
 class LoadError(RuntimeError):
     """The database kept ending up with another number of rows than was sent."""
@@ -60,8 +79,12 @@ class WarehouseTable:
     attempts: int = 3
 
     def sibling(self, suffix: str) -> Self:
-        """Another table in the same database, named after this one."""
-        return replace(self, name=f"{self.name}_{suffix}")
+        """Another table in the same schema, named after this one, whether or not that is quoted or very long."""
+        schema, quote, table = _NAME_PARTS.fullmatch(self.name).groups()
+        name = f"{table}_{suffix}"
+        if len(name.encode()) > _LONGEST_NAME:
+            name = f"tripflow_{zlib.crc32(table.encode()):08x}_{suffix}"
+        return replace(self, name=f"{schema}{quote}{name}{quote}")
 
     def _options(self) -> dict[str, str]:
         sizes = {"numPartitions": self.connections, "batchsize": self.batch_rows, "fetchsize": self.batch_rows}
@@ -93,20 +116,22 @@ class WarehouseTable:
             for statement in statements:
                 runner.execute(statement)
 
-    def count(self, condition: str = "1 = 1") -> int:
-        """How many rows meet a SQL condition, counted by the database."""
+    def _select(self, columns: str, condition: str) -> list[Any]:
         with self._transaction() as runner:
-            result = runner.executeQuery(f"SELECT COUNT(*) FROM {self.name} WHERE {condition}")
+            result = runner.executeQuery(f"SELECT {columns} FROM {self.name} WHERE {condition}")
             result.next()
-            return result.getLong(1)
+            return [result.getObject(place + 1) for place in range(result.getMetaData().getColumnCount())]
+
+    def count(self, condition: str = "1 = 1") -> int:
+        """How many rows meet a SQL condition, counted by the database."""
+        return self._select("COUNT(*)", condition)[0]
 
     def exists(self) -> bool:
-        """Whether the table exists. A database that cannot be reached raises instead."""
+        """Whether the table exists. A database that cannot be reached, or denies access, raises instead."""
         try:
             self.count("1 = 0")
         except Py4JJavaError as error:
-            # SQL state class 42 covers names that the database cannot resolve.
-            if str(error.java_exception.getSQLState()).startswith("42"):
+            if error.java_exception.getSQLState() in _ABSENT_STATES:
                 return False
             raise
         return True
@@ -124,39 +149,46 @@ class WarehouseTable:
         """Append rows unchecked, in their ``storable`` form, creating the table if it is absent."""
         storable(rows).write.format("jdbc").options(**self._options()).mode("append").save()
 
-    def create(self, layout: Layout) -> None:
-        """Create the table if it is absent, with the column types that Spark chooses for the database."""
+    def create(self, layout: Layout, index: str | None = None) -> None:
+        """Create the table if it is absent, with the types that Spark chooses and an index on one column."""
+        if self.exists():
+            return
         self.send(literal_table(self.spark, [], layout))
+        if index:
+            self.execute(f'CREATE INDEX tripflow_{uuid.uuid4().hex[:12]} ON {self.name} ("{index}")')
 
-    def _send_counted(self, rows: DataFrame, expected: int, condition: str, undo: Callable[[], None]) -> None:
+    def _send_counted(self, rows: DataFrame, expected: int, condition: str, undo: Callable[[], None]) -> Receipt:
         for _ in range(self.attempts):
             self.send(rows)
-            found = self.count(condition)
-            if found == expected:
-                return
-            log.warning("%s received %d rows instead of %d; undoing the write", self.name, found, expected)
+            receipt = Receipt(*self._select(f'COUNT(*), SUM("{_AMOUNT}")', condition))
+            if receipt.loaded_rows == expected:
+                return receipt
+            log.warning("%s received %d rows instead of %d; undoing the write", self.name, receipt.loaded_rows, expected)
             undo()
         raise LoadError(f"{self.name} did not receive exactly {expected} rows in {self.attempts} attempts")
 
-    def append(self, rows: DataFrame, expected: int) -> None:
-        """Append exactly the ``expected`` rows or none, creating the table if it is absent.
+    def append(self, trips: DataFrame, expected: int) -> Receipt:
+        """Append exactly the ``expected`` trips or none, creating the table if it is absent.
 
-        Rows go to a staging table of this call first, and reach the table in one transaction.
+        They go to a staging table of this call first, and reach the table in one transaction. A repeated
+        task costs the whole call, so send a large load in chunks.
         """
-        stage = self.sibling(f"stage_{uuid.uuid4().hex[:12]}")
+        schema = _NAME_PARTS.fullmatch(self.name)["schema"]
+        stage = replace(self, name=f"{schema}tripflow_stage_{uuid.uuid4().hex[:12]}")
 
         def drop_stage() -> None:
             if stage.exists():
                 stage.execute(f"DROP TABLE {stage.name}")
 
         try:
-            stage._send_counted(rows, expected, "1 = 1", drop_stage)
+            receipt = stage._send_counted(trips, expected, "1 = 1", drop_stage)
             if self.exists():
-                columns = ", ".join(f'"{name}"' for name in rows.columns)
+                columns = ", ".join(f'"{name}"' for name in trips.columns)
                 self.execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {stage.name}")
             else:
                 rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby") else "ALTER TABLE {} RENAME TO {}"
-                self.execute(rename.format(stage.name, self.name.rpartition(".")[2]))
+                self.execute(rename.format(stage.name, self.name.removeprefix(schema)))
+            return receipt
         finally:
             drop_stage()
 
@@ -164,11 +196,11 @@ class WarehouseTable:
         """Delete the rows that have one of these values in an integer column."""
         self.execute(f"DELETE FROM {self.name} WHERE {_is_among(column, values)}")
 
-    def replace_where(self, rows: DataFrame, expected: int, column: str, values: Collection[int]) -> None:
-        """Make the ``expected`` rows the only ones with these column values. The table must exist."""
+    def replace_where(self, trips: DataFrame, expected: int, column: str, values: Collection[int]) -> Receipt:
+        """Make the ``expected`` trips the only ones with these column values. The table must exist."""
         clear = partial(self.delete_where, column, values)
         clear()
-        self._send_counted(rows, expected, _is_among(column, values), clear)
+        return self._send_counted(trips, expected, _is_among(column, values), clear)
 
 
 def _is_among(column: str, values: Collection[int]) -> str:
