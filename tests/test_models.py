@@ -62,6 +62,14 @@ def test_durations_of_strange_trips_are_predicted_without_seeing_them(spark, zon
     assert len(short) == len(STRANGE) and all(0 < minutes < INFINITY for minutes in short)
 
 
+def test_long_trips_are_predicted_as_long_and_a_forgotten_meter_does_not_matter(spark, zones):
+    far = {"trip_distance": 260.0, "DOLocationID": 56}
+    earlier = [*USUAL, trip(seconds=9e7, DOLocationID=8), *(trip(f"2024-01-04 12:{n:02d}", 18_000, **far) for n in range(9))]
+    later = [trip("2024-03-06 12:00:00"), trip("2024-03-06 12:00:00", **far)]
+    found = backtest_durations(clean_trips(raw_frame(spark, earlier + later), zones), zones, CUTOFF)
+    assert values_of(found, "predicted_minutes") == pytest.approx([10, 300], rel=0.05)
+
+
 @pytest.mark.parametrize("earlier", [USUAL, USUAL[::3], []], ids=["both-outcomes", "one-outcome", "no-history"])
 def test_tips_of_strange_trips_are_predicted_without_seeing_them(spark, zones, earlier):
     untipped, tipped = (
@@ -133,6 +141,16 @@ def test_forecast_does_not_see_its_own_month(spark, zones):
     assert_same_rows(seen, unseen)
 
 
+def test_a_slump_lowers_the_forecast_but_a_missing_file_does_not(spark, zones):
+    def daily_forecast(rows: list[dict]) -> float:
+        forecast = forecast_month(clean_trips(raw_frame(spark, rows), zones), zones, 202403)
+        return sum(values_of(forecast, "forecast_pickups")) / 31
+
+    january = [trip(f"2024-01-{day:02d} {hour:02d}:00") for day in range(1, 32) for hour in range(20)]
+    assert daily_forecast([*january, trip("2024-02-10 12:00")]) == pytest.approx(20, rel=0.05)
+    assert daily_forecast([*january, trip("2024-02-10 12:00", source_month=202402)]) < 7
+
+
 def test_planted_faults_are_found_and_named(spark, zones):
     usual = [row | {"total_amount": row["fare_amount"] + row["tip_amount"]} for row in USUAL]
     # The overcharging and the meter faults are made up for this test.

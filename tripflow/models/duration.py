@@ -9,30 +9,27 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.numbers import finite, or_zero
 from tripflow.functions.times import day_of, hour_of, weekday_of
 from tripflow.models.encoding import LinearScore, category, fit_on_cells, with_boroughs
 from tripflow.schema import PICKUP, TRIP_KEY
 
-# Longer distances are meter faults and count as unknown; longer durations are clipped.
-_MAX_MILES = 100
-_MAX_MINUTES = 240
-
 # The answer of a model that had no trips to learn from.
 _UNINFORMED_MINUTES = 15.0
 
-_CATEGORIES = ("time_slot", "boroughs")
-_NUMBERS = ("log_miles", "log_miles_squared")
+_CATEGORIES = ("time_slot", "boroughs", "distance_band")
+_NUMBERS = ("place_in_band",)
 
 
 def _features(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    has_distance = F.col("trip_distance").between(0.01, _MAX_MILES)
-    log_miles = F.when(has_distance, F.log("trip_distance")).otherwise(0.0)
+    # Each band of distances has a level of its own, so a faulty meter's thousands of miles bend no other band.
+    distance = F.log2(finite("trip_distance"))
     return with_boroughs(trips, zones).withColumns(
         {
             "time_slot": category(weekday_of(PICKUP).isin(7, 1), hour_of(PICKUP)),
-            "boroughs": category("from_borough", "to_borough", has_distance),
-            "log_miles": log_miles,
-            "log_miles_squared": log_miles * log_miles,
+            "boroughs": category("from_borough", "to_borough", F.isnull(distance)),
+            "distance_band": category(F.floor(distance)),
+            "place_in_band": or_zero(F.pmod(distance, F.lit(1.0))),
         }
     )
 
@@ -45,13 +42,16 @@ class DurationModel:
 
     @classmethod
     def train(cls, trips: DataFrame, zones: DataFrame) -> Self:
-        """Learn from clean trips, averaged into cells of one time slot, borough pair and narrow distance band."""
+        """Learn from clean trips, gathered into cells of one time slot, borough pair and third of a distance band.
+
+        A cell counts with its median duration, which a meter that was left running for days does not move.
+        """
         cells = (
             _features(trips, zones)
-            .groupBy(*_CATEGORIES, F.floor(F.col("log_miles") * 4).alias("band"))
+            .groupBy(*_CATEGORIES, F.floor(F.col("place_in_band") * 3).alias("third"))
             .agg(
                 F.count("*").alias("weight"),
-                F.avg(F.log(F.least("trip_duration", F.lit(_MAX_MINUTES)))).alias("label"),
+                F.log(F.percentile_approx("trip_duration", 0.5, 1000)).alias("label"),
                 *(F.avg(name).alias(name) for name in _NUMBERS),
             )
         )
@@ -59,9 +59,9 @@ class DurationModel:
         return cls(fit_on_cells(cells, _CATEGORIES, _NUMBERS, regression) or LinearScore(math.log(_UNINFORMED_MINUTES)))
 
     def predict(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
-        """The trips with ``predicted_minutes``, which is always between one minute and four hours."""
-        bounded = F.least(F.greatest(self.log_minutes.column(), F.lit(0.0)), F.lit(math.log(_MAX_MINUTES)))
-        return _features(trips, zones).select(*trips.columns, F.exp(bounded).alias("predicted_minutes"))
+        """The trips with ``predicted_minutes``, which is positive and finite because all features are bounded."""
+        minutes = F.exp(self.log_minutes.column()).alias("predicted_minutes")
+        return _features(trips, zones).select(*trips.columns, minutes)
 
 
 def backtest_durations(trips: DataFrame, zones: DataFrame, cutoff: date) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import or_zero
-from tripflow.functions.times import HOUR_SECONDS, day_of, hour_of, midnight, period_start, weekday_of
+from tripflow.functions.times import HOUR_SECONDS, day_of, hour_of, midnight, month_start, period_start, weekday_of
 from tripflow.months import first_day, next_month
-from tripflow.schema import ORIGIN, PICKUP
+from tripflow.schema import MONTH, ORIGIN, PICKUP
 from tripflow.scratch import materialize
 
 # How fast old days stop counting toward the city's volume.
@@ -22,18 +22,19 @@ _TRIPS_TO_TRUST_WEEKDAYS = 3_000
 _SLOT = ["LocationID", "weekday", "hour"]
 
 
-def _weekly_volume(history: DataFrame) -> DataFrame:
-    """One value: the city's pickups per week, favouring recent days.
+def _weekly_volume(history: DataFrame, month: int) -> float:
+    """The city's pickups per week before a month, favouring recent days.
 
-    Days with less than a third of the usual pickups are gaps in the data, not lulls. They belong
-    to missing files or wrong clocks, and are left out.
+    Every day of a month whose file was delivered counts, however few pickups it had. The days of other
+    months are gaps in the data: what they hold came late in another file, or from a wrong clock.
     """
-    days = history.groupBy(day_of("hour_start").alias("day")).agg(F.sum("count").cast("double").alias("pickups"))
-    usual = days.selectExpr("sum(pickups * pickups) / sum(pickups)").scalar()
-    reported = materialize(days.where(F.col("pickups") * 3 >= usual))
-    age = F.datediff(reported.agg(F.max("day")).scalar(), "day")
-    weighted = reported.withColumn("weight", F.pow(0.5, age / _HALF_LIFE_DAYS))
-    return weighted.selectExpr("7 * sum(pickups * weight) / sum(weight)")
+    first = month_start(MONTH)
+    delivered = history.where(F.col(MONTH) < month).select(MONTH).distinct()
+    calendar = delivered.select(F.explode(F.sequence(first, F.last_day(first))).alias("day"))
+    days = history.groupBy(day_of("hour_start").alias("day")).agg(F.sum("count").alias("pickups"))
+    weight = F.pow(0.5, F.datediff(F.lit(first_day(month)), "day") / _HALF_LIFE_DAYS)
+    weekly = 7 * F.try_divide(F.sum(or_zero("pickups") * weight), F.sum(weight))
+    return calendar.join(days, "day", "left").agg(weekly).first()[0] or 0.0
 
 
 def _weekly_shares(history: DataFrame, zones: DataFrame) -> DataFrame:
@@ -76,14 +77,15 @@ def _hours(zones: DataFrame, start: date, end: date) -> DataFrame:
 def forecast_month(trips: DataFrame, zones: DataFrame, month: int) -> DataFrame:
     """For every zone and hour of a month, a forecast from the pickups before it, beside the actual count."""
     start, end = first_day(month), first_day(next_month(month))
-    counts = trips.groupBy(F.col(ORIGIN).alias("LocationID"), period_start(PICKUP, HOUR_SECONDS).alias("hour_start"))
-    counts = materialize(counts.count().join(zones, "LocationID", "left_semi"))
+    hour = F.col(ORIGIN).alias("LocationID"), period_start(PICKUP, HOUR_SECONDS).alias("hour_start")
+    counts = materialize(trips.groupBy(*hour, MONTH).count().join(zones, "LocationID", "left_semi"))
     history = counts.where(day_of("hour_start") < start)
-    volume = _weekly_volume(history).first()[0] or 0.0
+    actual = counts.where(day_of("hour_start") >= start).groupBy("LocationID", "hour_start")
+    volume = _weekly_volume(history, month)
     return (
         _hours(zones, start, end)
         .join(_weekly_shares(history, zones), _SLOT)
-        .join(counts.where(day_of("hour_start") >= start), ["LocationID", "hour_start"], "left")
+        .join(actual.agg(F.sum("count").alias("count")), ["LocationID", "hour_start"], "left")
         .select(
             "LocationID",
             "hour_start",

@@ -39,7 +39,7 @@ def cluster_zone_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual pickups for every zone and hour of the last month of the year."""
     data = Dataset(spark, data_dir)
-    return forecast.forecast_month(data.clean_trips(ORIGIN, PICKUP), data.zones, CURRENT_MONTHS[-1])
+    return forecast.forecast_month(data.clean_trips(MONTH, ORIGIN, PICKUP), data.zones, CURRENT_MONTHS[-1])
 
 
 def score_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
