@@ -9,9 +9,12 @@ from tests.comparing import assert_same_trips
 from tests.samples import ZONES, land_file, trip
 from tripflow.operators.cleaning import quarantined_trips
 from tripflow.operators.enrichment import enrich
+from tripflow.quality.accounting import duplicate_groups
+from tripflow.quality.charges import match_reversals
 from tripflow.schema import ROUTE, ZONE_LAYOUT, ddl
 from tripflow.scratch import materialize
 from tripflow.session import overridden
+from tripflow.sources import queries as sources
 from tripflow.sources.dataset import Dataset
 from tripflow.sources.trip_files import read_landed
 
@@ -74,3 +77,14 @@ def test_one_month_of_a_delivery_opens_only_its_own_file(spark, tmp_path):
     # Made-up damage, which would fail any read of the file.
     land_file(tmp_path, 202402, b"not parquet")
     assert read_landed(spark, str(tmp_path), [202401, 202402]).only([202401]).trips.count() == 1
+
+
+@pytest.mark.parametrize(("check", "exchanges"), [(duplicate_groups, 3), (match_reversals, 3)])
+def test_rare_rows_are_picked_out_before_the_first_shuffle(data, plan_of, check, exchanges):
+    plan = plan_of(check(data.raw_trips))
+    assert shuffles(plan) == exchanges and "LeftSemi" in re.split(r"\bExchange ", plan)[-1]
+
+
+@pytest.mark.parametrize("query", [sources.month_manifest, sources.available_months, sources.pending_files])
+def test_manifests_scan_one_column_of_their_table(spark, small_dir, plan_of, query):
+    assert re.search(r"ReadSchema: struct<\w+:\w+>", plan_of(query(spark, small_dir)))

@@ -15,6 +15,7 @@ from tripflow.operators.reshaping import aggregate_each
 from tripflow.operators.survivors import flag_first
 from tripflow.rules import DEFAULT_RULES, Rules
 from tripflow.schema import DROPOFF, MONTH, PICKUP, ROUTE, TRIP_KEY, VENDOR
+from tripflow.scratch import materialize
 from tripflow.session import literal_table
 
 
@@ -99,8 +100,11 @@ def duplicate_groups(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     deduplication merges trips which are really different.
     """
     valid = valid_trips(raw.withColumns({"pickup_micros": F.col(PICKUP), "dropoff_micros": F.col(DROPOFF)}), rules)
+    # Few keys repeat, so their hashes are found first and only their rows are compared whole.
+    key_hash = F.xxhash64(*TRIP_KEY)
+    repeated = materialize(valid.groupBy(key_hash.alias("_hash")).count().where("count > 1").select("_hash"))
     # Counting whole rows first spreads a hot key by its other columns; only its partial counts meet later.
-    variants = valid.groupBy(*valid.columns).count()
+    variants = valid.join(repeated, key_hash == F.col("_hash"), "left_semi").groupBy(*valid.columns).count()
     groups = variants.groupBy(*TRIP_KEY).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("distinct_rows"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.numbers import is_finite, or_zero
 from tripflow.operators.reshaping import repeat_rows
 from tripflow.schema import DROPOFF, MONTH, PICKUP, ROUTE, VENDOR
+from tripflow.scratch import materialize
 
 # The parts that make up a trip's total.
 CHARGES = (
@@ -58,10 +59,9 @@ def match_reversals(raw: DataFrame) -> DataFrame:
     in the windows than one that occurs once in every file.
     """
     moving = postings(raw)
-    reversed_keys = moving.where("is_reversal").select(*REVERSAL_KEY).distinct()
-    counted = moving.groupBy(*REVERSAL_KEY, "is_reversal", MONTH).count()
-    charges = counted.where("NOT is_reversal").join(reversed_keys, list(REVERSAL_KEY), "left_semi")
-    files = counted.where("is_reversal").unionByName(charges)
+    reversals = materialize(moving.where("is_reversal").groupBy(*moving.columns).count())
+    charges = moving.where("NOT is_reversal").join(reversals.select(*REVERSAL_KEY), list(REVERSAL_KEY), "left_semi")
+    files = reversals.unionByName(charges.groupBy(*moving.columns).count())
 
     # Line up each side's rows. A file's rows end at place "upto"; between two such ends, of either
     # side, all reversals come from one file and all their charges from one file.

@@ -12,21 +12,24 @@ from tripflow.schema import MONTH, PICKUP, ROUTE, VENDOR
 def refunded_revenue(raw: DataFrame, trips: DataFrame) -> DataFrame:
     """Per file and vendor, the revenue of the clean trips and how much of it was taken back.
 
-    Curation quarantines a reversal but keeps the charge that it cancels. A trip counts as refunded
-    if any file holds a reversal with its vendor, route, amount and both times to the second.
-    Trips without a finite total are left out.
+    Curation quarantines a reversal but keeps the charge that it cancels. A reversal in any file belongs to the
+    trip with its vendor, route and both times to the second. A trip's refund is the sum of its different
+    reversed amounts, so a partial one counts and one sent twice counts once, but never more than was charged.
+    A trip that is clean in two files is refunded in both. Trips without a finite total are left out.
     """
-    reversals = decode_times(postings(raw).where("is_reversal")).select(*REVERSAL_KEY, "is_reversal").distinct()
-    charged = trips.where(is_finite("total_amount")).withColumn("amount", F.col("total_amount"))
+    trip = [name for name in REVERSAL_KEY if name != "amount"]
+    reversals = decode_times(postings(raw).where("is_reversal")).groupBy(*trip)
+    refund = F.least(or_zero("reversed"), "total_amount")
     return (
-        charged.join(reversals, list(REVERSAL_KEY), "left")
+        trips.where(is_finite("total_amount"))
+        .join(reversals.agg(F.sum_distinct("amount").alias("reversed")), trip, "left")
         .groupBy(MONTH, VENDOR)
         .agg(
             F.count("*").alias("trips"),
-            F.count("is_reversal").alias("refunded_trips"),
-            F.sum("amount").alias("gross_revenue"),
-            or_zero(F.expr("sum(amount) FILTER (WHERE is_reversal)")).alias("refunded_amount"),
-            or_zero(F.expr("sum(amount) FILTER (WHERE is_reversal IS NULL)")).alias("net_revenue"),
+            F.count("reversed").alias("refunded_trips"),
+            F.sum("total_amount").alias("gross_revenue"),
+            F.sum(refund).alias("refunded_amount"),
+            F.sum(F.col("total_amount") - refund).alias("net_revenue"),
         )
     )
 

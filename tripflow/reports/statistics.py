@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import finite
-from tripflow.operators.joins import with_pickup_borough
+from tripflow.operators.joins import broadcast_if_small, with_pickup_borough
 from tripflow.operators.positions import number_rows, number_values
 from tripflow.operators.reshaping import aggregate_each, fan_out
 from tripflow.schema import MONTH, PICKUP, ROUTE, TRIP_KEY
@@ -28,6 +28,7 @@ def correlations(trips: DataFrame, measures: Sequence[str] = CORRELATED) -> Data
     """Pearson and Spearman correlation of each pair of measures, over the trips in which all are finite.
 
     Ranks come from a histogram of each measure and are joined back, so the trips are never sorted.
+    Each histogram is measured on its own, so that of a measure with few and hot values is always broadcast.
     """
     values = trips.select(*(finite(F.col(name).cast("double")).alias(name) for name in measures)).dropna()
     histogram = values.unpivot([], list(measures), "measure", "value").groupBy("measure", "value").count()
@@ -37,7 +38,7 @@ def correlations(trips: DataFrame, measures: Sequence[str] = CORRELATED) -> Data
     mean_ranks = materialize(mean_ranks)
     for name in measures:
         own = mean_ranks.where(F.col("measure") == name).selectExpr(f"value AS {name}", f"rank AS {name}_rank")
-        values = values.join(own, name)
+        values = values.join(broadcast_if_small(own), name)
     # Values and ranks take turns in one set of aggregates. Two sets would be too many for generated code.
     suffixes = {"pearson": "", "spearman": "_rank"}
     scales = fan_out(
