@@ -14,7 +14,7 @@ import tripflow.quality.queries
 import tripflow.reports.queries
 import tripflow.sources.queries
 from tripflow.models import anomalies, duration, forecast, rhythms, tariff, tipping
-from tripflow.network import allocation, catchments, communities, pagerank, paths
+from tripflow.network import allocation, catchments, communities, pagerank, paths, tours
 from tripflow.quality import accounting, charges, clocks, overcounting, plausibility, profiling
 from tripflow.reports import demand, revenue, routes, sketches, statistics, timeline
 from tripflow.streaming import live_tables, monthly, once, spells
@@ -80,6 +80,7 @@ _ANALYSES = (
     communities.communities,
     pagerank.pagerank,
     paths.travel_times,
+    tours.chain_tours,
     anomalies.score_anomalies,
     duration.backtest_durations,
     forecast.forecast_month,

@@ -7,7 +7,8 @@ from tripflow.network.catchments import catchments
 from tripflow.network.communities import communities
 from tripflow.network.pagerank import pagerank
 from tripflow.network.paths import travel_times
-from tripflow.schema import ROUTE
+from tripflow.network.tours import chain_tours
+from tripflow.schema import DROPOFF, ROUTE, TRIP_KEY
 from tripflow.sources.dataset import Dataset
 
 
@@ -36,3 +37,8 @@ def allocate_unknown_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route volumes including the trips of which only one end is known."""
     data = Dataset(spark, data_dir)
     return allocate_unknown(data.clean_trips(*ROUTE), data.zones)
+
+
+def chain_vehicle_tours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean trip as a leg of a tour that one car could have driven."""
+    return chain_tours(Dataset(spark, data_dir).stored_clean_trips(*TRIP_KEY, DROPOFF))
