@@ -70,6 +70,15 @@ def test_one_run_carries_a_missing_month_through(spark, tripflow, warehouse, tmp
     assert warehouse.count() == 2
 
 
+def test_month_folders_under_two_roots_are_written_and_loaded_in_place(tripflow, warehouse, tmp_path):
+    assert tripflow("run", "months source raw zones clean quarantine url table") == 0
+    assert tripflow("curate", "months raw zones clean quarantine") == 0
+    for root in ("clean", "quarantine"):
+        assert len(list((tmp_path / root).glob("2024/0[12]/pickup_date=2024-01-03/*.parquet"))) == 2
+    assert tripflow("load --insert-only", "months clean url table") == 0
+    assert warehouse.count() == 4
+
+
 def test_incremental_runs_add_only_new_months(tripflow, warehouse, tmp_path):
     options = "months source raw zones store url table"
     assert tripflow("run --incremental", options, months="202401") == 0
@@ -102,10 +111,13 @@ def test_derived_tables(spark, tripflow, tmp_path):
         ("summarise", "months store", "totals", 1),
         ("star", "store zones", "fact_trip", 2),
         ("follow zone_demand", "raw zones progress", "", 4),
+        ("publish", "months raw zones", "versions/1", 2),
+        ("archive --keep-from 2024-02-01", "store", "clean", 2),
     ]:
         into = tmp_path / command.split()[0]
         assert tripflow(command, options, into=into) == 0, command
         assert spark.read.parquet(str(into / table)).count() == rows, command
+    assert tripflow("rollback --version 1", "months", into=tmp_path / "publish") == 0
 
 
 @pytest.mark.usefixtures("curated")
@@ -158,6 +170,9 @@ def test_arguments_can_come_from_a_file(spark, small_dir, tmp_path, capsys):
         ("analyse occupied_time_by_hour", "store", {}, "needs --set year=VALUE"),
         ("analyse top_routes --set size=3", "store zones", {}, "are: places"),
         ("follow zone_demand", "raw into progress", {}, "needs --zones"),
+        ("curate", "months raw zones clean", {}, "both --clean and --quarantine"),
+        ("load", "months url table", {}, "either --store or --clean"),
+        ("rollback --version 1", "months into", {}, "are: []"),
         ("verify", "store", {"rules": "v9"}, "'v9'"),
         ("verify", "store", {"out": "/"}, "exists already"),
     ],

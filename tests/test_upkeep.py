@@ -1,8 +1,10 @@
 """The jobs that change stored tables leave them consistent, and are safe to repeat."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, assert_same_trips, rows_of, values_of
 from tests.samples import NAN, ZONE_FILES, data_files, delivery, raw_frame, trip
@@ -14,8 +16,10 @@ from tripflow.plans.daily_summary import DailySummary
 from tripflow.plans.gate import publish_if_sound
 from tripflow.plans.load_history import LoadHistory
 from tripflow.plans.release import release
+from tripflow.plans.retention import archive_before, retention_report
 from tripflow.plans.star_schema import publish_star
 from tripflow.plans.verification import verify
+from tripflow.plans.versions import VersionedStore
 from tripflow.plans.zone_versions import restate_names, zone_versions
 from tripflow.session import literal_table
 from tripflow.sinks.partitioned import trip_table
@@ -45,6 +49,53 @@ def test_merge_inserts_updates_and_deletes(spark, zones, tmp_path):
     assert_same_rows(rows_of(target.read().drop("last_action")), before)
 
 
+def failing(files):
+    """The same delivery, with a column whose values cannot be computed."""
+    failure = F.when(F.col("extra") >= 0, F.raise_error("stop")).otherwise(F.col("extra"))
+    return replace(files, trips=files.trips.repartition(2).withColumn("extra", failure))
+
+
+def test_a_merge_that_fails_while_writing_changes_nothing(spark, zones, tmp_path):
+    target, issue = merge.merge_target(spark, str(tmp_path)), delivery(spark, [at(1)])
+    merge.seed(target, issue, zones)
+    before = rows_of(target.read())
+    with pytest.raises(Exception, match="stop"):
+        merge.merge_issues(target, failing(issue), zones)
+    merge.merge_issues(target, issue, zones)
+    assert rows_of(target.read()) == before
+
+
+def test_old_days_move_to_the_archive_once(spark, zones, store, tmp_path):
+    old, undated = trip("2024-01-02 23:59:59"), trip(None, total_amount=-4.0)
+    files, archive = delivery(spark, [old, at(0), undated]), CuratedStore.under(spark, str(tmp_path / "archive"))
+    for _ in range(2):
+        curate(files, zones, store)
+        kept = data_files(f"{store.clean.folder(202401)}/pickup_date=2024-01-03")
+        archive_before(store, archive, date(2024, 1, 3))
+        assert data_files(store.clean.root) == kept and values_of(verify(store), "clean_rows", "is_sound") == [(1, True)]
+        assert sorted(rows_of(retention_report(store, archive))) == [
+            (202401, "clean", 1, 1, 15.0, 15.0, date(2024, 1, 3)),
+            (202401, "quarantine", 1, 0, 4.0, None, None),
+        ]
+    everything = data_files(tmp_path)
+    archive_before(store, archive, date(2024, 1, 3))
+    assert data_files(tmp_path) == everything
+
+
+def test_a_rollback_restores_rows_and_a_failed_write_adds_no_version(spark, zones, tmp_path):
+    versions = VersionedStore(spark, str(tmp_path))
+    versions.publish(delivery(spark, [at(1), at(2, fare_amount=0.0)]), zones)
+    reissue = delivery(spark, [at(3), at(4, source_month=202402), at(5, source_month=202403)])
+    with pytest.raises(Exception, match="stop"):
+        versions.publish(failing(reissue), zones)
+    assert [versions.publish(reissue, zones), versions.roll_back([202401, 202402], 1)] == [2, 3]
+
+    first, second, third = (sorted(rows_of(versions.read("clean", version))) for version in versions.versions())
+    assert third == [*first, second[2]]
+    assert [versions.read("quarantine", version).count() for version in (1, 2, 3)] == [1, 0, 1]
+    assert values_of(versions.describe(3), "source_month", "raw_rows") == [(202401, 2), (202403, 1)]
+
+
 def test_release_moves_one_row_per_free_key(spark, zones, store):
     unmanned = [at(hour, passenger_count=0) for hour in (1, 2, 2)]
     curate(delivery(spark, [at(1), *unmanned, at(3, passenger_count=0, fare_amount=0.0)]), zones, store)

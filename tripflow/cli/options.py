@@ -2,20 +2,22 @@
 
 import os
 from argparse import ArgumentTypeError, Namespace
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import folders
+from tripflow.cli.command import UsageError
 from tripflow.months import month_range
 from tripflow.rules import DEFAULT_RULES, RULES_BY_VERSION, Rules, read_rules
 from tripflow.session import fit_shuffles
 from tripflow.sinks.store import CuratedStore
 from tripflow.sinks.warehouse import WarehouseTable
 from tripflow.sources import raw_folder
-from tripflow.sources.archive import Archive
+from tripflow.sources.archive import Archive, read_sound
 from tripflow.sources.publisher import Publisher
-from tripflow.sources.trip_files import Delivery, read_landed
+from tripflow.sources.trip_files import Delivery
 from tripflow.sources.zones import read_zones
 
 # Read from the environment, so that it shows in no process list or shell history.
@@ -77,6 +79,9 @@ OPTIONS = {
     "--jdbc-class": {"help": "class that implements JDBC for the database, if its jar comes from spark.jars"},
     "--connections": {"type": int, "default": 8, "help": "most database connections at once (default: %(default)s)"},
     "--sync": {"action": "store_true", "help": "keep source_month in the table and load only new or changed months"},
+    "--insert-only": {"action": "store_true", "help": "append to an existing table without creating or deleting"},
+    "--keep-from": {"type": date.fromisoformat, "help": "first pickup day that stays in the store, as yyyy-MM-dd"},
+    "--version": {"type": int, "help": "version of the store to go back to"},
     "--incremental": {"action": "store_true", "help": "do only what is new: curate --resume, then load --sync"},
     "--into": {"type": _path, "help": "folder of the tables that this command maintains"},
     "--max-loss": {"type": float, "default": 0.15, "help": "share of rows a month may lose (default: %(default)s)"},
@@ -93,6 +98,7 @@ OPTIONS = {
 }
 
 COMMON_OPTIONS = ("--out", "--show", "--log", "--conf")
+STORE_OPTIONS = "--store --clean --quarantine"
 DATABASE_OPTIONS = "--user --jdbc-class --connections"
 
 
@@ -119,9 +125,9 @@ class Context:
 
     @cached_property
     def delivery(self) -> Delivery:
-        """The landed files of the months, read strictly."""
+        """The landed files of the months that can be read strictly."""
         self._fit_to_landed()
-        return read_landed(self.spark, self._options.raw, self._options.months)
+        return read_sound(self.spark, self._options.raw, self._options.months)
 
     @cached_property
     def archive(self) -> Archive:
@@ -139,6 +145,16 @@ class Context:
         """The store, for commands that shuffle none of the trips it already holds."""
         return CuratedStore.under(self.spark, self._options.store)
 
+    @cached_property
+    def outputs(self) -> CuratedStore:
+        """The store, or else the ``YYYY/MM`` folders under two roots of their own."""
+        options = self._options
+        if options.store and not (options.clean or options.quarantine):
+            return self.store
+        if options.store or not (options.clean and options.quarantine):
+            raise UsageError("give either --store, or both --clean and --quarantine")
+        return CuratedStore.in_month_folders(self.spark, options.clean, options.quarantine)
+
     @cached_property
     def whole_store(self) -> CuratedStore:
         """The store, for commands that may shuffle all of it."""

@@ -2,15 +2,16 @@
 
 from argparse import Namespace
 
-from tripflow.cli.command import Outcome, command
-from tripflow.cli.options import DATABASE_OPTIONS, Context
+from tripflow.cli.command import Outcome, UsageError, command
+from tripflow.cli.options import DATABASE_OPTIONS, STORE_OPTIONS, Context
 from tripflow.plans import backfill as backfilling
 from tripflow.plans import curate as curation
 from tripflow.plans.end_to_end import run_stages
 from tripflow.plans.extract import fetch_missing, repair_landed
-from tripflow.plans.load import LOADED_LAYOUT, append_months, sync_months
+from tripflow.plans.load import LOADED_LAYOUT, append_months, insert_months, receipt_table, sync_months
 from tripflow.session import literal_table
 from tripflow.sinks.ledger import entry_table
+from tripflow.sinks.month_folders import month_folders
 from tripflow.sources import raw_folder
 from tripflow.sources.archive import schema_drift
 
@@ -49,12 +50,13 @@ def drift(context: Context, options: Namespace) -> Outcome:
     return Outcome(schema_drift(context.spark, options.raw))
 
 
-@command("--months --raw --zones --store", optional="--rules --resume")
+@command("--months --raw --zones", optional=f"{STORE_OPTIONS} --rules --resume")
 def curate(context: Context, options: Namespace) -> Outcome:
     """Turn landed files into clean and quarantined trips."""
     job = curation.resume if options.resume else curation.curate
-    entries = job(context.delivery, context.zones, context.store, options.rules, expected=options.months)
-    return Outcome(entry_table(context.spark, entries), "state = 'missing'")
+    store = context.outputs
+    entries = job(context.delivery, context.zones, store, options.rules, expected=options.months)
+    return Outcome(entry_table(context.spark, entries), "state != 'finished'")
 
 
 @command("--months --raw --zones --store", optional="--rules")
@@ -63,17 +65,27 @@ def backfill(context: Context, options: Namespace) -> Outcome:
     return Outcome(backfilling.backfill(context.archive, context.zones, context.store, options.rules))
 
 
-@command("--months --store --url --table", optional=f"{DATABASE_OPTIONS} --sync")
+@command("--months --url --table", optional=f"--store --clean {DATABASE_OPTIONS} --sync --insert-only")
 def load(context: Context, options: Namespace) -> Outcome:
-    """Load clean trips into a database table."""
+    """Load clean trips into a database table, from a store or straight from YYYY/MM folders."""
+    if bool(options.store) == bool(options.clean):
+        raise UsageError("give either --store or --clean")
+    if options.sync and options.insert_only:
+        raise UsageError("--sync has to delete rows, so it excludes --insert-only")
+    if options.store:
+        clean, months = context.store.clean, context.store.without_unfinished(options.months)
+    else:
+        clean, months = month_folders(context.spark, options.clean), options.months
+    if options.insert_only:
+        inserted = insert_months(clean, months, context.warehouse)
+        return Outcome(literal_table(context.spark, inserted.items(), LOADED_LAYOUT))
     job = sync_months if options.sync else append_months
-    loaded = job(context.store.clean, context.store.without_unfinished(options.months), context.warehouse)
-    return Outcome(literal_table(context.spark, loaded.items(), LOADED_LAYOUT))
+    return Outcome(receipt_table(context.spark, job(clean, months, context.warehouse)))
 
 
 @command(
-    "--months --source --raw --zones --store --url --table",
-    optional=f"{DATABASE_OPTIONS} --rules --downloads --incremental",
+    "--months --source --raw --zones --url --table",
+    optional=f"{STORE_OPTIONS} {DATABASE_OPTIONS} --rules --downloads --incremental",
 )
 def run(context: Context, options: Namespace) -> Outcome:
     """Extract, curate and load in one go."""
@@ -82,9 +94,9 @@ def run(context: Context, options: Namespace) -> Outcome:
         context.publisher,
         options.raw,
         context.zones,
-        context.store,
+        context.outputs,
         context.warehouse,
         options.rules,
         options.incremental,
     )
-    return Outcome(report, "fetch_status = 'failed'")
+    return Outcome(report, "fetch_status = 'failed' OR raw_rows IS NULL")

@@ -10,13 +10,16 @@ from tripflow.plans.daily_summary import BY_LOCATION, DailySummary
 from tripflow.plans.gate import publish_if_sound
 from tripflow.plans.load import reconcile_loaded
 from tripflow.plans.merge import merge_issues, merge_target
+from tripflow.plans.retention import archive_before, retention_report
 from tripflow.plans.star_schema import publish_star
+from tripflow.plans.versions import VersionedStore
 from tripflow.plans.zone_versions import restate_names, zone_versions
 from tripflow.schema import MONTH
 from tripflow.scratch import materialize
 from tripflow.session import literal_table
 from tripflow.sinks.ledger import entry_table
 from tripflow.sinks.partitioned import trip_table
+from tripflow.sinks.store import CuratedStore
 from tripflow.sources.zones import read_zone_files
 
 
@@ -95,3 +98,27 @@ def export(context: Context, options: Namespace) -> Outcome:
     """Copy the trips of a store to YYYY/MM folders."""
     entries = month_folders.export(context.whole_store, options.months, options.clean, options.quarantine)
     return Outcome(entry_table(context.spark, entries))
+
+
+@command("--store --into --keep-from")
+def archive(context: Context, options: Namespace) -> Outcome:
+    """Move the pickup days before a limit out of the store into an archive."""
+    old = CuratedStore.under(context.spark, options.into)
+    archive_before(context.store, old, options.keep_from)
+    return Outcome(retention_report(context.store, old))
+
+
+@command("--months --raw --zones --into", optional="--rules")
+def publish(context: Context, options: Namespace) -> Outcome:
+    """Curate landed files as the next version of a store that keeps its earlier versions."""
+    versions = VersionedStore(context.spark, options.into)
+    return Outcome(versions.describe(versions.publish(context.delivery, context.zones, options.rules)))
+
+
+@command("--months --into --version")
+def rollback(context: Context, options: Namespace) -> Outcome:
+    """Take months of a versioned store back to an earlier version."""
+    versions = VersionedStore(context.spark, options.into)
+    if options.version not in versions.versions():
+        raise UsageError(f"the versions of {options.into} are: {versions.versions()}")
+    return Outcome(versions.describe(versions.roll_back(options.months, options.version)))

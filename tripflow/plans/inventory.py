@@ -1,7 +1,8 @@
 """Descriptions of what a curated store holds, read from its files rather than its ledger."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,28 +14,34 @@ from tripflow.sinks.partitioned import PartitionedTable
 from tripflow.sinks.store import CuratedStore
 
 
-def _both_outputs(store: CuratedStore, months: Collection[int] | None) -> DataFrame:
-    clean, quarantine = (
-        table.read(months).select(MONTH, F.lit(name).alias("output_name"), DAY, "total_amount")
-        for name, table in (("clean", store.clean), ("quarantine", store.quarantine))
-    )
-    return clean.unionByName(quarantine)
+def _labelled(outputs: Mapping[str, DataFrame]) -> DataFrame:
+    parts = [rows.select(MONTH, F.lit(name).alias("output_name"), DAY, "total_amount") for name, rows in outputs.items()]
+    return reduce(DataFrame.union, parts)
 
 
-def partition_totals(store: CuratedStore, months: Collection[int] | None = None) -> DataFrame:
-    """Rows and the sum of their absolute totals in each day partition of both outputs."""
+def _outputs(store: CuratedStore, months: Collection[int] | None) -> dict[str, DataFrame]:
+    return {name: table.read(months) for name, table in store.outputs.items()}
+
+
+def day_totals(outputs: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows and the sum of their absolute totals for each month and day of some named tables of trips."""
     return (
-        _both_outputs(store, months)
+        _labelled(outputs)
         .groupBy(MONTH, "output_name", DAY)
         .agg(F.count("*").alias("row_count"), finite_sum(F.abs("total_amount")).alias("gross_amount"))
     )
 
 
+def partition_totals(store: CuratedStore, months: Collection[int] | None = None) -> DataFrame:
+    """The ``day_totals`` of both outputs."""
+    return day_totals(_outputs(store, months))
+
+
 def month_totals(store: CuratedStore, months: Collection[int]) -> DataFrame:
     """For each of the months, the rows in both outputs and the amount charged on the clean ones."""
     is_clean = F.col("output_name") == "clean"
     totals = (
-        _both_outputs(store, months)
+        _labelled(_outputs(store, months))
         .groupBy(MONTH)
         .agg(
             F.count_if(is_clean).alias("clean_rows"),

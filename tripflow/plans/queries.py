@@ -5,13 +5,13 @@ real tables. To keep the outputs, call the job itself with your own folders.
 """
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import finite_sum
-from tripflow.operators.cleaning import clean_trips
+from tripflow.operators.cleaning import clean_trips, rows_per_month
 from tripflow.plans import (
     compaction,
     gate,
@@ -27,10 +27,11 @@ from tripflow.plans.curate import curate, curate_file, write_clean, write_quaran
 from tripflow.plans.daily_summary import BY_LOCATION, DailySummary
 from tripflow.plans.load_history import LoadHistory
 from tripflow.plans.release import release
-from tripflow.plans.verification import verify
+from tripflow.plans.retention import archive_before, retention_report
+from tripflow.plans.versions import VersionedStore
 from tripflow.rules import CORRECTED_RULES
-from tripflow.schema import DAY, MONTH, ORIGIN
-from tripflow.scratch import scratch_folder
+from tripflow.schema import CLEAN_LAYOUT, DAY, MONTH, ORIGIN
+from tripflow.scratch import materialize, scratch_folder
 from tripflow.sinks.partitioned import trip_table
 from tripflow.sinks.store import CuratedStore
 from tripflow.sinks.warehouse import trial_table
@@ -107,10 +108,12 @@ def load_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the clean trips to a new warehouse table, and count them there by month and day."""
+    """Append the clean trips to a new warehouse table month by month, and count them there by month and day."""
     # Stored first, since the few tasks that hold connections should not also do the deduplication.
-    trips, table = Dataset(spark, data_dir).stored_clean_trips(), trial_table(spark)
-    table.append(trips, expected=trips.count())
+    trips, table = materialize(Dataset(spark, data_dir).clean_trips(), MONTH), trial_table(spark)
+    for month, row_count in sorted(rows_per_month(trips).collect()):
+        table.append(trips.where(F.col(MONTH) == month), row_count)
+    table.create(CLEAN_LAYOUT)
     return load.read_loaded(table, CURRENT_MONTHS).groupBy(MONTH, DAY).agg(F.count("*").alias("trips"))
 
 
@@ -133,12 +136,28 @@ def export_month_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     store, root = _curated_store(Dataset(spark, data_dir)), scratch_folder(spark, "exported")
     months = store.clean.parts()
     month_folders.export(store, months, f"{root}/clean", f"{root}/quarantine")
-    return month_folders.read_month_folders(spark, f"{root}/clean", months)
+    return CuratedStore.in_month_folders(spark, f"{root}/clean", f"{root}/quarantine").clean.read()
 
 
-def verify_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate all files, then check each month's stored rows against the ledger and the rules."""
-    return verify(_curated_store(Dataset(spark, data_dir)))
+def archive_old_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate all files, move the pickups before mid-June to an archive and say what lies where."""
+    store, archive = _curated_store(Dataset(spark, data_dir)), _new_store(spark)
+    archive_before(store, archive, date(2024, 6, 15))
+    return retention_report(store, archive)
+
+
+def roll_back_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the first and the reissued files, take February and August back, and describe all three versions."""
+    data, store = Dataset(spark, data_dir), VersionedStore(spark, scratch_folder(spark, "versions"))
+    first = store.publish(Delivery.of(data.raw_trips), data.zones)
+    store.publish(Delivery.of(data.reissued_trips), data.zones)
+    store.roll_back([202402, 202408], first)
+
+    def described(version: int) -> DataFrame:
+        totals = inventory.day_totals({name: store.read(name, version) for name in ("clean", "quarantine")})
+        return totals.selectExpr(f"{version} AS store_version", "output_name", "* EXCEPT (output_name)")
+
+    return reduce(DataFrame.union, map(described, store.versions()))
 
 
 def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
