@@ -49,7 +49,11 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(tolerance, hits_at_o
     for text, passage, start, end, edits in index.search(pa.array(texts)).tolist():
         assert least_edits(passages[passage], texts[text][start:end]) <= edits
         found[text, passage] = min(edits, found.get((text, passage), edits))
-    distances = {(t, p): least_edits(passage, text) for t, text in enumerate(texts) for p, passage in enumerate(passages)}
+    distances = {
+        (text, passage): least_edits(passages[passage], texts[text])
+        for text in range(len(texts))
+        for passage in range(len(passages))
+    }
     assert found == {pair: edits for pair, edits in distances.items() if edits <= index.budgets[pair[1]]}
     assert 10 < len(found) < 75
 

@@ -19,7 +19,7 @@ IDS, OFFSETS = np.random.default_rng(11).integers(0, 11, 31), np.array([0, 0, 3,
 
 @pytest.fixture
 def model():
-    network = AttentionModel(np.arange(12.0) ** 2, SMALL)
+    network = AttentionModel(np.arange(12.0) ** 2, np.arange(12) % 3 == 2, SMALL)
     network.weights = np.random.default_rng(12).normal(0, 0.5, len(network.weights))
     return network
 

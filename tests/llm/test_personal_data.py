@@ -15,7 +15,7 @@ from tripflow.llm.spans import redact
 from tripflow.session import literal_table
 
 SPAN = ("doc_id", "kind", "start", "end")
-FRAGMENTS = ["a", "_", "@", "@b.c", ".", ".1", "0.255", ".256", "+", "+4", " ", "-", "(", ")", "007", "4111", "1111", "😀"]
+FRAGMENTS = "a|_|@|@b.c|.|.1|0.255|.256|+|+4| |-|(|)|007|4111|1111|😀".split("|")
 
 
 def digits_of(value):

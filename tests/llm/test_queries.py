@@ -35,9 +35,10 @@ def test_query_matches_its_sql(spark, small_dir, query):
 def test_quality_is_predicted_for_held_out_labels(spark, medium_dir):
     found = by_id(queries.quality_classifier(spark, medium_dir))
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in found.items())
-    labels = [row for row in pq.read_table(f"{medium_dir}/labels.parquet").to_pylist() if found[row["doc_id"]]["held_out"]]
+    labels = pq.read_table(f"{medium_dir}/labels.parquet").to_pylist()
+    held_out = [row for row in labels if found[row["doc_id"]]["held_out"]]
     for quality in (0, 1):
-        predictions = [found[row["doc_id"]]["predicted"] for row in labels if row["quality"] == quality]
+        predictions = [found[row["doc_id"]]["predicted"] for row in held_out if row["quality"] == quality]
         assert predictions.count(quality) >= 0.9 * len(predictions) > 0
 
 

@@ -68,13 +68,25 @@ class _Pass(NamedTuple):
     logits: np.ndarray
 
 
+def _equal_mass_classes(falling_shares: np.ndarray, n_classes: int) -> np.ndarray:
+    """Class numbers that give each class an equal part of what the earlier ones have left, and one member at least."""
+    classes, start = np.zeros(len(falling_shares), np.int64), 0
+    reached = np.cumsum(falling_shares) / falling_shares.sum()
+    for number in range(n_classes):
+        classes[start:] = number
+        before = reached[start - 1] if start else 0
+        end = np.searchsorted(reached, before + (1 - before) / (n_classes - number))
+        start = min(max(start + 1, end), len(classes))
+    return classes
+
+
 class AttentionModel:
     """The network and its vocabulary tables. Untrained, it predicts the smoothed frequencies in ``counts``.
 
-    ``counts`` has one entry per subword id. The last id marks both the start and the end of a text.
+    ``counts`` and ``opens_word`` have one entry per subword id. The last id marks both the start and the end of a text.
     """
 
-    def __init__(self, counts: np.ndarray, shape: Architecture):
+    def __init__(self, counts: np.ndarray, opens_word: np.ndarray, shape: Architecture):
         self.shape, self.end_id = shape, len(counts) - 1
         shares = (counts + 0.1) / (counts + 0.1).sum()
         by_frequency = np.argsort(-shares, kind="stable")
@@ -82,7 +94,11 @@ class AttentionModel:
         # Frequent subwords have an embedding and a class of their own; rare ones share them.
         own = shape.embeddings // 2
         self.row_of = np.where(ranks < own, ranks, own + ranks % (shape.embeddings - own))
-        self.class_of = self._equal_mass_classes(shares[by_frequency], shape.classes)[ranks]
+        # Context says most about whether a word goes on, so no class mixes subwords that open one with others.
+        self.class_of, half = np.zeros(len(counts), np.int64), shape.classes // 2
+        for opens in (False, True):
+            members = by_frequency[opens_word[by_frequency] == opens]
+            self.class_of[members] = opens * half + _equal_mass_classes(shares[members], half)
         class_shares = np.bincount(self.class_of, shares, shape.classes)
         self.log_share_in_class = np.log(shares / class_shares[self.class_of]).astype(np.float32)
 
@@ -95,16 +111,6 @@ class AttentionModel:
         self._cells = np.arange(shape.embeddings * shape.width).reshape(-1, shape.width)
         self._distances = np.arange(shape.context - shape.stride, shape.context)[:, None] - np.arange(shape.context)
 
-    @staticmethod
-    def _equal_mass_classes(falling_shares: np.ndarray, n_classes: int) -> np.ndarray:
-        classes, reached, start = np.zeros(len(falling_shares), np.int64), np.cumsum(falling_shares), 0
-        for number in range(n_classes):
-            classes[start:] = number
-            before = reached[start - 1] if start else 0
-            end = np.searchsorted(reached, before + (1 - before) / (n_classes - number))
-            start = min(max(start + 1, end), len(classes))
-        return classes
-
     def windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows of ``context + 1`` ids, how many targets each has, and the offsets of each text's rows.
 

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +26,15 @@ from tripflow.llm.subwords import BATCH_BYTES, Subwords
 _ROUNDS = ((range(1), 0.02), (range(1, 4), 0.01), (range(4, 16), 0.005))
 
 
-def encode_documents(docs: DataFrame, subwords: Subwords) -> DataFrame:
-    """Store each ``doc_id`` with its packed ``subword_ids`` and ``n_subwords``; a null or empty text has none."""
+def encode_documents(docs: DataFrame, subwords: Subwords, fold_case: bool = False) -> DataFrame:
+    """Store each ``doc_id`` with its packed ``subword_ids`` and ``n_subwords``.
+
+    ``fold_case`` lower-cases A to Z first. A null or empty text has no subwords; a repeated id is stored once.
+    """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.chunks(batches, BATCH_BYTES):
-            ids, offsets = subwords.encode(batch["text"])
+            ids, offsets = subwords.encode(pc.ascii_lower(batch["text"]) if fold_case else batch["text"])
             columns = [batch["doc_id"], arrays.binary_array(ids, offsets), np.diff(offsets)]
             yield pa.record_batch(columns, ["doc_id", "subword_ids", "n_subwords"])
 
@@ -78,7 +82,7 @@ def train_language_model(
     encoded: DataFrame, subwords: Subwords, shape: Architecture = Architecture(), shard_tokens: int = 1_500_000
 ) -> AttentionModel:
     """Train on all rows of ``encode_documents``. Without any, the model finds all subwords equally likely."""
-    model = AttentionModel(_subword_counts(encoded, subwords.end_id), shape)
+    model = AttentionModel(_subword_counts(encoded, subwords.end_id), subwords.opens_word, shape)
     sixteenth = F.pmod(F.hash("doc_id"), F.lit(16))
     for share, learning_rate in _ROUNDS:
         model = _trained(model, encoded.where(sixteenth.between(share[0], share[-1])), learning_rate, shard_tokens)

@@ -33,6 +33,8 @@ _HAS_OCTETS = "forall(split(value, '[.]'), part -> coalesce(try_cast(part AS int
 _MAILBOX = r"[A-Za-z0-9._%+-]"
 _AT = r"(?: ?[\[({](?i:at)[\])}] ?| (?i:at) | @ )"
 _DOT = r"(?: ?[\[({](?i:dot)[\])}] ?| (?i:dot) )"
+_COUNTRY_CODE = r"(?:\+\d{1,3}[ .-]?)"
+_AREA_CODE = r"(?:\(\d{2,4}\) ?|\d{2,4}[ ./-]?)"
 
 PATTERNS = (
     Pattern("email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", certain="true"),
@@ -43,7 +45,7 @@ PATTERNS = (
     Pattern("email", rf"(?<!{_MAILBOX}){_MAILBOX}++{_AT}[A-Za-z0-9-]++(?:(?:{_DOT}|\.)[A-Za-z][A-Za-z0-9-]++)++"),
     Pattern("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+(?!\w)"),
     Pattern("card", r"[0-9](?<![0-9]{2})(?:[0-9]{12,18}+|[0-9]{3}(?:[ .-][0-9]{4,6}+){2,3})(?![0-9])"),
-    Pattern("phone", r"(?=[+(0-9])(?<![0-9+(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ ./-]?)\d{3,4}[ .-]?\d{4}(?!\d)"),
+    Pattern("phone", rf"(?=[+(0-9])(?<![0-9+(]){_COUNTRY_CODE}?{_AREA_CODE}\d{{3,4}}[ .-]?\d{{4}}(?!\d)"),
     Pattern("ssn", r"[0-9](?<![0-9]{2})[0-9]{2}[ -][0-9]{2}[ -][0-9]{4}(?![0-9])"),
 )
 KINDS = tuple(dict.fromkeys(pattern.kind for pattern in PATTERNS))

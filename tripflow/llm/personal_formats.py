@@ -15,8 +15,21 @@ from tripflow.llm.shuffles import store
 FORMATS = {
     "email": ("W.W@W.com", "W##@W.W.org", "W [at] W [dot] com", "W(at)W.net", "W.W at W dot org", "W {at} W.de"),
     "ip": ("O.O.O.O", "2HHH:HHH:HHHH:HH:HHHH:HHH:HHHH:HHHH", "2HHH:HHH::HHHH:HH", "fe80::HHHH:HHH:HHHH:HHHH"),
-    "card": ("4##############L", "5### #### #### ###L", "4###-####-####-###L", "37## ###### ####L", "4###.####.####.###L"),
-    "phone": ("+1 (N##) N##-####", "+44 ## #### ####", "(N##) N##-####", "N##-N##-####", "N##.N##.####", "0## #### ####"),
+    "card": (
+        "4##############L",
+        "5### #### #### ###L",
+        "4###-####-####-###L",
+        "37## ###### ####L",
+        "4###.####.####.###L",
+    ),
+    "phone": (
+        "+1 (N##) N##-####",
+        "+44 ## #### ####",
+        "(N##) N##-####",
+        "N##-N##-####",
+        "N##.N##.####",
+        "0## #### ####",
+    ),
     "ssn": ("N##-##-####", "1##-##-####"),
 }
 
@@ -69,11 +82,12 @@ def _one_of(choices: Column, salt: str) -> Column:
 
 def annotated_phrases(spark: SparkSession, ids: range) -> tuple[DataFrame, DataFrame]:
     """One phrase for each id, as documents, and the annotations of the personal data in them."""
-    cases = ", ".join(f"struct({kind!r} kind, {shape!r} format, array{leads!r} leads)" for kind, shape, leads in _cases())
+    rows = (f"struct({kind!r} kind, {shape!r} format, array{leads!r} leads)" for kind, shape, leads in _cases())
+    cases = F.expr(f"array({', '.join(rows)})")
     phrases = store(
         spark.range(ids.start, ids.stop)
         .toDF("doc_id")
-        .select("doc_id", F.inline(F.array(_one_of(F.expr(f"array({cases})"), "case"))))
+        .select("doc_id", F.inline(F.array(_one_of(cases, "case"))))
         .withColumns({"lead": _one_of(F.col("leads"), "lead"), "value": F.expr(_FILLED)})
         .withColumn("value", F.expr(f"replace(value, 'L', {_CHECK_DIGIT})"))
         .select(

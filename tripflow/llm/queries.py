@@ -83,18 +83,17 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The credentials in each document. A source counts as an owner, and each document as one of its repositories."""
-    docs = Corpus(spark, folder).documents
+    docs, kinds = Corpus(spark, folder).documents, ("assign", "access", "hex")
     findings = find_secrets(docs, repository="doc_id", owner="source")
     verdicts = [_count(F.col("spans"), "verdict", name) for name in ("live", "shared", "example", "placeholder")]
-    summary = _span_summary(("assign", "access", "hex"))
-    return spans_by_document(docs, findings, "verdict").select("doc_id", *summary, *verdicts)
+    return spans_by_document(docs, findings, kinds, "verdict").select("doc_id", *_span_summary(kinds), *verdicts)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The addresses, card numbers, phone numbers and other personal data in each document."""
-    docs = Corpus(spark, folder).documents
+    docs, kinds = Corpus(spark, folder).documents, ("email", "ip", "card", "phone")
     findings = find_personal_data(docs, stock_model(spark))
-    return spans_by_document(docs, findings).select("doc_id", *_span_summary(("email", "ip", "card", "phone")))
+    return spans_by_document(docs, findings, kinds).select("doc_id", *_span_summary(kinds))
 
 
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +119,7 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under word frequencies and under a self-attention model, both from six sevenths."""
     docs, subwords, held_out = Corpus(spark, folder).documents, Subwords(), _held_out_from_language()
-    encoded = encode_documents(docs, subwords)
+    encoded = encode_documents(docs, subwords, fold_case=True)
     scores = score_documents(encoded, train_language_model(encoded.where(~held_out), subwords))
     baseline = unigram_scores(docs, count_words(docs.where(~held_out)))
     return baseline.join(scores, "doc_id").select(

@@ -71,9 +71,10 @@ def find_spans(texts: DataFrame, patterns: Sequence[Pattern], context_chars: int
     )
 
 
-def spans_by_document(docs: DataFrame, spans: DataFrame, *details: str) -> DataFrame:
-    """Each ``doc_id`` once, with its ``spans`` ordered by start and then by pattern; an empty list if it has none."""
-    span = F.struct("start", "pattern", "end", "kind", "certain", *details)
+def spans_by_document(docs: DataFrame, spans: DataFrame, kinds: Sequence[str], *details: str) -> DataFrame:
+    """Each ``doc_id`` once, with its ``spans`` by start and then in the order of ``kinds``, other kinds last."""
+    rank = -F.array_position(F.lit(list(reversed(kinds))), F.col("kind"))
+    span = F.struct("start", rank.alias("rank"), "end", "kind", "certain", *details)
     listed = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     ids = docs.select(F.col("doc_id").cast("bigint").alias("doc_id")).dropna().distinct()
     return ids.join(listed, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))

@@ -48,6 +48,8 @@ class Subwords:
         self.id_type = np.min_scalar_type(self.end_id)
         self._token_bytes = np.zeros(self.end_id, np.int16)
         self._token_bytes[list(ranks.values())] = [len(token) for token in ranks]
+        self.opens_word = np.ones(self.end_id + 1, bool)
+        self.opens_word[list(ranks.values())] = [token[:1].isspace() for token in ranks]
 
     def _encode_word(self, word: str) -> list[int]:
         parts = (word[start : start + _LONGEST_WORD] for start in range(0, len(word), _LONGEST_WORD))
