@@ -64,7 +64,8 @@ def test_durations_of_strange_trips_are_predicted_without_seeing_them(spark, zon
 
 def test_long_trips_are_predicted_as_long_and_a_forgotten_meter_does_not_matter(spark, zones):
     far = {"trip_distance": 260.0, "DOLocationID": 56}
-    earlier = [*USUAL, trip(seconds=9e7, DOLocationID=8), *(trip(f"2024-01-04 12:{n:02d}", 18_000, **far) for n in range(9))]
+    earlier = [*USUAL, trip(seconds=9e7, DOLocationID=8)]
+    earlier += [trip(f"2024-01-04 12:{n:02d}", 18_000, **far) for n in range(9)]
     later = [trip("2024-03-06 12:00:00"), trip("2024-03-06 12:00:00", **far)]
     found = backtest_durations(clean_trips(raw_frame(spark, earlier + later), zones), zones, CUTOFF)
     assert values_of(found, "predicted_minutes") == pytest.approx([10, 300], rel=0.05)

@@ -72,7 +72,8 @@ def test_old_days_move_to_the_archive_once(spark, zones, store, tmp_path):
         curate(files, zones, store)
         kept = data_files(f"{store.clean.folder(202401)}/pickup_date=2024-01-03")
         archive_before(store, archive, date(2024, 1, 3))
-        assert data_files(store.clean.root) == kept and values_of(verify(store), "clean_rows", "is_sound") == [(1, True)]
+        assert data_files(store.clean.root) == kept
+        assert values_of(verify(store), "clean_rows", "is_sound") == [(1, True)]
         assert sorted(rows_of(retention_report(store, archive))) == [
             (202401, "clean", 1, 1, 15.0, 15.0, date(2024, 1, 3)),
             (202401, "quarantine", 1, 0, 4.0, None, None),

@@ -55,7 +55,8 @@ def _links(trips: DataFrame, longest_wait: int, block_rows: int) -> DataFrame:
     steps = materialize(
         pickups.join(expired, "trip")
         .join(arrived, "trip")
-        .selectExpr("*", "expired + 1 - number AS low", "arrived - number AS high", f"number div {block_rows:d} AS block")
+        .selectExpr("*", "expired + 1 - number AS low", "arrived - number AS high")
+        .selectExpr("*", f"number div {block_rows:d} AS block")
     )
     in_order = "sort_array(collect_list(struct(number, low, high)))"
     through_block = "aggregate({}, {}L, (value, step) -> least(greatest(value, step.low), step.high)) AS {}"
@@ -103,7 +104,8 @@ def chain_tours(trips: DataFrame, longest_wait_seconds: int = 1800, block_rows:
     legs = materialize(
         numbered.join(links.drop("earlier"), "trip", "left")
         .join(_first_legs(links), "trip", "left")
-        .selectExpr(*TRIP_KEY, "coalesce(earlier, trip) AS first_trip", "coalesce(legs, 0) + 1 AS leg_no", "idle_seconds")
+        .withColumns({"first_trip": F.coalesce("earlier", "trip"), "leg_no": F.expr("coalesce(legs, 0) + 1")})
+        .select(*TRIP_KEY, "first_trip", "leg_no", "idle_seconds")
     )
     tours = number_rows(legs.where("leg_no = 1").select("first_trip"), ["first_trip"])
     return legs.join(tours, "first_trip").selectExpr(*TRIP_KEY, "position AS tour_id", "leg_no", "idle_seconds")

@@ -15,8 +15,8 @@ from tripflow.sinks.store import CuratedStore
 
 
 def _labelled(outputs: Mapping[str, DataFrame]) -> DataFrame:
-    parts = [rows.select(MONTH, F.lit(name).alias("output_name"), DAY, "total_amount") for name, rows in outputs.items()]
-    return reduce(DataFrame.union, parts)
+    named = [rows.withColumn("output_name", F.lit(name)) for name, rows in outputs.items()]
+    return reduce(DataFrame.union, [rows.select(MONTH, "output_name", DAY, "total_amount") for rows in named])
 
 
 def _outputs(store: CuratedStore, months: Collection[int] | None) -> dict[str, DataFrame]:

@@ -29,8 +29,8 @@ def _beside(store: CuratedStore, clean_root: str, quarantine_root: str) -> Curat
 
 
 def _copy(source: CuratedStore, target: CuratedStore, months: Collection[int]) -> list[dict[int, int]]:
-    copies = [partial(table.replace, source.outputs[name].read(months), months) for name, table in target.outputs.items()]
-    return concurrently(target.spark, copies)
+    pairs = (source.clean, target.clean), (source.quarantine, target.quarantine)
+    return concurrently(target.spark, [partial(new.replace, old.read(months), months) for old, new in pairs])
 
 
 def export(store: CuratedStore, months: Collection[int], clean_root: str, quarantine_root: str) -> list[Entry]:

@@ -49,7 +49,7 @@ def archive_before(store: CuratedStore, archive: CuratedStore, first_kept_day: d
         _move_old_days(table, archive.outputs[name], set(finished), first_kept_day)
         for name, table in store.outputs.items()
     )
-    now = {old._replace(clean_rows=clean[month], quarantined_rows=quarantined[month]) for month, old in finished.items()}
+    now = {finished[month]._replace(clean_rows=clean[month], quarantined_rows=quarantined[month]) for month in finished}
     store.ledger.record(sorted(now.difference(finished.values())))
 
 
@@ -64,7 +64,11 @@ def retention_report(store: CuratedStore, archive: CuratedStore) -> DataFrame:
         reduce(DataFrame.union, sides)
         .groupBy(MONTH, "output_name")
         .pivot("place", ["kept", "archived"])
-        .agg(F.count("place").alias("rows"), finite_sum(F.abs("total_amount")).alias("amount"), F.min(DAY).alias("from"))
+        .agg(
+            F.count("place").alias("rows"),
+            finite_sum(F.abs("total_amount")).alias("amount"),
+            F.min(DAY).alias("from"),
+        )
     )
     listed = [(month, name) for month in sorted(store.ledger.months(FINISHED)) for name in store.outputs]
     counts = ["kept_rows", "archived_rows"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.codes import PAYMENT_LABELS, RATE_LABELS, encode
 from tripflow.functions.times import day_of, month_of
-from tripflow.operators.joins import join_nulls_equal, with_zone_names
+from tripflow.operators.joins import broadcast_if_small, join_nulls_equal, with_zone_names
 from tripflow.operators.positions import number_rows
 from tripflow.schema import DAY, MONTH, PICKUP, ROUTE, TRIP_KEY
 from tripflow.session import concurrently, literal_table
@@ -73,7 +73,7 @@ def publish_star(trips: DataFrame, zones: DataFrame, root: str) -> dict[str, Dat
     numbered = number_rows(keyed, [PICKUP, *ROUTE, MONTH]).withColumnRenamed("position", "trip_id")
     routes = number_rows(numbered.select(*ROUTE).distinct(), ROUTE).selectExpr("position AS route_id", *ROUTE)
     routes = publish_table(root, "dim_route", with_zone_names(routes, zones))
-    facts = join_nulls_equal(numbered, routes, ROUTE).select(
+    facts = join_nulls_equal(numbered, broadcast_if_small(routes.select("route_id", *ROUTE)), ROUTE).select(
         "trip_id", MONTH, PICKUP, _date_key(day_of(PICKUP)), "route_id", "payment_key", "rate_key", *_FACTS
     )
     tables = {

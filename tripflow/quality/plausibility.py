@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import is_finite
+from tripflow.operators.joins import broadcast_if_small
 from tripflow.operators.quantiles import exact_quantiles, histogram_quantiles, nearest_rank
 from tripflow.schema import DESTINATION, ORIGIN, ROUTE, TRIP_KEY
 from tripflow.scratch import materialize
@@ -17,7 +18,7 @@ def route_outliers(trips: DataFrame, min_trips: int = 8, fence: float = 3.0) ->
     duration, reach = F.col("trip_duration"), F.expr("q3 - q1") * fence
     side = F.when(duration > F.col("q3") + reach, "high").when(duration < F.col("q1") - reach, "low")
     return (
-        routed.join(judged, list(ROUTE))
+        routed.join(broadcast_if_small(judged), list(ROUTE))
         .select(*routed.columns, F.col("group_size").alias("route_trips"), "q1", "q3", side.alias("side"))
         .where("side IS NOT NULL")
     )
@@ -45,8 +46,8 @@ def impute_distances(raw: DataFrame, trips: DataFrame) -> DataFrame:
 
     lacking = raw.where("trip_distance IS NULL OR trip_distance <= 0").select(*TRIP_KEY, "trip_distance")
     return (
-        lacking.join(proposals("route", *ROUTE), list(ROUTE), "left")
-        .join(proposals("pickup", ORIGIN), ORIGIN, "left")
+        lacking.join(broadcast_if_small(proposals("route", *ROUTE)), list(ROUTE), "left")
+        .join(broadcast_if_small(proposals("pickup", ORIGIN)), ORIGIN, "left")
         .withColumn("chosen", F.coalesce("route", "pickup", proposals("overall").scalar()))
         .select(*lacking.columns, "chosen.*")
     )

@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import folders
-from tripflow.session import is_local
+from tripflow.session import is_one_process
 
 _own_folders: dict[str, list[str]] = {}
 
@@ -18,9 +20,11 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not is_local(spark):
+    if not is_one_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripflow-"))
+    own_folder = tempfile.mkdtemp(prefix="tripflow-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

@@ -163,7 +163,7 @@ class WarehouseTable:
             receipt = Receipt(*self._select(f'COUNT(*), SUM("{_AMOUNT}")', condition))
             if receipt.loaded_rows == expected:
                 return receipt
-            log.warning("%s received %d rows instead of %d; undoing the write", self.name, receipt.loaded_rows, expected)
+            log.warning("%s received %d rows instead of %d; undoing them", self.name, receipt.loaded_rows, expected)
             undo()
         raise LoadError(f"{self.name} did not receive exactly {expected} rows in {self.attempts} attempts")
 

@@ -66,7 +66,7 @@ class BatchLog:
             level, count = level + 1, count // _FAN_IN
 
         digest = f"xxhash64({', '.join(self.key)})"
-        word = F.expr(f"pmod({PICKUP_MONTH}, {_SEGMENTS}) * {_WORDS_PER_SEGMENT} + pmod({digest}, {_WORDS_PER_SEGMENT})")
+        word = F.pmod(PICKUP_MONTH, _SEGMENTS) * _WORDS_PER_SEGMENT + F.pmod(F.expr(digest), _WORDS_PER_SEGMENT)
         bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (40, 48, 56)))
         bloom = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
         may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
