@@ -10,9 +10,6 @@ from pyspark.sql import SparkSession
 # their own checksums, and without native libraries Hadoop starts a process for every file it creates.
 NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
-# The only one of the ``pieces`` of a plain file.
-WHOLE_FILE = ""
-
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for a path."""
@@ -52,12 +49,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(located)]
 
 
-def pieces(spark: SparkSession, path: str) -> list[str]:
-    """What to append to a path to reach its data: nothing for a file, ``/name`` for each part in a folder."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
     system, located = locate(spark, path)
-    if not system.isDirectory(located):
-        return [WHOLE_FILE]
-    return sorted(f"/{name}" for name in child_names(spark, path) if not name.startswith((".", "_")))
+    return system.isDirectory(located)
+
+
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds anything that Spark's readers do not skip."""
+    return any(not name.startswith((".", "_")) for name in child_names(spark, folder))
 
 
 def on_one_system(spark: SparkSession, path: str, other: str) -> bool:

@@ -163,7 +163,7 @@ class PartitionedTable:
             nothing = literal_table(self.spark, [], self.layout).write.partitionBy(*self.partition_by)
             nothing.options(partitionOverwriteMode="static", **folders.NO_SIDE_FILES).parquet(folder, "overwrite")
 
-        filled = [folder for folder in partition_folders if folders.pieces(self.spark, folder)]
+        filled = [folder for folder in partition_folders if folders.holds_data(self.spark, folder)]
         concurrently(self.spark, [partial(empty, folder) for folder in filled])
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[int]:

@@ -13,7 +13,7 @@ from tripflow import folders
 from tripflow.functions.times import month_of, month_start
 from tripflow.schema import MONTH
 from tripflow.session import literal_table
-from tripflow.sources.file_tasks import for_each_file, list_files
+from tripflow.sources.file_tasks import for_each_file, list_files, list_pieces
 
 # The publisher names each file by this prefix, its month as YYYY-MM and this suffix.
 FILE_PREFIX = "yellow_tripdata_"
@@ -38,14 +38,14 @@ def file_name(month: int) -> str:
     return file_path(month).rpartition("/")[2]
 
 
-def _named_year_and_month(path: str = "_metadata.file_path") -> tuple[Column, Column]:
-    after_prefix = F.substring_index(path, FILE_PREFIX, -1)
+def _named_year_and_month() -> tuple[Column, Column]:
+    after_prefix = F.substring_index("_metadata.file_path", FILE_PREFIX, -1)
     return F.substring(after_prefix, 1, 4), F.substring(after_prefix, 6, 2)
 
 
-def month_of_file(path: str = "_metadata.file_path") -> Column:
-    """The month in the name of a monthly file; by default of the file that a row is scanned from."""
-    return F.concat(*_named_year_and_month(path)).cast("int").alias(MONTH)
+def month_of_file() -> Column:
+    """In a scan of monthly files, the month in the name of the file that a row came from."""
+    return F.concat(*_named_year_and_month()).cast("int").alias(MONTH)
 
 
 def is_filed_correctly() -> Column:
@@ -84,14 +84,17 @@ def listing(spark: SparkSession, root: str) -> DataFrame:
     """One row per file below a raw folder; no rows if the folder does not exist yet."""
     paths = []
     for name in folders.child_names(spark, root):
-        is_year = name.isdigit() and folders.pieces(spark, f"{root}/{name}") != [folders.WHOLE_FILE]
+        is_year = name.isdigit() and folders.is_folder(spark, f"{root}/{name}")
         paths += [f"{name}/{inner}" for inner in folders.child_names(spark, f"{root}/{name}")] if is_year else [name]
     return _files_below(spark, root, paths)
 
 
-def piece_listing(spark: SparkSession, root: str, months: Iterable[int]) -> DataFrame:
-    """As ``listing``, for just the files and parts that Spark's readers take for the given months."""
-    return _files_below(spark, root, map(file_path, set(months))).where(~F.col("file_path").rlike("/[._]"))
+def with_pieces(files: DataFrame, folder_uri: str, column: str) -> DataFrame:
+    """Each row once for every ``piece`` that executors find at its path, or once with null if there is none."""
+    layout = {**dict(files.dtypes), "pieces": "array<string>"}
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    listed = for_each_file(files, partial(list_pieces, folder_uri, column), layout, tasks)
+    return listed.select(*files.columns, F.explode_outer("pieces").alias("piece"))
 
 
 def landed_months(spark: SparkSession, root: str, months: Iterable[int]) -> list[int]:
@@ -99,9 +102,9 @@ def landed_months(spark: SparkSession, root: str, months: Iterable[int]) -> list
     return [month for month in sorted(set(months)) if folders.exists(spark, f"{root}/{file_path(month)}")]
 
 
-def landed_pieces(spark: SparkSession, root: str, months: Iterable[int]) -> dict[int, list[str]]:
-    """The ``folders.pieces`` of each of the months that has landed."""
-    return {month: folders.pieces(spark, f"{root}/{file_path(month)}") for month in landed_months(spark, root, months)}
+def landed_pieces(spark: SparkSession, root: str, months: Iterable[int]) -> DataFrame:
+    """The manifest of the months, with one row for each ``piece`` that has landed."""
+    return with_pieces(manifest(spark, months), folders.as_uri(spark, root), "file_path").dropna()
 
 
 def landed_bytes(spark: SparkSession, root: str, months: Iterable[int]) -> int:
