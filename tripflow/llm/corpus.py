@@ -13,7 +13,10 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 class Corpus:
-    """The text tables in a folder, each stored as ``<name>.parquet``."""
+    """The text tables in a folder, each stored as ``<name>.parquet``.
+
+    Opening it fits the session to them: batches become small enough for long texts, and shuffles wide enough.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)

@@ -22,7 +22,8 @@ class SortedRuns:
     A batch adds a run at level 0, and ``fan_in`` runs of one level are compacted into one of the next.
     A batch therefore meets a logarithmic number of runs, and a hash is rewritten once per level. The runs
     that a batch meets follow from its number and finished runs never change, so a batch can be replayed.
-    A folder must always be opened with the same ``buckets`` and ``fan_in``.
+    Runs that are no longer among the ``live_runs`` serve only such replays. A folder must always be opened
+    with the same ``buckets`` and ``fan_in``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int, fan_in: int = 3):
