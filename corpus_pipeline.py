@@ -5,17 +5,22 @@ the labels and the benchmark. All but the last return documents with the columns
 leaves out rows without a ``doc_id``, keeps one row of a repeated one, and turns an empty table into an empty one.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow import folders
 from tripflow.llm.corpus import Corpus
 from tripflow.llm.decontamination import drop_contaminated
 from tripflow.llm.jaccard_join import drop_near_duplicates
 from tripflow.llm.line_dedup import drop_repeated_lines
-from tripflow.llm.packing import pack_documents
+from tripflow.llm.packing import assemble_sequences, pack_documents
 from tripflow.llm.quality_classifier import drop_low_quality
 from tripflow.llm.queries import QUALITY_THRESHOLD, corpus_quality_model
 from tripflow.llm.shuffles import store
 from tripflow.llm.subwords import Subwords
+from tripflow.scratch import scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, out: str) -> None:
+    """Keep each stage's result under its name in ``out``, and the packed token ids as ``sequences``.
+
+    A result appears only when it is complete and is never replaced, so a second call resumes a stopped one.
+    """
+
+    def published(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        if not folders.exists(spark, f"{out}/{name}"):
+            with scratch_scope(spark), folders.staging_folder(spark, out) as staging:
+                compute().write.parquet(f"{out}/{staging}/{name}")
+                folders.move(spark, f"{out}/{staging}/{name}", f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    folders.require_apart(spark, output=out)
+    results = [Corpus(spark, sf_dir).documents]
+    for name, stage in STAGES:
+        results.append(published(name, partial(stage, spark, results[-1], sf_dir)))
+    *_, kept, placements = results
+    published("sequences", partial(assemble_sequences, kept, placements, Subwords()))
