@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from itertools import accumulate, pairwise
 
 import duckdb
 import pyarrow as pa
@@ -11,8 +12,10 @@ import pytest
 import corpus_pipeline
 from tests.comparing import assert_same_rows, rows_of, values_of
 from tests.llm.corpora import by_id, prose, sentence, with_oddities
+from tests.samples import data_files
 from tripflow.llm import queries
-from tripflow.llm.shuffles import salted_join, store
+from tripflow.llm.shuffles import salted_join
+from tripflow.llm.subwords import Subwords
 from tripflow.session import concurrently
 from tripflow.sqlfiles import sql_text
 
@@ -62,21 +65,28 @@ def test_each_pipeline_stage_removes_its_own_cases_among_odd_rows(spark, tmp_pat
     texts |= {40: " ".join(words), 41: " ".join(words[:-1]), 42: " ".join(words), 50: f"{sentence(50, 30)} {item}"}
     texts |= {60: None, 61: "", 62: sentence(62, 30_000)}
     tables = {
-        "documents": {"doc_id": list(texts), "text": list(texts.values())},
         "labels": {"doc_id": range(1, 25), "quality": [1] * 20 + [0] * 4},
         "benchmark": {"item_id": [1], "text": [item]},
     }
     for name, columns in tables.items():
         pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    docs, out = with_oddities(spark, texts), tmp_path / "out"
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.publish(spark, str(tmp_path), str(out))
 
-    docs, left, removed = with_oddities(spark, texts), set(texts), {}
-    for name, stage in corpus_pipeline.STAGES:
-        given, docs = docs, store(stage(spark, docs, str(tmp_path)))
-        removed[name] = left - set(values_of(docs, "doc_id"))
-        left -= removed[name]
-        assert docs.dtypes == given.dtypes or name == "sequence_packing"
-    assert list(removed.values()) == [{21, 22, 23, 24, 25}, set(), {41, 42, 61}, {50}, set()]
-    assert [doc_id for doc_id, row in by_id(given).items() if footer in (row["text"] or "")] == [32]
+    results = [spark.read.parquet(str(out / name)) for name, _ in corpus_pipeline.STAGES]
+    left = [set(texts), *(set(values_of(result, "doc_id")) for result in results)]
+    assert [given - kept for given, kept in pairwise(left)] == [{21, 22, 23, 24, 25}, set(), {41, 42, 61}, {50}, set()]
+    assert all(result.dtypes == docs.dtypes for result in results[:-1])
+
+    decode, packed = Subwords().encoding.decode, {}
+    for row in pq.read_table(out / "sequences").to_pylist():
+        for doc_id, (start, end) in zip(row["doc_ids"], pairwise(accumulate(row["lengths"], initial=0)), strict=True):
+            packed[doc_id] = decode(row["token_ids"][start : end - 1])
+    assert [packed[doc_id] for doc_id in (30, 32, 60)] == [sentence(30, 50), texts[32], ""] and set(packed) == left[-1]
+    written = data_files(out)
+    corpus_pipeline.publish(spark, str(tmp_path), str(out))
+    assert data_files(out) == written
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
