@@ -30,7 +30,7 @@ from tripflow.plans.release import release
 from tripflow.plans.retention import archive_before, retention_report
 from tripflow.plans.versions import VersionedStore
 from tripflow.rules import CORRECTED_RULES
-from tripflow.schema import CLEAN_LAYOUT, DAY, MONTH, ORIGIN
+from tripflow.schema import DAY, MONTH, ORIGIN
 from tripflow.scratch import materialize, scratch_folder
 from tripflow.sinks.partitioned import trip_table
 from tripflow.sinks.store import CuratedStore
@@ -111,9 +111,7 @@ def append_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the clean trips to a new warehouse table month by month, and count them there by month and day."""
     # Stored first, since the few tasks that hold connections should not also do the deduplication.
     trips, table = materialize(Dataset(spark, data_dir).clean_trips(), MONTH), trial_table(spark)
-    for month, row_count in sorted(rows_per_month(trips).collect()):
-        table.append(trips.where(F.col(MONTH) == month), row_count)
-    table.create(CLEAN_LAYOUT)
+    table.append(trips, dict(rows_per_month(trips).collect()), trips.columns)
     return load.read_loaded(table, CURRENT_MONTHS).groupBy(MONTH, DAY).agg(F.count("*").alias("trips"))
 
 

@@ -9,22 +9,24 @@ import logging
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
+from itertools import batched
 from typing import Any, NamedTuple, Self
 from urllib.parse import unquote, urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow import folders
 from tripflow.functions.numbers import finite
-from tripflow.schema import Layout
+from tripflow.schema import MONTH, Layout
 from tripflow.scratch import scratch_folder
-from tripflow.session import is_one_process, literal_table
+from tripflow.session import concurrently, is_one_process, literal_table
 
 log = logging.getLogger(__name__)
 
@@ -167,30 +169,50 @@ class WarehouseTable:
             undo()
         raise LoadError(f"{self.name} did not receive exactly {expected} rows in {self.attempts} attempts")
 
-    def append(self, trips: DataFrame, expected: int) -> Receipt:
-        """Append exactly the ``expected`` trips or none, creating the table if it is absent.
+    def append(self, trips: DataFrame, expected: Mapping[int, int], columns: Sequence[str]) -> dict[int, Receipt]:
+        """Append these columns of exactly the ``expected`` trips of each month, creating the table if it is absent.
 
-        They go to a staging table of this call first, and reach the table in one transaction. A repeated
-        task costs the whole call, so send a large load in chunks.
+        A month goes to a staging table of its own, and from there to the table in one transaction. It thus
+        arrives whole or not at all, and a repeated task has only its own month sent again. The connections
+        are shared among a few months, because writers of one table wait for each other.
         """
-        schema = _NAME_PARTS.fullmatch(self.name)["schema"]
-        stage = replace(self, name=f"{schema}tripflow_stage_{uuid.uuid4().hex[:12]}")
-
-        def drop_stage() -> None:
-            if stage.exists():
-                stage.execute(f"DROP TABLE {stage.name}")
+        layout, receipts = dict(trips.select(*columns).dtypes), {}
+        for months in batched(sorted(expected), max(1, self.connections // 2)):
+            with ExitStack() as cleanup:
+                stages = [cleanup.enter_context(self._stage(layout, self.connections // len(months))) for _ in months]
+                fills = [
+                    partial(stage._fill, trips.where(F.col(MONTH) == month).select(*columns), expected[month])
+                    for month, stage in zip(months, stages, strict=True)
+                ]
+                filled = concurrently(self.spark, fills, at_once=len(fills))
+                for month, stage, receipt in zip(months, stages, filled, strict=True):
+                    self._promote(stage, columns)
+                    log.info("appended %d rows of month %d to %s", receipt.loaded_rows, month, self.name)
+                    receipts[month] = receipt
+        self.create(layout)
+        return receipts
 
+    @contextmanager
+    def _stage(self, layout: Layout, connections: int) -> Iterator[Self]:
+        name = f"{_NAME_PARTS.fullmatch(self.name)['schema']}tripflow_stage_{uuid.uuid4().hex[:12]}"
+        stage = replace(self, name=name, connections=connections)
+        stage.create(layout)
         try:
-            receipt = stage._send_counted(trips, expected, "1 = 1", drop_stage)
-            if self.exists():
-                columns = ", ".join(f'"{name}"' for name in trips.columns)
-                self.execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {stage.name}")
-            else:
-                rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby") else "ALTER TABLE {} RENAME TO {}"
-                self.execute(rename.format(stage.name, self.name.removeprefix(schema)))
-            return receipt
+            yield stage
         finally:
-            drop_stage()
+            if stage.exists():
+                stage.execute(f"DROP TABLE {name}")
+
+    def _fill(self, trips: DataFrame, expected: int) -> Receipt:
+        return self._send_counted(trips, expected, "1 = 1", partial(self.execute, f"TRUNCATE TABLE {self.name}"))
+
+    def _promote(self, stage: Self, columns: Sequence[str]) -> None:
+        if self.exists():
+            listed = ", ".join(f'"{name}"' for name in columns)
+            self.execute(f"INSERT INTO {self.name} ({listed}) SELECT {listed} FROM {stage.name}")
+        else:
+            rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby") else "ALTER TABLE {} RENAME TO {}"
+            self.execute(rename.format(stage.name, self.name.removeprefix(_NAME_PARTS.fullmatch(self.name)["schema"])))
 
     def delete_where(self, column: str, values: Collection[int]) -> None:
         """Delete the rows that have one of these values in an integer column."""
