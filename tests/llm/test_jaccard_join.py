@@ -5,10 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.comparing import rows_of
+from tests.comparing import rows_of, values_of
 from tests.llm.corpora import by_id, documents, prose, with_oddities
+from tripflow.llm import jaccard_join
 from tripflow.llm.components import components
-from tripflow.llm.jaccard_join import Similarity, jaccard_classes
+from tripflow.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_classes
 from tripflow.llm.lsh_forest import Forest, candidate_edges
 from tripflow.session import literal_table
 
@@ -41,14 +42,32 @@ def test_links_match_brute_force_when_a_third_of_the_documents_is_one_family(spa
         for _ in range(chance.randrange(4)):
             words[chance.randrange(150)] = f"edit{chance.randrange(5)}"
         texts[doc_id] = " ".join(words)
-    assert by_id(jaccard_classes(documents(spark, texts), block_documents=32)) == brute_force(texts)
+    docs, expected = documents(spark, texts), brute_force(texts)
+    assert by_id(jaccard_classes(docs, block_documents=32)) == expected
+    kept = drop_near_duplicates(docs, block_documents=32)
+    assert values_of(kept, "doc_id") == sorted({row["class_id"] for row in expected.values()})
+
+
+def test_a_large_group_of_close_copies_is_verified_in_linear_work(spark, monkeypatch):
+    verified, tile_rows = jaccard_join._verified, []
+
+    def counted(tiles, similarity):
+        tile_rows.append(tiles.count())
+        return verified(tiles, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counted)
+    words = prose(0, 150)
+    texts = {n: " ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]]) for n in range(3200)}
+    found = jaccard_classes(documents(spark, texts), block_documents=32)
+    assert values_of(found, "class_id", "n_links") == [(0, 3199)] * 3200 and sum(tile_rows) < 3300
 
 
 def test_threshold_chains_and_odd_rows(spark):
     words, other, long = prose(1, 200), prose(2, 104), prose(3, 50_000)
     parts = {1: words[:104], 2: words[:84], 3: words[:68], 4: other, 5: other[:83], 6: long, 7: long[:41_000]}
     texts = {doc_id: " ".join(own) for doc_id, own in parts.items()}
-    texts |= {8: None, 9: "", 10: " ", 11: "two words", 12: "Two\nWORDS", 13: "two words more", 14: " ".join(long[:9000])}
+    texts |= {8: None, 9: "", 10: " "}
+    texts |= {11: "two words", 12: "Two\nWORDS", 13: "two words more", 14: " ".join(long[:9000])}
     found = by_id(jaccard_classes(with_oddities(spark, texts)))
     assert found == brute_force(texts)
     assert [found[doc_id]["class_id"] for doc_id in texts] == [1, 1, 1, 4, 5, 6, 6, 8, 8, 8, 11, 11, 13, 14]

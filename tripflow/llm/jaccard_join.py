@@ -2,18 +2,22 @@
 
 Documents with the same shingles are reduced to one, an LSH forest gathers the others into clusters of candidates,
 and each cluster is verified exactly. A cluster is cut into blocks, and a task multiplies the incidence matrices
-of two blocks. It returns each document's number of links and a spanning forest, so pairs never become rows.
+of two blocks, a *tile*. It returns each document's number of links and a spanning forest, so pairs never become rows.
+
+A cluster of several blocks is first compared with its most central member alone. The Jaccard distance is a metric,
+so the members close to that centre, the *core*, are all linked with each other and need no tile between them. A huge
+group of close copies thus takes linear time; only its outliers are compared with everyone.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm import arrays
@@ -22,6 +26,7 @@ from tripflow.llm.corpus import texts_of, unique_documents
 from tripflow.llm.lsh_forest import Forest, candidate_edges
 from tripflow.llm.shuffles import salted_join, store
 
+BLOCK_DOCUMENTS = 1024
 _BLOCK_SHINGLES = 500_000
 _MATRIX_CELLS = 4_000_000
 
@@ -68,21 +73,6 @@ def _sketches(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataF
     return texts.mapInArrow(sketch, "doc_id bigint, set_digest binary, n_shingles bigint, signature binary")
 
 
-def _tiles(clusters: DataFrame, sets: DataFrame, texts: DataFrame, block_documents: int) -> DataFrame:
-    """Each candidate's text, once for every pair of blocks ``low`` and ``high`` of which its own is one."""
-    members = store(clusters.join(sets.select("doc_id", "copies", "n_shingles"), "doc_id"))
-    needed = F.greatest(F.count("*") / block_documents, F.sum("n_shingles") / _BLOCK_SHINGLES)
-    sizes = store(members.groupBy("root").agg(F.count("*").alias("size"), F.ceil(needed).alias("n_blocks")))
-    return (
-        salted_join(members, sizes, "root", "size")
-        .join(texts, "doc_id")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("root", "low", "high", "block", "doc_id", "copies", "text")
-    )
-
-
 def _intersections(shingles: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many shingles each of the ``left`` sets shares with each other set among the ``right`` ones."""
     order = np.argsort(shingles)
@@ -109,25 +99,72 @@ def _verified(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         shingles, offsets = similarity.shingle_sets(tile["text"].combine_chunks())
         sizes = np.diff(offsets)
         shared = _intersections(shingles, sizes, left, right)
-        linked = (shared / (sizes[left, None] + sizes[right] - shared) >= similarity.threshold) & (left[:, None] != right)
+        jaccard = shared / (sizes[left, None] + sizes[right] - shared)
+        linked = (jaccard >= similarity.threshold) & (left[:, None] != right)
         n_links = np.zeros(len(tile), np.int64)
         n_links[left], n_links[right] = linked @ copies[right], copies[left] @ linked
         rows, columns = np.nonzero(linked)
         parents = doc_ids[least_connected(len(tile), left[rows], right[columns])]
         return pa.table({"doc_id": doc_ids, "parent": parents, "n_links": n_links}).filter(n_links > 0)
 
-    return tiles.groupBy("root", "low", "high").applyInArrow(verify, "doc_id bigint, parent bigint, n_links bigint")
+    by_tile = tiles.select("root", "low", "high", "block", "doc_id", "copies", "text").groupBy("root", "low", "high")
+    return by_tile.applyInArrow(verify, "doc_id bigint, parent bigint, n_links bigint")
 
 
-def jaccard_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest(), block_documents: int = 1024
-) -> DataFrame:
-    """Each ``doc_id`` with its ``class_id`` and ``n_links``, the number of other documents similar to it.
+def _blocks_for(chosen: Column, block_documents: int) -> Column:
+    shingles = F.sum(F.when(chosen, F.col("n_shingles")))
+    return F.ceil(F.greatest(F.count_if(chosen) / block_documents, shingles / _BLOCK_SHINGLES))
 
-    A class holds the documents that links connect, directly or not, and is named after its least ``doc_id``.
-    No link is false, and neither a node nor a cluster is ever cut short. Null and empty texts form one class;
-    a repeated ``doc_id`` is one document and has no link with itself.
-    """
+
+def _block_among(n_blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), n_blocks)
+
+
+def _with_cores(members: DataFrame, texts: DataFrame, to_centre: Similarity, block_documents: int) -> DataFrame:
+    """The members with ``in_core``: whether their cluster is large and they are that similar to its centre."""
+    clusters = members.groupBy("root").agg(
+        F.count("*").alias("size"),
+        _blocks_for(F.lit(True), block_documents).alias("n_blocks"),
+        F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("centre"),
+    )
+    large = store(clusters.where("n_blocks > 1"))
+    if large.isEmpty():
+        return members.withColumn("in_core", F.lit(False))
+    # The centre is block -1, which forms a tile with every other block.
+    tiles = (
+        salted_join(members, large, "root", "size")
+        .join(texts, "doc_id")
+        .withColumn("block", F.when(F.col("doc_id") == F.col("centre"), -1).otherwise(_block_among("n_blocks")))
+        .selectExpr("*", "-1 AS low", "explode(IF(block < 0, sequence(0, n_blocks - 1), array(block))) AS high")
+    )
+    core = _verified(tiles, to_centre).select("doc_id", F.lit(True).alias("in_core")).distinct()
+    return store(members.join(core, "doc_id", "left").fillna({"in_core": False}))
+
+
+def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
+    """Rows as those of ``_verified``, from each core and from the tiles of all other pairs of blocks."""
+    in_core = F.col("in_core")
+    clusters = members.groupBy("root").agg(
+        F.count("*").alias("size"),
+        _blocks_for(~in_core, block_documents).alias("n_outer"),
+        _blocks_for(in_core, block_documents).alias("n_inner"),
+        F.min(F.when(in_core, F.col("doc_id"))).alias("core_first"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+    )
+    placed = salted_join(members, store(clusters), "root", "size")
+    block = F.when(in_core, F.col("n_outer") + _block_among("n_inner")).otherwise(_block_among("n_outer"))
+    tiles = (
+        placed.where("n_outer > 0")
+        .withColumn("block", block)
+        .join(texts, "doc_id")
+        .selectExpr("*", "explode(sequence(0, n_outer + IF(in_core, 0, n_inner) - 1)) AS other")
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    )
+    cores = placed.where(in_core).selectExpr("doc_id", "core_first AS parent", "core_copies - copies AS n_links")
+    return _verified(tiles, similarity).union(cores)
+
+
+def _classes(docs: DataFrame, similarity: Similarity, forest: Forest, block_documents: int, core: float) -> DataFrame:
     texts = texts_of(docs)
     sketches = store(_sketches(texts, similarity, forest))
     sets = store(
@@ -135,8 +172,14 @@ def jaccard_classes(
             *(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "signature")), F.count("*").alias("copies")
         )
     )
-    clusters = components(candidate_edges(sets, forest, similarity.threshold))
-    verified = store(_verified(_tiles(clusters, sets, texts, block_documents), similarity))
+    edges = store(candidate_edges(sets, forest, similarity.threshold))
+    # The member that lies in the most crowded nodes is the most typical one.
+    candidates = components(edges).join(edges.groupBy("doc_id").agg(F.sum("size").alias("centrality")), "doc_id")
+    members = store(candidates.join(sets.select("doc_id", "copies", "n_shingles"), "doc_id").join(texts, "doc_id"))
+    own_texts = members.select("doc_id", "text")
+    members = _with_cores(members.drop("text"), own_texts, replace(similarity, threshold=core), block_documents)
+    verified = store(_links(members, own_texts, similarity, block_documents))
+
     links = verified.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")).join(components(verified), "doc_id")
     classes = sets.join(links, "doc_id", "left").select(
         "set_digest",
@@ -144,12 +187,33 @@ def jaccard_classes(
         F.coalesce("root", "doc_id").alias("class_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    members = salted_join(sketches.select("doc_id", "set_digest"), store(classes), "set_digest", "copies")
-    return members.select("doc_id", "class_id", "n_links")
+    everyone = salted_join(sketches.select("doc_id", "set_digest"), store(classes), "set_digest", "copies")
+    return everyone.select("doc_id", "class_id", "n_links")
+
+
+def jaccard_classes(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    forest: Forest = Forest(),
+    block_documents: int = BLOCK_DOCUMENTS,
+) -> DataFrame:
+    """Each ``doc_id`` with its ``class_id`` and ``n_links``, the number of other documents similar to it.
 
+    A class holds the documents that links connect, directly or not, and is named after its least ``doc_id``.
+    No link is false, and neither a node nor a cluster is ever cut short. Null and empty texts form one class;
+    a repeated ``doc_id`` is one document and has no link with itself.
+    """
+    return _classes(docs, similarity, forest, block_documents, core=(1 + similarity.threshold) / 2)
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    forest: Forest = Forest(),
+    block_documents: int = BLOCK_DOCUMENTS,
+) -> DataFrame:
     """The document with the least ``doc_id`` of each of the ``jaccard_classes``."""
-    surplus = jaccard_classes(docs, similarity).where("doc_id != class_id").select("doc_id")
-    kept, surplus = unique_documents(docs), store(surplus)
+    # Links need not be counted here, so a core can take in everyone who is linked with the centre.
+    classes = _classes(docs, similarity, forest, block_documents, core=similarity.threshold)
+    kept, surplus = unique_documents(docs), store(classes.where("doc_id != class_id").select("doc_id"))
     return kept.join(surplus, kept["doc_id"] == surplus["doc_id"], "left_anti")

@@ -104,9 +104,9 @@ def _entered_nodes(leaves: DataFrame, forest: Forest, threshold: float, shortest
 
 
 def candidate_edges(signatures: DataFrame, forest: Forest, threshold: float) -> DataFrame:
-    """Edges from each ``doc_id`` to the least ``parent`` that it meets in a node: one per member, not per pair."""
+    """An edge from each ``doc_id`` in a node to the least ``parent`` there, with the node's ``size``; never pairs."""
     shortest = forest.shortest_prefix(threshold)
     leaves = store(_shared_leaves(signatures, forest, shortest))
     entered = store(_entered_nodes(leaves, forest, threshold, shortest))
     nodes = entered.groupBy("node").agg(F.min("doc_id").alias("parent"), F.count("*").alias("size"))
-    return salted_join(entered, store(nodes.where("size > 1")), "node", "size").select("doc_id", "parent")
+    return salted_join(entered, store(nodes.where("size > 1")), "node", "size").drop("node")
