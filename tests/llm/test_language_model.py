@@ -13,7 +13,7 @@ from tripflow.llm.subwords import Subwords
 from tripflow.llm.word_model import count_words, unigram_scores
 from tripflow.sqlfiles import sql_text
 
-SMALL = Architecture(context=6, stride=4, width=3, hidden=5, classes=4, embeddings=8)
+SMALL = Architecture(context=6, stride=4, width=4, hidden=5, classes=4, embeddings=8)
 IDS, OFFSETS = np.random.default_rng(11).integers(0, 11, 31), np.array([0, 0, 3, 7, 12, 31])
 
 
@@ -48,12 +48,11 @@ def test_windows_score_each_token_once_from_earlier_tokens_only(model):
 
 
 def test_the_gradient_matches_finite_differences(model):
-    windows, n_targets, _ = model.windows(IDS, OFFSETS)
-    weights, gradient = model.weights, model.gradient(SMALL.named(model.weights), windows, n_targets)
+    weights, gradient = model.weights, model.gradient(IDS, OFFSETS)
 
     def loss(shift):
         model.weights = weights + shift
-        return -model.log10_probabilities(IDS, OFFSETS).sum() * math.log(10) / n_targets.sum()
+        return -model.log10_probabilities(IDS, OFFSETS).sum() * math.log(10) / (len(IDS) + len(OFFSETS) - 1)
 
     differences = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
     assert gradient == pytest.approx(differences, abs=1e-6)

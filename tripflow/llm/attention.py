@@ -16,10 +16,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tripflow.llm import arrays
 
 _BATCH_WINDOWS = 64
+_BLOCK_COLUMNS = 896
 
 # Scores are clipped to this before a softmax, which keeps their exponentials finite.
 _LARGEST_SCORE = 30
 
+# Parameters, or their gradients, by name.
+Named = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -33,8 +37,8 @@ class Architecture:
     embeddings: int = 2048
 
     def __post_init__(self):
-        if not 1 <= self.stride <= self.context:
-            raise ValueError("stride must be between 1 and context")
+        if not 1 <= self.stride <= self.context or self.width % 2:
+            raise ValueError("stride must be between 1 and context, and width even")
 
     def shapes(self) -> dict[str, tuple[int, ...]]:
         """The shape of each parameter. The last hidden unit is always 1, so its output weights are the biases."""
@@ -48,7 +52,7 @@ class Architecture:
             "output": (self.classes, self.hidden),
         }
 
-    def named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+    def named(self, flat: np.ndarray) -> Named:
         """Views of the parameters in one flat vector."""
         shapes = self.shapes()
         parts = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes.values()])[:-1])
@@ -59,6 +63,7 @@ class _Pass(NamedTuple):
     """What the forward pass leaves for the backward pass. The dense layers have one column per token."""
 
     embedded: np.ndarray
+    keys: np.ndarray
     tokens: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
@@ -68,6 +73,26 @@ class _Pass(NamedTuple):
     logits: np.ndarray
 
 
+def _clipped(scores: np.ndarray) -> np.ndarray:
+    """Scores are hardly ever out of range, and finding that out is much faster than clipping them."""
+    is_within = -_LARGEST_SCORE <= scores.min() and scores.max() <= _LARGEST_SCORE
+    return scores if is_within else scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE)
+
+
+def _product(weights: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """``weights @ columns``, in blocks small enough for BLAS to multiply them without copying."""
+    product = np.empty((len(weights), columns.shape[1]), columns.dtype)
+    for start in range(0, columns.shape[1], _BLOCK_COLUMNS):
+        block = slice(start, start + _BLOCK_COLUMNS)
+        np.matmul(weights, columns[:, block], out=product[:, block])
+    return product
+
+
+def _in_columns(rows: np.ndarray) -> np.ndarray:
+    """The flat position of one given row in each column of a matrix."""
+    return rows.ravel() * rows.size + np.arange(rows.size)
+
+
 def _equal_mass_classes(falling_shares: np.ndarray, n_classes: int) -> np.ndarray:
     """Class numbers that give each class an equal part of what the earlier ones have left, and one member at least."""
     classes, start = np.zeros(len(falling_shares), np.int64), 0
@@ -108,10 +133,11 @@ class AttentionModel:
         named["distance_bias"][:] = -np.log1p(np.arange(shape.context))
         named["hidden_bias"][:], named["output"][:] = 0.1, 0
         named["output"][:, -1] = np.log(np.maximum(class_shares, 1e-30))
-        self._cells = np.arange(shape.embeddings * shape.width).reshape(-1, shape.width)
-        self._distances = np.arange(shape.context - shape.stride, shape.context)[:, None] - np.arange(shape.context)
+        self._pairs = np.arange(shape.embeddings * shape.width // 2).reshape(shape.embeddings, -1)
+        distances = np.arange(shape.context - shape.stride, shape.context)[:, None] - np.arange(shape.context)
+        self._distances, self._is_past = distances.clip(0), distances >= 0
 
-    def windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows of ``context + 1`` ids, how many targets each has, and the offsets of each text's rows.
 
         Every token and the end of each text is the target of exactly one row, and no row sees another text.
@@ -126,85 +152,124 @@ class AttentionModel:
         windows = sliding_window_view(padded, context + 1)[bases[owners] + shifts]
         return windows, np.minimum(lengths[owners] + 1 - shifts, stride), arrays.offsets_of(n_windows)
 
-    def _forward(self, named: dict[str, np.ndarray], rows: np.ndarray) -> _Pass:
+    def _gate(self, named: Named) -> np.ndarray:
+        """The factor on each target's attention to each place: that of their distance, and zero for the future."""
+        return np.exp(named["distance_bias"]).take(self._distances) * self._is_past
+
+    def _forward(self, named: Named, rows: np.ndarray) -> _Pass:
         context, stride, width = self.shape.context, self.shape.stride, self.shape.width
         embedded = named["embedding"].take(rows, axis=0)
         tokens = embedded[:, -stride:].reshape(-1, width)
         queries = (tokens @ named["query"]).reshape(-1, stride, width)
-        attention = queries @ embedded.transpose(0, 2, 1)
-        np.exp(attention.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
-        attention *= np.exp(named["distance_bias"])[self._distances] * (self._distances >= 0)
+        keys = embedded.mT.copy()
+        attention = queries @ keys
+        np.exp(_clipped(attention), out=attention)
+        attention *= self._gate(named)
         sums = attention.reshape(-1, context) @ np.ones((context, width), attention.dtype)
         contexts = (attention @ embedded).reshape(-1, width) / sums
         hidden = named["from_token"] @ tokens.T
         hidden += named["from_context"] @ contexts.T
         hidden += named["hidden_bias"]
         hidden[-1] = 1
-        logits = named["output"] @ hidden.clip(0, np.inf, out=hidden)
-        logits.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=logits)
-        return _Pass(embedded, tokens, queries, attention, sums, contexts, hidden, logits)
+        logits = _clipped(_product(named["output"], np.maximum(hidden, np.zeros_like(hidden[0]), out=hidden)))
+        return _Pass(embedded, keys, tokens, queries, attention, sums, contexts, hidden, logits)
+
+    def _targets(self, windows: np.ndarray, n_targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The class of each window's targets, and which of them are no padding."""
+        stride = self.shape.stride
+        return self.class_of.take(windows[:, -stride:]), np.arange(stride) < n_targets[:, None]
 
-    def gradient(self, named: dict[str, np.ndarray], windows: np.ndarray, n_targets: np.ndarray) -> np.ndarray:
-        """The flat gradient of the mean negative log probability of the windows' targets."""
-        shape, precision, rows = self.shape, named["query"].dtype, self.row_of.take(windows[:, :-1])
+    def _backward(self, named: Named, rows: np.ndarray, classes: np.ndarray, is_target: np.ndarray, out: Named) -> None:
+        """Fill ``out`` with the gradient of the mean negative log probability of the targets."""
+        shape, precision = self.shape, named["query"].dtype
         stride, width, done = shape.stride, shape.width, self._forward(named, rows)
-        shares = ((np.arange(stride) < n_targets[:, None]).ravel() / n_targets.sum()).astype(precision)
+        shares, ones = is_target.ravel() / precision.type(np.count_nonzero(is_target)), np.ones(classes.size, precision)
 
         d_logits = np.exp(done.logits, out=done.logits)
-        d_logits *= shares / d_logits.sum(axis=0)
-        d_logits[self.class_of.take(windows[:, -stride:]).ravel(), np.arange(len(shares))] -= shares
-        d_hidden = named["output"].T @ d_logits
+        d_logits *= shares / (np.ones(shape.classes, precision) @ d_logits)
+        d_logits.ravel()[_in_columns(classes)] -= shares
+        d_hidden = _product(named["output"].T, d_logits)
         d_hidden *= done.hidden > 0
         d_hidden[-1] = 0
 
         d_mixed = d_hidden.T @ named["from_context"] / done.attention_sums
         expected = (d_mixed * done.contexts) @ np.ones((width, shape.context), precision)
         d_mixed = d_mixed.reshape(-1, stride, width)
-        d_scores = d_mixed @ done.embedded.transpose(0, 2, 1)
+        d_scores = d_mixed @ done.keys
         d_scores -= expected.reshape(d_scores.shape)
         d_scores *= done.attention
         d_queries = (d_scores @ done.embedded).reshape(-1, width)
-        d_embedded = done.attention.transpose(0, 2, 1) @ d_mixed
-        d_embedded += d_scores.transpose(0, 2, 1) @ done.queries
-        d_tokens = d_hidden.T @ named["from_token"] + d_queries @ named["query"].T
+        d_embedded = done.attention.mT @ d_mixed
+        d_embedded += d_scores.mT @ done.queries
+        d_tokens = d_hidden.T @ named["from_token"] + d_queries @ named["query"].T.copy()
         d_embedded[:, -stride:] += d_tokens.reshape(-1, stride, width)
 
-        parts = {
-            "embedding": np.bincount(self._cells.take(rows, axis=0).ravel(), d_embedded.ravel(), self._cells.size),
-            "query": done.tokens.T @ d_queries,
-            "distance_bias": np.bincount(self._distances.clip(0).ravel(), d_scores.sum(axis=0).ravel()),
-            "from_token": d_hidden @ done.tokens,
-            "from_context": d_hidden @ done.contexts,
-            "hidden_bias": d_hidden @ np.ones_like(shares),
-            "output": d_logits @ done.hidden.T,
-        }
-        return np.concatenate([parts[name].ravel() for name in named], dtype=precision)
+        # Two neighbouring values are scattered as one complex number, which halves the slowest step.
+        pair, places = np.result_type(precision, np.complex64), self._pairs.take(rows, 0)
+        out["embedding"][:] = 0
+        np.add.at(out["embedding"].ravel().view(pair), places.ravel(), d_embedded.ravel().view(pair))
+        by_place = ones[: len(rows)] @ d_scores.reshape(len(rows), -1)
+        out["distance_bias"][:] = np.bincount(self._distances.ravel(), by_place)
+        out["query"][:] = done.tokens.T @ d_queries
+        out["from_token"][:] = d_hidden @ done.tokens
+        out["from_context"][:] = d_hidden @ done.contexts
+        out["hidden_bias"][:, 0] = d_hidden @ ones
+        out["output"][:] = d_logits @ done.hidden.T
+
+    def gradient(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The gradient of the mean negative log probability of all tokens of a few short texts."""
+        (windows, n_targets, _), gradient = self._windows(ids, offsets), np.zeros_like(self.weights)
+        batch = self.row_of.take(windows[:, :-1]), *self._targets(windows, n_targets)
+        self._backward(self.shape.named(self.weights), *batch, out=self.shape.named(gradient))
+        return gradient
 
     def trained_weights(self, ids: np.ndarray, offsets: np.ndarray, learning_rate: float) -> np.ndarray:
         """The weights after one pass of Adam over all tokens of these texts. The model itself stays as it is."""
-        windows, n_targets, _ = self.windows(ids, offsets)
-        order = np.random.default_rng(0).permutation(len(windows))
-        batches = np.array_split(order, math.ceil(len(order) / _BATCH_WINDOWS))
-        weights, mean, square = self.weights.copy(), np.zeros_like(self.weights), np.zeros_like(self.weights)
-        named = self.shape.named(weights)
-        for step, batch in enumerate(batches, 1):
+        windows, n_targets, _ = self._windows(ids, offsets)
+        order, n_steps = np.random.default_rng(0).permutation(len(windows)), math.ceil(len(windows) / _BATCH_WINDOWS)
+        columns = self.row_of.take(windows[order, :-1]), *self._targets(windows[order], n_targets[order])
+        weights, (gradient, mean, square) = self.weights.copy(), np.zeros((3, len(self.weights)), self.weights.dtype)
+        named, named_gradient = self.shape.named(weights), self.shape.named(gradient)
+        for step, batch in enumerate(zip(*(np.array_split(column, n_steps) for column in columns), strict=True), 1):
+            self._backward(named, *batch, out=named_gradient)
             # The offset keeps the moments of unused embeddings from decaying into slow subnormal numbers.
-            gradient = self.gradient(named, windows[batch], n_targets[batch]) + 1e-15
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            rate = learning_rate * (1 - (step - 1) / len(batches)) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            weights -= rate * mean / (np.sqrt(square) + 1e-8)
+            gradient += 1e-15
+            # The moments are decaying sums rather than means, so that every update works in place.
+            mean *= 0.9
+            mean += gradient
+            square *= 0.99
+            square += np.square(gradient, out=gradient)
+            change = np.divide(mean, np.add(np.sqrt(square, out=gradient), 1e-7, out=gradient), out=gradient)
+            change *= learning_rate * (1 - (step - 1) / n_steps) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            weights -= change
         return weights
 
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each text, the decimal logarithm of the probability of its tokens and its end."""
-        windows, n_targets, by_text = self.windows(ids, offsets)
-        named, stride, totals = self.shape.named(self.weights), self.shape.stride, np.zeros(len(windows))
+        """For each text, the decimal logarithm of the probability of its tokens and its end.
+
+        This is the forward pass with fixed weights, so each projection is applied once to the embeddings rather
+        than to every token. The constant hidden unit carries the sum of the attention.
+        """
+        named, stride = self.shape.named(self.weights), self.shape.stride
+        keys, gate = named["embedding"], self._gate(named)
+        queries, values = keys @ named["query"], keys @ named["from_context"].T
+        own = keys @ named["from_token"].T + named["hidden_bias"].T
+        values[:, -1], own[:, -1] = 1, 0
+
+        windows, n_targets, by_text = self._windows(ids, offsets)
+        rows, (classes, is_target) = self.row_of.take(windows[:, :-1]), self._targets(windows, n_targets)
+        logs = self.log_share_in_class.take(windows[:, -stride:]).astype(keys.dtype)
         for start in range(0, len(windows), _BATCH_WINDOWS):
             batch = slice(start, start + _BATCH_WINDOWS)
-            logits = self._forward(named, self.row_of.take(windows[batch, :-1])).logits
-            targets = windows[batch, -stride:].ravel()
-            logs = logits[self.class_of.take(targets), np.arange(len(targets))] + self.log_share_in_class.take(targets)
-            logs -= np.log(np.exp(logits, out=logits).sum(axis=0))
-            totals[batch] = (logs.reshape(-1, stride) * (np.arange(stride) < n_targets[batch, None])).sum(axis=1)
-        return arrays.row_sums(totals, by_text, np.float64) / math.log(10)
+            attention = _clipped(queries.take(rows[batch, -stride:], 0) @ keys.take(rows[batch], 0).mT.copy())
+            np.exp(attention, out=attention)
+            attention *= gate
+            hidden = attention @ values.take(rows[batch], 0)
+            hidden *= 1 / hidden[:, :, -1:]
+            hidden += own.take(rows[batch, -stride:], 0)
+            np.maximum(hidden, np.zeros_like(hidden[0]), out=hidden)
+            logits = _clipped(named["output"] @ hidden.reshape(-1, self.shape.hidden).T)
+            chosen = logits.take(_in_columns(classes[batch]))
+            totals = np.ones(len(logits), logits.dtype) @ np.exp(logits, out=logits)
+            logs[batch] += (chosen - np.log(totals)).reshape(-1, stride)
+        return arrays.row_sums((logs * is_target).ravel(), by_text * stride, np.float64) / math.log(10)
