@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import binary_array, bytes_of, run_starts
 from tripflow.llm.corpus import ascii_lower, texts_of
-from tripflow.llm.shuffles import salted_join, store
+from tripflow.llm.shuffles import salted_join, store, unbroadcast
 
 _ENTRY = np.dtype([("digest", "S32"), ("n_bytes", "<i8"), ("rank", "<i8"), ("copies", "<i8")])
 _BLOCKS = "run bigint, slice bigint, entries binary"
@@ -83,7 +83,7 @@ def _tree_merge(digests: DataFrame, fan_in: int) -> DataFrame:
 
 def _require_equal_texts(members: DataFrame, texts: DataFrame, fold_case: bool) -> None:
     """Raise unless the texts of each group are equal byte for byte. Tasks reduce a group to two texts first."""
-    copies = texts.join(members.where("group_size > 1").select("doc_id", "keep_id"), "doc_id")
+    copies = texts.join(unbroadcast(members.where("group_size > 1").select("doc_id", "keep_id")), "doc_id")
     if fold_case:
         copies = copies.withColumn("text", ascii_lower(F.col("text")))
     mixed = copies.groupBy("keep_id").agg((F.min("text") != F.max("text")).alias("differ")).where("differ").first()

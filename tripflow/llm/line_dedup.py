@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.corpus import WHITE_SPACE, ascii_lower, unique_documents, whole_text
-from tripflow.llm.shuffles import salted_join, shuffle_width, store
+from tripflow.llm.shuffles import salted_join, shuffle_width, store, unbroadcast
 from tripflow.llm.sorted_runs import SortedRuns
 from tripflow.scratch import scratch_folder
 
@@ -73,7 +73,7 @@ def without_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """
     dropped = lines.groupBy("doc_id").agg(F.collect_list("line_no").alias("dropped"))
     rows = unique_documents(docs).select(F.struct("*").alias("document"))
-    joined = rows.join(dropped, F.col("document.doc_id") == F.col("doc_id"), "left").select(
+    joined = rows.join(unbroadcast(dropped), F.col("document.doc_id") == F.col("doc_id"), "left").select(
         "document",
         F.coalesce("dropped", F.array()).alias("dropped"),
         F.split(F.coalesce(F.col("document.text").cast("string"), F.lit("")), "\n").alias("lines"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm import arrays
 from tripflow.llm.corpus import WHITE_SPACE
-from tripflow.llm.shuffles import salted_join, store
+from tripflow.llm.shuffles import salted_join, store, unbroadcast
 
 # Neighbouring passages overlap in all but a few words, so those that start in one section share its text.
 _SECTION_WINDOWS = 128
@@ -68,7 +68,7 @@ def _suspects(texts: DataFrame, width: int) -> DataFrame:
     anchors = stretches.groupBy("anchor").agg(F.count("*").alias("n_stretches"), _in_several_documents())
     shared = salted_join(stretches, store(anchors.where("recurs")), "anchor", "n_stretches", how="left_semi")
     by_document = shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_windows")).alias("stretches"))
-    return texts.join(store(by_document), "doc_id")
+    return texts.join(unbroadcast(store(by_document)), "doc_id")
 
 
 def _suspect_windows(suspects: DataFrame, width: int) -> DataFrame:
@@ -147,7 +147,8 @@ def _sections(passages: DataFrame, suspects: DataFrame) -> DataFrame:
         return F.transform("sections", with_text)
 
     # Binding the words as a lambda's argument splits a text once, not once for each of its sections.
-    return suspects.join(by_document, "doc_id").select(F.inline(F.flatten(F.transform(F.array(words), with_texts))))
+    texts = F.flatten(F.transform(F.array(words), with_texts))
+    return suspects.join(unbroadcast(by_document), "doc_id").select(F.inline(texts))
 
 
 class PassageDictionary:

@@ -29,6 +29,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(widened or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def unbroadcast(rows: DataFrame) -> DataFrame:
+    """Have a join shuffle rows that grow with the corpus.
+
+    Spark would judge them by compressed file sizes and take every list for one element, so its estimate is no bound.
+    """
+    return rows.hint("merge")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, size: str, spread_by: str = "doc_id", how: str = "inner"
 ) -> DataFrame:
@@ -49,4 +57,4 @@ def salted_join(
     lane_count = F.coalesce("_lanes", F.lit(1))
     dealt = with_lane(rows, F.pmod(F.hash(spread_by), lane_count))
     repeated = with_lane(table, F.explode(F.sequence(F.lit(0), lane_count - 1)))
-    return dealt.join(repeated, [key, "_lane"], how).drop("_lane")
+    return dealt.join(unbroadcast(repeated), [key, "_lane"], how).drop("_lane")
