@@ -1,6 +1,6 @@
 """Storing intermediate results, and joining on keys that may hold a large share of all rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.scratch import materialize
@@ -43,18 +43,13 @@ def salted_join(
     """Join rows to a stored table with one row per key, whose column ``size`` says about how many rows have that key.
 
     The rows of a large key are dealt over lanes by ``spread_by``, and its table row is repeated in each lane.
-    Only the hashes and lane counts of the ``MAX_HOT_KEYS`` largest keys are broadcast; any other key holds at
-    most one row in ``MAX_HOT_KEYS`` and is joined in one lane. The result is that of a plain join.
+    Only the lane counts of the ``MAX_HOT_KEYS`` largest keys are broadcast; any other key holds at most one
+    row in ``MAX_HOT_KEYS`` and is joined in one lane. The result is that of a plain join.
     """
     lanes = F.least(F.ceil(F.col(size) / _ROWS_PER_LANE), F.lit(_MAX_LANES)).cast("int")
-    large = table.where(F.col(size) > _ROWS_PER_LANE).select(F.xxhash64(key).alias("_hash"), size)
-    hot = large.orderBy(F.desc(size), "_hash").limit(MAX_HOT_KEYS).groupBy("_hash").agg(F.max(lanes).alias("_lanes"))
-
-    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        counted = side.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(hot), "_hash", "left")
-        return counted.withColumn("_lane", lane).drop("_hash", "_lanes")
-
+    large = table.where(F.col(size) > _ROWS_PER_LANE).select(key, lanes.alias("_lanes"))
+    hot = F.broadcast(large.orderBy(F.desc("_lanes"), key).limit(MAX_HOT_KEYS))
     lane_count = F.coalesce("_lanes", F.lit(1))
-    dealt = with_lane(rows, F.pmod(F.hash(spread_by), lane_count))
-    repeated = with_lane(table, F.explode(F.sequence(F.lit(0), lane_count - 1)))
-    return dealt.join(unbroadcast(repeated), [key, "_lane"], how).drop("_lane")
+    dealt = rows.join(hot, key, "left").withColumn("_lane", F.pmod(F.hash(spread_by), lane_count))
+    repeated = table.join(hot, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lane_count - 1)))
+    return dealt.drop("_lanes").join(unbroadcast(repeated.drop("_lanes")), [key, "_lane"], how).drop("_lane")
