@@ -8,17 +8,16 @@ merely share boilerplate apart, while a large group of true near copies has no o
 """
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import mix
-from tripflow.llm.shuffles import salted_join, store
+from tripflow.llm.shuffles import store
+from tripflow.llm.sorted_tries import shared_nodes
 
 _SYMBOL_BYTES = 2
 
@@ -59,46 +58,33 @@ class Forest:
         raise ValueError(f"{self.trees} trees cannot reach a recall of {self.recall} at similarity {threshold}")
 
 
-def _node(prefix: Column) -> Column:
-    return F.xxhash64("tree", F.substr("label", F.lit(1), prefix * _SYMBOL_BYTES))
+def _node(prefix: int) -> Column:
+    return F.xxhash64("tree", F.substring("label", 1, prefix * _SYMBOL_BYTES))
 
 
-def _with_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sorted leaves that may share their node: like a neighbour, or at the edge of a batch."""
-    for batch in batches:
-        alike = np.concatenate([[True], np.diff(batch["node"].to_numpy()) == 0, [True]])
-        yield batch.filter(alike[:-1] | alike[1:]).drop_columns("node")
-
-
-def _shared_leaves(signatures: DataFrame, forest: Forest, shortest: int) -> DataFrame:
-    """The sorted tries, without the leaves that are alone even under the shortest prefix."""
+def _sorted_leaves(signatures: DataFrame, forest: Forest, shortest: int) -> DataFrame:
+    """The leaves of all tries in order, each with its ``path`` from the shortest prefix down."""
     label_bytes = forest.depth * _SYMBOL_BYTES
     trees = signatures.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))))
     label = F.substr("signature", F.col("tree") * label_bytes + 1, F.lit(label_bytes))
-    leaves = trees.select(label.alias("label"), "tree", "doc_id").withColumn("node", _node(F.lit(shortest)))
-    ordered = leaves.repartitionByRange("node", "label", "doc_id").sortWithinPartitions("node", "label")
-    return ordered.mapInArrow(_with_neighbours, "label binary, tree int, doc_id bigint")
+    leaves = trees.select(label.alias("label"), "tree", "doc_id").withColumn("top", _node(shortest))
+    ordered = leaves.repartitionByRange("top", "label", "doc_id").sortWithinPartitions("top", "label")
+    return ordered.select("doc_id", F.array(*map(_node, range(shortest, forest.depth + 1))).alias("path"))
 
 
 def _entered_nodes(leaves: DataFrame, forest: Forest, threshold: float, shortest: int) -> DataFrame:
     """The nodes that each document climbs to."""
-    prefixes = F.explode(F.sequence(F.lit(shortest), F.lit(forest.depth)))
-    steps = leaves.withColumn("prefix", prefixes).withColumn("node", _node(F.col("prefix"))).drop("label")
-    sizes = store(steps.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"))
-
     gains = [forest.gain(threshold, prefix) for prefix in range(shortest, forest.depth + 2)]
-    step_gain = F.lit([own - longer for own, longer in pairwise(gains)])[F.col("prefix") - shortest]
+    step_gain = F.lit([own - longer for own, longer in pairwise(gains)])[F.col("level")]
     # A pair meets only in nodes that both enter, so each may forgo half of the gain that is not needed.
     spare = (forest.trees * forest.gain(threshold, shortest) - forest.needed_gain) / 2
-    dearest_first = Window.partitionBy("doc_id").orderBy(F.desc("size"), "prefix", "tree")
-    downwards = Window.partitionBy("doc_id", "tree").orderBy("prefix")
+    dearest_first = Window.partitionBy("doc_id").orderBy(F.desc("size"), "level", "node")
     return (
-        salted_join(steps, sizes, "node", "size")
+        shared_nodes(leaves)
+        # Everyone enters a small node, so the nodes below it add nothing.
+        .where(F.col("size_above").isNull() | (F.col("size_above") > forest.crowd))
         .withColumn("forgone", F.sum(step_gain).over(dearest_first))
-        .withColumn("parent_size", F.lag("size").over(downwards))
         .where((F.col("size") <= forest.crowd) | (F.col("forgone") > spare))
-        # Everyone enters a small node, so the nodes below it add nothing.
-        .where(F.col("parent_size").isNull() | (F.col("parent_size") > forest.crowd))
         .select("doc_id", "node")
     )
 
@@ -106,7 +92,7 @@ def _entered_nodes(leaves: DataFrame, forest: Forest, threshold: float, shortest
 def candidate_edges(signatures: DataFrame, forest: Forest, threshold: float) -> DataFrame:
     """An edge from each ``doc_id`` in a node to the least ``parent`` there, with the node's ``size``; never pairs."""
     shortest = forest.shortest_prefix(threshold)
-    leaves = store(_shared_leaves(signatures, forest, shortest))
-    entered = store(_entered_nodes(leaves, forest, threshold, shortest))
-    nodes = entered.groupBy("node").agg(F.min("doc_id").alias("parent"), F.count("*").alias("size"))
-    return salted_join(entered, store(nodes.where("size > 1")), "node", "size").drop("node")
+    entered = store(_entered_nodes(_sorted_leaves(signatures, forest, shortest), forest, threshold, shortest))
+    ordered = entered.repartitionByRange("node", "doc_id").sortWithinPartitions("node")
+    met = shared_nodes(ordered.select("doc_id", F.array("node").alias("path")))
+    return met.select("doc_id", F.col("least").alias("parent"), "size")
