@@ -88,6 +88,38 @@ def test_whole_edited_and_partial_leaks_among_odd_rows(spark):
     assert kept.dtypes == docs.dtypes and values_of(kept, "doc_id") == [7, 8, 9, 10, 11]
 
 
+def test_excerpts_are_found_at_every_offset(spark):
+    item = sentence(7, 60)
+    words = item.split()
+    excerpts = [item[start : start + 96] for start in range(len(item) - 95)]
+    excerpts += [" ".join(words[start : start + 13]) for start in range(len(words) - 12)]
+    docs = documents(spark, enumerate(f"{'#' * 20}{excerpt}{'#' * 20}" for excerpt in [*excerpts, item[100:140]]))
+    items = benchmark(spark, {1: item})
+    assert values_of(find_leaks(docs, items), "doc_id", "start", "end", "edits") == [
+        (doc_id, 20, 20 + len(excerpt), 0) for doc_id, excerpt in enumerate(excerpts)
+    ]
+    assert values_of(drop_contaminated(docs, items), "doc_id") == [len(excerpts)]
+
+
+@pytest.mark.parametrize("hits_at_once", [50, 1_000_000])
+def test_edited_excerpts_agree_with_full_alignment_of_every_passage(hits_at_once, monkeypatch):
+    monkeypatch.setattr(qgram_filter, "_HITS_AT_ONCE", hits_at_once)
+    chance, items = random.Random(8), [sentence(8, 10), sentence(9, 10)]
+    texts = [edited(chance.choice(items)[chance.randrange(30) :][:32], chance.randrange(12), chance) for _ in range(40)]
+    expected, found = {}, {}
+    for number, item in enumerate(items):
+        runs = [" ".join(item.split()[start : start + 5]) for start in range(6)]
+        passages = [item[start : start + 30] for start in range(len(item) - 29)]
+        for passage in passages + [run for run in runs if 12 <= len(run) < 30]:
+            for owner, text in enumerate(texts):
+                if (edits := least_edits(passage, text)) <= len(passage) // 8:
+                    expected[owner, number] = min(edits, expected.get((owner, number), edits))
+    index = PassageIndex(pa.array(items), Tolerance(30, 0.125, 4, 12, passage_words=5))
+    for owner, number, _, _, edits in index.search(pa.array(texts)).tolist():
+        found[owner, number] = min(edits, found.get((owner, number), edits))
+    assert found == expected and 5 < len(found) < 35
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     docs, items = documents(spark, {1: sentence(1, 50)}), benchmark(spark, {})
     assert find_leaks(docs, items).isEmpty() and drop_contaminated(docs, items).count() == 1

@@ -1,12 +1,12 @@
 """Finding and dropping documents that contain passages of a benchmark, verbatim or lightly edited.
 
-Documents are never shuffled. The benchmark is cut into passages, and these are indexed and sent to all tasks
-``index_passages`` at a time; a benchmark with more takes one further pass over the documents for each index.
+Documents are never shuffled. Whole items are indexed and sent to all tasks in blocks with about as much text as
+``index_passages`` passages; a benchmark with more takes one further pass over the documents for each block.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,38 +18,24 @@ from tripflow.llm.corpus import WHITE_SPACE, texts_of, unique_documents, whole_t
 from tripflow.llm.qgram_filter import PassageIndex, Tolerance
 from tripflow.llm.shuffles import store
 
-# An index of this many passages of the default length takes about 90 MB.
+# A block as long as this many passages of the default length has about 4 million characters.
 INDEX_PASSAGES = 40_000
 
 _LEAKS = pa.list_(pa.struct([(name, pa.int64()) for name in ("item_id", "start", "end", "edits")]))
 
 
-def benchmark_passages(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The distinct ``item_id`` and ``passage`` to search for. The last passage of an item ends with it."""
-    width = tolerance.passage_chars
-    step = (width + 1) // 2
+def benchmark_items(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The distinct ``item_id`` and ``text`` to search for, with single spaces only."""
     text = F.trim(F.regexp_replace(whole_text(), f"[{WHITE_SPACE}]+", " "))
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), text.alias("text"))
-    last = F.greatest(F.length("text") - width, F.lit(0))
-    return (
-        items.where(F.length("text") >= tolerance.min_chars)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last + step - 1, F.lit(step))))
-        .select("item_id", F.substr("text", F.least("start", last) + 1, F.lit(width)).alias("passage"))
-        .distinct()
-    )
+    return items.where(F.length("text") >= tolerance.min_chars).distinct()
 
 
 def _leaks_in(texts: pa.Array, index: PassageIndex, item_ids: tuple[int | None, ...]) -> list[list[dict]]:
-    """For each text, its occurrences of passages, with the overlapping ones of an item joined."""
-    leaks, latest = [[] for _ in range(len(texts))], {}
-    for owner, passage, start, end, edits in sorted(index.search(texts).tolist(), key=lambda found: found[2]):
-        leak = latest.get((owner, item_ids[passage]))
-        if leak and start <= leak["end"]:
-            leak.update(end=max(end, leak["end"]), edits=min(edits, leak["edits"]))
-        else:
-            leak = {"item_id": item_ids[passage], "start": start, "end": end, "edits": edits}
-            leaks[owner].append(leak)
-            latest[owner, item_ids[passage]] = leak
+    """For each text, the stretches that repeat an item."""
+    leaks = [[] for _ in range(len(texts))]
+    for owner, item, start, end, edits in index.search(texts).tolist():
+        leaks[owner].append({"item_id": item_ids[item], "start": start, "end": end, "edits": edits})
     return leaks
 
 
@@ -62,10 +48,14 @@ def _search(index: PassageIndex, item_ids: tuple[int | None, ...]) -> Column:
 
 
 def _searches(benchmark: DataFrame, tolerance: Tolerance, index_passages: int) -> Iterator[Column]:
-    """For each index of the benchmark, the expression that lists its leaks in a row's text."""
-    for rows in batched(benchmark_passages(benchmark, tolerance).toLocalIterator(), index_passages):
-        item_ids, passages = zip(*rows, strict=True)
-        yield _search(PassageIndex(pa.array(passages), tolerance), item_ids)
+    """For each block of the benchmark, the expression that lists its leaks in a row's text."""
+    items = store(benchmark_items(benchmark, tolerance))
+    n_chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    n_blocks = math.ceil(n_chars / (index_passages * tolerance.passage_chars))
+    for number in range(n_blocks):
+        if rows := items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).collect():
+            item_ids, texts = zip(*rows, strict=True)
+            yield _search(PassageIndex(pa.array(texts), tolerance), item_ids)
 
 
 def find_leaks(

@@ -1,10 +1,12 @@
-"""Approximate search for short passages in a batch of texts, by the q-gram lemma and banded alignment.
+"""Approximate search for any passage of some items in a batch of texts, by the q-gram lemma and banded alignment.
 
 If a passage of ``m`` characters occurs with at most ``k`` edits, at least ``m + 1 - q * (k + 1)`` of its q-grams
-survive, and they lie on at most ``k + 1`` neighbouring diagonals. So shared q-grams are counted in overlapping
-bands of diagonals, and only the bands that reach this bound are aligned. The filter misses no occurrence.
+survive, and they lie on at most ``k + 1`` neighbouring diagonals. So each item's q-grams are indexed once, the shared
+ones are counted in a window that slides along overlapping bands of diagonals, and only the passages that reach this
+bound are aligned. The filter misses no occurrence, wherever in its item a passage begins.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,56 +17,99 @@ from tripflow.llm import arrays
 
 _HITS_AT_ONCE = 1_000_000
 _ALIGNMENTS_AT_ONCE = 4096
+_ROWS_AT_ONCE = 16
 _MAX_SLOT_BITS = 23
 _NO_CHARACTER = 0xFFFFFFFF
 
+# A passage can spend its edits on the text around a leak, so it widens one only if each edit gains more characters.
+_EDGE_CHARS_PER_EDIT = 3
+
 
 @dataclass(frozen=True)
 class Tolerance:
-    """What counts as a leak: ``passage_chars`` characters of an item, with ``error_rate`` edits per character.
+    """What counts as a leak: any passage of an item, with ``error_rate`` edits per character.
 
-    An item is searched as passages that overlap by half, or whole if it is shorter than one. Items under
-    ``min_chars``, such as "yes", occur by chance and are no evidence. Case and runs of white space do not matter.
+    A passage is any ``passage_chars`` characters in a row, any ``passage_words`` words in a row that are shorter than
+    that, or a whole item that is. Passages under ``min_chars``, such as "yes", occur by chance and are no evidence.
+    Case and runs of white space do not matter.
     """
 
     passage_chars: int = 96
     error_rate: float = 0.1
     q: int = 8
     min_chars: int = 24
+    passage_words: int = 13
 
     def __post_init__(self):
         if not 1 <= self.q <= min(8, self.min_chars) or self.min_chars > self.passage_chars:
             raise ValueError("q must be 1 to 8, and q <= min_chars <= passage_chars")
         if not 0 <= self.error_rate < 1 / self.q:
             raise ValueError("error_rate must be below 1 / q, or edits could destroy every q-gram")
+        if self.passage_words < 1:
+            raise ValueError("passage_words must be at least 1")
 
     def edit_budget(self, lengths: np.ndarray) -> np.ndarray:
         """The edits allowed in passages of these lengths; never so many that no q-gram need survive."""
         return np.minimum(np.floor(lengths * self.error_rate + 1e-9).astype(np.int64), lengths // self.q - 1)
 
 
+def _joined(occurrences: np.ndarray) -> np.ndarray:
+    """Columns of text, item, start, end and edits, with the overlapping ones of a text and item made one."""
+    owners, items, starts, ends, edits = occurrences[:, np.lexsort(occurrences[2::-1])]
+    apart = arrays.owners_of(np.diff(arrays.run_starts(owners, items), append=len(owners))) << 32
+    firsts = np.flatnonzero(apart + starts > np.append(-1, np.maximum.accumulate(apart + ends)[:-1]))
+    leaks, costs = arrays.owners_of(np.diff(firsts, append=len(owners))), edits * _EDGE_CHARS_PER_EDIT
+    opening, closing = (np.lexsort([edits, costs + edge, leaks])[firsts] for edge in (starts, -ends))
+    return np.stack([owners[firsts], items[firsts], starts[opening], ends[closing], np.minimum.reduceat(edits, firsts)])
+
+
 class PassageIndex:
-    """The q-grams of some passages, which must have single spaces only."""
+    """The q-grams and passages of some items, which must have single spaces only and ``min_chars`` at least."""
 
-    def __init__(self, passages: pa.Array, tolerance: Tolerance):
+    def __init__(self, items: pa.Array, tolerance: Tolerance):
         self.q, self.longest = tolerance.q, tolerance.passage_chars
-        self.lengths = pc.utf8_length(passages).to_numpy().astype(np.int64)
-        self.budgets = tolerance.edit_budget(self.lengths)
-        self.least_hits = self.lengths + 1 - self.q * (self.budgets + 1)
         # A band is two neighbouring bins of diagonals, so any k + 1 diagonals lie within one band.
-        self.bin_bits = int(self.budgets.max()).bit_length()
+        self.bin_bits = int(tolerance.edit_budget(np.array(self.longest))).bit_length()
         self.band = 2 << self.bin_bits
-        self.codes, self.starts = self._code_points(passages)
-
-        n_grams = self.lengths - self.q + 1
-        self.slot_bits = min(_MAX_SLOT_BITS, int(n_grams.sum()).bit_length() + 3)
-        slots = self._slots(self.codes)[arrays.ranges(self.starts, n_grams)]
-        # Adding a text position to an entry gives the passage in the high half and the diagonal in the low half.
-        entries = (arrays.owners_of(n_grams) << 32) + self.longest + self.band - arrays.ranges(0, n_grams)
-        self.entries = entries[np.argsort(slots)]
+        self.codes, self.item_starts = self._code_points(items)
+        item_lengths = pc.utf8_length(items).to_numpy().astype(np.int64)
+
+        self.starts, self.lengths = self._passages(item_lengths, tolerance)
+        self.budgets = tolerance.edit_budget(self.lengths).astype(np.int32)
+        self.least_hits = self.lengths + 1 - self.q * (self.budgets + 1)
+        self.passage_offsets = arrays.offsets_of(np.bincount(self.starts, minlength=len(self.codes))).astype(np.int32)
+        # For each q-gram, the fewest hits that any passage around it needs.
+        self.least_around = np.ones(len(self.codes), np.int32)
+        for least in np.unique(self.least_hits)[::-1]:
+            starts, lengths = self.starts[self.least_hits == least], self.lengths[self.least_hits == least]
+            ends = np.maximum.accumulate(starts + lengths - self.q + 1)
+            starts[1:] = np.maximum(starts[1:], ends[:-1])
+            self.least_around[arrays.ranges(starts, ends - starts)] = least
+
+        places = arrays.ranges(self.item_starts, item_lengths - self.q + 1)
+        self.slot_bits = min(_MAX_SLOT_BITS, len(places).bit_length() + 3)
+        slots = self._slots(self.codes)[places]
+        self.entries = places[np.argsort(slots)].astype(np.int32)
         sizes = np.bincount(slots, minlength=1 << self.slot_bits)
         self.occupied, self.slot_offsets = sizes > 0, arrays.offsets_of(sizes).astype(np.int32)
 
+    def _passages(self, item_lengths: np.ndarray, tolerance: Tolerance) -> np.ndarray:
+        """The start and length of every passage, in the order of their starts."""
+        widths = np.minimum(item_lengths, self.longest)
+        counts = item_lengths - widths + 1
+        by_chars = np.stack([arrays.ranges(self.item_starts, counts), widths.repeat(counts)])
+
+        edges = np.flatnonzero(np.diff((self.codes != ord(" ")) & (self.codes != _NO_CHARACTER))) + 1
+        ends = edges[2 * tolerance.passage_words - 1 :: 2]
+        starts = edges[: 2 * len(ends) : 2]
+        items, lengths = self._items_at(starts), ends - starts
+        wanted = (items == self._items_at(ends)) & (tolerance.min_chars <= lengths) & (lengths < widths[items])
+        passages = np.hstack([by_chars, np.stack([starts, lengths])[:, wanted]]).astype(np.int32)
+        return passages.take(np.argsort(passages[0], kind="stable"), axis=1)
+
+    def _items_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.item_starts, places, "right") - 1
+
     def _code_points(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The lower-cased texts in a row, between gaps that no alignment can cross, and where each starts."""
         gap = "\0" * self.band
@@ -81,66 +126,83 @@ class PassageIndex:
         grams >>= np.uint64(64 - self.slot_bits)
         return grams.view(np.int64)
 
-    def _bands(self, codes: np.ndarray) -> np.ndarray:
-        """The bands with enough hits, each as the passage and number of its lower bin."""
+    def _hits(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """The sorted hits of overlapping stretches of text: a band in the high half, an indexed place in the low."""
         slots = self._slots(codes)
         positions = np.flatnonzero(self.occupied.take(slots))
         slots = slots[positions]
         firsts = self.slot_offsets.take(slots)
         counts = self.slot_offsets.take(slots + 1) - firsts
-        found = [np.zeros(0, np.int64)]
         for part in arrays.slices(counts, _HITS_AT_ONCE):
             part = slice(part.start, part.stop + self.longest + self.band)
-            hits = self.entries.take(arrays.ranges(firsts[part], counts[part])) + positions[part].repeat(counts[part])
-            hits >>= self.bin_bits
+            places = self.entries.take(arrays.ranges(firsts[part], counts[part]))
+            hits = ((positions[part].repeat(counts[part]) - places) >> self.bin_bits << 32) + places
+            hits = np.concatenate([hits, hits - (1 << 32)])
             hits.sort()
-            # Sorted hits that lie further apart than this cannot fill any band, which rules out nearly all at once.
-            reach = int(self.least_hits.min()) - 1
-            bins = np.unique(hits[np.flatnonzero(hits[reach:] - hits[: max(len(hits) - reach, 0)] <= 1)])
-            bands = np.union1d(bins - 1, bins)
-            n_hits = np.searchsorted(hits, bands + 2) - np.searchsorted(hits, bands)
-            found.append(bands[n_hits >= self.least_hits[bands >> (32 - self.bin_bits)]])
-        return np.unique(np.concatenate(found))
+            yield hits
+
+    def _candidates(self, hits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The passages with enough hits in a band, and where in the text each begins on the band's lowest diagonal."""
+        span, places = self.longest - self.q, hits & 0xFFFFFFFF
+        ahead = np.append(hits, hits[-1] + (1 << 32))
+        reach = ahead.take(np.arange(-1, len(hits) - 1) + self.least_around.take(places), mode="clip") - hits
+        # A hit with too few others close behind it is the first of no passage, which rules out nearly all at once.
+        firsts = np.flatnonzero(reach <= span)
+        # Each passage is tried at its first hit, so it begins after the hit before.
+        leads = np.minimum(span - reach[firsts], np.where(firsts, hits[firsts] - hits[firsts - 1] - 1, span))
+        lowest = self.passage_offsets.take(places[firsts] - leads, mode="clip")
+        counts = self.passage_offsets.take(places[firsts] + 1) - lowest
+        for part in arrays.slices(counts, _HITS_AT_ONCE):
+            passages, first = arrays.ranges(lowest[part], counts[part]), firsts[part].repeat(counts[part])
+            bands, starts = hits.take(first) >> 32, self.starts.take(passages)
+            last = ahead.take(first + self.least_hits.take(passages) - 1, mode="clip")
+            enough = np.flatnonzero(last <= (bands << 32) + starts + self.lengths.take(passages) - self.q)
+            for start in range(0, len(enough), _ALIGNMENTS_AT_ONCE):
+                chosen = enough[start : start + _ALIGNMENTS_AT_ONCE]
+                yield passages[chosen], (bands[chosen] << self.bin_bits) + starts[chosen]
 
     def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """The edits, start and end of the best alignment of each passage within the band from its diagonal."""
-        lengths, band = self.lengths[passages], self.band
-        text = codes.take(diagonals + np.arange(self.longest + band)[:, None], mode="clip")
-        wanted = self.codes.take(self.starts[passages] + np.arange(self.longest)[:, None], mode="clip")
+        """The item, start, end and edits of the passages that align, within budget, in the band from their diagonal."""
+        starts, lengths, budgets = self.starts[passages], self.lengths[passages], self.budgets[passages]
+        band, running = self.band, np.arange(len(passages))
         # A cell holds edits * band + the diagonal on which its alignment began.
-        places = np.arange(band, dtype=np.int32)[:, None]
-        cells, insertions = places.repeat(len(passages), 1), places * band
-        last_row = cells.copy()
-        for row in range(lengths.max()):
-            reached = cells + (text[row : row + band] != wanted[row]) * np.int32(band)
-            np.minimum(reached[:-1], cells[1:] + band, out=reached[:-1])
-            cells = np.minimum.accumulate(reached - insertions) + insertions
-            np.copyto(last_row, cells, where=lengths == row + 1)
+        cell = np.min_scalar_type((self.longest + _ROWS_AT_ONCE + band) * band).type
+        cells = np.arange(band, dtype=cell)[:, None].repeat(len(passages), 1)
+        last_row = np.full_like(cells, self.longest * band)
+        for top in range(0, lengths.max(), _ROWS_AT_ONCE):
+            rows, left = np.arange(top, top + _ROWS_AT_ONCE + band)[:, None], lengths[running] - top
+            text = codes.take(diagonals[running] + rows, mode="clip")
+            wanted = self.codes.take(starts[running] + rows[:_ROWS_AT_ONCE], mode="clip")
+            for row in range(_ROWS_AT_ONCE):
+                above, cells = cells, cells + (text[row : row + band] != wanted[row]) * cell(band)
+                np.minimum(cells[:-1], above[1:] + band, out=cells[:-1])
+                # Doubling reaches every run of insertions that a budget allows.
+                for run in (1 << bit for bit in range(self.bin_bits)):
+                    np.minimum(cells[run:], cells[:-run] + run * band, out=cells[run:])
+                ending = np.flatnonzero(left == row + 1)
+                last_row[:, running[ending]] = cells[:, ending]
+            goes_on = (left > _ROWS_AT_ONCE) & (cells.min(0) // band <= budgets[running])
+            running, cells = running[goes_on], cells.compress(goes_on, axis=1)
         edits, began = np.divmod(last_row.min(0), band)
-        return np.stack([edits, diagonals + began, diagonals + lengths + last_row.argmin(0)])
+        found = np.stack([self._items_at(starts), diagonals + began, diagonals + lengths + last_row.argmin(0), edits])
+        return found[:, edits <= budgets]
 
     def search(self, texts: pa.Array) -> np.ndarray:
-        """One row of text number, passage number, start, end and edits for each occurrence, in code points."""
+        """One row of text number, item number, start, end and least edits for each run of overlapping passages.
+
+        Starts and ends are in code points.
+        """
         codes, text_starts = self._code_points(texts)
         spaces = arrays.is_space(codes)
         np.putmask(codes, spaces, ord(" "))
         kept = np.flatnonzero(~(spaces & np.roll(spaces, 1)))
         codes = codes.take(kept)
 
-        bands = self._bands(codes)
-        if not len(bands):
+        found = [self._align(codes, *some) for hits in self._hits(codes) for some in self._candidates(hits)]
+        if not any(part.size for part in found):
             return np.zeros((0, 5), np.int64)
-        passages, diagonals = np.divmod(bands << self.bin_bits, 1 << 32)
-        diagonals -= self.longest + self.band
-        parts = arrays.slices(np.ones(len(bands), np.int64), _ALIGNMENTS_AT_ONCE)
-        edits, starts, ends = np.hstack([self._align(codes, passages[part], diagonals[part]) for part in parts])
+        items, starts, ends, edits = np.hstack(found)
+        owners = np.searchsorted(text_starts, kept.take((starts + ends) // 2), "right") - 1
         starts, ends = kept.take(starts, mode="clip"), kept.take(ends - 1, mode="clip") + 1
-        owners = np.searchsorted(text_starts, (starts + ends) // 2, "right") - 1
-
-        # Overlapping bands see the same occurrence; the one that holds all of it aligns it best.
-        best = edits <= self.budgets[passages]
-        overlapping = (np.diff(bands) == 1) & (np.diff(owners) == 0)
-        best[1:] &= ~(overlapping & (np.diff(edits) > 0))
-        best[:-1] &= ~(overlapping & (np.diff(edits) < 0))
         spans = np.clip(np.stack([starts, ends]) - text_starts[owners], 0, pc.utf8_length(texts).to_numpy()[owners])
-        return np.column_stack([owners, passages, *spans, edits])[best]
+        return _joined(np.stack([owners, items, *spans, edits])).T
