@@ -1,3 +1,4 @@
+import os
 import random
 
 import pyarrow as pa
@@ -120,6 +121,21 @@ def test_edited_excerpts_agree_with_full_alignment_of_every_passage(hits_at_once
     assert found == expected and 5 < len(found) < 35
 
 
+def test_only_tasks_build_indexes_and_a_plan_holds_one_block(spark, monkeypatch):
+    texts = {number: sentence(number, 20) for number in range(9)}
+    build, own_process = PassageIndex.__init__, os.getpid()
+
+    def build_elsewhere(*arguments):
+        if os.getpid() == own_process:
+            raise AssertionError("an index was built outside a task")
+        build(*arguments)
+
+    monkeypatch.setattr(PassageIndex, "__init__", build_elsewhere)
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, texts), index_passages=5)
+    assert leaks._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert values_of(leaks, "doc_id", "item_id") == [(number, number) for number in texts]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     docs, items = documents(spark, {1: sentence(1, 50)}), benchmark(spark, {})
     assert find_leaks(docs, items).isEmpty() and drop_contaminated(docs, items).count() == 1

@@ -1,7 +1,8 @@
 """Finding and dropping documents that contain passages of a benchmark, verbatim or lightly edited.
 
-Documents are never shuffled. Whole items are indexed and sent to all tasks in blocks with about as much text as
-``index_passages`` passages; a benchmark with more takes one further pass over the documents for each block.
+Documents are never shuffled. Whole items are sent to all tasks in blocks with about as much text as
+``index_passages`` passages, and only the tasks index them. A benchmark with more takes one further pass over the
+documents for each block, and each pass is stored before the next block is loaded.
 """
 
 import math
@@ -31,7 +32,7 @@ def benchmark_items(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     return items.where(F.length("text") >= tolerance.min_chars).distinct()
 
 
-def _leaks_in(texts: pa.Array, index: PassageIndex, item_ids: tuple[int | None, ...]) -> list[list[dict]]:
+def _leaks_in(texts: pa.Array, index: PassageIndex, item_ids: list[int | None]) -> list[list[dict]]:
     """For each text, the stretches that repeat an item."""
     leaks = [[] for _ in range(len(texts))]
     for owner, item, start, end, edits in index.search(texts).tolist():
@@ -39,23 +40,29 @@ def _leaks_in(texts: pa.Array, index: PassageIndex, item_ids: tuple[int | None,
     return leaks
 
 
-def _search(index: PassageIndex, item_ids: tuple[int | None, ...]) -> Column:
-    @F.arrow_udf(from_arrow_type(_LEAKS))
-    def leaks(texts: pa.Array) -> pa.Array:
-        return pa.array([own for part in text_slices(texts) for own in _leaks_in(texts[part], index, item_ids)], _LEAKS)
+def _blocks(benchmark: DataFrame, tolerance: Tolerance, index_passages: int) -> list[DataFrame]:
+    """The items, dealt by hash into blocks that are not yet loaded. There is always one, and any may be empty."""
+    items = store(benchmark_items(benchmark, tolerance))
+    n_chars = items.agg(F.sum(F.length("text"))).first()[0] or 1
+    n_blocks = math.ceil(n_chars / (index_passages * tolerance.passage_chars))
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    return [items.where(block == number) for number in range(n_blocks)]
 
-    return leaks(whole_text())
 
+def _search(block: DataFrame, tolerance: Tolerance) -> Column:
+    """The expression that lists a block's leaks in a row's text. It carries the items, which each task indexes once."""
+    items = block.toArrow()
+    if not len(items):
+        return F.array().cast(from_arrow_type(_LEAKS))
 
-def _searches(benchmark: DataFrame, tolerance: Tolerance, index_passages: int) -> Iterator[Column]:
-    """For each block of the benchmark, the expression that lists its leaks in a row's text."""
-    items = store(benchmark_items(benchmark, tolerance))
-    n_chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_blocks = math.ceil(n_chars / (index_passages * tolerance.passage_chars))
-    for number in range(n_blocks):
-        if rows := items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).collect():
-            item_ids, texts = zip(*rows, strict=True)
-            yield _search(PassageIndex(pa.array(texts), tolerance), item_ids)
+    @F.arrow_udf(from_arrow_type(_LEAKS))
+    def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index, item_ids = PassageIndex(items["text"].combine_chunks(), tolerance), items["item_id"].to_pylist()
+        for texts in batches:
+            found = [own for part in text_slices(texts) for own in _leaks_in(texts[part], index, item_ids)]
+            yield pa.array(found, _LEAKS)
+
+    return leaks(whole_text())
 
 
 def find_leaks(
@@ -67,9 +74,12 @@ def find_leaks(
     closest passage. Null and empty texts neither leak nor are searched for. Repeated rows count once, and an
     item without an id is reported under a null id.
     """
-    texts = texts_of(docs)
-    searches = list(_searches(benchmark, tolerance, index_passages)) or [F.lit(None).cast(from_arrow_type(_LEAKS))]
-    return reduce(DataFrame.union, [texts.select("doc_id", F.inline(leaks)) for leaks in searches])
+    texts, blocks = texts_of(docs), _blocks(benchmark, tolerance, index_passages)
+
+    def leaks_of(block: DataFrame) -> DataFrame:
+        return texts.select("doc_id", F.inline(_search(block, tolerance)))
+
+    return reduce(DataFrame.union, [*(store(leaks_of(block)) for block in blocks[:-1]), leaks_of(blocks[-1])])
 
 
 def drop_contaminated(
@@ -77,6 +87,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents in which ``find_leaks`` finds nothing."""
     clean = unique_documents(docs)
-    for number, leaks in enumerate(_searches(benchmark, tolerance, index_passages)):
-        clean = (store(clean) if number else clean).where(F.size(leaks) == 0)
+    for number, block in enumerate(_blocks(benchmark, tolerance, index_passages)):
+        clean = store(clean) if number else clean
+        clean = clean.where(F.size(_search(block, tolerance)) == 0)
     return clean
