@@ -47,6 +47,19 @@ def test_windows_score_each_token_once_from_earlier_tokens_only(model):
     assert model.log10_probabilities(IDS, OFFSETS) == pytest.approx(expected)
 
 
+def test_by_default_every_token_is_scored_from_nine_earlier_ones_by_a_wide_hidden_layer():
+    shape = Architecture()
+    network = AttentionModel(np.ones(12), np.arange(12) % 2 == 0, shape)
+    network.weights = np.random.default_rng(14).normal(0, 0.3, len(network.weights))
+    for place in range(9, 70):
+        # Changing two tokens differs from changing each alone only if some prediction involves both.
+        texts = np.zeros((4, place + 1), np.int64)
+        texts[:, place - 9], texts[:, place] = [1, 1, 2, 2], [3, 4, 3, 4]
+        scores = network.log10_probabilities(texts.ravel(), np.arange(5) * (place + 1))
+        assert abs(scores @ [1, -1, -1, 1]) > 1e-9
+    assert shape.hidden >= 2 * shape.width
+
+
 def test_the_gradient_matches_finite_differences(model):
     weights, gradient = model.weights, model.gradient(IDS, OFFSETS)
 

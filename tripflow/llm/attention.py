@@ -30,9 +30,9 @@ class Architecture:
     """A window has ``context`` tokens and predicts the successors of its last ``stride``; the rest is overlap."""
 
     context: int = 32
-    stride: int = 28
+    stride: int = 24
     width: int = 16
-    hidden: int = 16
+    hidden: int = 32
     classes: int = 48
     embeddings: int = 2048
 
