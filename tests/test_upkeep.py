@@ -173,6 +173,17 @@ def test_copies_keep_adding_up_over_several_deduplications(spark, zones, tmp_pat
     assert values_of(history.read(), "source_month", "load_no", "copies") == [(202401, 2, 3)]
 
 
+def test_a_load_is_not_shuffled_again_and_deduplication_gathers_its_files(spark, zones, tmp_path):
+    history = LoadHistory(spark, str(tmp_path))
+    trips = clean_trips(raw_frame(spark, [at(hour, PULocationID=None) for hour in range(12)]), zones)
+    history.append(trips.repartition(3), load_no=2)
+    assert len(data_files(tmp_path)) == 3
+    history.append(trips, load_no=1)
+    history.deduplicate()
+    assert len(data_files(tmp_path)) == 1
+    assert values_of(history.read(), "load_no", "copies") == [(2, 2)] * 12
+
+
 def test_every_fact_finds_one_row_in_each_dimension(spark, zones, tmp_path):
     raw = raw_frame(spark, [at(2), at(1, PULocationID=None, payment_type=9), at(1, RatecodeID=None)])
     star = publish_star(clean_trips(raw, zones), zones, str(tmp_path))

@@ -1,6 +1,6 @@
 """An append-only table of numbered loads, and the removal of the repeats that it gathers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import month_of
@@ -15,11 +15,12 @@ class LoadHistory:
     """Clean trips as they were loaded, each with its ``load_no`` and the ``copies`` it stands for.
 
     The table is partitioned by pickup month. All copies of a trip then share a partition, and no
-    partition can end up empty, so partitions can be overwritten in place.
+    partition can end up empty, so partitions can be overwritten in place. A load is written as its
+    tasks hold it, without a shuffle; deduplication then leaves each month in few files, in time order.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = PartitionedTable(spark, root, _LAYOUT, ("pickup_month",), sort_by=(PICKUP,))
+        self.table = PartitionedTable(spark, root, _LAYOUT, ("pickup_month",), (PICKUP,), gather=False, codec="zstd")
 
     def append(self, trips: DataFrame, load_no: int) -> None:
         """Add a load of clean trips."""
@@ -27,14 +28,19 @@ class LoadHistory:
         self.table.append(trips.withColumns(added))
 
     def deduplicate(self) -> None:
-        """Keep one row per pickup second and route: that of the latest load, then of the latest file."""
-        values = F.struct(*(name for name in _LAYOUT if name not in (*_KEY, "copies")))
-        latest = (
+        """Keep one row per pickup second and route: that of the latest load, then of the latest file.
+
+        One shuffle into ranges of keys both brings the copies together and lays the rows out for writing.
+        Clean trips repeat a key at most once per load and monthly file, so no key is hot.
+        """
+        latest_first = Window.partitionBy(*_KEY).orderBy(F.desc("load_no"), F.desc(MONTH))
+        all_copies = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = (
             self.table.read()
-            .groupBy(*_KEY)
-            .agg(F.max_by(values, F.struct("load_no", MONTH)).alias("latest"), F.sum("copies").alias("copies"))
+            .repartitionByRange(*_KEY)
+            .withColumns({"_place": F.row_number().over(latest_first), "copies": F.sum("copies").over(all_copies)})
         )
-        self.table.overwrite_partitions(latest.select(*_KEY, "latest.*", "copies"))
+        self.table.overwrite_partitions(ranked.where("_place = 1"))
 
     def read(self) -> DataFrame:
         """The stored trips."""

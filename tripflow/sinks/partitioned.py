@@ -59,6 +59,9 @@ class PartitionedTable:
         task_bytes: How much shuffled data one task writes. A partition gets one file per such
             amount: a small one a single file, and a hot one many, written in parallel. By default
             it is the session's ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+        gather: Whether rows are shuffled by partition before they are written. If not, each task writes
+            the rows that it holds, in one file per partition.
+        codec: The Parquet compression, if it is not to be the session's.
     """
 
     spark: SparkSession
@@ -67,6 +70,8 @@ class PartitionedTable:
     partition_by: tuple[str, ...]
     sort_by: tuple[str, ...] = ()
     task_bytes: int | None = None
+    gather: bool = True
+    codec: str | None = None
 
     def folder(self, part: int) -> str:
         """Where a part is stored."""
@@ -178,7 +183,8 @@ class PartitionedTable:
         return parts
 
     def _arranged(self, rows: DataFrame, widen: Widening | None = None) -> DataFrame:
-        rows = rows.hint("rebalance", *self.partition_by)
+        if self.gather:
+            rows = rows.hint("rebalance", *self.partition_by)
         if order := (*self.partition_by, *self.sort_by):
             rows = rows.sortWithinPartitions(*order)
         return (widen(rows) if widen else rows).selectExpr(*self.layout)
@@ -205,7 +211,7 @@ class PartitionedTable:
         size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self.task_bytes)} if self.task_bytes else {}
         with overridden(rows.sparkSession, _WRITE_SETTINGS | size):
             writer = rows.write.mode(mode).options(partitionOverwriteMode=overwrite_mode, **folders.NO_SIDE_FILES)
-            writer.partitionBy(*self.partition_by).parquet(self.root)
+            writer.partitionBy(*self.partition_by).parquet(self.root, compression=self.codec)
 
 
 def trip_table(spark: SparkSession, root: str, layout: Layout = CLEAN_LAYOUT) -> PartitionedTable:
