@@ -2,14 +2,16 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import raw_frame, trip
 from tripflow.network.tours import chain_tours
 from tripflow.operators.cleaning import clean_trips
-from tripflow.schema import DROPOFF, TRIP_KEY
+from tripflow.schema import DESTINATION, DROPOFF, MONTH, ORIGIN, PICKUP, TRIP_KEY
 from tripflow.scratch import materialize
 
 
@@ -48,3 +50,14 @@ def test_tours_equal_a_replay_in_order(spark, longest_wait, block_rows):
     expected = replayed(rows_of(trips), longest_wait)
     assert max(leg for *_, leg, _ in expected) > 8
     assert_same_rows(rows_of(chain_tours(trips, longest_wait, block_rows)), expected)
+
+
+def test_a_long_tour_is_stored_only_a_few_times(spark):
+    times = (f"timestamp_seconds(id * 100) AS {PICKUP}", f"timestamp_seconds(id * 100 + 60) AS {DROPOFF}")
+    trips = spark.range(5000).selectExpr(f"202401 AS {MONTH}", f"4 AS {ORIGIN}", f"4 AS {DESTINATION}", *times)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    legs = rows_of(chain_tours(trips).select("tour_id", "leg_no", "idle_seconds"))
+    assert_same_rows(legs, [(1, 1, None), *((1, leg, 40) for leg in range(2, 5001))])
+    stored = [file for step in set(scratch.iterdir()) - before for file in step.glob("*.parquet")]
+    assert sum(pq.read_metadata(file).num_rows for file in stored) < 3 * 5000

@@ -4,83 +4,195 @@ Cars queue where they drop off, and each pickup takes the car that has waited lo
 cars have left a queue after its nth pickup depends on all earlier pickups. Less n, however, each pickup merely
 clamps that number to a range, and a series of clamps is again a clamp. So a location's pickups are cut into
 blocks, each block is reduced to one clamp, and only those are followed in order. No task sees a whole location.
+
+A tour's legs are close in time. They are first joined into stretches within each period of consecutive trips, and
+only the links between stretches are followed across tasks.
 """
 
-from collections.abc import Sequence
-from functools import partial, reduce
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.positions import number_rows
+from tripflow.operators.reshaping import fan_out
 from tripflow.schema import DESTINATION, DROPOFF, MONTH, ORIGIN, PICKUP, ROUTE, TRIP_KEY
 from tripflow.scratch import materialize
-from tripflow.session import concurrently
+from tripflow.session import overridden
+from tripflow.sources.file_tasks import send_with_tasks
+
+send_with_tasks(__name__)
+
+# What happens to a queue, in the order in which it happens within one second.
+_ARRIVAL, _EXPIRY, _PICKUP = range(3)
+_COUNTS = ("arrived", "expired", "asked")
+
+_BLOCKS_PER_PERIOD = 5
+
+# The steps store mostly ascending numbers, of which this version of Parquet keeps only the differences.
+_STEP_SETTINGS = {"parquet.writer.version": "v2", "spark.sql.parquet.compression.codec": "zstd"}
+
+
+def _blocks(trips: DataFrame, longest_wait: int, block_rows: int) -> DataFrame:
+    """One row per run of a place's events: their ``kinds`` in order, their counts, and the trips behind them."""
+    pickup, dropoff = F.unix_seconds(PICKUP), F.unix_seconds(DROPOFF)
+    events = fan_out(
+        trips,
+        ["trip"],
+        [
+            {"place": DESTINATION, "second": dropoff, "kind": F.lit(_ARRIVAL)},
+            {"place": DESTINATION, "second": dropoff + longest_wait + 1, "kind": F.lit(_EXPIRY)},
+            {"place": ORIGIN, "second": pickup, "kind": F.lit(_PICKUP)},
+        ],
+    ).dropna()
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            trip, place, second, kind, serial = (column.to_numpy() for column in batch.columns)
+            cuts = {*range(0, len(batch), block_rows), *(np.flatnonzero(np.diff(place)) + 1), len(batch)}
+            for start, end in pairwise(sorted(cuts)):
+                kinds = kind[start:end].astype(np.int8)
+                counts = np.bincount(kinds, minlength=len(_COUNTS))
+                block = {
+                    "place": place[start].item(),
+                    "block": serial[start],
+                    **dict(zip(_COUNTS, counts, strict=True)),
+                    "kinds": kinds.tobytes(),
+                    "pickups": trip[start:end][kinds == _PICKUP],
+                    "cars": trip[start:end][kinds == _ARRIVAL],
+                }
+                yield pa.record_batch({name: [value] for name, value in block.items()})
+
+    order = ("place", "second", "kind", "trip")
+    in_order = events.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbers = ", ".join(f"{name} bigint" for name in ("place", "block", *_COUNTS))
+    return in_order.withColumn("serial", F.monotonically_increasing_id()).mapInArrow(
+        pack, f"{numbers}, kinds binary, pickups array<bigint>, cars array<bigint>"
+    )
 
 
-def _numbered_events(trips: DataFrame, place: str, time: str) -> DataFrame:
-    events = trips.selectExpr(f"{place} AS place", f"unix_seconds({time}) AS second", "trip").dropna()
-    numbered = number_rows(events, ["second", "trip"], ["place"])
-    return materialize(numbered.withColumnRenamed("position", "number").drop("group_size"))
+def _running_clamps(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each of a series of clamps, the two bounds of the one clamp that does what all up to it do."""
+    bounds, reach = np.stack([np.minimum(low, high), high]), 1
+    while reach < len(low):
+        bounds[:, reach:] = bounds[:, :-reach].clip(*bounds[:, reach:])
+        reach *= 2
+    return bounds
 
 
-def _cars_until(pickups: DataFrame, cars: DataFrame, seconds_before: int, name: str) -> DataFrame:
-    """For each pickup, how many cars had arrived at its place that many seconds before it."""
-    asks = pickups.withColumns({"second": F.col("second") - seconds_before, "is_pickup": F.lit(True)})
-    events = asks.unionByName(cars.withColumn("is_pickup", F.lit(False)))
-    merged = number_rows(events, ["second", "is_pickup", "number"], ["place"])
-    return merged.where("is_pickup").selectExpr("trip", f"position - number AS {name}")
+def _queue(blocks: pa.RecordBatch, row: int) -> tuple[np.ndarray, ...]:
+    """At each pickup of a block: the place's arrivals, expiries and pickups so far, and the block's clamp so far."""
+    kinds = np.frombuffer(blocks["kinds"][row].as_py(), np.int8)
+    arrived, expired, asked = (
+        blocks[name][row].as_py() + np.cumsum(kinds == kind)[kinds == _PICKUP] for kind, name in enumerate(_COUNTS)
+    )
+    return arrived, expired, asked, *_running_clamps(expired + 1 - asked, arrived - asked)
+
 
+def _block_starts(blocks: DataFrame) -> DataFrame:
+    """Each ``block`` with the ``value`` that the earlier clamps of its place have made of zero."""
 
-def _clamped_in_turn(clamps: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    """Each row with the ``value`` that the earlier clamps of its group have made of the first row's value."""
+    def reduce_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            low, high = np.zeros((2, len(batch)), np.int64)
+            for row in range(len(batch)):
+                low[row], high[row] = (bound[-1] for bound in _queue(batch, row)[-2:])
+            yield pa.record_batch({"place": batch["place"], "block": batch["block"], "low": low, "high": high})
 
     def follow(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(order)
-        bounds = zip(rows["low"].to_pylist(), rows["high"].to_pylist(), strict=True)
-        values = accumulate(bounds, lambda value, to: min(max(value, to[0]), to[1]), initial=rows["value"][0].as_py())
-        return rows.drop_columns("value").append_column("value", pa.array(values, pa.int64())[:-1])
+        rows = rows.sort_by("block")
+        values = np.clip(0, *_running_clamps(rows["low"].to_numpy(), rows["high"].to_numpy()))
+        return pa.table({"block": rows["block"], "value": np.append(0, values[:-1])})
 
-    return clamps.groupBy(*group).applyInArrow(follow, ", ".join(map(" ".join, clamps.dtypes)))
+    clamps = blocks.drop("pickups").mapInArrow(reduce_blocks, "place bigint, block bigint, low bigint, high bigint")
+    return clamps.groupBy("place").applyInArrow(follow, "block bigint, value bigint")
 
 
 def _links(trips: DataFrame, longest_wait: int, block_rows: int) -> DataFrame:
-    """Each ``trip`` that follows another, with that ``earlier`` trip and the ``idle_seconds`` between them."""
-    spark, ends = trips.sparkSession, ((ORIGIN, PICKUP), (DESTINATION, DROPOFF))
-    pickups, cars = concurrently(spark, [partial(_numbered_events, trips, *end) for end in ends])
-    until = partial(_cars_until, pickups, cars)
-    expired, arrived = concurrently(spark, [partial(until, longest_wait + 1, "expired"), partial(until, 0, "arrived")])
-    steps = materialize(
-        pickups.join(expired, "trip")
-        .join(arrived, "trip")
-        .selectExpr("*", "expired + 1 - number AS low", "arrived - number AS high")
-        .selectExpr("*", f"number div {block_rows:d} AS block")
+    """Each ``trip`` that follows another, with that ``earlier`` trip."""
+
+    def take_cars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, (place, start) in enumerate(zip(batch["place"], batch["value"].to_numpy(), strict=True)):
+                arrived, expired, asked, low, high = _queue(batch, row)
+                car = np.maximum(np.append(start, np.clip(start, low, high)[:-1]) + asked, expired + 1)
+                columns = {"place": pa.repeat(place, len(car)), "car": car, "trip": batch["pickups"][row].values}
+                yield pa.record_batch(columns).filter(car <= arrived)
+
+    blocks = materialize(_blocks(trips, longest_wait, block_rows))
+    # This window sees one row per block.
+    so_far = Window.partitionBy("place").orderBy("block")
+    before = blocks.select("block", *((F.sum(name).over(so_far) - F.col(name)).alias(name) for name in _COUNTS))
+    before = materialize(before)
+    asking = blocks.where("asked > 0").select("place", "block", "kinds", "pickups").join(before, "block")
+    started = asking.join(materialize(_block_starts(asking)), "block")
+    taken = started.mapInArrow(take_cars, "place bigint, car bigint, trip bigint")
+    waiting = (
+        blocks.select("place", "block", "cars")
+        .join(before, "block")
+        .selectExpr("place", "arrived", "posexplode(cars) AS (ahead, earlier)")
+        .selectExpr("place", "arrived + ahead + 1 AS car", "earlier")
     )
-    in_order = "sort_array(collect_list(struct(number, low, high)))"
-    through_block = "aggregate({}, {}L, (value, step) -> least(greatest(value, step.low), step.high)) AS {}"
-    blocks = steps.groupBy("place", "block").agg(
-        F.expr(through_block.format(in_order, -(2**62), "low")), F.expr(through_block.format(in_order, 2**62, "high"))
+    # Spark takes a block for one small row, so it must not judge whether a side can be broadcast.
+    return taken.join(waiting.hint("merge"), ["car", "place"]).select("trip", "earlier")
+
+
+def _stretches(trips: DataFrame, links: DataFrame, period_rows: int) -> DataFrame:
+    """Each trip with the last trip of its ``stretch``, the legs ``to_go`` until then, and its ``idle_seconds``.
+
+    The trip that opens a stretch has its own number as ``opener``, and any ``earlier`` trip in place of idle seconds.
+    The one that closes it has the second ``since`` which its car is free.
+    """
+
+    def join_up(period: pa.Table, linked: pa.Table) -> pa.Table:
+        period = period.sort_by("trip")
+        trip, start, end = (period[name].to_numpy() for name in ("trip", "start", "end"))
+        own, earlier = np.arange(len(trip)), np.zeros_like(trip)
+        earlier[linked["trip"].to_numpy() - trip[0]] = linked["earlier"].to_numpy()
+        follows = earlier >= trip[0]
+        previous, last = np.where(follows, earlier - trip[0], own), own.copy()
+        last[previous[follows]] = own[follows]
+        to_go = (last != own).astype(np.int64)
+        for _ in range(len(trip).bit_length()):
+            to_go, last = to_go + to_go[last], last[last]
+        return pa.table(
+            {
+                **{name: period[name] for name in TRIP_KEY},
+                "stretch": trip[last],
+                "to_go": to_go,
+                "idle_seconds": pa.array(start - end[previous], mask=~follows),
+                "opener": pa.array(trip, mask=follows),
+                "earlier": pa.array(earlier, mask=follows | (earlier == 0)),
+                "since": pa.array(end, mask=to_go > 0),
+            }
+        )
+
+    period = f"trip div {period_rows:d} AS period"
+    seconds = (f"unix_seconds({PICKUP}) AS start", f"unix_seconds({DROPOFF}) AS end")
+    added = ", ".join(f"{name} bigint" for name in ("stretch", "to_go", "idle_seconds", "opener", "earlier", "since"))
+    return (
+        trips.selectExpr(*TRIP_KEY, "trip", *seconds, period)
+        .groupBy("period")
+        .cogroup(links.selectExpr("*", period).groupBy("period"))
+        .applyInArrow(join_up, f"{trips.select(*TRIP_KEY).schema.toNullable().toDDL()}, {added}")
     )
-    starts = _clamped_in_turn(blocks.selectExpr("*", "0L AS value"), ["place"], "block").drop("low", "high")
-    queued = _clamped_in_turn(steps.join(starts, ["place", "block"]), ["place", "block"], "number")
-    taken = queued.withColumn("car", F.expr("greatest(value + number, expired + 1)")).where("car <= arrived")
-    waiting = cars.selectExpr("place", "number AS car", "trip AS earlier", "second AS since")
-    return taken.join(waiting, ["place", "car"]).selectExpr("trip", "earlier", "second - since AS idle_seconds")
 
 
-def _first_legs(links: DataFrame) -> DataFrame:
-    """Each linked ``trip`` with the first trip of its tour as ``earlier``, and the ``legs`` between them.
+def _followed_back(links: DataFrame) -> DataFrame:
+    """Each linked ``trip`` with the last ``earlier`` trip that links lead back to, and the ``legs`` between them.
 
-    Every round doubles how far each trip looks back. A trip drops out once it has found the first leg.
+    Every round doubles how far each trip looks back. A trip drops out once no link leads further.
     """
-    open_trips, found = materialize(links.selectExpr("trip", "earlier", "1L AS legs", "false AS is_first")), []
+    open_trips, found = materialize(links.selectExpr("trip", "earlier", "legs", "false AS is_first")), []
     known = open_trips
     while not found or not open_trips.isEmpty():
         further = known.toDF("earlier", "next_earlier", "next_legs", "next_is_first")
         known = materialize(
-            open_trips.join(further, "earlier", "left").selectExpr(
+            open_trips.join(further.hint("merge"), "earlier", "left").selectExpr(
                 "trip",
                 "coalesce(next_earlier, earlier) AS earlier",
                 "legs + coalesce(next_legs, 0) AS legs",
@@ -93,19 +205,37 @@ def _first_legs(links: DataFrame) -> DataFrame:
     return known.drop("is_first")
 
 
+def _in_tours(legs: DataFrame) -> DataFrame:
+    """Each ``stretch`` with its ``tour_id``, the number of its ``last_leg``, and when its car became ``free``."""
+    stretches = legs.where("opener IS NOT NULL").selectExpr("stretch", "opener", "earlier", "to_go + 1 AS legs")
+    first = number_rows(stretches.where("earlier IS NULL").drop("earlier"), ["opener"])
+    first = first.selectExpr("stretch", "position AS tour_id", "legs AS last_leg")
+    links = stretches.where("earlier IS NOT NULL").selectExpr("stretch AS trip", "earlier", "legs")
+    ends = legs.where("since IS NOT NULL").selectExpr("stretch AS earlier", "since AS free")
+    later = (
+        _followed_back(links)
+        .join(first.withColumnRenamed("stretch", "earlier").hint("merge"), "earlier")
+        .join(links.join(ends.hint("merge"), "earlier").select("trip", "free"), "trip")
+        .selectExpr("trip AS stretch", "tour_id", "last_leg + legs AS last_leg", "free")
+    )
+    return first.unionByName(later, allowMissingColumns=True)
+
+
 def chain_tours(trips: DataFrame, longest_wait_seconds: int = 1800, block_rows: int = 100_000) -> DataFrame:
     """Each clean trip with its ``tour_id``, its ``leg_no`` and the ``idle_seconds`` since the leg before.
 
     In pickup order, a trip follows the earliest-ending trip without a follower that ended at its pickup location
     at most ``longest_wait_seconds`` before; otherwise it starts a tour. Tours are numbered as they start.
     """
-    numbered = materialize(number_rows(trips, [PICKUP, *ROUTE, MONTH]).withColumnRenamed("position", "trip"))
-    links = materialize(_links(numbered, longest_wait_seconds, block_rows))
-    legs = materialize(
-        numbered.join(links.drop("earlier"), "trip", "left")
-        .join(_first_legs(links), "trip", "left")
-        .withColumns({"first_trip": F.coalesce("earlier", "trip"), "leg_no": F.expr("coalesce(legs, 0) + 1")})
-        .select(*TRIP_KEY, "first_trip", "leg_no", "idle_seconds")
+    with overridden(trips.sparkSession, _STEP_SETTINGS):
+        numbered = number_rows(trips.select(*TRIP_KEY, DROPOFF), [PICKUP, *ROUTE, MONTH])
+        numbered = numbered.withColumnRenamed("position", "trip")
+        links = _links(numbered, longest_wait_seconds, block_rows)
+        legs = materialize(_stretches(numbered, links, block_rows * _BLOCKS_PER_PERIOD))
+        tours = _in_tours(legs)
+    return legs.join(tours.hint("merge"), "stretch").selectExpr(
+        *TRIP_KEY,
+        "tour_id",
+        "last_leg - to_go AS leg_no",
+        f"coalesce(idle_seconds, unix_seconds({PICKUP}) - free) AS idle_seconds",
     )
-    tours = number_rows(legs.where("leg_no = 1").select("first_trip"), ["first_trip"])
-    return legs.join(tours, "first_trip").selectExpr(*TRIP_KEY, "position AS tour_id", "leg_no", "idle_seconds")
