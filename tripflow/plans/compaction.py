@@ -1,24 +1,32 @@
 """Regrouping the clean table by pickup day alone, so that late trips sit with their day."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow import folders
 from tripflow.functions.numbers import finite_sum
+from tripflow.operators.parcels import rebalance_in_parcels
 from tripflow.schema import DAY, MONTH, PICKUP
+from tripflow.session import overridden
 from tripflow.sinks.partitioned import PartitionedTable
 
+# Merging small days into tasks of the target size would make no file larger, and their sorts would spill.
+_UNMERGED = {"spark.sql.adaptive.coalescePartitions.minPartitionNum": "100000"}
+
 
 def compact_by_day(clean: PartitionedTable, root: str, target_bytes: int = 512 * 1024 * 1024) -> PartitionedTable:
     """Write all clean trips under another root with one partition per pickup day, and return that table.
 
-    A day gets one file per ``target_bytes`` of shuffled data. Parquet packs rows more tightly than a
-    shuffle does, so the files come out smaller than that.
+    A day gets one file per ``target_bytes`` of shuffled data. Trips are shuffled as compressed columns,
+    so that is roughly the size of the file.
     """
     folders.require_apart(clean.spark, clean=clean.root, compacted=root)
     compacted = PartitionedTable(clean.spark, root, clean.layout, (DAY,), (PICKUP,), target_bytes)
     trips = clean.read()
-    compacted.overwrite(trips)
+    with overridden(clean.spark, _UNMERGED):
+        replace(compacted, gather=False).overwrite(rebalance_in_parcels(trips, DAY))
     before, after = trips.count(), compacted.read().count()
     if before != after:
         raise RuntimeError(f"compaction read {before} trips but {root} holds {after}")
