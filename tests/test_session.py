@@ -6,7 +6,7 @@ import pytest
 
 from tripflow.months import month_range
 from tripflow.scratch import materialize, scratch_scope
-from tripflow.session import concurrently, fit_shuffles, overridden
+from tripflow.session import concurrently, fit_shuffles, fit_to_trips, overridden
 
 WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -29,6 +29,17 @@ def test_shuffles_widen_with_the_input_and_never_narrow(spark):
     assert session.conf.get(WIDTH) == "16384"
 
 
+@pytest.mark.parametrize(("split", "expected"), [("1g", 2**24), ("1m", 2**20)])
+def test_tasks_get_a_bounded_share_of_the_trips_and_finer_settings_stay(spark, split, expected):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split)
+    fit_to_trips(session, 2**33)
+    fit_to_trips(session, 2**30)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == str(expected)
+    assert session.conf.get(WIDTH) == "1024"
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionNum") == "1024"
+
+
 def test_an_override_ends_with_its_block_even_on_an_error(spark):
     with pytest.raises(ZeroDivisionError), overridden(spark, {"spark.sql.shuffle.partitions": "3", WIDTH: "5"}):
         concurrently(spark, [lambda: 1, lambda: 1 / 0])

@@ -30,6 +30,12 @@ _INPUT_BYTES_PER_SHUFFLE_TASK = 64 * 1024 * 1024
 _MOST_SHUFFLE_TASKS = 100_000
 _SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
+# Trips take ten to twenty times their Parquet size in a sort or a hash table. Shuffles deal rows less evenly than
+# scans do, so their tasks get half as much.
+_TRIP_BYTES_PER_SCAN_TASK = 16 * 1024 * 1024
+_SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+_MERGED_WIDTH = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
+
 _override_lock = threading.Lock()
 _overrides: dict[tuple[int, str], tuple[int, str | None]] = {}
 
@@ -48,14 +54,31 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
+def _widen(spark: SparkSession, setting: str, tasks: float, default: int) -> None:
+    needed = min(math.ceil(tasks), _MOST_SHUFFLE_TASKS)
+    if needed > int(spark.conf.get(setting, None) or default):
+        spark.conf.set(setting, needed)
+
+
+def fit_shuffles(spark: SparkSession, input_bytes: int, task_bytes: int = _INPUT_BYTES_PER_SHUFFLE_TASK) -> None:
     """Widen the session's shuffles if they are too narrow for that much Parquet input.
 
     They are never narrowed: adaptive execution merges the partitions of small shuffles by itself.
     """
-    needed = min(math.ceil(input_bytes / _INPUT_BYTES_PER_SHUFFLE_TASK), _MOST_SHUFFLE_TASKS)
-    if needed > int(spark.conf.get(_SHUFFLE_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions")):
-        spark.conf.set(_SHUFFLE_WIDTH, needed)
+    _widen(spark, _SHUFFLE_WIDTH, input_bytes / task_bytes, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def fit_to_trips(spark: SparkSession, input_bytes: int) -> None:
+    """Give each task a bounded share of that much trip Parquet, so that more input means more tasks, not larger ones.
+
+    Left alone, Spark cuts scans and merges shuffles into one task per core, up to limits that count compressed bytes.
+    Finer settings are kept. A scan task still reads at least one whole row group.
+    """
+    scan_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_SCAN_BYTES))
+    spark.conf.set(_SCAN_BYTES, min(scan_bytes, _TRIP_BYTES_PER_SCAN_TASK))
+    task_bytes = _TRIP_BYTES_PER_SCAN_TASK // 2
+    fit_shuffles(spark, input_bytes, task_bytes)
+    _widen(spark, _MERGED_WIDTH, input_bytes / task_bytes, spark.sparkContext.defaultParallelism)
 
 
 def is_local(spark: SparkSession) -> bool:

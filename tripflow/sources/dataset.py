@@ -9,7 +9,7 @@ from tripflow.months import month_range
 from tripflow.operators.cleaning import CLEAN_COLUMNS, clean_trips
 from tripflow.schema import RAW_LAYOUT, ZONE_LAYOUT, Layout, ddl
 from tripflow.scratch import materialize
-from tripflow.session import configure, fit_shuffles
+from tripflow.session import configure, fit_to_trips
 
 # The periods that the ready-made queries expect a dataset to cover.
 CURRENT_YEAR = 2024
@@ -26,7 +26,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = folder
-        fit_shuffles(spark, folders.total_bytes(spark, self.path("raw_trips")))
+        fit_to_trips(spark, folders.total_bytes(spark, self.path("raw_trips")))
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
