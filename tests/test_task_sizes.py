@@ -3,10 +3,12 @@
 import pytest
 
 from tests.tasks import assert_tasks_follow_input
+from tripflow.operators.queries import clean_projection
 from tripflow.quality.queries import column_profile
 
 QUERIES = [
     column_profile,
+    clean_projection,
 ]
 
 

@@ -11,7 +11,7 @@ from tripflow import folders
 from tripflow.cli.command import UsageError
 from tripflow.months import month_range
 from tripflow.rules import DEFAULT_RULES, RULES_BY_VERSION, Rules, read_rules
-from tripflow.session import fit_shuffles
+from tripflow.session import fit_to_trips
 from tripflow.sinks.store import CuratedStore
 from tripflow.sinks.warehouse import WarehouseTable
 from tripflow.sources import raw_folder
@@ -103,18 +103,18 @@ DATABASE_OPTIONS = "--user --jdbc-class --connections"
 
 
 class Context:
-    """What the options of one call stand for. Opening an input also widens shuffles to fit its size."""
+    """What the options of one call stand for. Opening an input also fits scans and shuffles to its size."""
 
     def __init__(self, spark: SparkSession, options: Namespace):
         self.spark = spark
         self._options = options
 
     def fit_to(self, folder: str) -> None:
-        """Make shuffles wide enough for everything in a folder."""
-        fit_shuffles(self.spark, folders.total_bytes(self.spark, folder))
+        """Make scans and shuffles wide enough for everything in a folder."""
+        fit_to_trips(self.spark, folders.total_bytes(self.spark, folder))
 
     def _fit_to_landed(self) -> None:
-        fit_shuffles(self.spark, raw_folder.landed_bytes(self.spark, self._options.raw, self._options.months))
+        fit_to_trips(self.spark, raw_folder.landed_bytes(self.spark, self._options.raw, self._options.months))
 
     @cached_property
     def publisher(self) -> Publisher:
