@@ -5,10 +5,12 @@ import pytest
 from tests.tasks import assert_tasks_follow_input
 from tripflow.operators.queries import clean_projection
 from tripflow.quality.queries import column_profile
+from tripflow.reports.queries import peak_concurrent_trips
 
 QUERIES = [
     column_profile,
     clean_projection,
+    peak_concurrent_trips,
 ]
 
 
