@@ -3,6 +3,7 @@
 import pytest
 
 from tests.tasks import assert_tasks_follow_input
+from tripflow.models.queries import score_trip_anomalies
 from tripflow.operators.queries import clean_projection
 from tripflow.quality.queries import column_profile
 from tripflow.reports.queries import peak_concurrent_trips
@@ -11,6 +12,7 @@ QUERIES = [
     column_profile,
     clean_projection,
     peak_concurrent_trips,
+    score_trip_anomalies,
 ]
 
 
