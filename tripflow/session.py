@@ -81,6 +81,12 @@ def fit_to_trips(spark: SparkSession, input_bytes: int) -> None:
     _widen(spark, _MERGED_WIDTH, input_bytes / task_bytes, spark.sparkContext.defaultParallelism)
 
 
+def adaptive_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings under which another session starts its shuffles as wide as this one, and adapts them."""
+    width = spark.conf.get(_SHUFFLE_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    return {"spark.sql.adaptive.enabled": "true", _SHUFFLE_WIDTH: width}
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this machine."""
     return spark.sparkContext.master.startswith("local")

@@ -11,6 +11,9 @@ from tripflow.streaming.live_tables import PICKUP_MONTH
 
 _FAN_IN = 4
 
+# Most of a batch lies in one pickup month, which is sorted and written in pieces of this much shuffled data.
+_TASK_BYTES = 16 * 1024 * 1024
+
 # The Bloom filter of a batch's keys has at most this many 64-bit words, whatever the size of the batch.
 # Pickup months take turns in its segments, so the crowded current month does not blur the late ones.
 _SEGMENTS = 8
@@ -32,7 +35,7 @@ class BatchLog:
         self._kept = (*key, *remembered, PICKUP_MONTH)
         stored = {**layout, "batch_id": "bigint", PICKUP_MONTH: "int"}
         compacted = {**{name: stored[name] for name in self._kept}, "slot": "int"}
-        self.batches = PartitionedTable(spark, root, stored, ("batch_id", PICKUP_MONTH))
+        self.batches = PartitionedTable(spark, root, stored, ("batch_id", PICKUP_MONTH), task_bytes=_TASK_BYTES)
         self.runs = PartitionedTable(spark, f"{root}/_runs", compacted, ("slot", PICKUP_MONTH), self.key)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:

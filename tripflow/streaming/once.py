@@ -16,6 +16,7 @@ from tripflow.schema import CLEAN_LAYOUT, DROPOFF, FILE_LAYOUT, MONTH, PICKUP, R
 from tripflow.scratch import cached
 from tripflow.streaming.batch_log import BatchLog
 from tripflow.streaming.live_tables import PICKUP_MONTH
+from tripflow.streaming.running import in_batches
 
 
 class UniqueTrips:
@@ -31,7 +32,7 @@ class UniqueTrips:
     def follow(self, raw: DataFrame) -> DataStreamWriter:
         """Append the first row of each new key. The output itself is the memory of keys seen."""
         valid = valid_trips(raw).select(*self.passed.columns, month_of(day_of(PICKUP)).alias(PICKUP_MONTH))
-        return valid.writeStream.foreachBatch(self._on_batch)
+        return in_batches(valid, self._on_batch)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Keys seen before compete with the batch's rows and always win, so one shuffle settles all repeats.
@@ -56,7 +57,7 @@ class ReversalPairs:
 
     def follow(self, raw: DataFrame) -> DataStreamWriter:
         """Append each pair in the batch that completes it."""
-        return postings(raw).drop(MONTH).dropna().writeStream.foreachBatch(self._on_batch)
+        return in_batches(postings(raw).drop(MONTH).dropna(), self._on_batch)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.distinct().withColumn(PICKUP_MONTH, month_of(day_of(F.timestamp_micros(PICKUP))))

@@ -1,9 +1,11 @@
 """Starting streaming jobs. The checkpoint folder must be shared, and belongs to one job for good."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripflow.session import is_local, overridden
+from tripflow.session import adaptive_settings, is_local, overridden
 
 # State lives off the heap, and only its changes are uploaded after each batch.
 _STATE_SETTINGS = {
@@ -14,6 +16,19 @@ _STATE_SETTINGS = {
 }
 
 
+def in_batches(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand over each batch of a stream without state stores, to be shuffled as in any other job of the session.
+
+    A batch of any size would otherwise get the number of partitions with which its checkpoint began.
+    """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with overridden(batch.sparkSession, adaptive_settings(rows.sparkSession)):
+            handle(batch, batch_id)
+
+    return rows.writeStream.foreachBatch(on_batch)
+
+
 def _start(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     settings = dict(_STATE_SETTINGS)
     if is_local(spark):
