@@ -65,6 +65,26 @@ def chunks(batches: Iterable[pa.RecordBatch], budget: int = CHUNK_BYTES) -> Iter
             yield batch[part]
 
 
+def full_chunks(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
+    """As ``chunks``, but filled up across batches, for work that is done once per chunk."""
+    held, size = [], 0
+
+    def joined() -> pa.RecordBatch:
+        (batch,) = pa.Table.from_batches(held).combine_chunks().to_batches()
+        held.clear()
+        return batch
+
+    for piece in chunks(batches, min(budget, CHUNK_BYTES)):
+        piece_size = pc.sum(pc.binary_length(piece["text"])).as_py() + ROW_BYTES * len(piece)
+        if held and size + piece_size > budget:
+            yield joined()
+            size = 0
+        held.append(piece)
+        size += piece_size
+    if held:
+        yield joined()
+
+
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array, and their offsets."""
     wide = strings.cast(pa.large_binary())

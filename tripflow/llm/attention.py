@@ -8,6 +8,8 @@ so probabilities sum to one over the vocabulary without a softmax over all of it
 
 import math
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -63,7 +65,6 @@ class _Pass(NamedTuple):
     """What the forward pass leaves for the backward pass. The dense layers have one column per token."""
 
     embedded: np.ndarray
-    keys: np.ndarray
     tokens: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
@@ -73,6 +74,14 @@ class _Pass(NamedTuple):
     logits: np.ndarray
 
 
+@lru_cache(32)
+def _constant(value: int, precision: np.dtype, *shape: int) -> np.ndarray:
+    """An array of one value, which all steps share."""
+    values = np.full(shape, value, precision)
+    values.flags.writeable = False
+    return values
+
+
 def _clipped(scores: np.ndarray) -> np.ndarray:
     """Scores are hardly ever out of range, and finding that out is much faster than clipping them."""
     is_within = -_LARGEST_SCORE <= scores.min() and scores.max() <= _LARGEST_SCORE
@@ -161,18 +170,19 @@ class AttentionModel:
         embedded = named["embedding"].take(rows, axis=0)
         tokens = embedded[:, -stride:].reshape(-1, width)
         queries = (tokens @ named["query"]).reshape(-1, stride, width)
-        keys = embedded.mT.copy()
-        attention = queries @ keys
+        attention = queries @ embedded.mT
         np.exp(_clipped(attention), out=attention)
         attention *= self._gate(named)
-        sums = attention.reshape(-1, context) @ np.ones((context, width), attention.dtype)
-        contexts = (attention @ embedded).reshape(-1, width) / sums
+        sums = attention.reshape(-1, context) @ _constant(1, attention.dtype, context, width)
+        contexts = (attention @ embedded).reshape(-1, width)
+        contexts /= sums
         hidden = named["from_token"] @ tokens.T
         hidden += named["from_context"] @ contexts.T
         hidden += named["hidden_bias"]
         hidden[-1] = 1
-        logits = _clipped(_product(named["output"], np.maximum(hidden, np.zeros_like(hidden[0]), out=hidden)))
-        return _Pass(embedded, keys, tokens, queries, attention, sums, contexts, hidden, logits)
+        np.maximum(hidden, _constant(0, hidden.dtype, len(tokens)), out=hidden)
+        logits = _clipped(_product(named["output"], hidden))
+        return _Pass(embedded, tokens, queries, attention, sums, contexts, hidden, logits)
 
     def _targets(self, windows: np.ndarray, n_targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The class of each window's targets, and which of them are no padding."""
@@ -180,41 +190,55 @@ class AttentionModel:
         return self.class_of.take(windows[:, -stride:]), np.arange(stride) < n_targets[:, None]
 
     def _backward(self, named: Named, rows: np.ndarray, classes: np.ndarray, is_target: np.ndarray, out: Named) -> None:
-        """Fill ``out`` with the gradient of the mean negative log probability of the targets."""
+        """Fill ``out`` with the gradient of the mean negative log probability of the targets.
+
+        Each layer is finished and let go before the next, which then gets memory that is still in the cache.
+        """
         shape, precision = self.shape, named["query"].dtype
-        stride, width, done = shape.stride, shape.width, self._forward(named, rows)
-        shares, ones = is_target.ravel() / precision.type(np.count_nonzero(is_target)), np.ones(classes.size, precision)
+        stride, width, ones = shape.stride, shape.width, _constant(1, precision, classes.size)
+        shares = is_target.ravel() / precision.type(np.count_nonzero(is_target))
+        embedded, tokens, queries, attention, sums, contexts, hidden, d_logits = self._forward(named, rows)
 
-        d_logits = np.exp(done.logits, out=done.logits)
-        d_logits *= shares / (np.ones(shape.classes, precision) @ d_logits)
+        np.exp(d_logits, out=d_logits)
+        d_logits *= shares / (_constant(1, precision, shape.classes) @ d_logits)
         d_logits.ravel()[_in_columns(classes)] -= shares
+        np.matmul(d_logits, hidden.T, out=out["output"])
+        is_active = hidden > 0
+        del hidden
         d_hidden = _product(named["output"].T, d_logits)
-        d_hidden *= done.hidden > 0
+        del d_logits
+
+        d_hidden *= is_active
         d_hidden[-1] = 0
+        out["hidden_bias"][:, 0] = d_hidden @ ones
+        np.matmul(d_hidden, tokens, out=out["from_token"])
+        np.matmul(d_hidden, contexts, out=out["from_context"])
+        d_tokens, d_mixed = d_hidden.T @ named["from_token"], d_hidden.T @ named["from_context"]
+        del d_hidden
 
-        d_mixed = d_hidden.T @ named["from_context"] / done.attention_sums
-        expected = (d_mixed * done.contexts) @ np.ones((width, shape.context), precision)
+        d_mixed /= sums
+        expected = np.multiply(d_mixed, contexts, out=contexts) @ _constant(1, precision, width, shape.context)
         d_mixed = d_mixed.reshape(-1, stride, width)
-        d_scores = d_mixed @ done.keys
+        d_scores = d_mixed @ embedded.mT
         d_scores -= expected.reshape(d_scores.shape)
-        d_scores *= done.attention
-        d_queries = (d_scores @ done.embedded).reshape(-1, width)
-        d_embedded = done.attention.mT @ d_mixed
-        d_embedded += d_scores.mT @ done.queries
-        d_tokens = d_hidden.T @ named["from_token"] + d_queries @ named["query"].T.copy()
+        del sums, contexts, expected
+        d_scores *= attention
+        d_embedded = attention.mT @ d_mixed
+        del attention, d_mixed
+
+        by_place = ones[: len(rows)] @ d_scores.reshape(len(rows), -1)
+        out["distance_bias"][:] = np.bincount(self._distances.ravel(), by_place)
+        d_embedded += d_scores.mT @ queries
+        d_queries = (d_scores @ embedded).reshape(-1, width)
+        del d_scores
+        np.matmul(tokens.T, d_queries, out=out["query"])
+        d_tokens += d_queries @ named["query"].T.copy()
         d_embedded[:, -stride:] += d_tokens.reshape(-1, stride, width)
 
         # Two neighbouring values are scattered as one complex number, which halves the slowest step.
-        pair, places = np.result_type(precision, np.complex64), self._pairs.take(rows, 0)
+        pair, places = np.promote_types(precision, np.complex64), self._pairs.take(rows, 0)
         out["embedding"][:] = 0
         np.add.at(out["embedding"].ravel().view(pair), places.ravel(), d_embedded.ravel().view(pair))
-        by_place = ones[: len(rows)] @ d_scores.reshape(len(rows), -1)
-        out["distance_bias"][:] = np.bincount(self._distances.ravel(), by_place)
-        out["query"][:] = done.tokens.T @ d_queries
-        out["from_token"][:] = d_hidden @ done.tokens
-        out["from_context"][:] = d_hidden @ done.contexts
-        out["hidden_bias"][:, 0] = d_hidden @ ones
-        out["output"][:] = d_logits @ done.hidden.T
 
     def gradient(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of all tokens of a few short texts."""
@@ -227,11 +251,13 @@ class AttentionModel:
         """The weights after one pass of Adam over all tokens of these texts. The model itself stays as it is."""
         windows, n_targets, _ = self._windows(ids, offsets)
         order, n_steps = np.random.default_rng(0).permutation(len(windows)), math.ceil(len(windows) / _BATCH_WINDOWS)
-        columns = self.row_of.take(windows[order, :-1]), *self._targets(windows[order], n_targets[order])
+        windows, n_targets = windows.take(order, 0), n_targets.take(order)
+        bounds = arrays.offsets_of(len(order) // n_steps + (np.arange(n_steps) < len(order) % n_steps))
         weights, (gradient, mean, square) = self.weights.copy(), np.zeros((3, len(self.weights)), self.weights.dtype)
         named, named_gradient = self.shape.named(weights), self.shape.named(gradient)
-        for step, batch in enumerate(zip(*(np.array_split(column, n_steps) for column in columns), strict=True), 1):
-            self._backward(named, *batch, out=named_gradient)
+        for step, (start, end) in enumerate(pairwise(bounds.tolist()), 1):
+            targets = self._targets(windows[start:end], n_targets[start:end])
+            self._backward(named, self.row_of.take(windows[start:end, :-1]), *targets, out=named_gradient)
             # The offset keeps the moments of unused embeddings from decaying into slow subnormal numbers.
             gradient += 1e-15
             # The moments are decaying sums rather than means, so that every update works in place.
@@ -261,15 +287,15 @@ class AttentionModel:
         logs = self.log_share_in_class.take(windows[:, -stride:]).astype(keys.dtype)
         for start in range(0, len(windows), _BATCH_WINDOWS):
             batch = slice(start, start + _BATCH_WINDOWS)
-            attention = _clipped(queries.take(rows[batch, -stride:], 0) @ keys.take(rows[batch], 0).mT.copy())
+            attention = _clipped(queries.take(rows[batch, -stride:], 0) @ keys.take(rows[batch], 0).mT)
             np.exp(attention, out=attention)
             attention *= gate
             hidden = attention @ values.take(rows[batch], 0)
             hidden *= 1 / hidden[:, :, -1:]
             hidden += own.take(rows[batch, -stride:], 0)
-            np.maximum(hidden, np.zeros_like(hidden[0]), out=hidden)
+            np.maximum(hidden, _constant(0, hidden.dtype, *hidden.shape[1:]), out=hidden)
             logits = _clipped(named["output"] @ hidden.reshape(-1, self.shape.hidden).T)
             chosen = logits.take(_in_columns(classes[batch]))
-            totals = np.ones(len(logits), logits.dtype) @ np.exp(logits, out=logits)
+            totals = _constant(1, logits.dtype, len(logits)) @ np.exp(logits, out=logits)
             logs[batch] += (chosen - np.log(totals)).reshape(-1, stride)
         return arrays.row_sums((logs * is_target).ravel(), by_text * stride, np.float64) / math.log(10)

@@ -33,7 +33,7 @@ def encode_documents(docs: DataFrame, subwords: Subwords, fold_case: bool = Fals
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.chunks(batches, BATCH_BYTES):
+        for batch in arrays.full_chunks(batches, BATCH_BYTES):
             ids, offsets = subwords.encode(pc.ascii_lower(batch["text"]) if fold_case else batch["text"])
             columns = [batch["doc_id"], arrays.binary_array(ids, offsets), np.diff(offsets)]
             yield pa.record_batch(columns, ["doc_id", "subword_ids", "n_subwords"])

@@ -12,8 +12,9 @@ from tripflow.llm import arrays
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-# How the byte-level vocabularies split a text before they merge its bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the byte-level vocabularies split a text before they merge its bytes. The atomic group changes no match,
+# but has all its alternatives tried in one step instead of by backtracking.
+SPLIT_PATTERN = r"""(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 # The more text is encoded at once, the more of its words are repeats.
 BATCH_BYTES = 8 << 20
@@ -21,6 +22,9 @@ BATCH_BYTES = 8 << 20
 # Merging takes quadratic time in the length of a word, so a longer one is encoded in parts.
 _LONGEST_WORD = 4096
 
+# The places of this many words' ids stay in the processor's caches.
+_WORDS_AT_ONCE = 8192
+
 # The last two bytes of each white space character beyond ASCII.
 _SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(128, 0x3001) if chr(code).isspace()]
 
@@ -90,6 +94,9 @@ class Subwords:
         """The ids of each text, without ``end_id``, and their offsets. Each distinct word is encoded once."""
         words, offsets = self._words(texts)
         pool, starts, counts = self._encode_distinct(words.dictionary)
-        numbers = words.indices.to_numpy()
+        numbers, ids = words.indices.to_numpy(), [pool[:0]]
         counts = counts.take(numbers)
-        return pool.take(arrays.ranges(starts.take(numbers), counts)), arrays.offsets_of(counts)[offsets]
+        for start in range(0, len(numbers), _WORDS_AT_ONCE):
+            part = slice(start, start + _WORDS_AT_ONCE)
+            ids.append(pool.take(arrays.ranges(starts.take(numbers[part]), counts[part])))
+        return np.concatenate(ids), arrays.offsets_of(arrays.row_sums(counts, offsets))

@@ -19,6 +19,8 @@ from tripflow.llm.shuffles import salted_join, store
 END = ""
 
 _BATCH_BYTES = 8 << 20
+# Every lookup first hashes all common words, so it takes more text at once.
+_LOOKUP_BYTES = 32 << 20
 _LONGEST_COMMON_WORD = 32
 
 
@@ -53,7 +55,7 @@ def _with_common_words(texts: DataFrame, common: pa.Table) -> DataFrame:
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs = np.append(np.log10(shared.value["frequency"].to_numpy() + 1), 0)
-        for batch in arrays.chunks(batches, _BATCH_BYTES):
+        for batch in arrays.full_chunks(batches, _LOOKUP_BYTES):
             words, offsets = arrays.split_words(pc.ascii_lower(batch["text"]))
             places = pc.index_in(words, shared.value["word"]).fill_null(-1).to_numpy()
             rare = np.flatnonzero(places < 0)
