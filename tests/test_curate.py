@@ -15,6 +15,8 @@ from tripflow.operators.cleaning import clean_trips, quarantined_trips
 from tripflow.plans.curate import curate, curate_file, resume, write_clean
 from tripflow.plans.inventory import read_days
 from tripflow.plans.verification import verify
+from tripflow.schema import PICKUP
+from tripflow.session import overridden
 from tripflow.sinks.ledger import FINISHED, MISSING, STARTED, UNREADABLE, Entry
 from tripflow.sinks.store import CuratedStore
 from tripflow.sources.archive import read_sound
@@ -137,6 +139,14 @@ def test_a_hot_day_is_written_by_several_tasks(spark, zones, store):
     assert files.count("source_month=202401/pickup_date=2024-01-09") == 1
 
 
+def test_a_day_gathered_from_several_tasks_is_stored_in_order_of_pickup(spark, zones, store):
+    trips = [trip(f"2024-01-03 12:{minute:02d}:00") for minute in range(60)]
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert write_clean(delivery(spark, trips), zones, store.clean) == {202401: 60}
+    (path,) = data_files(store.clean.root)
+    assert [pickup.minute for pickup in pq.ParquetFile(path).read()[PICKUP].to_pylist()] == list(range(60))
+
+
 def test_reading_days_finds_late_rows_and_opens_no_other_file(both_months, zones, store):
     write_clean(both_months, zones, store.clean)
     for path in data_files(store.clean.root):

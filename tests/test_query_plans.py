@@ -1,6 +1,7 @@
 """The physical plans have the properties that large inputs depend on."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,14 +10,16 @@ from tests.comparing import assert_same_trips
 from tests.samples import ZONES, land_file, trip
 from tripflow.operators.cleaning import quarantined_trips
 from tripflow.operators.enrichment import enrich
+from tripflow.plans.curate import write_clean
 from tripflow.quality.accounting import duplicate_groups
 from tripflow.quality.charges import match_reversals
 from tripflow.schema import ROUTE, ZONE_LAYOUT, ddl
 from tripflow.scratch import materialize
 from tripflow.session import overridden
+from tripflow.sinks.partitioned import PartitionedTable
 from tripflow.sources import queries as sources
 from tripflow.sources.dataset import Dataset
-from tripflow.sources.trip_files import read_landed
+from tripflow.sources.trip_files import Delivery, read_landed
 
 
 @pytest.fixture
@@ -50,6 +53,15 @@ def test_deduplication_shuffles_once_and_drops_copies_before_that(data, plan_of)
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan)
 
 
+def test_clean_trips_are_sorted_for_writing_before_they_are_widened(data, store, plan_of):
+    with patch.object(PartitionedTable, "_save", autospec=True, side_effect=PartitionedTable._save) as save:
+        write_clean(Delivery.of(data.raw_trips).only([202401, 202402]), data.zones, store.clean)
+    # Spark's writer asks for this order, and sorts only if the rows lack it.
+    plan = plan_of(save.call_args.args[1].sortWithinPartitions(*store.clean.partition_by))
+    last_to_first = re.findall(r"\b(BroadcastHashJoin|Sort|Exchange) ", plan)
+    assert last_to_first[:4] == ["BroadcastHashJoin", "BroadcastHashJoin", "Sort", "Exchange"]
+
+
 def test_validity_rules_reach_the_parquet_reader(data, plan_of):
     assert "GreaterThan(fare_amount,0.0)" in plan_of(data.clean_trips())
     assert "LessThanOrEqual(fare_amount,0.0)" in plan_of(quarantined_trips(data.raw_trips, data.zones))

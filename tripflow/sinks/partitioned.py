@@ -187,7 +187,11 @@ class PartitionedTable:
             rows = rows.hint("rebalance", *self.partition_by)
         if order := (*self.partition_by, *self.sort_by):
             rows = rows.sortWithinPartitions(*order)
-        return (widen(rows) if widen else rows).selectExpr(*self.layout)
+        if widen:
+            # Spark drops a sort below a join unless something depends on the order, as this always true filter does.
+            # The writer would then sort the widened rows instead, which take far more memory.
+            rows = widen(rows.where(F.monotonically_increasing_id() >= 0))
+        return rows.selectExpr(*self.layout)
 
     def _write_parts(self, rows: DataFrame, parts: list[int], widen: Widening | None, mode: str) -> dict[int, Written]:
         return self._write_observed(rows, parts, widen, partial(self._save, mode=mode, overwrite_mode="dynamic"))
